@@ -38,7 +38,13 @@ class Tables(ABC):
         return self.read(TRANSACTIONS.table)
 
     def staged(self, entity: Entity) -> DataFrame:
-        return self.read(entity.staging_table)
+        """An entity's staged rows as text, even if they were loaded with inferred types."""
+        rows = self.read(entity.staging_table)
+        if rows.schema == entity.staging_schema:
+            return rows
+        drop_date = F.col("drop_date") if "drop_date" in rows.columns else F.lit(None)
+        text = [F.col(name).cast("string") for name in entity.columns]
+        return rows.select(*text, drop_date.cast("date").alias("drop_date"))
 
 
 class ParquetFolder(Tables):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -156,7 +157,7 @@ def query_warehouse(
 
 
 def _database_location(spark: SparkSession, name: str) -> str:
-    return files.qualify(spark, spark.catalog.getDatabase(name).locationUri)
+    return files.qualify(spark, unquote(spark.catalog.getDatabase(name).locationUri))
 
 
 def _quoted(text: str) -> str:
