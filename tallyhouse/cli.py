@@ -16,6 +16,7 @@ from tallyhouse.queries import customers, fraud, loading, quality, reporting, st
 from tallyhouse.schema import ENTITIES
 from tallyhouse.sources import landing
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.scratch import temporary_scratch
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import Warehouse, query_warehouse
 from tallyhouse.streaming.ingest import landing_ingest
@@ -195,9 +196,11 @@ def _parser() -> ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The session is configured by ``spark-submit`` or ``spark-defaults.conf``."""
     args = _parser().parse_args(argv)
-    result = args.run(SparkSession.builder.appName("tallyhouse").getOrCreate(), args)
-    if args.save:
-        result.write.parquet(args.save)
-    elif result is not None:
-        result.show(100, truncate=False)
+    spark = SparkSession.builder.appName("tallyhouse").getOrCreate()
+    with temporary_scratch(spark):
+        result = args.run(spark, args)
+        if args.save:
+            result.write.parquet(args.save)
+        elif result is not None:
+            result.show(100, truncate=False)
     return 0

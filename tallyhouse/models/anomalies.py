@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, total
 from tallyhouse.functions.times import day_of
-from tallyhouse.operators.running import totals_before
+from tallyhouse.operators.running import rank_in_group
 from tallyhouse.operators.versions import unique_accounts
 from tallyhouse.schema import ACCOUNT_TYPES
 from tallyhouse.sources.scratch import materialize
@@ -62,8 +62,8 @@ def account_anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> Data
     placed = materialize(scored, "anomaly-scores").withColumns(
         {"everyone": F.lit(0), "place": F.round(-F.col("anomaly_score") * _SCORE_UNITS).cast("long")}
     )
-    return totals_before(placed, ["everyone"], "place", {"ahead": F.lit(1)}).select(
-        *scored.columns, (F.col("ahead") + 1).alias("anomaly_rank")
+    return rank_in_group(placed, ["everyone"], "place").select(
+        *scored.columns, (F.col("rows_below") + 1).alias("anomaly_rank")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.models.logistic import fit_logistic, probability
+from tallyhouse.models.logistic import LogisticModel
 from tallyhouse.operators.customers import customer_months
 from tallyhouse.sources.scratch import materialize
 
@@ -16,6 +16,14 @@ _QUARTER = 3
 # The model studies customers as they stood this many months before the cutoff. The quarter that
 # followed each of these points had ended by the cutoff, so its outcome is known.
 _TRAINING_LAGS = (3, 4, 5, 6)
+_FEATURES = (
+    "log1p(quarter_txn_count)",
+    "log1p(last_month)",
+    "log1p(month_before)",
+    "idle_days / 90",
+    # Silence means more for a customer whose usual pace would have filled it.
+    "log1p(quarter_txn_count * idle_days / 90)",
+)
 
 
 def churn_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
@@ -28,10 +36,9 @@ def churn_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date) ->
     if cutoff.day != 1:
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
     standings = materialize(_standings(accounts, transactions, cutoff), "churn-standings")
-    model = fit_logistic(
-        standings.where(F.col("lag") > 0), _features(), F.col("churned"), F.lit(1)
-    )
-    score = probability(model, _features()).alias("churn_score")
+    past = standings.where(F.col("lag") > 0)
+    model = LogisticModel.fit(past, _FEATURES, F.col("churned"), F.lit(1))
+    score = model.probability().alias("churn_score")
     current = standings.where(F.col("lag") == 0)
     return current.select("customer_id", "quarter_txn_count", "churned", score)
 
@@ -59,16 +66,3 @@ def _standings(accounts: DataFrame, transactions: DataFrame, cutoff: date) -> Da
         )
         .where(F.col("quarter_txn_count") > 0)
     )
-
-
-def _features() -> list[Column]:
-    idle_share = F.col("idle_days") / 90
-    # Silence means more for a customer whose usual pace would have filled it.
-    missed = idle_share * F.col("quarter_txn_count")
-    return [
-        F.log1p("quarter_txn_count"),
-        F.log1p("last_month"),
-        F.log1p("month_before"),
-        idle_share,
-        F.log1p(missed),
-    ]

@@ -2,27 +2,41 @@
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import flagged_count, or_zero
 from tallyhouse.functions.times import day_of
-from tallyhouse.models.logistic import fit_logistic, probability
+from tallyhouse.models.logistic import LogisticModel
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.schema import TRANSACTION_TYPES
+from tallyhouse.sources import files
 from tallyhouse.sources.scratch import materialize
 
 _FOLDS = 5
 # A merchant's rate starts from the overall rate, as if it had been seen this many times at it.
 _PRIOR_TRANSACTIONS = 50
-_HOURS_PER_BAND = 3
-# Amounts are banded by powers of two. The response to size may bend at these bands.
-_LARGEST_SIZE = 16
-_SIZE_KNOTS = (0, 2, 4, 7, 10)
+# A transaction's traits, each with a small fixed number of values: its known type, the three-hour
+# band of its time, and the power of two of its amount.
+_BANDS = {
+    "_kind": f"IF(transaction_type IN {TRANSACTION_TYPES}, transaction_type, NULL)",
+    "_hours": "hour(transaction_date) DIV 3",
+    "_size": "least(floor(log2(greatest(amount, 1))), 16)",
+    "_has_merchant": "merchant_name IS NOT NULL",
+}
+_FEATURES = (
+    "greatest(merchant_risk, 0)",
+    "least(merchant_risk, 0)",
+    "_has_merchant",
+    *[f"_kind = '{kind}'" for kind in TRANSACTION_TYPES],
+    *[f"_hours = {band}" for band in range(8)],
+    # The response to size may bend, since tiny amounts are suspect as well as large ones.
+    *[f"greatest(_size - {bend}, 0) / 2" for bend in (0, 2, 4, 7, 10)],
+)
 
 
 @dataclass(frozen=True)
@@ -32,7 +46,7 @@ class FraudModel:
     The table has a row for every merchant ever seen, so it is joined rather than collected.
     """
 
-    regression: LogisticRegressionModel
+    regression: LogisticModel
     merchant_risks: DataFrame
 
     @classmethod
@@ -44,11 +58,10 @@ class FraudModel:
         shown its merchant's risk as measured on other days only; otherwise the regression would
         learn to trust a risk that contains the row's own flag.
         """
-        bands = _bands()
         fold = F.pmod(F.unix_date(day_of("transaction_date")), F.lit(_FOLDS)).alias("fold")
         cells = materialize(
-            transactions.withColumns(bands)
-            .groupBy("merchant_name", fold, *bands)
+            _with_bands(transactions)
+            .groupBy("merchant_name", fold, *_BANDS)
             .agg(F.count("*").alias("rows"), flagged_count().alias("flagged")),
             "fraud-cells",
         )
@@ -60,58 +73,39 @@ class FraudModel:
         elsewhere = [
             F.sum(name).over(merchant) - F.sum(name).over(own_fold) for name in ("flagged", "rows")
         ]
-        outcomes = F.create_map(
-            F.lit(True), F.col("flagged"), F.lit(False), F.col("rows") - F.col("flagged")
-        )
         training = (
             cells.withColumn("merchant_risk", F.round(_risk(*elsewhere, base_rate), 1))
-            .groupBy("merchant_risk", *bands)
+            .groupBy("merchant_risk", *_BANDS)
             .agg(F.sum("rows").alias("rows"), F.sum("flagged").alias("flagged"))
-            .select("merchant_risk", *bands, F.explode(outcomes).alias("label", "weight"))
-            .where(F.col("weight") > 0)
         )
         risks = (
             cells.where(F.col("merchant_name").isNotNull())
             .groupBy("merchant_name")
             .agg(_risk(F.sum("flagged"), F.sum("rows"), base_rate).alias("merchant_risk"))
         )
-        return cls(fit_logistic(training, _features(), F.col("label"), F.col("weight")), risks)
+        return cls(LogisticModel.fit(training, _FEATURES, F.col("flagged"), F.col("rows")), risks)
 
     def score(self, transactions: DataFrame) -> DataFrame:
         """Add ``fraud_score``, which is never null and depends on no flag and no other row."""
-        score = probability(self.regression, _features()).alias("fraud_score")
-        return (
-            spread_join(transactions, self.merchant_risks, ["merchant_name"])
-            .withColumns(_bands())
-            .select(*transactions.columns, score)
-        )
+        known = _with_bands(spread_join(transactions, self.merchant_risks, ["merchant_name"]))
+        score = self.regression.probability().alias("fraud_score")
+        return known.select(*transactions.columns, score)
 
     def save(self, location: str) -> None:
         """Store the model at a location that holds none yet."""
-        self.regression.save(f"{location}/regression")
+        spark = self.merchant_risks.sparkSession
         self.merchant_risks.write.parquet(f"{location}/merchant_risks")
+        files.create_text(spark, f"{location}/regression.json", json.dumps(asdict(self.regression)))
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> FraudModel:
         """Read a saved model."""
         return cls(
-            LogisticRegressionModel.load(f"{location}/regression"),
+            LogisticModel(**json.loads(files.read_text(spark, f"{location}/regression.json"))),
             spark.read.parquet(f"{location}/merchant_risks"),
         )
 
 
-def _bands() -> dict[str, Column]:
-    """A transaction's traits, each with a small fixed number of values."""
-    kind = F.col("transaction_type")
-    size = F.floor(F.log2(F.greatest(F.col("amount").cast("double"), F.lit(1.0))))
-    return {
-        "_kind": F.when(kind.isin(*TRANSACTION_TYPES), kind),
-        "_hours": F.floor(F.hour("transaction_date") / _HOURS_PER_BAND),
-        "_size": F.least(size, F.lit(_LARGEST_SIZE)),
-        "_has_merchant": F.col("merchant_name").isNotNull(),
-    }
-
-
 def _risk(flagged: Column, rows: Column, base_rate: float) -> Column:
     """How far a merchant's smoothed log-odds of fraud lie above the overall log-odds."""
     rate = (flagged + _PRIOR_TRANSACTIONS * base_rate) / (rows + _PRIOR_TRANSACTIONS)
@@ -119,13 +113,5 @@ def _risk(flagged: Column, rows: Column, base_rate: float) -> Column:
     return F.when(F.col("merchant_name").isNotNull(), lift)
 
 
-def _features() -> list[Column]:
-    risk = or_zero("merchant_risk")
-    return [
-        F.greatest(risk, F.lit(0)),
-        F.least(risk, F.lit(0)),
-        F.col("_has_merchant"),
-        *[F.col("_kind") == kind for kind in TRANSACTION_TYPES],
-        *[F.col("_hours") == band for band in range(24 // _HOURS_PER_BAND)],
-        *[F.greatest(F.col("_size") - knot, F.lit(0)) / 2 for knot in _SIZE_KNOTS],
-    ]
+def _with_bands(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns({name: F.expr(rule) for name, rule in _BANDS.items()})

@@ -1,54 +1,58 @@
-"""Logistic regression on weighted rows that is defined for any input, however thin."""
+"""Logistic regression that is defined for any input, however thin."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
 
-def _as_number(feature: Column) -> Column:
-    return F.coalesce(feature.cast("double"), F.lit(0.0))
-
-
-def fit_logistic(
-    rows: DataFrame, features: Sequence[Column], label: Column, weight: Column
-) -> LogisticRegressionModel:
-    """Fit a model with a standard normal prior on each coefficient. Null features count as 0.
-
-    Half an observation of each outcome is added, so that the fit exists even when the rows show
-    only one outcome or there are none.
-    """
-    observed = materialize(
-        rows.select(
-            F.array(*map(_as_number, features)).alias("features"),
-            label.cast("double").alias("label"),
-            weight.cast("double").alias("weight"),
-        ),
-        "training-rows",
-    )
-    prior = rows.sparkSession.range(2, numPartitions=1).select(
-        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
-    )
-    training = observed.union(prior)
-    observations = training.agg(F.sum("weight")).first()[0]
-    estimator = LogisticRegression(
-        weightCol="weight", regParam=1 / observations, standardization=False, tol=1e-5
-    )
-    return estimator.fit(training.withColumn("features", array_to_vector("features")))
-
-
-def probability(model: LogisticRegressionModel, features: Sequence[Column]) -> Column:
-    """The model's probability of a true label.
-
-    It is plain arithmetic on the coefficients, so scoring stays in generated code and builds no
-    vector per row.
-    """
-    weights = model.coefficients.toArray().tolist()
-    terms = [_as_number(value) * weight for value, weight in zip(features, weights, strict=True)]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+@dataclass(frozen=True)
+class LogisticModel:
+    """An intercept and a weight per feature. Features are SQL expressions; null counts as 0."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, features: Sequence[str], successes: Column, trials: Column
+    ) -> LogisticModel:
+        """Learn from rows that each stand for some trials, with a standard normal prior on weights.
+
+        Reweighted least squares needs only a handful of passes over the rows. Half a trial of each
+        outcome is added, so that the fit exists even when they show one outcome or none.
+        """
+        observed = materialize(
+            rows.select(
+                F.expr(f"array({', '.join(map(_as_number, features))})").alias("features"),
+                (successes.cast("double") / trials).alias("label"),
+                trials.cast("double").alias("trials"),
+            ),
+            "training-rows",
+        )
+        prior = rows.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double"), F.lit(0.5)
+        )
+        training = observed.union(prior).withColumn("features", array_to_vector("features"))
+        penalty = 1 / training.agg(F.sum("trials")).first()[0]
+        fitted = GeneralizedLinearRegression(
+            family="binomial", weightCol="trials", regParam=penalty, tol=1e-4
+        ).fit(training)
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(features, weights, strict=True)))
+
+    def probability(self) -> Column:
+        """The chance of success, as plain arithmetic that stays in Spark's generated code."""
+        terms = [f"{weight!r}D * {_as_number(feature)}" for feature, weight in self.weights.items()]
+        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {' + '.join(terms)})))")
+
+
+def _as_number(feature: str) -> str:
+    return f"coalesce(CAST({feature} AS DOUBLE), 0D)"

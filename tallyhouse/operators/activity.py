@@ -41,8 +41,11 @@ def summed_activity() -> list[Column]:
 
 def account_days(transactions: DataFrame) -> DataFrame:
     """``txn_count`` and ``total_amount`` per ``account_id`` and ``txn_day``."""
-    day = day_of("transaction_date").alias("txn_day")
-    return activity(traceable(transactions), "account_id", day).drop("fraud_count", "fraud_amount")
+    return (
+        traceable(transactions)
+        .groupBy("account_id", day_of("transaction_date").alias("txn_day"))
+        .agg(F.count("*").alias("txn_count"), total("amount").alias("total_amount"))
+    )
 
 
 def owner_activity(accounts: DataFrame, transactions: DataFrame) -> DataFrame:

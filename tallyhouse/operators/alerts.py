@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import day_of, epoch_micros, from_epoch_micros, micros, trailing_days
 from tallyhouse.operators.activity import traceable
-from tallyhouse.operators.running import previous_row, totals_before, trailing_totals
+from tallyhouse.operators.running import previous_row, rank_in_group, trailing_totals
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.schema import MONEY_TOTAL
@@ -127,13 +127,13 @@ def amount_outliers(transactions: DataFrame, min_rows: int = 20, spreads: int =
     rows = transactions.where("account_id IS NOT NULL AND amount IS NOT NULL").select(
         "transaction_id", "account_id", F.struct("transaction_type").alias("kind"), "amount"
     )
-    hot = find_hot_keys(rows, group)
     cents = rows.select(*group, "amount", (amount * 100).cast("long").alias("cents"))
-    below, size = F.col("below"), F.col("group_size")
+    hot = find_hot_keys(cents, group, "cents")
+    below, size = F.col("rows_below"), F.col("group_size")
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
     fence = upper + (upper - lower) * spreads
     quartiles = (
-        totals_before(cents, group, "cents", {"below": F.lit(1)}, hot=hot)
+        rank_in_group(cents, group, "cents", hot)
         .where(size >= min_rows)
         .groupBy(*group)
         .agg(

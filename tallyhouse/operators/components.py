@@ -7,9 +7,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, spread_join
 from tallyhouse.sources.scratch import materialize
 
+_PASSES_PER_DRAW = 4
+
 
 def connected_components(ties: DataFrame) -> DataFrame:
     """Group members that share a tie, directly or through chains of any length.
@@ -18,23 +20,23 @@ def connected_components(ties: DataFrame) -> DataFrame:
     with the least member of its component as ``component`` and the component's ``size``.
 
     The members of a tie are never paired. In each pass every member merges into the neighbour
-    with the lowest freshly drawn hash, and ties left with a single member disappear. The graph
-    shrinks by a constant factor per pass on average, so even a long chain needs only a logarithmic
-    number of passes (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020).
+    that drew the lowest lot, and ties left with a single member disappear. With fresh lots the
+    graph shrinks by a constant factor on average, so even a long chain needs only a logarithmic
+    number of passes (randomised contraction; Bögeholz, Brand and Todor, ICDE 2020). Lots are kept
+    for a few passes at a time, because a hub then holds a low one and absorbs all its neighbours.
     """
     links = materialize(ties.select("member", "tie").distinct(), "links")
     members = links.select("member").distinct()
+    hot_ties = find_hot_keys(links, ["tie"])
     merges = []
-    for seed in count():
-        offers = materialize(_offers(links, seed), "offers")
+    for number in count():
+        offers = materialize(_offers(links, number // _PASSES_PER_DRAW, hot_ties), "offers")
         if offers.isEmpty():
             break
         merged = offers.groupBy("member").agg(F.min("leader")["member"].alias("target"))
         merges.append(merged)
         moved = spread_join(offers.drop("leader"), merged, ["member"], "inner")
-        links = materialize(
-            moved.select(F.col("target").alias("member"), "tie").distinct(), "links"
-        )
+        links = moved.select(F.col("target").alias("member"), "tie").distinct()
 
     # Later passes are smaller, so composing from the last one backwards touches the fewest rows.
     steps = [members.withColumn("target", F.col("member")), *merges]
@@ -48,7 +50,7 @@ def connected_components(ties: DataFrame) -> DataFrame:
     return spread_join(roots, names, ["target"], "inner").select("member", "component", "size")
 
 
-def _offers(links: DataFrame, seed: int) -> DataFrame:
+def _offers(links: DataFrame, seed: int, hot_ties: HotKeys) -> DataFrame:
     """The links of ties that still join several members, each with the tie's leader."""
     candidate = F.struct(F.xxhash64(F.lit(seed), "member").alias("lot"), "member")
     leaders = (
@@ -57,7 +59,7 @@ def _offers(links: DataFrame, seed: int) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return spread_join(links, leaders, ["tie"], "inner")
+    return spread_join(links, leaders, ["tie"], "inner", hot_ties)
 
 
 def _follow(step: DataFrame, later: DataFrame) -> DataFrame:

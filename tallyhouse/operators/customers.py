@@ -17,7 +17,7 @@ from tallyhouse.functions.measures import (
 )
 from tallyhouse.functions.times import day_of, month_of, up_to_end_of
 from tallyhouse.operators.activity import activity, traceable
-from tallyhouse.operators.running import totals_before
+from tallyhouse.operators.running import rank_in_group
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.operators.versions import unique_accounts, unique_customers
 from tallyhouse.sources.scratch import materialize
@@ -178,8 +178,8 @@ def customer_rfm_scores(accounts: DataFrame, transactions: DataFrame, as_of: dat
             "measure", "merit"
         ),
     )
-    ranked = totals_before(stacked, ["measure"], "merit", {"worse": F.lit(1)})
-    score = F.expr("CAST(1 + (5 * worse) DIV group_size AS INT)")
+    ranked = rank_in_group(stacked, ["measure"], "merit")
+    score = F.expr("CAST(1 + (5 * rows_below) DIV group_size AS INT)")
     return ranked.groupBy(*values.columns).agg(
         *[
             F.max(F.when(F.col("measure") == place, score)).alias(name)

@@ -2,40 +2,51 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.sources.scratch import materialize
 
 
-def deduplicate(rows: DataFrame, key: str) -> DataFrame:
-    """The greatest row of each key, with its number of ``copies`` and of distinct ``variants``.
+@dataclass(frozen=True)
+class Repair:
+    """Two tables that together make up the input.
 
-    More than one variant marks a conflict rather than a plain reload.
+    ``kept`` has the greatest row of each key, with its number of ``copies`` and of distinct
+    ``variants``; more than one variant marks a conflict rather than a plain reload. ``removed`` has
+    each distinct row that was taken out, with the number of ``removed_copies``.
     """
-    others = [name for name in rows.columns if name != key]
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(key)
-        .agg(
-            F.max(F.struct(*others)).alias("kept"),
-            F.sum("count").alias("copies"),
-            F.count("*").alias("variants"),
-        )
-        .select(key, "kept.*", "copies", "variants")
-    )
 
+    kept: DataFrame
+    removed: DataFrame
+
+
+def deduplicate(rows: DataFrame, key: str) -> Repair:
+    """Reduce a table to one row per non-null key.
 
-def removed_rows(rows: DataFrame, deduplicated: DataFrame, key: str) -> DataFrame:
-    """Each distinct row that ``deduplicate`` took out, with the number of ``removed_copies``."""
-    repeated = deduplicated.where(F.col("copies") > 1).select(
-        key, F.struct(*rows.columns).alias("kept")
+    Repeated keys are found from the key column alone, and only their rows are compared. All other
+    rows pass straight through.
+    """
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key), "repeated")
+    variants = materialize(
+        spread_join(rows, repeated, [key], "left_semi").groupBy(*rows.columns).count(), "variants"
+    )
+    whole_row = F.struct(*rows.columns)
+    chosen = variants.groupBy(key).agg(
+        F.max(whole_row).alias("chosen"),
+        F.sum("count").alias("copies"),
+        F.count("*").alias("variants"),
+    )
+    single = spread_join(rows, repeated, [key], "left_anti").withColumns(
+        {"copies": F.lit(1), "variants": F.lit(1)}
     )
-    survivors = F.max((F.struct(*rows.columns) == F.col("kept")).cast("int"))
-    return (
-        spread_join(rows, repeated, [key], "inner")
-        .groupBy(*rows.columns)
-        .agg((F.count("*") - survivors).alias("removed_copies"))
+    removed_copies = F.col("count") - (whole_row == F.col("chosen")).cast("int")
+    removed = (
+        spread_join(variants, chosen, [key], "inner")
+        .select(*rows.columns, removed_copies.alias("removed_copies"))
         .where(F.col("removed_copies") > 0)
     )
+    return Repair(chosen.select("chosen.*", "copies", "variants").unionByName(single), removed)

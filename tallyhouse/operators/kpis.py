@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.measures import growth_percentage, percentage, total
+from tallyhouse.functions.measures import flagged_count, growth_percentage, percentage, total
 from tallyhouse.functions.times import day_of, month_of, trailing_days
 from tallyhouse.operators.activity import activity, summed_activity
 from tallyhouse.operators.versions import unique_accounts, unique_customers
@@ -34,6 +34,15 @@ def data_exists(transactions: DataFrame) -> DataFrame:
     )
 
 
+def headline_figures(transactions: DataFrame) -> DataFrame:
+    """``row_count``, ``total_volume`` and ``fraud_count`` from a single pass."""
+    return transactions.agg(
+        F.count("*").alias("row_count"),
+        total("amount").alias("total_volume"),
+        flagged_count().alias("fraud_count"),
+    )
+
+
 def daily_volume(transactions: DataFrame, days: int = 30) -> DataFrame:
     """Volume on the latest dates that have data, newest first.
 

@@ -79,7 +79,7 @@ def fraud_risk_propagation(transactions: DataFrame, steps: int = 10) -> DataFram
         .select(F.inline(both_ways), "weight", "flagged"),
         "risk-edges",
     )
-    node = ["is_merchant", "name"]
+    node = ["name", "is_merchant"]
     hot = find_hot_keys(edges, node)
     own_rate = F.sum("flagged") / F.sum("weight")
     exposure = F.sum(F.col("weight") * F.col("risk")) / F.sum("weight")

@@ -12,9 +12,9 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -27,55 +27,66 @@ _MAX_KEY_CUTS = 500_000
 
 @dataclass(frozen=True)
 class _Measure:
-    """An aggregate that can be computed in parts, and how its parts are put together."""
+    """An aggregate over earlier rows that can be computed piece by piece.
+
+    ``whole_piece`` aggregates ``value`` and, applied to its own results, several pieces. ``result``
+    takes the ordered window of a row's piece and the aggregate carried over from earlier pieces.
+    """
 
     value: Column
-    aggregate: Callable[[Column | str], Column]
-    combine: Callable[[Column, Column], Column]
+    whole_piece: Callable[[Column | str], Column]
+    result: Callable[[WindowSpec, Column], Column]
+
+
+def _below(window: WindowSpec, distance: int = 0) -> WindowSpec:
+    """The rows whose position is lower by more than ``distance``."""
+    return window.rangeBetween(Window.unboundedPreceding, -distance - 1)
+
+
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _sum(value: Column) -> _Measure:
-    return _Measure(value, F.sum, lambda one, other: or_zero(one) + or_zero(other))
+    def result(window: WindowSpec, carried: Column) -> Column:
+        return or_zero(F.sum(value).over(_below(window))) + or_zero(carried)
 
+    return _Measure(value, F.sum, result)
 
-def _max(value: Column) -> _Measure:
-    return _Measure(value, F.max, F.greatest)
 
+def _trailing_sum(value: Column, span: int, is_hot: Column) -> _Measure:
+    def result(window: WindowSpec, carried: Column) -> Column:
+        expired = F.when(~is_hot, F.sum(value).over(_below(window, span)))
+        return _sum(value).result(window, carried) - or_zero(expired)
 
-def totals_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    sums: Mapping[str, Column],
-    maxima: Mapping[str, Column] | None = None,
-    hot: HotKeys | None = None,
+    return _Measure(value, F.sum, result)
+
+
+def _max(value: Column, frame: Callable[[WindowSpec], WindowSpec] = _below) -> _Measure:
+    def result(window: WindowSpec, carried: Column) -> Column:
+        return F.greatest(F.max(value).over(frame(window)), carried)
+
+    return _Measure(value, F.max, result)
+
+
+def rank_in_group(
+    rows: DataFrame, keys: Sequence[str], position: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add sums and maxima over the rows of the same group that have a strictly lower position.
+    """Add ``rows_below``, the group's rows with a strictly lower position, and ``group_size``.
 
-    ``position`` is a whole number; rows that share it do not see each other. Where there are no
-    earlier values a sum is 0 and a maximum null. ``group_size``, the number of rows in the whole
-    group, is added as well.
+    ``position`` is a whole number.
     """
-    measures = {name: _sum(value) for name, value in sums.items()}
-    measures |= {name: _max(value) for name, value in (maxima or {}).items()}
-    earlier = Window.orderBy(position).rangeBetween(Window.unboundedPreceding, -1)
-    return _scan(rows, keys, position, measures, earlier, hot)
+    hot = hot or find_hot_keys(rows, keys, position)
+    return _scan(rows, position, {"rows_below": _sum(F.lit(1))}, hot)
 
 
-def previous_row(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    name: str,
-    hot: HotKeys | None = None,
-) -> DataFrame:
+def previous_row(rows: DataFrame, keys: Sequence[str], position: str, name: str) -> DataFrame:
     """Add, as ``name``, the position just before each row's own; null for a group's first row.
 
     ``position`` is a number, a string or a struct of those, and is unique within a group.
     """
-    earlier = Window.orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
-    measures = {name: _max(F.col(position))}
-    return _scan(rows, keys, position, measures, earlier, hot).drop("group_size")
+    measures = {name: _max(F.col(position), _preceding)}
+    return _scan(rows, position, measures, find_hot_keys(rows, keys, position)).drop("group_size")
 
 
 def trailing_totals(
@@ -85,66 +96,67 @@ def trailing_totals(
     sums: Mapping[str, tuple[Column, int]],
     maxima: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Like ``totals_before``, but each sum only reaches back over its own positive span.
+    """Add aggregates over the rows of the same group that have a strictly lower position.
+
+    ``position`` is a whole number. Each sum is a value and the positive span over which it reaches
+    back, bound included; it is 0 without values. Maxima reach back without limit.
 
-    A sliding window frame adds up its whole content again for every row. Instead, each value is
-    entered at its position and taken out again one span later, which makes the trailing total a
-    running total: linear in the rows, however many of them a span holds.
+    A sliding frame would add up its whole content again for every row. A trailing sum is instead
+    the difference of two running sums, which is linear however many rows a span holds. In a hot
+    group the second of those may lie in another piece, so there each value is cancelled by an
+    extra row one span later.
     """
     spans = sorted({span for _, span in sums.values()})
+    hot = find_hot_keys(rows, keys, position)
+    hot = replace(hot, cuts=[cut + shift for cut in hot.cuts for shift in (0, *spans)])
+
     delay = F.col("_delay")
-    entering = delay == 0
+    is_original = delay == 0
+    delays = F.when(hot.matches(), F.lit([0, *spans])).otherwise(F.lit([0]))
     payload = [name for name in rows.columns if name not in (*keys, position)]
-    events = rows.withColumn("_delay", F.explode(F.lit([0, *spans]))).select(
-        *keys,
-        (F.col(position) + delay).alias(position),
-        entering.alias("_is_row"),
-        *[F.when(entering, F.col(name)).alias(name) for name in payload],
-        *[
-            F.when(entering, value).when(delay == span, -value).alias(name)
-            for name, (value, span) in sums.items()
-        ],
-    )
-    matters = F.greatest("_is_row", *[F.col(name).isNotNull() for name in sums])
-    totals = totals_before(
-        events.where(matters),
-        keys,
-        position,
-        sums={name: F.col(name) for name in sums},
-        maxima={name: F.when(F.col("_is_row"), value) for name, value in (maxima or {}).items()},
+    events = (
+        rows.withColumn("_delay", F.explode(delays))
+        .select(
+            *keys,
+            delay,
+            (F.col(position) + delay).alias(position),
+            *[F.when(is_original, F.col(name)).alias(name) for name in payload],
+            *[
+                F.when(is_original, value).when(delay == span, -value).alias(name)
+                for name, (value, span) in sums.items()
+            ],
+        )
+        .where(F.greatest(is_original, *[F.isnotnull(name) for name in sums]))
     )
-    return totals.where("_is_row").drop("_is_row", "group_size")
+    measures = {
+        name: _trailing_sum(F.col(name), span, hot.matches()) for name, (_, span) in sums.items()
+    }
+    measures |= {name: _max(F.when(is_original, value)) for name, value in (maxima or {}).items()}
+    return _scan(events, position, measures, hot).where(is_original).drop("_delay", "group_size")
 
 
 def _scan(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    measures: Mapping[str, _Measure],
-    earlier: WindowSpec,
-    hot: HotKeys | None,
+    rows: DataFrame, position: str, measures: Mapping[str, _Measure], hot: HotKeys
 ) -> DataFrame:
-    hot = hot or find_hot_keys(rows, keys)
+    """Add the measures and ``group_size`` to the rows."""
     if hot.hashes:
+        piece = [*hot.keys, "_piece"]
         pieces = rows.withColumn("_piece", _piece_number(rows, position, hot))
         # Rows on a cut share one position and cannot see each other, so they may go anywhere.
         salt = F.when(F.col("_piece") % 2 == 1, hot.scatter(rows.columns)).otherwise(0)
-        carry = F.broadcast(_carried_totals(pieces.where(hot.matches()), keys, measures))
-        source = pieces.withColumn("_salt", salt).join(carry, [*keys, "_piece"], "left")
-        partition = [*keys, "_piece", "_salt"]
+        carry = F.broadcast(_carried_totals(pieces.where(hot.matches()), hot.keys, measures))
+        source = pieces.withColumn("_salt", salt).join(carry, piece, "left")
+        window = Window.partitionBy(*piece, "_salt")
         carried = {name: F.col(f"_carried_{name}") for name in (*measures, "group_size")}
     else:
-        source, partition = rows, list(keys)
-        carried = {name: F.lit(None) for name in (*measures, "group_size")}
+        source, window = rows, Window.partitionBy(*hot.keys)
+        carried = dict.fromkeys((*measures, "group_size"), F.lit(None))
 
     results = {
-        name: measure.combine(
-            measure.aggregate(measure.value).over(earlier.partitionBy(*partition)), carried[name]
-        )
+        name: measure.result(window.orderBy(position), carried[name])
         for name, measure in measures.items()
     }
-    size = F.count("*").over(Window.partitionBy(*partition))
-    results["group_size"] = F.coalesce(carried["group_size"], size)
+    results["group_size"] = F.coalesce(carried["group_size"], F.count("*").over(window))
     return source.select(
         *[name for name in rows.columns if name not in results],
         *[value.alias(name) for name, value in results.items()],
@@ -153,28 +165,20 @@ def _scan(
 
 def _piece_number(rows: DataFrame, position: str, hot: HotKeys) -> Column:
     """Pieces of a hot group, in order: even ones lie between cuts, odd ones exactly on a cut."""
-    wanted = min(2 * hot.ways, _MAX_KEY_CUTS // len(hot.hashes))
-    sample = (
-        rows.where(hot.matches())
-        .select(position)
-        .sample(min(1.0, 2 * wanted / hot.rows), seed=1)
-        .orderBy(F.rand(seed=2))
-        .limit(wanted)
-        .collect()
-    )
-    cuts = [row.asDict(recursive=True)[position] for row in sorted(set(sample))]
-    table = F.from_json(F.lit(json.dumps(cuts)), ArrayType(rows.schema[position].dataType))
+    cuts = sorted(set(hot.cuts[: _MAX_KEY_CUTS // len(hot.hashes)]))
+    text = json.dumps([cut.asDict() if isinstance(cut, Row) else cut for cut in cuts])
+    table = F.from_json(F.lit(text), ArrayType(rows.schema[position].dataType))
     value = F.col(position)
-    # Binary search for the number of cuts below the value.
-    piece = F.aggregate(
-        F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)]),
-        F.lit(0),
-        lambda below, step: F.when(F.get(table, below + step - 1) < value, below + step).otherwise(
-            below
-        ),
-        lambda below: 2 * below + F.get(table, below).eqNullSafe(value).cast("int"),
-    )
-    return F.when(hot.matches(), piece).otherwise(0)
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(table, passed + stride - 1) < value, passed + stride).otherwise(passed)
+
+    def piece(passed: Column) -> Column:
+        return 2 * passed + F.get(table, passed).eqNullSafe(value).cast("int")
+
+    # A binary search for the number of cuts below the value.
+    strides = F.lit([1 << bit for bit in range(len(cuts).bit_length(), -1, -1)])
+    return F.when(hot.matches(), F.aggregate(strides, F.lit(0), advance, piece)).otherwise(0)
 
 
 def _carried_totals(
@@ -182,17 +186,17 @@ def _carried_totals(
 ) -> DataFrame:
     """For each piece of a hot group, the totals of the pieces before it."""
     group = Window.partitionBy(*keys)
-    earlier = group.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _preceding(group.orderBy("_piece"))
     per_piece = pieces.groupBy(*keys, "_piece").agg(
         F.count("*").alias("_rows"),
-        *[measure.aggregate(measure.value).alias(name) for name, measure in measures.items()],
+        *[measure.whole_piece(measure.value).alias(name) for name, measure in measures.items()],
     )
     return per_piece.select(
         *keys,
         "_piece",
         F.sum("_rows").over(group).alias("_carried_group_size"),
         *[
-            measure.aggregate(name).over(earlier).alias(f"_carried_{name}")
+            measure.whole_piece(name).over(earlier).alias(f"_carried_{name}")
             for name, measure in measures.items()
         ],
     )

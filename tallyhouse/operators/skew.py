@@ -14,17 +14,21 @@ Two session settings tune the search for hot keys. Neither can change a result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.scratch import cached
+
 SAMPLE_FRACTION = "spark.tallyhouse.skew.sampleFraction"
 MIN_INPUT_BYTES = "spark.tallyhouse.skew.minInputBytes"
 
 # A key outside the thousand most frequent holds under 0.1% of the rows and is joined as usual.
 MAX_HOT_KEYS = 1000
+MAX_CUTS = 20_000
 _MIN_SAMPLED_ROWS = 5
 _SALT = "_salt"
 
@@ -33,14 +37,14 @@ _SALT = "_salt"
 class HotKeys:
     """The values of ``keys`` that would overload a task, identified by their hashes.
 
-    ``rows`` estimates how many rows they hold together, and ``ways`` is the number of shares into
-    which each of them should be divided.
+    ``ways`` is the number of shares into which each of them should be divided. ``cuts`` are random
+    positions of their rows, at which ordered groups can be divided.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
-    rows: int = 0
     ways: int = 1
+    cuts: Sequence = ()
 
     def matches(self) -> Column:
         """Whether a row has a hot key."""
@@ -58,21 +62,50 @@ def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Sample the rows for keys, null included, that would fill over half a shuffle partition."""
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether the rows are within the size up to which the session broadcasts a side of a join."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> HotKeys:
+    """Sample the rows for keys, null included, that would fill over half a shuffle partition.
+
+    If a ``position`` column is named, the same sample also provides the cuts.
+    """
     settings = rows.sparkSession.conf
     if _estimated_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(2**20))):
         return HotKeys(keys)
-    fraction = float(settings.get(SAMPLE_FRACTION, "0.01"))
     partitions = int(
         settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or settings.get("spark.sql.shuffle.partitions")
     )
+    ordering = [position] if position else []
+    fraction = float(settings.get(SAMPLE_FRACTION, "0.01"))
+    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_hash"), *ordering)
+    with cached(sample) if position else nullcontext():
+        counts = _dominant_counts(sample, partitions)
+        cuts = _draw_cuts(sample, counts, min(8 * partitions, MAX_CUTS)) if position else []
+    return HotKeys(keys, sorted(counts), 4 * partitions, cuts)
+
+
+def _draw_cuts(sample: DataFrame, counts: Mapping[int, int], wanted: int) -> list:
+    """The positions of at most ``wanted`` random rows with a hot key."""
+    if not counts:
+        return []
+    drawn = (
+        sample.where(F.col("_hash").isin(list(counts)))
+        .sample(min(1.0, 2 * wanted / sum(counts.values())), seed=1)
+        .orderBy(F.rand(seed=2))
+        .limit(wanted)
+    )
+    return [position for _, position in drawn.collect()]
+
+
+def _dominant_counts(sample: DataFrame, partitions: int) -> dict[int, int]:
+    """The number of sampled rows of each hot key, by hash."""
     counts = dict(
-        rows.select(*keys)
-        .sample(fraction, seed=0)
-        .select(F.xxhash64(*keys).alias("hash"))
-        .rollup("hash")
+        sample.rollup("_hash")
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
@@ -80,8 +113,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         .collect()
     )
     sampled = counts.pop(None, 0)
-    hot = {key: count for key, count in counts.items() if 2 * count * partitions > sampled}
-    return HotKeys(keys, sorted(hot), round(sum(hot.values()) / fraction), 4 * partitions)
+    return {key: count for key, count in counts.items() if 2 * count * partitions > sampled}
 
 
 def spread_join(
@@ -93,12 +125,14 @@ def spread_join(
 ) -> DataFrame:
     """``left.join(right, keys, how)`` for a ``left`` that may be dominated by a few keys.
 
-    Left rows with a hot key are salted over many tasks and their partners on the right are copied
-    to each; all other rows are shuffled once, as in a plain join. Pass ``hot`` when ``left`` is
-    costly to sample and its hot keys are known from the table it derives from.
+    A small ``right`` is broadcast. Beyond that size, left rows with a hot key are salted over many
+    tasks and their partners are copied to each; all other rows are shuffled once, as in a plain
+    join. Pass ``hot`` when ``left`` is costly to sample and the table it derives from is not.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied rows of the right side")
+    if is_broadcastable(right):
+        return left.join(F.broadcast(right), list(keys), how)
     hot = hot or find_hot_keys(left, keys)
     if not hot.hashes:
         return left.join(right, list(keys), how)

@@ -45,10 +45,9 @@ def write_account_history(source: Tables, output: ParquetFolder) -> DataFrame:
 
 def repair_transactions(source: Tables, output: ParquetFolder) -> DataFrame:
     """Write ``repaired_transactions``, one row per id, and ``removed_transactions`` for audit."""
-    transactions, key = source.transactions, TRANSACTIONS.key
-    repaired = output.write(REPAIRED_TRANSACTIONS, duplicates.deduplicate(transactions, key))
-    output.write(REMOVED_TRANSACTIONS, duplicates.removed_rows(transactions, repaired, key))
-    return repaired
+    repair = duplicates.deduplicate(source.transactions, TRANSACTIONS.key)
+    output.write(REMOVED_TRANSACTIONS, repair.removed)
+    return output.write(REPAIRED_TRANSACTIONS, repair.kept)
 
 
 def write_wide_transactions(source: Tables, output: ParquetFolder) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conform
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import is_broadcastable, spread_join
 from tallyhouse.schema import Entity
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import cached, materialize
 from tallyhouse.sources.store import Change, clustered
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -33,18 +33,30 @@ def upsert(warehouse: Warehouse, entity: Entity, staged: DataFrame | None = None
             staged = change.staged(entity)
         winners = materialize(conform.newest_versions(staged, entity).drop("drop_date"), "winners")
         stored = change.read(table).select(*key, change.label(table).alias("label"))
-        hot = find_hot_keys(stored, key)
         replaced = materialize(
-            spread_join(stored, winners.select(*key), key, "left_semi", hot).distinct(), "replaced"
+            spread_join(stored, winners.select(*key), key, "left_semi").distinct(), "replaced"
         )
-        labels = [row.label for row in replaced.select("label").distinct().collect()]
-        kept = spread_join(change.read(table, labels), replaced.select(*key), key, "left_anti", hot)
-        change.append(table, clustered(change, table, kept.unionByName(winners)), replacing=labels)
+        _remove_keys(change, table, replaced)
+        kept = change.read(table)
+        change.append(table, clustered(change, table, winners))
         change.replace(entity.quarantine_table, conform.rejected(staged, entity))
 
     updated = replaced.select(*key, F.lit("updated").alias("merge_action")).distinct()
-    actions = winners.select(*key).join(updated, key, "left").fillna({"merge_action": "inserted"})
-    return spread_join(change.read(table), actions, key, hot=hot).fillna({"merge_action": "kept"})
+    merged = winners.join(updated, key, "left").fillna({"merge_action": "inserted"})
+    return merged.unionByName(kept.withColumn("merge_action", F.lit("kept")))
+
+
+def _remove_keys(change: Change, table: str, found: DataFrame) -> None:
+    """Rewrite the partitions in the ``label`` column of ``found`` without the keys beside it."""
+    labels = [row.label for row in found.select("label").distinct().collect()]
+    if not labels:
+        return
+    keys = found.drop("label")
+    kept = spread_join(change.read(table, labels), keys, keys.columns, "left_anti")
+    if not is_broadcastable(keys):
+        # A shuffled join has mixed the partitions up.
+        kept = clustered(change, table, kept)
+    change.append(table, kept, replacing=labels)
 
 
 def overwrite_keys(change: Change, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -53,11 +65,9 @@ def overwrite_keys(change: Change, table: str, rows: DataFrame, keys: Sequence[s
     Keys may be null. The table must be partitioned by a function of them, so that the new rows
     alone tell which partitions to read.
     """
-    labels = change.labels_of(table, rows)
-    if not labels:
-        return
-    fresh = rows.select(F.struct(*keys).alias("fresh_key"))
-    kept = change.read(table, labels).join(
-        fresh, F.struct(*keys) == F.col("fresh_key"), "left_anti"
-    )
-    change.append(table, clustered(change, table, kept.unionByName(rows)), replacing=labels)
+    with cached(rows):
+        if labels := change.labels_of(table, rows):
+            fresh = rows.select(F.struct(*keys).alias("fresh_key"))
+            is_replaced = F.struct(*keys) == F.col("fresh_key")
+            merged = change.read(table, labels).join(fresh, is_replaced, "left_anti").unionByName(rows)
+            change.append(table, clustered(change, table, merged), replacing=labels)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.measures import or_zero, total
 from tallyhouse.operators import kpis, merchants, segments, velocity
-from tallyhouse.operators.stack import stack
+from tallyhouse.operators.stack import stack, union_all
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.tables import ParquetFolder, Tables
 from tallyhouse.sources.warehouse import read_warehouse
@@ -30,13 +30,15 @@ def dashboard_panels(tables: Tables) -> DataFrame:
     """Everything the dashboard shows, as rows by ``panel``; only ``data_exists`` if it is empty."""
     customers, accounts, transactions = tables.customers, tables.accounts, tables.transactions
     distribution = segments.segment_distribution(customers, accounts, transactions)
+    headlines = kpis.headline_figures(transactions).selectExpr(
+        """stack(3,
+            'data_exists', row_count, NULL,
+            'total_volume', NULL, total_volume,
+            'fraud_count', fraud_count, NULL
+        ) AS (panel, item_count, amount)"""
+    )
     panels = {
-        "data_exists": kpis.data_exists(transactions).select(
-            F.col("row_count").alias("item_count")
-        ),
-        "total_volume": kpis.total_volume(transactions).toDF("amount"),
         "active_accounts": kpis.active_accounts(accounts).toDF("item_count"),
-        "fraud_count": kpis.fraud_count(transactions).toDF("item_count"),
         "daily_volume": kpis.daily_volume(transactions).select(
             F.col("date").cast("string").alias("label"), F.col("daily_volume").alias("amount")
         ),
@@ -47,7 +49,7 @@ def dashboard_panels(tables: Tables) -> DataFrame:
             "fraud_rate_percentage",
         ),
     }
-    rows = stack("panel", panels).select(
+    rows = union_all([headlines, stack("panel", panels)]).select(
         "panel", "label", "item_count", "amount", "fraud_rate_percentage"
     )
     return rows.where(F.col("panel") == "data_exists") if transactions.isEmpty() else rows

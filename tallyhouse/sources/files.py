@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -22,26 +23,27 @@ class Entry:
         return self.path.rsplit("/", 1)[-1]
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path for a location."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def qualify(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.makeQualified(path).toString()
 
 
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     return system.exists(path)
 
 
 def children(spark: SparkSession, location: str) -> list[Entry]:
     """What a folder directly holds, by name; nothing if the folder is missing."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     if not system.exists(path):
         return []
     entries = [
@@ -62,7 +64,7 @@ def walk(spark: SparkSession, location: str) -> Iterator[Entry]:
 
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     stream = system.open(path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -72,7 +74,7 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 def first_line(spark: SparkSession, location: str) -> str:
     """The first line of a UTF-8 file, without its ending."""
-    system, path = _resolve(spark, location)
+    system, path = resolve(spark, location)
     io = spark._jvm.java.io
     reader = io.BufferedReader(io.InputStreamReader(system.open(path), "UTF-8"))
     try:
@@ -84,7 +86,7 @@ def first_line(spark: SparkSession, location: str) -> str:
 def create_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file that appears whole or not at all. It must not exist yet."""
     draft = f"{location}.{uuid4().hex}.tmp"
-    system, path = _resolve(spark, draft)
+    system, path = resolve(spark, draft)
     stream = system.create(path, False)
     try:
         stream.write(text.encode())
@@ -95,8 +97,8 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not in use."""
-    system, old = _resolve(spark, source)
-    _, new = _resolve(spark, target)
+    system, old = resolve(spark, source)
+    _, new = resolve(spark, target)
     if system.exists(new):
         raise FileExistsError(target)
     system.mkdirs(new.getParent())

@@ -26,6 +26,7 @@ from tallyhouse.sources.tables import literal_table
 
 _DROP_FOLDER = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
 _DROP_DATE_OF_PATH = f"try_cast(regexp_extract(path, '.*/{_DROP_FOLDER}/') AS DATE)"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # With a separator and a quote that no line contains, the CSV reader only skips each file's header.
 _WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\uffff"}
@@ -107,7 +108,7 @@ def read_records(
     """
     if not sources:
         return _parse(literal_table(spark, [], "line string, path string"), columns)
-    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", source.path) for source in sources]
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", source.path) for source in sources]
     return _parse(_lines(lambda: spark.read, paths), columns)
 
 
@@ -132,6 +133,25 @@ def stream_archive(spark: SparkSession, archive: str, entity: Entity, **options:
     return _parse(lines, entity.columns)
 
 
+def each_file_once(batch: DataFrame, archive: str, entity: Entity) -> DataFrame:
+    """A batch of ``stream_archive`` in which no file occurs twice.
+
+    Spark's file stream repeats all files of a batch if one of them has a glob character in its
+    name, such as ``transactions [1].csv``. Only such a batch is read anew.
+    """
+    spark = batch.sparkSession
+    names = set(batch.select("drop_date", "file_name").distinct().collect())
+    if not any(_GLOB_CHARACTER.search(name) for _, name in names):
+        return batch
+    sources = [
+        file
+        for drop in list_drops(spark, archive)
+        for file in drop.files(spark, entity)
+        if (drop.date, file.name) in names
+    ]
+    return read_records(spark, sources, entity.columns)
+
+
 def sound(records: DataFrame) -> DataFrame:
     """The unbroken records, in the shape of a staging table."""
     return records.where(F.col("broken_line").isNull()).drop("file_name", "broken_line")

@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import ParquetFolder
 
+# For each open ``temporary_scratch`` block, the folders that were handed out inside it.
+_open_blocks: list[list[str]] = []
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -24,7 +30,25 @@ def _shared_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused location below the application's folder in the shared working space."""
     application = spark.sparkContext.applicationId
-    return f"{_shared_root(spark)}/tallyhouse-{application}/{purpose}-{uuid4().hex}"
+    folder = f"{_shared_root(spark)}/tallyhouse-{application}/{purpose}-{uuid4().hex}"
+    if _open_blocks:
+        _open_blocks[-1].append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch folders that this process created inside it.
+
+    Results may be read from such folders, so they must be stored or consumed within the block.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_blocks.pop():
+            system, path = files.resolve(spark, folder)
+            system.delete(path, True)
 
 
 def scratch_tables(spark: SparkSession, purpose: str) -> ParquetFolder:
@@ -42,3 +66,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -55,7 +55,10 @@ class Snapshot(Tables):
     def read(self, table: str, labels: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of its partitions with the given labels."""
         stored = self.tables[table]
-        folders = [path for path, label in stored.folders.items() if labels is None or label in labels]
+        wanted = [path for path, label in stored.folders.items() if labels is None or label in labels]
+        return self._read_folders(stored, wanted)
+
+    def _read_folders(self, stored: StoredTable, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], stored.ddl).limit(0)
         return self.spark.read.schema(stored.ddl).parquet(*folders)
@@ -95,8 +98,11 @@ class Change(Snapshot):
         self.tables[table] = StoredTable(_column_types(rows.schema), partition_by)
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> None:
-        """Add rows to a table, new or not, in place of the partitions labelled ``replacing``."""
+    def append(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+        """Add rows to a table, new or not, in place of the partitions labelled ``replacing``.
+
+        Returns the added rows as written.
+        """
         self.create(table, rows.schema)
         stored = self.tables[table]
         if dict(rows.dtypes) != stored.columns:
@@ -104,6 +110,7 @@ class Change(Snapshot):
         kept = {path: label for path, label in stored.folders.items() if label not in replacing}
         added = self._store.write_folders(table, rows, stored.partition_by)
         self.tables[table] = StoredTable(stored.columns, stored.partition_by, kept | added)
+        return self._read_folders(stored, added)
 
 
 class TableStore(Tables):

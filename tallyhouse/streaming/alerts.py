@@ -1,185 +1,26 @@
-"""Alerts raised while transactions arrive.
-
-State that grows with the number of accounts is kept in tables rather than in Spark's state store.
-Each batch is aggregated first, so the busiest account never passes through one task row by row.
-"""
+"""Judging staged transactions one by one as they arrive."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conversion import typed
-from tallyhouse.functions.measures import flagged_count, total
-from tallyhouse.functions.times import epoch_micros, micros, trailing_days
 from tallyhouse.models.fraud import FraudModel
 from tallyhouse.operators import conform
 from tallyhouse.operators.accounts import accounts_with_owner
-from tallyhouse.operators.activity import account_days, traceable
 from tallyhouse.operators.skew import spread_join
-from tallyhouse.operators.velocity import LOOK_BACK_DAYS, TXNS_OVER, with_look_back
-from tallyhouse.plans.merge import overwrite_keys
 from tallyhouse.schema import TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
-from tallyhouse.sources.store import Change, TableStore, by_month, clustered
-from tallyhouse.sources.tables import Tables, literal_table
+from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.streaming.batches import StreamJob
 
-ACCOUNT_DAYS = "account_days"
-VELOCITY_ALERTS = "velocity_alerts"
-TRANSACTION_RUNS = "transaction_runs"
-OUT_OF_ORDER = "out_of_order_transactions"
 BLOCKED_ACCOUNT_ALERTS = "blocked_account_alerts"
 FRAUD_SCORES = "fraud_scores"
 
-_BURST_CLOCK = "burst_clock"
-
-
-def velocity_alerts(
-    transactions: DataFrame,
-    store: TableStore,
-    days: int = LOOK_BACK_DAYS,
-    txns_over: int = TXNS_OVER,
-) -> StreamJob:
-    """Keep in ``velocity_alerts`` every day on which an account broke the velocity rule.
-
-    Transactions may come in any order. A batch adds its counts to ``account_days`` and then
-    recomputes the windows that they fall into, reading only its own accounts in the months nearby.
-    """
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        arrived = account_days(batch)
-        day = F.col("txn_day")
-        reach = F.explode(F.sequence(day - days, day + days)).alias("txn_day")
-        nearby = change.labels_of(ACCOUNT_DAYS, arrived.select(day).distinct().select(reach))
-        earlier = change.read(ACCOUNT_DAYS, nearby).join(
-            arrived.select("account_id").distinct(), "account_id", "left_semi"
-        )
-        combined = (
-            earlier.withColumn("changed", F.lit(False))
-            .union(arrived.withColumn("changed", F.lit(True)))
-            .groupBy("account_id", day)
-            .agg(
-                F.sum("txn_count").alias("txn_count"),
-                total("total_amount").alias("total_amount"),
-                F.max("changed").alias("changed"),
-            )
-        )
-        affected = F.max("changed").over(trailing_days("txn_day", days, "account_id"))
-        alerts = (
-            with_look_back(combined.withColumn("affected", affected), days)
-            .where(F.col("affected") & (F.col("window_count") > txns_over))
-            .select("account_id", day, "window_count", "window_amount")
-            .toDF(*alert_schema.names)
-            .persist()
-        )
-        try:
-            overwrite_keys(change, VELOCITY_ALERTS, alerts, ["account_id", "alert_day"])
-        finally:
-            alerts.unpersist()
-        change.append(ACCOUNT_DAYS, clustered(change, ACCOUNT_DAYS, arrived))
-
-    counted = traceable(transactions).select("account_id", "transaction_date", "amount", "is_fraud")
-    alert_schema = account_days(counted).withColumnRenamed("txn_day", "alert_day").schema
-    with store.change() as change:
-        change.create(ACCOUNT_DAYS, account_days(counted).schema, by_month("txn_day"))
-        change.create(VELOCITY_ALERTS, alert_schema, by_month("alert_day"))
-    return StreamJob(VELOCITY_ALERTS, counted, store, apply)
-
-
-def transaction_bursts(
-    transactions: DataFrame,
-    store: TableStore,
-    gap: timedelta = timedelta(minutes=10),
-    min_count: int = 5,
-    lateness: timedelta = timedelta(0),
-) -> StreamJob:
-    """Find runs of transactions on one account, each at most ``gap`` after the one before.
-
-    ``transaction_runs`` keeps runs open until no later transaction can extend them, and after that
-    only those long enough to be ``bursts``. Batches must come in time order, give or take
-    ``lateness``. Rows that are later still cannot be placed, and are kept in
-    ``out_of_order_transactions``.
-
-    Spark's session windows would hold a burst back until a watermark passed it, so the last bursts
-    of a stream would never appear.
-    """
-    reach = micros(gap)
-    time = epoch_micros("transaction_date")
-
-    def runs(pieces: DataFrame, horizon: int) -> DataFrame:
-        return _join_runs(pieces, reach).withColumns(
-            {
-                "is_burst": F.col("txn_count") >= min_count,
-                "is_open": epoch_micros("ended_at") + reach >= horizon,
-            }
-        )
-
-    def apply(change: Change, batch: DataFrame) -> None:
-        earliest, latest = batch.agg(F.min(time), F.max(time)).first()
-        if latest is None:
-            return
-        horizon = change.marks.get(_BURST_CLOCK, min(earliest, latest - micros(lateness)))
-        if earliest < horizon:
-            change.append(OUT_OF_ORDER, batch.where(time < horizon))
-        slots = _slot_runs(batch.where(time >= horizon), reach)
-        still_open = change.read(TRANSACTION_RUNS, ["open"]).select(*slots.columns)
-        change.marks[_BURST_CLOCK] = horizon = max(horizon, latest - micros(lateness))
-        worth_keeping = runs(still_open.union(slots), horizon).where("is_open OR is_burst")
-        change.append(TRANSACTION_RUNS, worth_keeping, replacing=["open"])
-
-    with store.change() as change:
-        no_rows = literal_table(store.spark, [], transactions.schema)
-        schema = runs(_slot_runs(no_rows, reach), 0).schema
-        change.create(TRANSACTION_RUNS, schema, "IF(is_open, 'open', 'closed')")
-        change.create(OUT_OF_ORDER, transactions.schema)
-    return StreamJob(TRANSACTION_RUNS, traceable(transactions), store, apply)
-
-
-def bursts(tables: Tables) -> DataFrame:
-    """The bursts that ``transaction_bursts`` has found, including those that may still grow."""
-    return tables.read(TRANSACTION_RUNS).where("is_burst").drop("is_burst", "is_open")
-
-
-def _slot_runs(transactions: DataFrame, gap: int) -> DataFrame:
-    """One run per account and time slot. A slot is one gap long, so its rows belong together."""
-    time = epoch_micros("transaction_date")
-    return (
-        transactions.groupBy("account_id", (time - F.pmod(time, F.lit(gap))).alias("slot"))
-        .agg(
-            F.min("transaction_date").alias("started_at"),
-            F.max("transaction_date").alias("ended_at"),
-            F.count("*").alias("txn_count"),
-            flagged_count().alias("fraud_count"),
-            total("amount").alias("total_amount"),
-        )
-        .drop("slot")
-    )
-
-
-def _join_runs(pieces: DataFrame, gap: int) -> DataFrame:
-    """Join runs that are at most a gap apart. The number of slots bounds an account's rows."""
-    in_order = Window.partitionBy("account_id").orderBy("started_at")
-    reached = F.max(epoch_micros("ended_at")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        pieces.withColumn("breaks", epoch_micros("started_at") - reached > gap)
-        .withColumn("run", F.count_if("breaks").over(in_order))
-        .groupBy("account_id", "run")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("ended_at").alias("ended_at"),
-            F.sum("txn_count").alias("txn_count"),
-            F.sum("fraud_count").alias("fraud_count"),
-            total("total_amount").alias("total_amount"),
-        )
-        .drop("run")
-    )
-
 
 def blocked_account_alerts(
     staged: DataFrame, customers: DataFrame, accounts: DataFrame, store: TableStore

@@ -55,10 +55,7 @@ class StreamJob:
         mark = f"{self.name}_batch"
         with self.store.change() as change:
             if number > change.marks.get(mark, -1):
-                try:
-                    self.apply(change, batch.persist())
-                finally:
-                    batch.unpersist()
+                self.apply(change, batch)
                 change.marks[mark] = number
             else:
                 # Spark saves a stream's state only as its batch is read.

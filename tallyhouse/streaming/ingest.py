@@ -10,6 +10,7 @@ from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.operators.versions import greatest_per_key, newest_per_key
 from tallyhouse.schema import ACCOUNTS, DAY, TRANSACTIONS, Entity
 from tallyhouse.sources import landing
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Change, TableStore, by_hash, clustered
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.batches import StreamJob
@@ -41,8 +42,9 @@ def landing_ingest(
         }
 
     def apply(change: Change, batch: DataFrame) -> None:
-        for table, rows in outputs(batch).items():
-            change.append(table, rows)
+        with cached(batch):
+            for table, rows in outputs(landing.each_file_once(batch, archive, entity)).items():
+                change.append(table, rows)
 
     with store.change() as change:
         for table, rows in outputs(records).items():

@@ -13,7 +13,7 @@ from tallyhouse.sources.store import Change, TableStore
 from tallyhouse.streaming.batches import StreamJob
 
 ACCOUNT_MATCHES = "account_matches"
-STAGED_ACCOUNT_IDS = "staged_account_ids"
+KNOWN_ACCOUNTS = "known_accounts"
 
 _WAITING, _DECIDED = "waiting", "decided"
 _LATEST_ACCOUNT_DROP = "latest_account_drop"
@@ -48,21 +48,12 @@ def account_matching(
             "account": accounts.select("account_id", "drop_date"),
         },
     )
-    always_known = stored_accounts.select("account_id", F.expr("DATE '0001-01-01' AS drop_date"))
 
     def apply(change: Change, batch: DataFrame) -> None:
-        staged = batch.where(F.col("kind") == "account").select("account_id", "drop_date")
-        if newest := staged.agg(F.max("drop_date")).first()[0]:
-            change.append(STAGED_ACCOUNT_IDS, staged)
-            change.marks[_LATEST_ACCOUNT_DROP] = newest.isoformat()
-
+        _note_accounts(change, batch.where(F.col("kind") == "account"))
         arrived = batch.where(F.col("kind") == "transaction")
         pending = union_all([change.read(ACCOUNT_MATCHES, [_WAITING]), arrived])
-        first_seen = (
-            always_known.union(change.read(STAGED_ACCOUNT_IDS))
-            .groupBy("account_id")
-            .agg(F.min("drop_date").alias("first_seen"))
-        )
+        first_seen = change.read(KNOWN_ACCOUNTS)
         wait = F.datediff("first_seen", "drop_date")
         clock = F.lit(change.marks.get(_LATEST_ACCOUNT_DROP)).cast(DAY)
         state = (
@@ -81,10 +72,21 @@ def account_matching(
     with store.change() as change:
         by_state = f"IF(match_state IS NULL, '{_WAITING}', '{_DECIDED}')"
         change.create(ACCOUNT_MATCHES, StructType.fromDDL(_MATCHES_SCHEMA), by_state)
-        change.create(STAGED_ACCOUNT_IDS, always_known.schema)
+        if KNOWN_ACCOUNTS not in change.tables:
+            from_the_start = F.expr("DATE '0001-01-01'").alias("first_seen")
+            known = stored_accounts.select("account_id", from_the_start).distinct()
+            change.replace(KNOWN_ACCOUNTS, known)
     return StreamJob(ACCOUNT_MATCHES, both, store, apply)
 
 
+def _note_accounts(change: Change, staged: DataFrame) -> None:
+    """Record the first drop of ids that are new, and how far the account stream has come."""
+    if newest := staged.agg(F.max("drop_date")).first()[0]:
+        ids = staged.groupBy("account_id").agg(F.min("drop_date").alias("first_seen")).dropna()
+        change.append(KNOWN_ACCOUNTS, ids.join(change.read(KNOWN_ACCOUNTS), "account_id", "left_anti"))
+        change.marks[_LATEST_ACCOUNT_DROP] = newest.isoformat()
+
+
 def close_matching(store: TableStore) -> None:
     """Once both streams have ended for good, declare all waiting transactions orphans."""
     with store.change() as change:

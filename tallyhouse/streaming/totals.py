@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.functions.times import day_of
+from tallyhouse.operators.kpis import headline_figures
 from tallyhouse.operators.merchants import RATE_COLUMNS, merchant_rates
 from tallyhouse.plans.merge import overwrite_keys
 from tallyhouse.sources.store import TableStore, by_hash, by_month
@@ -24,11 +25,7 @@ MERCHANT_RATES = "merchant_rates"
 
 def headline_kpis(transactions: DataFrame, store: TableStore) -> StreamJob:
     """Keep the one row of ``headline_kpis`` current: count, total volume and fraud count."""
-    figures = transactions.agg(
-        F.count("*").alias("row_count"),
-        total("amount").alias("total_volume"),
-        flagged_count().alias("fraud_count"),
-    )
+    figures = headline_figures(transactions)
     with store.change() as change:
         if HEADLINE_KPIS not in change.tables:
             nothing_yet = [{"row_count": 0, "fraud_count": 0}]

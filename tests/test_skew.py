@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.running import previous_row, totals_before, trailing_totals
+from tallyhouse.operators.running import previous_row, rank_in_group, trailing_totals
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.sources.tables import literal_table
 from tests.support import in_order, rows_of
@@ -66,25 +66,25 @@ def test_spread_join_refuses_joins_that_keep_the_right_side(table):
         spread_join(table, table, ["key"], "full")
 
 
-def test_totals_before_equal_brute_force(table, events):
+def test_ranks_equal_brute_force(table, events):
     expected = []
     for number, key, position, _ in events:
-        group = [event for event in events if event[1] == key]
-        values = [v for _, _, p, v in group if p < position and v is not None]
-        expected.append((number, sum(values), max(values, default=None), len(group)))
-    value = F.col("value")
-    result = totals_before(table, ["key"], "position", {"sum": value}, {"max": value})
-    assert rows_of(result, "id", "sum", "max", "group_size") == expected
+        group = [p for _, k, p, _ in events if k == key]
+        expected.append((number, sum(p < position for p in group), len(group)))
+    result = rank_in_group(table, ["key"], "position")
+    assert rows_of(result, "id", "rows_below", "group_size") == expected
 
 
 def test_trailing_totals_equal_brute_force(table, events):
     def within(key, position, span):
-        return sum(v or 0 for _, k, p, v in events if k == key and position - span <= p < position)
+        return [v for _, k, p, v in events if v and k == key and position - span <= p < position]
 
-    sums = {"short": (F.col("value"), 1), "long": (F.col("value"), 30)}
-    assert rows_of(trailing_totals(table, ["key"], "position", sums), "id", *sums) == [
-        (number, within(key, position, 1), within(key, position, 30))
-        for number, key, position, _ in events
+    value = F.col("value")
+    sums = {"short": (value, 1), "long": (value, 30)}
+    result = trailing_totals(table, ["key"], "position", sums, {"most": value})
+    assert rows_of(result, "id", "short", "long", "most") == [
+        (n, sum(within(k, p, 1)), sum(within(k, p, 30)), max(within(k, p, 999), default=None))
+        for n, k, p, _ in events
     ]
 
 
@@ -103,8 +103,9 @@ def test_no_task_receives_a_hot_key_whole(spark, lopsided):
     lookup = spark.range(5000).selectExpr("id AS key", "-id AS found")
     assert largest_share(lopsided.join(lookup, "key"), "found") > 0.66
     assert largest_share(spread_join(lopsided, lookup, ["key"]), "found") < 0.25
-    ranked = totals_before(lopsided, ["key"], "position", {"rank": F.lit(1)})
-    assert largest_share(ranked, "rank") < 0.25
+    assert largest_share(rank_in_group(lopsided, ["key"], "position"), "rows_below") < 0.25
+    trailing = trailing_totals(lopsided, ["key"], "position", {"recent": (F.lit(1), 100_000)})
+    assert largest_share(trailing, "recent") < 0.25
 
 
 def test_components_follow_long_chains_and_big_ties(spark):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
-from tallyhouse.streaming import alerts, ingest, matching, totals
+from tallyhouse.streaming import alerts, bursts, ingest, matching, totals, velocity
 from tallyhouse.streaming.batches import watch_folder
 from tests.ledger import TRANSACTIONS_HEADER, write_drop
 from tests.support import frame, july, rows_of, staged_txn, transactions, txn, write_parquet
@@ -93,8 +93,8 @@ def test_a_late_row_raises_and_updates_later_velocity_alerts(facts, store):
     seen = []
     for rows in (early, [txn(4, at="2024-01-31", amount=10)], [txn(5, at="2024-02-01")]):
         facts.deliver(rows)
-        alerts.velocity_alerts(facts.stream, store, txns_over=2).catch_up()
-        found = rows_of(store.read(alerts.VELOCITY_ALERTS))
+        velocity.velocity_alerts(facts.stream, store, txns_over=2).catch_up()
+        found = rows_of(store.read(velocity.VELOCITY_ALERTS))
         seen.append([(day.day, count, amount) for _, day, count, amount in found])
     assert seen == [[(2, 3, 3)], [(1, 3, 12), (2, 3, 3)], [(1, 4, 13), (2, 4, 4)]]
 
@@ -104,20 +104,20 @@ def test_bursts_span_batches_and_end_at_the_exact_gap(facts, store):
     times = [start + step * gap for step in range(3)] + [start + 3 * gap + timedelta(microseconds=1)]
     for batch in (times[:2], [times[2], *[times[3]] * 3], [start]):
         facts.deliver([txn(1, at=time) for time in batch])
-        alerts.transaction_bursts(facts.stream, store, min_count=3).catch_up()
-    assert rows_of(alerts.bursts(store)) == [
+        bursts.transaction_bursts(facts.stream, store, min_count=3).catch_up()
+    assert rows_of(bursts.found_bursts(store)) == [
         ("a", times[0], times[2], 3, 0, 3),
         ("a", times[3], times[3], 3, 0, 3),
     ]
-    assert rows_of(store.read(alerts.OUT_OF_ORDER), "transaction_date") == [(start,)]
+    assert rows_of(store.read(bursts.OUT_OF_ORDER), "transaction_date") == [(start,)]
 
 
 def test_a_row_within_the_allowed_lateness_joins_two_runs(facts, store):
     for batch in (["2024-01-01T00:00", "2024-01-01T00:20"], ["2024-01-01T00:10"]):
         facts.deliver([txn(1, at=time) for time in batch])
         hour = timedelta(hours=1)
-        alerts.transaction_bursts(facts.stream, store, min_count=3, lateness=hour).catch_up()
-    assert rows_of(alerts.bursts(store), "txn_count") == [(3,)]
+        bursts.transaction_bursts(facts.stream, store, min_count=3, lateness=hour).catch_up()
+    assert rows_of(bursts.found_bursts(store), "txn_count") == [(3,)]
 
 
 def test_blocked_accounts_alert_once_even_with_bad_values(spark, staged, store, monkeypatch):
@@ -151,13 +151,13 @@ def test_landing_files_are_ingested_once_they_are_finished(store, tmp_path):
     unfinished.write_text(TRANSACTIONS_HEADER + "t7,a1,Fee,1,,,\nt8,a1,Fee,abc,,,\n \n")
     ingest.landing_ingest(str(archive), store).catch_up()
     assert store.read("landed_transactions").count() == 6
-    unfinished.rename(folder / "part.csv")
+    unfinished.rename(folder / "part [1].csv")
     ingest.landing_ingest(str(archive), store).catch_up()
     landed = store.read("landed_transactions").groupBy("drop_date").count()
     assert rows_of(landed) == [(july(1), 6), (july(2), 1)]
     assert rows_of(store.read("rejected_transactions"), "file_name", "reason") == [
-        ("part.csv", "bad_value"),
-        ("part.csv", "broken_record"),
+        ("part [1].csv", "bad_value"),
+        ("part [1].csv", "broken_record"),
     ]
 
 
