@@ -108,7 +108,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query on a folder of Parquet extracts."""
-    return named_queries()[args.query](spark, args.data)
+    query = named_queries()[args.query]
+    days = {
+        name: args.day
+        for name, parameter in inspect.signature(query).parameters.items()
+        if args.day and isinstance(parameter.default, date)
+    }
+    return query(spark, args.data, **days)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -155,6 +161,7 @@ def _parser() -> ArgumentParser:
         "--location": {"help": "where the warehouse lives, if the catalog does not know"},
         "--drop-date": {**day, "help": "default: the folder's name, or else today"},
         "--as-of": {**day, "default": date.today(), "help": "default: today"},
+        "--day": {**day, "help": "the query's reporting day or cutoff, if it has one"},
         "--bulk": {"action": "store_true", "help": "append to staging and do not check keys"},
         "--valid-keys": {"action": "store_true", "help": "also reject repeated ids and orphans"},
         "--customers": {"type": int, "default": 500},
@@ -176,7 +183,7 @@ def _parser() -> ArgumentParser:
         _dashboard: "warehouse output --location",
         _report: "warehouse output --location --as-of",
         _sql: "warehouse statement --location --save",
-        _query: "query data --save",
+        _query: "query data --day --save",
         _publish: "warehouse drop --location",
         _export: "warehouse connection --location",
         _import: "warehouse connection --location",

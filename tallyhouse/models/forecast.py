@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import or_zero, total_or_zero
@@ -15,6 +15,7 @@ from tallyhouse.schema import TRANSACTION_TYPES
 # Days above this quantile of their type's history are cut down to it, so that a single huge
 # payment does not shape the forecast.
 _CAP_QUANTILE = 0.97
+_RECENT_DAYS = 28
 
 
 def daily_volume_forecast(
@@ -23,41 +24,59 @@ def daily_volume_forecast(
     """Forecast ``days`` days from ``start`` on, using only the days before it.
 
     A forecast is a weekday factor times the type's level. The factors are shared by all types,
-    which steadies them, and the level is the median of the history with the factors taken out,
-    which minimises absolute error. Beside it stand the ``actual_volume`` and, as the
-    ``baseline_volume``, that of the same weekday in the last week before ``start``.
+    which steadies them, and the level is a median, which minimises absolute error. The type's own
+    weekly rhythm and its last four weeks then correct it, as far as they stand out from its noise.
+    Beside it stand the ``actual_volume`` and, as the ``baseline_volume``, that of the same weekday
+    in the last week before ``start``.
 
     One aggregation reduces the transactions to a row per type and day; the windows run on those.
     """
-    calendar = _daily_volumes(transactions, start - timedelta(days=history_days), history_days + days)
-    day, volume = F.col("day"), F.col("volume")
+    day, volume, past = F.col("day"), F.col("volume"), F.col("past")
     same_type = Window.partitionBy("transaction_type")
-    same_weekday = Window.partitionBy(F.dayofweek(day))
-    same_type_and_weekday = Window.partitionBy("transaction_type", F.dayofweek(day))
+    same_weekday = Window.partitionBy("weekday")
+    same_type_and_weekday = Window.partitionBy("transaction_type", "weekday")
+
+    def in_last(count: int) -> Column:
+        return F.datediff(F.lit(start), day).between(1, count)
 
     # A day on which no type has a row is a gap in the data, not a day without business.
-    has_data = F.max("has_rows").over(Window.partitionBy(day))
-    past = F.col("past")
-    last_week = day.between(F.lit(start - timedelta(days=7)), F.lit(start - timedelta(days=1)))
+    is_history = in_last(history_days) & F.max("has_rows").over(Window.partitionBy(day))
+    residual = F.col("residual")
+    step = residual - F.lag(residual).over(same_type.orderBy(day))
+    rhythm = _beyond_noise(residual, same_type_and_weekday)
+    drift = _beyond_noise(F.when(in_last(_RECENT_DAYS), residual), same_type)
     return (
-        calendar.withColumn("past", F.when(has_data & (day < F.lit(start)), volume.cast("double")))
+        _daily_volumes(transactions, start - timedelta(days=history_days), history_days + days)
+        .withColumn("weekday", F.dayofweek(day))
+        .withColumn("past", F.when(is_history, volume.cast("double")))
         .withColumn("cap", F.percentile(past, _CAP_QUANTILE).over(same_type))
         .withColumn("capped", F.when(past.isNotNull(), F.least(past, "cap")))
         .withColumn("relative", F.try_divide("capped", F.avg("capped").over(same_type)))
         .withColumn("factor", F.coalesce(F.avg("relative").over(same_weekday), F.lit(1.0)))
         .withColumn("level", F.percentile(F.try_divide(past, "factor"), 0.5).over(same_type))
-        .withColumn("baseline", F.max(F.when(last_week, volume)).over(same_type_and_weekday))
-        .where(day >= F.lit(start))
+        .withColumn("usual", F.col("level") * F.col("factor"))
+        .withColumn("residual", F.try_divide("capped", "usual") - 1)
+        .withColumn("step", step)
+        .withColumn("noise", F.avg(F.pow("step", 2) / 2).over(same_type))
         .select(
             "transaction_type",
             day.alias("forecast_day"),
             volume.alias("actual_volume"),
-            F.col("baseline").alias("baseline_volume"),
-            or_zero(F.col("level") * F.col("factor")).alias("forecast_volume"),
+            F.max(F.when(in_last(7), volume)).over(same_type_and_weekday).alias("baseline_volume"),
+            or_zero(F.col("usual") * (1 + rhythm) * (1 + drift)).alias("forecast_volume"),
         )
+        .where(F.col("forecast_day") >= F.lit(start))
     )
 
 
+def _beyond_noise(residual: Column, window: WindowSpec) -> Column:
+    """The median residual in a window, shrunk to 0 unless it exceeds about two standard errors."""
+    middle = F.percentile(residual, 0.5).over(window)
+    # A median varies about one and a half times as much as a mean.
+    variance = F.try_divide(1.5 * F.col("noise"), F.count(residual).over(window))
+    return or_zero(middle * F.greatest(1 - F.try_divide(4 * variance, middle * middle), F.lit(0)))
+
+
 def _daily_volumes(transactions: DataFrame, first: date, days: int) -> DataFrame:
     """One row for every known type on each of ``days`` days, with or without transactions."""
     time = F.col("transaction_date")

@@ -22,7 +22,7 @@ from tallyhouse.plans import staging
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import Drop
-from tallyhouse.sources.store import Snapshot
+from tallyhouse.sources.store import Change, Snapshot
 from tallyhouse.sources.tables import Tables
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -57,7 +57,8 @@ def daily_refresh(
     The outcome is ``loaded`` or the first check that failed: ``missing_file``, ``broken_record``,
     ``bad_value``, or ``bad_key`` for a null or repeated id or a parent that the drop lacks.
     """
-    return _run(Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date), _checked_route)
+    warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
+    return _run(warehouse, drop, _replace_staging, _check_values_and_keys)
 
 
 def bulk_refresh(
@@ -69,7 +70,8 @@ def bulk_refresh(
     (``load_failed``). A null id or a value that does not fit, in any staged drop, leaves the
     warehouse as it was (``transform_failed``) until staging is repaired.
     """
-    return _run(Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date), _bulk_route)
+    warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
+    return _run(warehouse, drop, _append_to_staging, _check_loadable)
 
 
 def read_log(snapshot: Snapshot) -> DataFrame:
@@ -80,31 +82,27 @@ def read_log(snapshot: Snapshot) -> DataFrame:
 
 
 def _run(
-    warehouse: Warehouse, drop: Drop, route: Callable[[Warehouse, Drop], None]
+    warehouse: Warehouse,
+    drop: Drop,
+    stage: Callable[[Warehouse, Drop], None],
+    check: Callable[[Tables], None],
 ) -> RefreshResult:
+    result = RefreshResult(drop.date, LOADED)
     try:
-        route(warehouse, drop)
-        result = RefreshResult(drop.date, LOADED)
+        stage(warehouse, drop)
+        with warehouse.change() as change:
+            check(change)
+            map_concurrently(warehouse.spark, lambda entity: _promote(change, entity), ENTITIES)
+            _record(change, result)
     except _Refusal as refusal:
         result = RefreshResult(drop.date, *refusal.args)
         log.warning("drop %s refused as %s: %s", drop.date, result.outcome, result.detail)
-
-    with warehouse.change() as change:
-        if result.loaded:
-            map_concurrently(
-                warehouse.spark,
-                lambda entity: change.replace(
-                    entity.table, conform.to_typed(change.staged(entity).drop("drop_date"), entity)
-                ),
-                ENTITIES,
-            )
-        entry = _log_entry(change, result)
-        change.create(REFRESH_LOG, entry.schema, partition_by="drop_date")
-        change.append(REFRESH_LOG, entry, replacing=[drop.date.isoformat()])
+        with warehouse.change() as change:
+            _record(change, result)
     return result
 
 
-def _checked_route(warehouse: Warehouse, drop: Drop) -> None:
+def _replace_staging(warehouse: Warehouse, drop: Drop) -> None:
     spark = warehouse.spark
     _require_files(spark, drop, "missing_file")
     records = {entity: landing.read_drop(spark, drop, entity) for entity in ENTITIES}
@@ -114,26 +112,8 @@ def _checked_route(warehouse: Warehouse, drop: Drop) -> None:
     if broken:
         raise _Refusal("broken_record", f"{broken} broken lines; see {staging.BROKEN_LINES}")
 
-    staged = {entity: change.staged(entity) for entity in ENTITIES}
-    _require_none(
-        "bad_value",
-        {f"{e.name} values that do not fit": quality.type_violations(staged[e], e) for e in staged},
-    )
-    keys = {
-        f"null or repeated {e.key} values": quality.primary_key_violations(staged[e], e.key)
-        for e in staged
-    }
-    parents = {
-        f"{e.name} with an unknown {e.parent.key}": quality.foreign_key_violations(
-            staged[e], staged[e.parent], e
-        )
-        for e in staged
-        if e.parent
-    }
-    _require_none("bad_key", keys | parents)
-
 
-def _bulk_route(warehouse: Warehouse, drop: Drop) -> None:
+def _append_to_staging(warehouse: Warehouse, drop: Drop) -> None:
     spark = warehouse.spark
     _require_files(spark, drop, "load_failed")
     with warehouse.change() as change:
@@ -143,10 +123,27 @@ def _bulk_route(warehouse: Warehouse, drop: Drop) -> None:
         }
         if broken := staging.stage_records(change, records, replace=False):
             raise _Refusal("load_failed", f"{broken} broken lines")
-    _require_none(
-        "transform_failed",
-        {f"staged {e.name} that cannot load": conform.rejected(change.staged(e), e) for e in ENTITIES},
-    )
+
+
+def _check_values_and_keys(tables: Tables) -> None:
+    values, keys = {}, {}
+    for entity in ENTITIES:
+        rows = tables.staged(entity)
+        values[f"misfit values in {entity.name}"] = quality.type_violations(rows, entity)
+        keys[f"null or repeated {entity.key}s"] = quality.primary_key_violations(rows, entity.key)
+        if parent := entity.parent:
+            orphans = quality.foreign_key_violations(rows, tables.staged(parent), entity)
+            keys[f"{entity.name} with an unknown {parent.key}"] = orphans
+    _require_none("bad_value", values)
+    _require_none("bad_key", keys)
+
+
+def _check_loadable(tables: Tables) -> None:
+    rejected = {
+        f"staged {entity.name} that cannot load": conform.rejected(tables.staged(entity), entity)
+        for entity in ENTITIES
+    }
+    _require_none("transform_failed", rejected)
 
 
 def _require_files(spark: SparkSession, drop: Drop, outcome: str) -> None:
@@ -161,6 +158,16 @@ def _require_none(outcome: str, violations: Mapping[str, DataFrame]) -> None:
         raise _Refusal(outcome, "; ".join(f"{count} {check}" for check, count in counts))
 
 
+def _promote(change: Change, entity: Entity) -> None:
+    change.replace(entity.table, conform.to_typed(change.staged(entity).drop("drop_date"), entity))
+
+
+def _record(change: Change, result: RefreshResult) -> None:
+    entry = _log_entry(change, result)
+    change.create(REFRESH_LOG, entry.schema, partition_by="drop_date")
+    change.append(REFRESH_LOG, entry, replacing=[result.drop_date.isoformat()])
+
+
 def _log_entry(tables: Tables, result: RefreshResult) -> DataFrame:
     """The result of a run, with the size of staging and the totals of the warehouse after it."""
     frames = {entity.table: tables.read(entity.table) for entity in ENTITIES}

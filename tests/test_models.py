@@ -130,6 +130,14 @@ def test_forecast_repeats_a_steady_week_and_is_zero_without_history(spark):
         assert forecast == pytest.approx(float(actual))
 
 
+def test_forecast_follows_a_lasting_change_of_level(spark):
+    days = {JUNE - timedelta(age): 150 if age <= 35 else 100 for age in range(1, 200)}
+    facts = [txn(1, amount=amount, at=day.isoformat()) for day, amount in days.items()]
+    result = daily_volume_forecast(transactions(spark, facts), JUNE)
+    forecasts = rows_of(result.where("transaction_type = 'Payment'"), "forecast_volume")
+    assert forecasts == [(pytest.approx(150, rel=0.02),)] * 30
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark):
     def habit(key, hour=12, amount=20):
         times = [f"2024-01-{day:02}T{hour:02}:00" for day in range(1, 11)]
