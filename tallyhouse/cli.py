@@ -68,6 +68,11 @@ def _stage_inferred(spark: SparkSession, args: Namespace) -> DataFrame:
     return staging.load_inferred(_warehouse(spark, args), drop).columns
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a drop out of staging."""
+    staging.withdraw_drop(_warehouse(spark, args), args.drop_date)
+
+
 def _rebuild(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the warehouse from staging, quarantining bad rows."""
     warehouse = _warehouse(spark, args)
@@ -151,6 +156,7 @@ def _parser() -> ArgumentParser:
     arguments = {
         "warehouse": {"help": "name of the warehouse"},
         "drop": {"help": "folder of one drop"},
+        "drop_date": {**day, "help": "date of a staged drop"},
         "archive": {"help": "folder of drops named yyyy-MM-dd"},
         "output": {"help": "location to write to"},
         "data": {"help": "folder of <table>.parquet extracts"},
@@ -176,6 +182,7 @@ def _parser() -> ArgumentParser:
         _refresh: "warehouse drop --location --drop-date --bulk",
         _stage: "warehouse archive --location",
         _stage_inferred: "warehouse drop --location --drop-date",
+        _withdraw: "warehouse drop_date --location",
         _rebuild: "warehouse --location --valid-keys",
         _backfill: "warehouse archive --location",
         _upsert: "warehouse entity --location",

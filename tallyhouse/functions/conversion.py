@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.schema import DAY, FLAG, MONEY, TIME, Entity, Field
 
-_MONEY = r"[+-]?[0-9]+(\.[0-9]+)?"
+NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
-_PATTERNS = {MONEY: _MONEY, DAY: _DAY, TIME: rf"{_DAY}([T ]{_CLOCK})?"}
+_PATTERNS = {MONEY: NUMBER_PATTERN, DAY: _DAY, TIME: rf"{_DAY}([T ]{_CLOCK})?"}
 _MISFIT_REASONS = {MONEY: "bad_number", DAY: "bad_date", TIME: "bad_date"}
 
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
-def split_fields(line: str, width: int) -> Column:
-    """The fields of a line, still quoted; null unless it has ``width`` of them, all closed."""
+def split_fields(line: str) -> Column:
+    """The fields of a line, still quoted; null if a quoted field is not closed at its end."""
     return F.expr(
         rf"""CASE
-            WHEN {line} NOT RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z' THEN NULL
-            WHEN contains({line}, '"') THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
-            ELSE split({line}, ',')
+            WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
+                THEN regexp_extract_all({line} || ',', r'({_FIELD}),')
         END"""
     )
 

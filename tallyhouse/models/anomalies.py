@@ -59,9 +59,8 @@ def account_anomaly_scores(accounts: DataFrame, transactions: DataFrame) -> Data
             F.when(strongest["z"] > 0, strongest["name"]).alias("main_reason"),
         )
     )
-    placed = materialize(scored, "anomaly-scores").withColumns(
-        {"everyone": F.lit(0), "place": F.round(-F.col("anomaly_score") * _SCORE_UNITS).cast("long")}
-    )
+    place = F.round(-F.col("anomaly_score") * _SCORE_UNITS).cast("long")
+    placed = materialize(scored, "scores").withColumns({"everyone": F.lit(0), "place": place})
     return rank_in_group(placed, ["everyone"], "place").select(
         *scored.columns, (F.col("rows_below") + 1).alias("anomaly_rank")
     )

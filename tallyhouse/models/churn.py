@@ -27,11 +27,11 @@ _FEATURES = (
 
 
 def churn_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
-    """Score the customers who transacted in the three months before ``cutoff``, a month's first day.
+    """Score the customers active in the three months before ``cutoff``, the first of a month.
 
     ``churn_score`` is the probability of no transaction in the three months from the cutoff on.
     It is learned from account ownership and earlier transactions alone. ``churned`` says what
-    really happened, as far as the data goes, and is only there to judge the scores by.
+    really happened, as far as the data goes, and only serves to evaluate the scores.
     """
     if cutoff.day != 1:
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")

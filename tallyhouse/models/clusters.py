@@ -43,9 +43,8 @@ def customer_clusters(
 
 def _standardized_point(customers: DataFrame) -> Column:
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
-    scales = customers.agg(
-        *[F.struct(F.avg(value), F.stddev_pop(value), F.max(value) > F.min(value)) for value in logs]
-    ).first()
+    summaries = [F.struct(F.avg(log), F.stddev_pop(log), F.max(log) > F.min(log)) for log in logs]
+    scales = customers.agg(*summaries).first()
     return F.array(
         *[
             (value - mean) / spread if varies else F.lit(0.0)

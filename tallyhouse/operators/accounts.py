@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import total_or_zero
 from tallyhouse.functions.times import day_of, month_of, up_to_end_of
 from tallyhouse.operators.activity import traceable
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.versions import unique_accounts, unique_customers
 from tallyhouse.schema import MONEY_TOTAL, TRANSACTION_TYPES, TRANSACTIONS
 
@@ -63,7 +63,7 @@ def accounts_with_owner(
         unique_accounts(accounts, "customer_id", "account_type", "status"),
         unique_customers(customers, *owner_columns),
         ["customer_id"],
-        hot=find_hot_keys(accounts, ["customer_id"]),
+        skewed_like=accounts,
     )
 
 

@@ -7,7 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import day_of, epoch_micros, from_epoch_micros, micros, trailing_days
+from tallyhouse.functions.times import (
+    day_of,
+    epoch_micros,
+    from_epoch_micros,
+    micros,
+    trailing_days,
+)
 from tallyhouse.operators.activity import traceable
 from tallyhouse.operators.running import previous_row, rank_in_group, trailing_totals
 from tallyhouse.operators.skew import find_hot_keys, spread_join
@@ -144,7 +150,7 @@ def amount_outliers(transactions: DataFrame, min_rows: int = 20, spreads: int =
         .where(F.col("largest") > fence)
     )
     return (
-        spread_join(rows, quartiles, group, "inner", hot)
+        spread_join(rows, quartiles, group, "inner", hot=hot)
         .where(amount > fence)
         .select("transaction_id", "account_id", "kind.transaction_type", amount, lower, upper)
     )

@@ -59,7 +59,7 @@ def _offers(links: DataFrame, seed: int, hot_ties: HotKeys) -> DataFrame:
         .where(F.col("members") > 1)
         .drop("members")
     )
-    return spread_join(links, leaders, ["tie"], "inner", hot_ties)
+    return spread_join(links, leaders, ["tie"], "inner", hot=hot_ties)
 
 
 def _follow(step: DataFrame, later: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyhouse.functions.measures import (
 from tallyhouse.functions.times import day_of, month_of, up_to_end_of
 from tallyhouse.operators.activity import activity, traceable
 from tallyhouse.operators.running import rank_in_group
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.versions import unique_accounts, unique_customers
 from tallyhouse.sources.scratch import materialize
 
@@ -119,9 +119,8 @@ def customer_overview(
         F.max("last_txn_at").alias("last_txn_at"),
     ]
     owners = unique_accounts(accounts, "customer_id")
-    hot = find_hot_keys(transactions, ["account_id"])
     usage = (
-        spread_join(per_merchant, owners, ["account_id"], "inner", hot)
+        spread_join(per_merchant, owners, ["account_id"], "inner", skewed_like=transactions)
         .groupBy("customer_id", "merchant_name")
         .agg(*combined)
         .groupBy("customer_id")

@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.conversion import NUMBER_PATTERN
+from tallyhouse.functions.sql_text import quoted_name
+
 _MAX_DECIMAL_DIGITS = 38
 _MAX_BIGINT_DIGITS = 18
 
@@ -28,7 +31,7 @@ class InferredColumn:
 
 def infer_columns(text: DataFrame) -> list[InferredColumn]:
     """Examine every value of every column in one pass."""
-    evidence = text.agg(*[_evidence(_named(name)) for name in text.columns]).first()
+    evidence = text.agg(*map(_evidence, text.columns)).first()
     return [
         InferredColumn(name, seen.rows, seen.rows - seen.filled, *_classify(seen))
         for name, seen in zip(text.columns, evidence, strict=True)
@@ -37,26 +40,23 @@ def infer_columns(text: DataFrame) -> list[InferredColumn]:
 
 def apply_types(text: DataFrame, columns: list[InferredColumn]) -> DataFrame:
     """Cast each column to its inferred type."""
-    return text.select(
-        *[_named(c.column_name).cast(c.stored_type).alias(c.column_name) for c in columns]
-    )
-
-
-def _named(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
-def _evidence(value: Column) -> Column:
-    is_number = value.rlike(r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z")
-    digits = F.when(is_number, F.btrim(value, F.lit(" +-")))
-    whole, fraction = (F.split_part(digits, F.lit("."), F.lit(part)) for part in (1, 2))
-    return F.struct(
-        F.count("*").alias("rows"),
-        F.count(value).alias("filled"),
-        F.bool_and(is_number).alias("numbers"),
-        F.bool_and(value.rlike(r"(?i)\A(true|false)\z")).alias("flags"),
-        F.max(F.length(whole)).alias("whole_digits"),
-        F.max(F.length(fraction)).alias("scale"),
+    types = {column.column_name: column.stored_type for column in columns}
+    return text.withColumns({name: F.col(quoted_name(name)).cast(types[name]) for name in types})
+
+
+def _evidence(name: str) -> Column:
+    value = quoted_name(name)
+    is_number = rf"{value} RLIKE r'\A *{NUMBER_PATTERN} *\z'"
+    digits = f"IF({is_number}, btrim({value}, ' +-'), NULL)"
+    return F.expr(
+        rf"""named_struct(
+            'rows', count(*),
+            'filled', count({value}),
+            'numbers', bool_and({is_number}),
+            'flags', bool_and({value} RLIKE r'(?i)\A(true|false)\z'),
+            'whole_digits', max(length(split_part({digits}, '.', 1))),
+            'scale', max(length(split_part({digits}, '.', 2)))
+        )"""
     )
 
 

@@ -88,7 +88,7 @@ def fraud_risk_propagation(transactions: DataFrame, steps: int = 10) -> DataFram
     nodes = edges.groupBy(*node).agg(*facts, own_rate.alias("risk"))
     for _ in range(steps):
         nodes = (
-            spread_join(edges, nodes.select(*node, "risk"), node, "inner", hot)
+            spread_join(edges, nodes.select(*node, "risk"), node, "inner", hot=hot)
             .withColumns({"is_merchant": ~F.col("is_merchant"), "name": F.col("other")})
             .groupBy(*node)
             .agg(*facts, ((own_rate + exposure) / 2).alias("risk"))

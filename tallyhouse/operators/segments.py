@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import or_zero, percentage, total
 from tallyhouse.functions.times import midnight
 from tallyhouse.operators.activity import activity, owner_activity, summed_activity
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.versions import unique_accounts, unique_customers
 from tallyhouse.schema import MONEY_TOTAL
 
@@ -85,10 +85,9 @@ def _weighted_segments(
         .agg(total(weighted_balance).alias("balance"), *summed_activity())
     )
     holders = customers.groupBy(*holder).agg(F.count("*").alias("copies"))
-    hot = find_hot_keys(customers, ["customer_id"])
     copies = F.col("copies")
     return (
-        spread_join(holders, owners, ["customer_id"], "inner", hot)
+        spread_join(holders, owners, ["customer_id"], "inner", skewed_like=customers)
         .select(
             *holder,
             (F.col("balance") * copies).cast(MONEY_TOTAL).alias("total_balance"),

@@ -4,12 +4,8 @@ Most reports avoid the problem by aggregating before they join. Jobs that must k
 ``spread_join``. Adaptive execution is no substitute: it leaves a skewed join alone when the other
 side is an aggregate on the join key, which is the usual case here.
 
-Two session settings tune the search for hot keys. Neither can change a result.
-
-``spark.tallyhouse.skew.sampleFraction``
-    The share of rows that is sampled; 0.01 by default.
-``spark.tallyhouse.skew.minInputBytes``
-    Inputs below this estimated size are not sampled at all; 1 MiB by default.
+Inputs smaller than the session setting ``spark.tallyhouse.skew.minInputBytes``, 64 KiB by default,
+are not searched for hot keys. The setting cannot change a result.
 """
 
 from __future__ import annotations
@@ -23,13 +19,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import cached
 
-SAMPLE_FRACTION = "spark.tallyhouse.skew.sampleFraction"
 MIN_INPUT_BYTES = "spark.tallyhouse.skew.minInputBytes"
 
-# A key outside the thousand most frequent holds under 0.1% of the rows and is joined as usual.
-MAX_HOT_KEYS = 1000
-MAX_CUTS = 20_000
-_MIN_SAMPLED_ROWS = 5
+# A key outside the thousand most frequent holds under 0.1% of the rows and is shuffled as usual.
+_MAX_HOT_KEYS = 1000
+_MAX_CUTS = 20_000
+# Some hundreds of sampled rows per shuffle partition show which keys would fill one.
+_SAMPLE_BYTES_PER_PARTITION = 16 * 1024
+_MIN_SAMPLE_FRACTION = 1e-4
+_MIN_SAMPLED_ROWS = 10
 _SALT = "_salt"
 
 
@@ -58,12 +56,42 @@ class HotKeys:
         return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(self.ways))
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def spread_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    hot: HotKeys | None = None,
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
+    """``left.join(right, keys, how)`` for a ``left`` that may be dominated by a few keys.
+
+    A ``right`` within the session's broadcast limit is broadcast. Beyond it, left rows with a hot
+    key are salted over many tasks and their partners are copied to each; all other rows are
+    shuffled once, as in a plain join.
+
+    Hot keys are sampled from ``left`` unless they are given. If ``left`` is costly to compute,
+    name as ``skewed_like`` the stored table from which its keys come.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a {how} join would repeat the copied rows of the right side")
+    if is_broadcastable(right):
+        return left.join(F.broadcast(right), list(keys), how)
+    hot = hot or find_hot_keys(left if skewed_like is None else skewed_like, keys)
+    if not hot.hashes:
+        return left.join(right, list(keys), how)
+    salt = F.when(hot.matches(), hot.scatter(left.columns)).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(hot.matches(), hot.ways - 1).otherwise(0))
+    return (
+        left.withColumn(_SALT, salt)
+        .join(right.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
+        .drop(_SALT)
+    )
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether the rows are within the size up to which the session broadcasts a side of a join."""
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
@@ -71,35 +99,27 @@ def is_broadcastable(rows: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> HotKeys:
     """Sample the rows for keys, null included, that would fill over half a shuffle partition.
 
-    If a ``position`` column is named, the same sample also provides the cuts.
+    If a ``position`` column is named, the same sample also provides the cuts. The sample only
+    decides where rows are sent; every row is still processed.
     """
-    settings = rows.sparkSession.conf
-    if _estimated_bytes(rows) < int(settings.get(MIN_INPUT_BYTES, str(2**20))):
+    settings, size = rows.sparkSession.conf, _estimated_bytes(rows)
+    if size <= int(settings.get(MIN_INPUT_BYTES, str(64 * 1024))):
         return HotKeys(keys)
     partitions = int(
         settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
         or settings.get("spark.sql.shuffle.partitions")
     )
+    fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, partitions * _SAMPLE_BYTES_PER_PARTITION / size))
     ordering = [position] if position else []
-    fraction = float(settings.get(SAMPLE_FRACTION, "0.01"))
     sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_hash"), *ordering)
     with cached(sample) if position else nullcontext():
         counts = _dominant_counts(sample, partitions)
-        cuts = _draw_cuts(sample, counts, min(8 * partitions, MAX_CUTS)) if position else []
+        cuts = _draw_cuts(sample, counts, min(8 * partitions, _MAX_CUTS)) if position else []
     return HotKeys(keys, sorted(counts), 4 * partitions, cuts)
 
 
-def _draw_cuts(sample: DataFrame, counts: Mapping[int, int], wanted: int) -> list:
-    """The positions of at most ``wanted`` random rows with a hot key."""
-    if not counts:
-        return []
-    drawn = (
-        sample.where(F.col("_hash").isin(list(counts)))
-        .sample(min(1.0, 2 * wanted / sum(counts.values())), seed=1)
-        .orderBy(F.rand(seed=2))
-        .limit(wanted)
-    )
-    return [position for _, position in drawn.collect()]
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _dominant_counts(sample: DataFrame, partitions: int) -> dict[int, int]:
@@ -109,37 +129,21 @@ def _dominant_counts(sample: DataFrame, partitions: int) -> dict[int, int]:
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS + 1)
+        .limit(_MAX_HOT_KEYS + 1)
         .collect()
     )
     sampled = counts.pop(None, 0)
     return {key: count for key, count in counts.items() if 2 * count * partitions > sampled}
 
 
-def spread_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """``left.join(right, keys, how)`` for a ``left`` that may be dominated by a few keys.
-
-    A small ``right`` is broadcast. Beyond that size, left rows with a hot key are salted over many
-    tasks and their partners are copied to each; all other rows are shuffled once, as in a plain
-    join. Pass ``hot`` when ``left`` is costly to sample and the table it derives from is not.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would repeat the copied rows of the right side")
-    if is_broadcastable(right):
-        return left.join(F.broadcast(right), list(keys), how)
-    hot = hot or find_hot_keys(left, keys)
-    if not hot.hashes:
-        return left.join(right, list(keys), how)
-    salt = F.when(hot.matches(), hot.scatter(left.columns)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(hot.matches(), hot.ways - 1).otherwise(0))
-    return (
-        left.withColumn(_SALT, salt)
-        .join(right.withColumn(_SALT, F.explode(every_salt)), [*keys, _SALT], how)
-        .drop(_SALT)
+def _draw_cuts(sample: DataFrame, counts: Mapping[int, int], wanted: int) -> list:
+    """The positions of at most ``wanted`` random rows with a hot key, in random order."""
+    if not counts:
+        return []
+    drawn = (
+        sample.where(F.col("_hash").isin(list(counts)))
+        .sample(min(1.0, 2 * wanted / sum(counts.values())), seed=1)
+        .orderBy(F.rand(seed=2))
+        .limit(wanted)
     )
+    return [position for _, position in drawn.collect()]

@@ -11,7 +11,7 @@ from tallyhouse.functions.measures import total
 from tallyhouse.functions.times import epoch_micros, micros, midnight, trailing_days
 from tallyhouse.operators.activity import account_days, activity, traceable
 from tallyhouse.operators.running import trailing_totals
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.schema import MONEY_TOTAL
 
 LOOK_BACK_DAYS = 30
@@ -36,9 +36,8 @@ def account_velocity(
     held = accounts.select("account_id", "customer_id", "account_type")
     used = spread_join(held, activity(recent, "account_id"), ["account_id"], "inner")
     holders = customers.groupBy("customer_id", "first_name", "last_name").count()
-    hot = find_hot_keys(accounts, ["customer_id"])
     return (
-        spread_join(used.drop("fraud_count", "fraud_amount"), holders, ["customer_id"], "inner", hot)
+        spread_join(used, holders, ["customer_id"], "inner", skewed_like=accounts)
         .groupBy("account_id", "first_name", "last_name", "account_type")
         .agg(
             F.sum(F.col("txn_count") * F.col("count")).alias("txn_count_last_30_days"),

@@ -69,5 +69,5 @@ def overwrite_keys(change: Change, table: str, rows: DataFrame, keys: Sequence[s
         if labels := change.labels_of(table, rows):
             fresh = rows.select(F.struct(*keys).alias("fresh_key"))
             is_replaced = F.struct(*keys) == F.col("fresh_key")
-            merged = change.read(table, labels).join(fresh, is_replaced, "left_anti").unionByName(rows)
-            change.append(table, clustered(change, table, merged), replacing=labels)
+            kept = change.read(table, labels).join(fresh, is_replaced, "left_anti")
+            change.append(table, clustered(change, table, kept.unionByName(rows)), replacing=labels)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.operators import conform
 from tallyhouse.operators.profile import control_totals
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.stack import stack, union_all
 from tallyhouse.operators.versions import newest_per_key
 from tallyhouse.schema import ENTITIES, TRANSACTIONS, Entity
@@ -80,7 +80,7 @@ def _newest_with_verdict(loaded: Tables, rows: DataFrame, entity: Entity) -> Dat
     parents = loaded.read(entity.parent.table).select(key, F.lit(True).alias("has_parent"))
     orphaned = F.col(key).isNotNull() & F.col("has_parent").isNull()
     return (
-        spread_join(winners, parents, [key], hot=find_hot_keys(rows, [key]))
+        spread_join(winners, parents, [key], skewed_like=rows)
         .withColumn("reason", F.when(orphaned, "orphan"))
         .select(*rows.columns)
     )
@@ -88,7 +88,9 @@ def _newest_with_verdict(loaded: Tables, rows: DataFrame, entity: Entity) -> Dat
 
 def table_totals(tables: Tables) -> DataFrame:
     """The rows and money in each warehouse table."""
-    totals = {entity.table: control_totals(tables.read(entity.table), entity) for entity in ENTITIES}
+    totals = {
+        entity.table: control_totals(tables.read(entity.table), entity) for entity in ENTITIES
+    }
     return stack("table_name", totals)
 
 

@@ -19,7 +19,7 @@ from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.operators import conform, quality
 from tallyhouse.operators.stack import stack
 from tallyhouse.plans import staging
-from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
+from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 from tallyhouse.sources import landing
 from tallyhouse.sources.landing import Drop
 from tallyhouse.sources.store import Change, Snapshot
@@ -68,7 +68,7 @@ def bulk_refresh(
 
     Repeated ids and unknown parents load as they are. A missing file or broken line stages nothing
     (``load_failed``). A null id or a value that does not fit, in any staged drop, leaves the
-    warehouse as it was (``transform_failed``) until staging is repaired.
+    warehouse as it was (``transform_failed``) until ``staging.withdraw_drop`` takes it out.
     """
     warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
     return _run(warehouse, drop, _append_to_staging, _check_loadable)

@@ -109,6 +109,14 @@ def append_new_files(warehouse: Warehouse, archive: str) -> None:
             change.append(BROKEN_LINES, broken_lines(records))
 
 
+def withdraw_drop(warehouse: Warehouse, drop_date: date) -> None:
+    """Take a drop out of staging, so that a corrected delivery can be staged in its place."""
+    tables = [*[entity.staging_table for entity in ENTITIES], STAGED_FILES, BROKEN_LINES]
+    with warehouse.change() as change:
+        for table in change.tables.keys() & tables:
+            change.replace(table, change.read(table).where(F.col("drop_date") != drop_date))
+
+
 def staging_summary(snapshot: Snapshot) -> DataFrame:
     """Per entity and drop: staged rows, their distinct ids, and the lines set aside as broken."""
     ids = {

@@ -7,7 +7,8 @@ WITH states AS (
     )
     WHERE account_id IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY account_id, valid_from ORDER BY status DESC, account_type DESC, customer_id DESC
+        PARTITION BY account_id, valid_from
+        ORDER BY status DESC, account_type DESC, customer_id DESC
     ) = 1
 ), changes AS (
     SELECT * FROM states

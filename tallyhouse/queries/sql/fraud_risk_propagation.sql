@@ -11,7 +11,8 @@ WITH RECURSIVE ends AS (
     FROM ends
     GROUP BY node_type, node_name
     UNION ALL
-    SELECT step + 1, e.node_type, e.node_name, count(*), avg(flagged), (avg(flagged) + avg(risk)) / 2
+    SELECT step + 1, e.node_type, e.node_name, count(*), avg(flagged),
+           (avg(flagged) + avg(risk)) / 2
     FROM ends e JOIN spread s ON s.node_type = other_type AND s.node_name = other_name
     WHERE step < 10
     GROUP BY step, e.node_type, e.node_name

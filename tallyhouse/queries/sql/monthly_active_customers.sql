@@ -1,7 +1,7 @@
 WITH used AS (
     SELECT DISTINCT txn_month, account_id, customer_id
     FROM dated_transactions LEFT JOIN unique_accounts USING (account_id)
-), judged AS (
+), with_history AS (
     SELECT *, (
         SELECT max(e.txn_month) FROM used e
         WHERE e.customer_id = u.customer_id AND e.txn_month < u.txn_month
@@ -14,5 +14,5 @@ SELECT txn_month,
        count(DISTINCT customer_id) FILTER (month_after_last IS NULL) AS new_customers,
        count(DISTINCT customer_id) FILTER (month_after_last = txn_month) AS retained_customers,
        active_customers - new_customers - retained_customers AS returning_customers
-FROM judged
+FROM with_history
 GROUP BY txn_month

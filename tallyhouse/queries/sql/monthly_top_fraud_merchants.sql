@@ -7,7 +7,8 @@ WITH rates AS (
 )
 SELECT r.txn_month,
        (row_number() OVER (
-           PARTITION BY r.txn_month ORDER BY r.fraud_rate_percentage DESC, r.merchant_name NULLS LAST
+           PARTITION BY r.txn_month
+           ORDER BY r.fraud_rate_percentage DESC, r.merchant_name NULLS LAST
        ))::INTEGER AS month_rank,
        r.* EXCLUDE (txn_month),
        p.fraud_rate_percentage AS prev_rate_percentage

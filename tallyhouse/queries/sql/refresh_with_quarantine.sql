@@ -19,7 +19,8 @@ WITH kept_accounts AS (
            (SELECT sum(typed_money) FROM kept_transactions)
     FROM checked_transactions
 )
-SELECT entity, outcome, row_count, if(outcome = 'loaded', money, NULL)::DECIMAL(25, 2) AS total_amount
+SELECT entity, outcome, row_count,
+       if(outcome = 'loaded', money, NULL)::DECIMAL(25, 2) AS total_amount
 FROM (
     SELECT entity, money,
            unnest(['null_key', 'bad_value', 'superseded', 'orphan', 'loaded']) AS outcome,

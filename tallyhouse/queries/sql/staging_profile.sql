@@ -1,9 +1,11 @@
 WITH cells AS (
     SELECT 'stg_customers' AS table_name, *
-    FROM stg_customers UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE drop_date)))
+    FROM stg_customers
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE drop_date)))
     UNION ALL
     SELECT 'stg_accounts', *
-    FROM stg_accounts UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE drop_date)))
+    FROM stg_accounts
+    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE drop_date)))
     UNION ALL
     SELECT 'stg_transactions', *
     FROM stg_transactions

@@ -1,7 +1,9 @@
 SELECT unnest(['unknown_account_type', 'unknown_status', 'opened_before_joining']) AS rule_name,
        count(*) AS checked_rows,
        unnest([
-           count(*) FILTER (account_type NOT IN ('Checking', 'Savings', 'Credit Card', 'Investment')),
+           count(*) FILTER (
+               account_type NOT IN ('Checking', 'Savings', 'Credit Card', 'Investment')
+           ),
            count(*) FILTER (status NOT IN ('Active', 'Closed', 'Frozen')),
            count(*) FILTER (open_date < earliest)
        ]) AS violating_rows
@@ -10,7 +12,8 @@ LEFT JOIN (SELECT customer_id, min(join_date) AS earliest FROM dim_customers GRO
 USING (customer_id)
 UNION ALL
 SELECT unnest([
-           'unknown_transaction_type', 'amount_not_positive', 'dated_before_opening', 'dated_in_future'
+           'unknown_transaction_type', 'amount_not_positive',
+           'dated_before_opening', 'dated_in_future'
        ]),
        count(*),
        unnest([

@@ -12,20 +12,26 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.functions.csv_fields import field_text, split_fields
-from tallyhouse.schema import DAY, FLAG, TEXT, Entity, Field
+from tallyhouse.schema import FLAG, TEXT, Entity, Field
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import literal_table
 
-_DROP_FOLDER = "([0-9]{4}-[0-9]{2}-[0-9]{2})"
-_DROP_DATE_OF_PATH = f"try_cast(regexp_extract(path, '.*/{_DROP_FOLDER}/') AS DATE)"
+# A file lies in its drop's folder, or one level further down in its entity's folder.
+_DROP_DATE_OF_PATH = """CASE
+    WHEN substring(substring_index(path, '/', -2), 5, 1) = '-'
+        THEN try_cast(left(substring_index(path, '/', -2), 10) AS DATE)
+    WHEN substring(substring_index(path, '/', -3), 5, 1) = '-'
+        THEN try_cast(left(substring_index(path, '/', -3), 10) AS DATE)
+END"""
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 # With a separator and a quote that no line contains, the CSV reader only skips each file's header.
@@ -107,7 +113,7 @@ def read_records(
     or an unclosed quote is kept whole in ``broken_line``, and its fields are null.
     """
     if not sources:
-        return _parse(literal_table(spark, [], "line string, path string"), columns)
+        return _parse(literal_table(spark, [], "line string, path string, name string"), columns)
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", source.path) for source in sources]
     return _parse(_lines(lambda: spark.read, paths), columns)
 
@@ -203,31 +209,34 @@ def _as_delivered(field: Field) -> Column:
     return F.nullif(value, F.lit("")) if field.type == TEXT else value
 
 
-def _lines(new_reader, paths: list[str] | str) -> DataFrame:
-    """All non-empty lines but the first of each file.
+def _lines(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: list[str] | str
+) -> DataFrame:
+    """All non-empty lines but the first of each file, with the file's URL-encoded path and name.
 
     Only the CSV reader can skip headers in split files, but it also skips lines of nothing but
     white space. Those are broken records, so a plain text scan brings them back.
     """
-    path = F.col("_metadata.file_path").alias("path")
+    origin = ["_metadata.file_path AS path", "_metadata.file_name AS name"]
     filled = new_reader().schema("line string").options(**_WHOLE_LINES).csv(paths)
-    blank = new_reader().text(paths, lineSep="\n").select(F.col("value").alias("line"), path)
-    return filled.select("line", path).union(blank.where(F.col("line").rlike(r"\A[\x00- ]+\z")))
+    blank = new_reader().text(paths, lineSep="\n").where(F.col("value").rlike(r"\A[\x00- ]+\z"))
+    return filled.selectExpr("line", *origin).union(blank.selectExpr("value", *origin))
 
 
 def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    # Generating the fields keeps Spark from repeating the split in every later filter.
-    fields = F.explode(F.array(split_fields("line", len(columns))))
-    return lines.withColumn("fields", fields).select(
+    # Generating the split keeps Spark from repeating it in every later filter.
+    split = lines.withColumn("split", F.explode(F.array(split_fields("line"))))
+    whole = split.withColumn("fields", F.expr(f"IF(size(split) = {len(columns)}, split, NULL)"))
+    return whole.select(
         *[field_text("fields", place).alias(name) for place, name in enumerate(columns)],
         F.expr(f"{_DROP_DATE_OF_PATH} AS drop_date"),
-        F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B')) AS file_name"),
+        F.expr("IF(contains(name, '%'), url_decode(replace(name, '+', '%2B')), name) AS file_name"),
         F.expr("IF(fields IS NULL, line, NULL) AS broken_line"),
     )
 
 
 def _named_day(name: str) -> date | None:
-    return date.fromisoformat(name) if re.fullmatch(_DROP_FOLDER, name) else None
+    return date.fromisoformat(name) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name) else None
 
 
 def _is_part_file(entry: files.Entry) -> bool:

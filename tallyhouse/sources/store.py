@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.sql_text import quoted_name
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Tables, literal_table
 
@@ -38,7 +39,7 @@ class StoredTable:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{quoted_name(name)} {kind}" for name, kind in self.columns.items())
 
 
 class Snapshot(Tables):
@@ -55,7 +56,9 @@ class Snapshot(Tables):
     def read(self, table: str, labels: Collection[str] | None = None) -> DataFrame:
         """The rows of a table, or of its partitions with the given labels."""
         stored = self.tables[table]
-        wanted = [path for path, label in stored.folders.items() if labels is None or label in labels]
+        wanted = [
+            path for path, label in stored.folders.items() if labels is None or label in labels
+        ]
         return self._read_folders(stored, wanted)
 
     def _read_folders(self, stored: StoredTable, folders: Collection[str]) -> DataFrame:
@@ -177,9 +180,11 @@ class TableStore(Tables):
 
         They are safe to delete when no writer is running and no reader holds an older snapshot.
         """
-        used = set()
-        for table in self.snapshot().tables.values():
-            used |= {path.rsplit("/", 1)[0] if label else path for path, label in table.folders.items()}
+        used = {
+            path.rsplit("/", 1)[0] if label else path
+            for table in self.snapshot().tables.values()
+            for path, label in table.folders.items()
+        }
         return [
             write.path
             for table in files.children(self.spark, f"{self.location}/tables")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import map_concurrently
+from tallyhouse.functions.sql_text import quoted_text
 from tallyhouse.schema import ENTITIES
 from tallyhouse.sources import files
 from tallyhouse.sources.scratch import scratch_folder
@@ -69,7 +70,7 @@ class Warehouse(TableStore):
         self._registered = dict(snapshot.tables)
 
     def _listing(self, paths: list[str], version: int) -> str:
-        names = ", ".join(_quoted(self._relative(path)) for path in paths)
+        names = ", ".join(quoted_text(self._relative(path)) for path in paths)
         return f"SELECT CAST(array({names}) AS ARRAY<STRING>) AS folders, {version} AS version"
 
     def _register(self, table: str, stored: StoredTable) -> None:
@@ -79,7 +80,7 @@ class Warehouse(TableStore):
             self._declare(table, backing, stored)
             known = StoredTable(stored.columns)
         additions = " ".join(
-            f"PARTITION (folder = {_quoted(self._relative(path))}) LOCATION {_quoted(path)}"
+            f"PARTITION (folder = {quoted_text(self._relative(path))}) LOCATION {quoted_text(path)}"
             for path in stored.folders.keys() - known.folders.keys()
         )
         if additions:
@@ -93,7 +94,7 @@ class Warehouse(TableStore):
             self.spark.sql(f"DROP TABLE {backing}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {backing} ({schema.toDDL()}) USING parquet "
-            f"PARTITIONED BY (folder) LOCATION {_quoted(f'{self.location}/tables/{table}')}"
+            f"PARTITIONED BY (folder) LOCATION {quoted_text(f'{self.location}/tables/{table}')}"
         )
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (folder) FROM {backing} "
@@ -113,7 +114,7 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
     """Create a catalog database unless it exists, and return its location."""
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a valid database name")
-    place = f"LOCATION {_quoted(files.qualify(spark, location))}" if location else ""
+    place = f"LOCATION {quoted_text(files.qualify(spark, location))}" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} {place}")
     actual = _database_location(spark, name)
     if location and actual != files.qualify(spark, location):
@@ -129,7 +130,7 @@ def attach_folder(folder: ParquetFolder) -> str:
         path = files.qualify(spark, folder.path(entity.table))
         spark.sql(
             f"CREATE TABLE {name}.{entity.table} ({entity.schema.toDDL()}) "
-            f"USING parquet LOCATION {_quoted(path)}"
+            f"USING parquet LOCATION {quoted_text(path)}"
         )
     return name
 
@@ -158,7 +159,3 @@ def query_warehouse(
 
 def _database_location(spark: SparkSession, name: str) -> str:
     return files.qualify(spark, unquote(spark.catalog.getDatabase(name).locationUri))
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""Judging staged transactions one by one as they arrive."""
+"""Screening staged transactions one by one as they arrive."""
 
 from __future__ import annotations
 

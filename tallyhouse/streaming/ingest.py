@@ -59,16 +59,16 @@ def first_arrivals(staged: DataFrame, stored: DataFrame, store: TableStore) -> S
     is the memory of seen ids, so they are never forgotten and never fill a state store.
     """
     key = TRANSACTIONS.key
+    hot = find_hot_keys(stored, [key])
 
     def apply(change: Change, batch: DataFrame) -> None:
         earliest = greatest_per_key(batch, key, [-F.unix_date("drop_date")])
         known = stored.select(key).union(change.read(FIRST_ARRIVALS).select(key))
         # Narrowing history to the batch's ids first lets a small batch filter it in place.
-        seen = spread_join(known, batch.select(key).distinct(), [key], "left_semi", hot).distinct()
-        new = earliest.join(seen, key, "left_anti")
+        seen = spread_join(known, batch.select(key).distinct(), [key], "left_semi", hot=hot)
+        new = earliest.join(seen.distinct(), key, "left_anti")
         change.append(FIRST_ARRIVALS, conform.to_typed(new, TRANSACTIONS))
 
-    hot = find_hot_keys(stored, [key])
     with store.change() as change:
         change.create(FIRST_ARRIVALS, TRANSACTIONS.schema.add("drop_date", DAY))
     return StreamJob(FIRST_ARRIVALS, conform.loadable(staged, TRANSACTIONS), store, apply)
@@ -82,6 +82,7 @@ def account_upsert(staged: DataFrame, initial: DataFrame, store: TableStore) ->
     buckets of the id, and a batch rewrites only those that it touches.
     """
     key = ACCOUNTS.key
+    hot = find_hot_keys(initial, [key])
 
     def versions(records: DataFrame) -> DataFrame:
         with_text = records.withColumn("source_text", F.struct(*ACCOUNTS.columns))
@@ -96,12 +97,11 @@ def account_upsert(staged: DataFrame, initial: DataFrame, store: TableStore) ->
         )
         winners = versions(newest_per_key(rivals.unionByName(batch), key))
         untouched = spread_join(
-            held.where(~was_updated), batch.select(key).distinct(), [key], "left_anti", hot
+            held.where(~was_updated), batch.select(key).distinct(), [key], "left_anti", hot=hot
         )
         merged = clustered(change, CURRENT_ACCOUNTS, untouched.unionByName(winners))
         change.append(CURRENT_ACCOUNTS, merged, replacing=labels)
 
-    hot = find_hot_keys(initial, [key])
     with store.change() as change:
         if CURRENT_ACCOUNTS not in change.tables:
             buckets = by_hash(key, store.spark.sparkContext.defaultParallelism)

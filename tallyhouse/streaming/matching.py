@@ -83,7 +83,8 @@ def _note_accounts(change: Change, staged: DataFrame) -> None:
     """Record the first drop of ids that are new, and how far the account stream has come."""
     if newest := staged.agg(F.max("drop_date")).first()[0]:
         ids = staged.groupBy("account_id").agg(F.min("drop_date").alias("first_seen")).dropna()
-        change.append(KNOWN_ACCOUNTS, ids.join(change.read(KNOWN_ACCOUNTS), "account_id", "left_anti"))
+        new = ids.join(change.read(KNOWN_ACCOUNTS), "account_id", "left_anti")
+        change.append(KNOWN_ACCOUNTS, new)
         change.marks[_LATEST_ACCOUNT_DROP] = newest.isoformat()
 
 

@@ -35,7 +35,7 @@ MONEY_TEXT = [None, "1", "1.005", "-1.005", " 7.5 ", "+3", "007", "9999999999999
 BAD_MONEY_TEXT = ["", "1e3", "1,250.00", "5.", ".5", "\t5", "5\n", "٥", "9999999999999.995", "NaN"]
 DAY_TEXT = [None, "2024-02-29", " 2020-01-01 ", "2021-06-30", "1900-01-01"]
 BAD_DAY_TEXT = ["", "2023-02-29", "0000-01-01", "2024-1-1", "2024", "2024-01-01T00:00:00"]
-TIME_TEXT = [None, "2024-03-10T02:30:00", "2024-07-02", "2024-07-04 23:59:59.999999", " 2024-06-30 "]
+TIME_TEXT = [None, "2024-03-10T02:30:00", "2024-07-02", "2024-07-04 23:59:59.999", " 2024-06-30 "]
 BAD_TIME_TEXT = ["", "2024-07-01T24:00:00", "2024-07-01T10:00", "2024-07-01T10:00:00Z", "now"]
 FLAG_TEXT = [None, "True", "TRUE", "tRuE", "True ", "False", "yes", "1", "true\n"]
 

@@ -11,6 +11,9 @@ from tallyhouse.sources.warehouse import scratch_warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+# The tests run many tiny jobs, for which quick compilation matters more than fast code.
+JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-Duser.timezone=UTC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
@@ -37,11 +40,7 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def cluster_plans(spark):
     """Make small inputs take the paths of large ones: hot keys are split, joins are shuffled."""
-    settings = {
-        skew.MIN_INPUT_BYTES: "0",
-        skew.SAMPLE_FRACTION: "1.0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
+    settings = {skew.MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

@@ -68,7 +68,7 @@ def in_order(rows):
     """Rows as tuples in a fixed order, nulls first."""
 
     def rank(value):
-        return (0,) if value is None else (1, round(value, 6) if isinstance(value, float) else value)
+        return value is not None, round(value, 6) if isinstance(value, float) else value
 
     return sorted(map(tuple, rows), key=lambda row: tuple(map(rank, row)))
 
@@ -83,7 +83,7 @@ def assert_matches_sql(result, data_dir, statement):
     expected = connection.sql(statement)
     assert result.columns == expected.columns
     assert rows_of(result) == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
+        tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in in_order(expected.fetchall())
     ]
 

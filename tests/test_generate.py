@@ -92,7 +92,8 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(spark, cluster_plans):
 def test_stand_ins_take_their_size_from_the_tables(spark, awkward_dir):
     tables = ParquetFolder(spark, awkward_dir)
     assert stand_ins.generate_customers(spark, awkward_dir).count() == tables.customers.count()
-    assert stand_ins.generate_transactions(spark, awkward_dir).count() == 5 * tables.accounts.count()
+    generated = stand_ins.generate_transactions(spark, awkward_dir)
+    assert generated.count() == 5 * tables.accounts.count()
     owners = rows_of(stand_ins.generate_accounts(spark, awkward_dir), "customer_id")
     assert set(owners) == set(rows_of(tables.customers, "customer_id"))
 

@@ -115,5 +115,6 @@ def test_receipt_describes_the_published_tables(spark, tmp_path, request, data):
             values = [row[name] for row in rows if row[name] not in (None, "")]
             if name == "address":
                 values = [value.replace("\n", ", ") for value in values]
-            expected.append((entity.name, name, len(rows), len(rows) - len(values), len(set(values))))
+            nulls = len(rows) - len(values)
+            expected.append((entity.name, name, len(rows), nulls, len(set(values))))
     assert rows_of(publish_landing_files(spark, tables, str(tmp_path))) == in_order(expected)

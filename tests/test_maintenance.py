@@ -65,13 +65,12 @@ def test_every_staged_row_is_either_loaded_or_quarantined_unchanged(spark, wareh
 
 
 def test_a_merge_rewrites_only_months_that_lose_a_row(spark, warehouse):
-    stored = [txn("moved", at="2024-01-05"), txn("jan", at="2024-01-06"), txn("feb", at="2024-02-01")]
+    times = {"moved": "2024-01-05", "jan": "2024-01-06", "feb": "2024-02-01"}
+    stored = [txn(key, at=time) for key, time in times.items()]
     warehouse.load({TRANSACTIONS.table: transactions(spark, stored)}, by_month("transaction_date"))
     before = warehouse.snapshot().tables[TRANSACTIONS.table].folders
-    news = staged(
-        spark,
-        [staged_txn("moved", at="2024-03-01"), staged_txn("new", at="2024-02-02"), staged_txn(None)],
-    )
+    times = {"moved": "2024-03-01", "new": "2024-02-02", None: "2024-02-03"}
+    news = staged(spark, [staged_txn(key, at=time) for key, time in times.items()])
     merged = merge.upsert(warehouse, TRANSACTIONS, news)
     assert rows_of(merged, "transaction_id", "merge_action") == [
         ("feb", "kept"),

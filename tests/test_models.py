@@ -1,4 +1,4 @@
-"""Learned scores are judged on data that they have not seen."""
+"""Learned scores are measured on data that they have not seen."""
 
 import math
 from datetime import date, timedelta
@@ -154,6 +154,7 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark):
 
 
 def test_anomaly_ranks_follow_the_scores_on_awkward_rows(spark, awkward_dir, cluster_plans):
-    ranked = rows_of(fraud.account_anomaly_scores(spark, awkward_dir), "anomaly_score", "anomaly_rank")
+    result = fraud.account_anomaly_scores(spark, awkward_dir)
+    ranked = rows_of(result, "anomaly_score", "anomaly_rank")
     assert all(math.isfinite(score) for score, _ in ranked)
     assert all(rank == 1 + sum(other > score for other, _ in ranked) for score, rank in ranked)

@@ -24,7 +24,8 @@ FAULTS = {
 @pytest.fixture(scope="module")
 def filled(spark, tmp_path_factory):
     warehouse = scratch_warehouse(spark)
-    refresh.daily_refresh(spark, write_drop(tmp_path_factory.mktemp("drop")), warehouse.name, july(1))
+    drop = write_drop(tmp_path_factory.mktemp("drop"))
+    refresh.daily_refresh(spark, drop, warehouse.name, july(1))
     return warehouse
 
 
@@ -75,6 +76,10 @@ def test_bulk_route_piles_drops_up_until_a_bad_one_blocks_it(spark, warehouse, t
         (july(5), "transform_failed", 66, 12),
     ]
 
+    staging.withdraw_drop(warehouse, july(4))
+    assert refresh.bulk_refresh(spark, write_drop(tmp_path / "2024-07-04"), warehouse.name).loaded
+    assert warehouse.transactions.count() == 24
+
 
 def test_no_file_is_staged_twice_after_a_stop(warehouse, tmp_path, monkeypatch):
     def stop(change):

@@ -126,7 +126,7 @@ def test_own_sql_may_use_parameters_braces_and_order(spark, bank):
     assert not spark.catalog.tableExists("fact_transactions")
 
 
-@pytest.mark.parametrize("statement", ["SELECT nothing FROM dim_accounts", "DROP TABLE dim_accounts"])
+@pytest.mark.parametrize("statement", ["SELECT typo FROM dim_accounts", "DROP TABLE dim_accounts"])
 def test_own_sql_raises_instead_of_hiding_errors(bank, statement):
     with pytest.raises(AnalysisException):
         query_warehouse(bank, statement)

@@ -18,7 +18,8 @@ def assert_heavy_hitters_within_bounds(facts):
     rows = facts.select("account_id", "merchant_name").collect()
     counts = Counter(key for row in rows for key in zip(("account", "merchant"), row))
     found = {(kind, key): n for kind, key, n in sketches.approx_heavy_hitters(facts).collect()}
-    assert found.keys() >= {k for k, n in counts.items() if k[1] is not None and n >= len(rows) / 200}
+    heavy = {key for key, n in counts.items() if key[1] is not None and n >= len(rows) / 200}
+    assert found.keys() >= heavy
     for key, estimate in found.items():
         assert key[1] is not None and counts[key] >= 0.004 * len(rows)
         assert abs(estimate - counts[key]) <= 0.001 * len(rows)
@@ -31,7 +32,7 @@ def test_active_accounts(facts):
     result = sketches.approx_active_accounts(facts).collect()
     assert {row.txn_day: row.txn_count for row in result} == {d: len(a) for d, a in days.items()}
     for day, _, on_day, in_month in result:
-        window = {account for other in days if 0 <= (day - other).days < 30 for account in days[other]}
+        window = set().union(*[days[other] for other in days if 0 <= (day - other).days < 30])
         assert on_day == pytest.approx(len(set(days[day])), rel=0.05, abs=2)
         assert in_month == pytest.approx(len(window), rel=0.05, abs=2)
 

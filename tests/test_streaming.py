@@ -101,7 +101,8 @@ def test_a_late_row_raises_and_updates_later_velocity_alerts(facts, store):
 
 def test_bursts_span_batches_and_end_at_the_exact_gap(facts, store):
     start, gap = datetime(2024, 3, 10, 1, 45), timedelta(minutes=10)
-    times = [start + step * gap for step in range(3)] + [start + 3 * gap + timedelta(microseconds=1)]
+    times = [start + step * gap for step in range(4)]
+    times[3] += timedelta(microseconds=1)
     for batch in (times[:2], [times[2], *[times[3]] * 3], [start]):
         facts.deliver([txn(1, at=time) for time in batch])
         bursts.transaction_bursts(facts.stream, store, min_count=3).catch_up()
@@ -126,7 +127,8 @@ def test_blocked_accounts_alert_once_even_with_bad_values(spark, staged, store,
     statuses = {"a": "Frozen", "b": "Active"}
     rows = [(key, "c", None, None, None, status) for key, status in statuses.items()]
     accounts = frame(spark, ACCOUNTS.schema, rows)
-    job, commit = alerts.blocked_account_alerts(staged.stream, customers, accounts, store), store.commit
+    job = alerts.blocked_account_alerts(staged.stream, customers, accounts, store)
+    commit = store.commit
 
     def commit_and_die(change):
         commit(change)
@@ -195,7 +197,11 @@ def test_transactions_wait_for_a_lagging_account_stream(spark, staged, staged_ac
     staged.deliver([staged_txn("t", drop, key) for key, drop in drops.items()])
     assert decided() == [(None, "no_account", None), ("stored", "known", 0)]
     staged_accounts.deliver([account("soon", 3), account("soon", 3), account("too late", 4)])
-    assert decided()[1:] == [("soon", "waited", 2), ("stored", "known", 0), ("too late", "orphan", None)]
+    assert decided()[1:] == [
+        ("soon", "waited", 2),
+        ("stored", "known", 0),
+        ("too late", "orphan", None),
+    ]
     matching.close_matching(store)
     assert decided()[1] == ("never", "orphan", None)
     assert store.read(matching.ACCOUNT_MATCHES).count() == len(drops)
