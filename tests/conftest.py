@@ -4,15 +4,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyhouse.operators import skew
 from tallyhouse.schema import ENTITIES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import scratch_warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import CLUSTER_PLANS, configured, write_tables
 
 # The tests run many tiny jobs, for which quick compilation matters more than fast code.
-JVM_OPTIONS = "-Duser.timezone=UTC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -22,8 +21,9 @@ def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone=UTC {QUICK_START}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -39,13 +39,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def cluster_plans(spark):
-    """Make small inputs take the paths of large ones: hot keys are split, joins are shuffled."""
-    settings = {skew.MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, CLUSTER_PLANS):
+        yield
 
 
 @pytest.fixture(scope="session")

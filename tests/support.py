@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.operators.skew import MIN_INPUT_BYTES
 from tallyhouse.schema import ENTITIES, TRANSACTIONS
 from tallyhouse.sources.tables import literal_table
 
@@ -18,6 +21,39 @@ SCHEMAS = {
     **{entity.staging_table: entity.staging_schema for entity in ENTITIES},
 }
 
+# These make small inputs take the paths of large ones: hot keys are split, joins are shuffled.
+CLUSTER_PLANS = {MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def configured(spark, settings):
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def run_selected(request, spark, queries, data_dir, as_on_cluster):
+    """Run the queries that the module's selected tests name, several at a time.
+
+    Each finished future holds the DataFrame and its rows, or the query's own error.
+    """
+
+    def run(name):
+        result = queries[name](spark, data_dir)
+        return result, rows_of(result)
+
+    names = {
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and "name" in item.fixturenames
+    }
+    with configured(spark, CLUSTER_PLANS if as_on_cluster else {}), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in sorted(names)}
+
 
 def july(day):
     return date(2024, 7, day)
@@ -77,12 +113,12 @@ def rows_of(result, *columns):
     return in_order((result.select(*columns) if columns else result).collect())
 
 
-def assert_matches_sql(result, data_dir, statement):
+def assert_matches_sql(columns, rows, data_dir, statement):
     """Same columns and rows as the statement gives; only doubles may differ, in the last digits."""
     connection = duck(data_dir)
     expected = connection.sql(statement)
-    assert result.columns == expected.columns
-    assert rows_of(result) == [
+    assert columns == expected.columns
+    assert rows == [
         tuple(pytest.approx(cell, rel=1e-9) if isinstance(cell, float) else cell for cell in row)
         for row in in_order(expected.fetchall())
     ]

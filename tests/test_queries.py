@@ -5,24 +5,23 @@ import pytest
 from tallyhouse.cli import named_queries
 from tallyhouse.queries.plain_sql import plain_statements
 from tallyhouse.queries.reporting import ACTIVITY_BY_COUNTRY_AND_ACCOUNT_TYPE
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, physical_plan, run_selected
 
 STATEMENTS = plain_statements() | {"query_warehouse": ACTIVITY_BY_COUNTRY_AND_ACCOUNT_TYPE}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def runs(request, spark):
+    data_dir = request.getfixturevalue(request.param)
+    as_on_cluster = request.param == "awkward_dir"
+    return data_dir, run_selected(request, spark, named_queries(), data_dir, as_on_cluster)
 
-def test_sample_tables(spark, sample_dir, name):
-    result = named_queries()[name](spark, sample_dir)
-    assert_matches_sql(result, sample_dir, STATEMENTS[name])
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_plain_sql(runs, name):
+    data_dir, results = runs
+    result, rows = results[name].result()
+    assert_matches_sql(result.columns, rows, data_dir, STATEMENTS[name])
     plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
-
-
-def test_awkward_tables_with_hot_keys_split(spark, awkward_dir, cluster_plans, name):
-    assert_matches_sql(named_queries()[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
-
-
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(named_queries()[name](spark, empty_dir), empty_dir, STATEMENTS[name])

@@ -9,7 +9,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.running import previous_row, rank_in_group, trailing_totals
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.sources.tables import literal_table
-from tests.support import in_order, rows_of
+from tests.support import configured, in_order, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -27,19 +27,12 @@ def table(spark, events, cluster_plans):
 
 
 @pytest.fixture
-def lopsided(spark):
+def lopsided(spark, cluster_plans):
     """A million rows of which a third are identical, with shuffle partitions left as they fall."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield spark.range(1_000_000, numPartitions=64).selectExpr(
-        "IF(id % 3 < 2, 0, id % 5000) AS key", "IF(id % 3 = 0, 500000, id) AS position"
-    )
-    for name in settings:
-        spark.conf.unset(name)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield spark.range(1_000_000, numPartitions=64).selectExpr(
+            "IF(id % 3 < 2, 0, id % 5000) AS key", "IF(id % 3 = 0, 500000, id) AS position"
+        )
 
 
 def largest_share(rows, column):
