@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -64,16 +65,21 @@ def pass_through_alerts(
 ) -> DataFrame:
     """Large deposits followed soon by withdrawals and transfers worth most of them.
 
-    Identical rows count once. Deposits are not paired with outflows: with time reversed, the
-    outflows after a deposit are a trailing total.
+    Identical rows count once. Only the days just after a large deposit are examined, and even there
+    deposits are not paired with outflows: with time reversed, the outflows are a trailing total.
     """
     kind, amount = F.col("transaction_type"), F.col("amount")
     is_deposit = (kind == "Deposit") & (amount >= least)
     is_outflow = kind.isin("Withdrawal", "Transfer")
     identity = ["transaction_id", "account_id", "transaction_date", "amount"]
+    rows = traceable(transactions).where(amount > 0).withColumn("day", day_of("transaction_date"))
+    days_after = F.sequence("day", F.date_add("day", math.ceil(within / timedelta(days=1))))
+    watched = materialize(
+        rows.where(is_deposit).select("account_id", F.explode(days_after).alias("day")).distinct(),
+        "watched-days",
+    )
     movements = materialize(
-        traceable(transactions)
-        .where((amount > 0) & (is_deposit | is_outflow))
+        spread_join(rows.where(is_deposit | is_outflow), watched, watched.columns, "left_semi")
         .distinct()
         .select(*identity, is_outflow.alias("outgoing")),
         "movements",

@@ -41,14 +41,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def children(spark: SparkSession, location: str) -> list[Entry]:
-    """What a folder directly holds, by name; nothing if the folder is missing."""
+def children(spark: SparkSession, location: str, pattern: str = "*") -> list[Entry]:
+    """What a folder directly holds under names that match a glob; nothing if it is missing."""
     system, path = resolve(spark, location)
     if not system.exists(path):
         return []
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     entries = [
         Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
-        for status in system.listStatus(path)
+        for status in system.listStatus(path, matching)
     ]
     return sorted(entries, key=lambda entry: entry.path)
 

@@ -63,8 +63,8 @@ class Drop:
     def files(self, spark: SparkSession, entity: Entity) -> list[files.Entry]:
         """The entity's CSV files in this drop."""
         found = []
-        for entry in files.children(spark, self.location):
-            is_named = entry.name.startswith(entity.name) and entry.name.endswith(".csv")
+        for entry in files.children(spark, self.location, f"{entity.name}*"):
+            is_named = entry.name.endswith(".csv")
             if entry.is_folder and (is_named or entry.name == entity.name):
                 found += filter(_is_part_file, files.children(spark, entry.path))
             elif is_named:
@@ -174,8 +174,9 @@ def write_delivery(rows: DataFrame, location: str, entity: Entity) -> None:
     """Write typed rows as ``<location>/<entity>.csv``, in place of the last such delivery.
 
     Line feeds in an address become commas, flags are ``True`` or ``False``, and both null and the
-    empty string become an empty field. Other files of the entity would be mistaken for part of
-    the delivery, so they are an error.
+    empty string become an empty field. A line feed in any other column is kept inside quotes, where
+    ``read_delivery`` accepts it but the line-based loads do not. Other files of the entity would be
+    mistaken for part of the delivery, so they are an error.
     """
     spark = rows.sparkSession
     target = files.qualify(spark, _delivery(location, entity))

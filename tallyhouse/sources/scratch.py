@@ -68,6 +68,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """``materialize`` in hash buckets, so that later joins on ``key`` shuffle only the other side.
+
+    Spark keeps bucketing in the catalog, so the table has a name there while it is being opened.
+    """
+    spark, name = rows.sparkSession, f"tallyhouse_buckets_{uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import conform
 from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.stack import union_all
 from tallyhouse.operators.versions import greatest_per_key, newest_per_key
 from tallyhouse.schema import ACCOUNTS, DAY, TRANSACTIONS, Entity
 from tallyhouse.sources import landing
-from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.scratch import cached, materialize_bucketed
 from tallyhouse.sources.store import Change, TableStore, by_hash, clustered
 from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.batches import StreamJob
@@ -56,17 +57,22 @@ def first_arrivals(staged: DataFrame, stored: DataFrame, store: TableStore) -> S
     """Append each transaction id to ``first_arrivals`` once, unless ``stored`` already has it.
 
     Drops must arrive whole and oldest first; within a drop the greatest text wins. The table itself
-    is the memory of seen ids, so they are never forgotten and never fill a state store.
+    is the memory of seen ids, so they are never forgotten and never fill a state store. The stored
+    ids are bucketed once, when the job is created, so that no batch shuffles them.
     """
     key = TRANSACTIONS.key
-    hot = find_hot_keys(stored, [key])
+    buckets = store.spark.sparkContext.defaultParallelism
+    stored_ids = materialize_bucketed(stored.select(key).distinct(), key, buckets)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        earliest = greatest_per_key(batch, key, [-F.unix_date("drop_date")])
-        known = stored.select(key).union(change.read(FIRST_ARRIVALS).select(key))
+        ids = batch.select(key).distinct()
         # Narrowing history to the batch's ids first lets a small batch filter it in place.
-        seen = spread_join(known, batch.select(key).distinct(), [key], "left_semi", hot=hot)
-        new = earliest.join(seen.distinct(), key, "left_anti")
+        seen = union_all(
+            history.select(key).join(ids, key, "left_semi")
+            for history in (stored_ids, change.read(FIRST_ARRIVALS))
+        )
+        earliest = greatest_per_key(batch, key, [-F.unix_date("drop_date")])
+        new = earliest.join(seen, key, "left_anti")
         change.append(FIRST_ARRIVALS, conform.to_typed(new, TRANSACTIONS))
 
     with store.change() as change:

@@ -55,6 +55,12 @@ def test_a_drop_replaces_the_warehouse_even_with_no_transactions(spark, warehous
     ]
 
 
+def test_a_file_of_no_bytes_is_present_and_empty(spark, warehouse, tmp_path):
+    drop = write_drop(tmp_path, transactions="")
+    assert refresh.daily_refresh(spark, drop, warehouse.name).loaded
+    assert (warehouse.accounts.count(), warehouse.transactions.count()) == (5, 0)
+
+
 def test_bulk_route_piles_drops_up_until_a_bad_one_blocks_it(spark, warehouse, tmp_path):
     sound = write_drop(tmp_path / "2024-07-01")
     drops = [

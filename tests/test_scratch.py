@@ -3,7 +3,13 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import materialize, scratch_folder, temporary_scratch
+from tallyhouse.sources.scratch import (
+    materialize,
+    materialize_bucketed,
+    scratch_folder,
+    temporary_scratch,
+)
+from tests.support import physical_plan, rows_of
 
 
 def cluster_session(settings):
@@ -27,3 +33,9 @@ def test_only_folders_made_inside_the_block_are_removed(spark):
         inside = materialize(spark.range(3), "inside").inputFiles()
     assert not any(files.exists(spark, path) for path in inside)
     assert outside.count() == 3
+
+
+def test_a_bucketed_table_is_joined_without_shuffling_it(spark, cluster_plans):
+    joined = materialize_bucketed(spark.range(100), "id", 4).join(spark.range(98, 200), "id")
+    assert physical_plan(joined).count("Exchange") == 1
+    assert rows_of(joined) == [(98,), (99,)]
