@@ -16,7 +16,7 @@ from tallyhouse.functions.measures import (
     total_or_zero,
 )
 from tallyhouse.functions.times import day_of, month_of, up_to_end_of
-from tallyhouse.operators.activity import activity, traceable
+from tallyhouse.operators.activity import activity
 from tallyhouse.operators.running import rank_in_group
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.versions import unique_accounts, unique_customers
@@ -24,18 +24,18 @@ from tallyhouse.sources.scratch import materialize
 
 
 def customer_months(accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Per owner and month with transactions: the accounts used, their count and the last day.
+    """Per owner and month with transactions: accounts used, transactions and the last day.
 
-    Accounts without a known owner are gathered under a null ``customer_id``.
+    Transactions that lead to no owner are gathered under a null ``customer_id``.
     """
     return (
-        traceable(transactions)
+        transactions.where(F.col("transaction_date").isNotNull())
         .groupBy("account_id", month_of("transaction_date").alias("txn_month"))
         .agg(F.count("*").alias("txn_count"), F.max(day_of("transaction_date")).alias("last_day"))
         .join(unique_accounts(accounts, "customer_id"), "account_id", "left")
         .groupBy("customer_id", "txn_month")
         .agg(
-            F.count("*").alias("account_count"),
+            F.count("account_id").alias("account_count"),
             F.sum("txn_count").alias("txn_count"),
             F.max("last_day").alias("last_day"),
         )

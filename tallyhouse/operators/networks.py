@@ -12,6 +12,8 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.sources.scratch import materialize
 
+_STEPS_PER_CHECKPOINT = 5
+
 
 def linked_customers(customers: DataFrame) -> DataFrame:
     """Group customer ids that share an email or an address, directly or through others.
@@ -64,7 +66,7 @@ def fraud_risk_propagation(transactions: DataFrame, steps: int = 10) -> DataFram
 
     Risk starts at a node's own fraud rate. In each step it becomes the average of that rate and
     the mean risk at the other end of its transactions. Transactions are collapsed into weighted
-    edges once, and every step reuses the same shuffle of those edges.
+    edges once, and the steps between two checkpoints share one shuffle of those edges.
     """
     account = F.struct(F.lit(False).alias("is_merchant"), F.col("account_id").alias("name"))
     merchant = F.struct(F.lit(True).alias("is_merchant"), F.col("merchant_name").alias("name"))
@@ -86,7 +88,9 @@ def fraud_risk_propagation(transactions: DataFrame, steps: int = 10) -> DataFram
     facts = [F.sum("weight").alias("txn_count"), own_rate.alias("own_rate")]
 
     nodes = edges.groupBy(*node).agg(*facts, own_rate.alias("risk"))
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % _STEPS_PER_CHECKPOINT == 0:
+            nodes = materialize(nodes, "risks")
         nodes = (
             spread_join(edges, nodes.select(*node, "risk"), node, "inner", hot=hot)
             .withColumns({"is_merchant": ~F.col("is_merchant"), "name": F.col("other")})

@@ -164,11 +164,7 @@ class TableStore(Tables):
             rows.write.parquet(folder)
             return {folder: ""}
         rows.withColumn("part", F.expr(partition_by)).write.partitionBy("part").parquet(folder)
-        return {
-            entry.path: entry.name.removeprefix("part=")
-            for entry in files.children(self.spark, folder)
-            if entry.is_folder
-        }
+        return {entry.path: entry.name.removeprefix("part=") for entry in self._partitions(folder)}
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have fragmented into files of a good size."""
@@ -180,18 +176,19 @@ class TableStore(Tables):
 
         They are safe to delete when no writer is running and no reader holds an older snapshot.
         """
-        used = {
-            path.rsplit("/", 1)[0] if label else path
-            for table in self.snapshot().tables.values()
-            for path, label in table.folders.items()
-        }
+        used = {path for table in self.snapshot().tables.values() for path in table.folders}
+        partly_used = {path.rsplit("/", 1)[0] for path in used}
         return [
-            write.path
+            entry.path
             for table in files.children(self.spark, f"{self.location}/tables")
             for write in files.children(self.spark, table.path)
-            if write.path not in used
+            for entry in (self._partitions(write.path) if write.path in partly_used else [write])
+            if entry.path not in used
         ]
 
+    def _partitions(self, folder: str) -> list[files.Entry]:
+        return files.children(self.spark, folder, "part=*")
+
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/commits/{version:012d}.json"
 

@@ -54,9 +54,12 @@ class StreamJob:
     def _commit(self, batch: DataFrame, number: int) -> None:
         mark = f"{self.name}_batch"
         with self.store.change() as change:
-            if number > change.marks.get(mark, -1):
+            last = change.marks.get(mark, -1)
+            if number > last:
                 self.apply(change, batch)
                 change.marks[mark] = number
-            else:
+            elif number == last:
                 # Spark saves a stream's state only as its batch is read.
                 batch.write.format("noop").mode("append").save()
+            else:
+                raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")

@@ -125,3 +125,25 @@ def awkward_tables(seed):
         "stg_accounts": dropped(staged_accounts, 20),
         "stg_transactions": dropped([staged_transaction() for _ in range(500)], 150),
     }
+
+
+def sparse_tables(seed):
+    """A few of the awkward rows with many more nulls, so that whole groups lack a value."""
+    generator = random.Random(seed)
+
+    def thinned(name, rows):
+        never_null = len(rows[0]) - 1 if name.startswith("stg_") else 0
+        return [
+            tuple(
+                None if place != never_null and generator.random() < 0.3 else value
+                for place, value in enumerate(row)
+            )
+            for row in generator.sample(rows, 40)
+        ]
+
+    tables = {name: thinned(name, rows) for name, rows in awkward_tables(seed).items()}
+    tables["fact_transactions"] += [
+        ("alone in its month", None, None, None, datetime(2020, 5, 5), None, None),
+        *[("no amount", "a0", None, None, datetime(2024, 8, 8), "Void", True)] * 101,
+    ]
+    return tables

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tallyhouse.schema import ENTITIES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.warehouse import scratch_warehouse
-from tests.awkward import awkward_tables
+from tests.awkward import awkward_tables, sparse_tables
 from tests.support import CLUSTER_PLANS, configured, write_tables
 
 # The tests run many tiny jobs, for which quick compilation matters more than fast code.
@@ -53,6 +53,11 @@ def awkward_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def sparse_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("sparse"), sparse_tables(seed=11))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     names = [table for entity in ENTITIES for table in (entity.table, entity.staging_table)]

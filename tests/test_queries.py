@@ -11,7 +11,7 @@ STATEMENTS = plain_statements() | {"query_warehouse": ACTIVITY_BY_COUNTRY_AND_AC
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "sparse_dir", "empty_dir"])
 def runs(request, spark):
     data_dir = request.getfixturevalue(request.param)
     as_on_cluster = request.param == "awkward_dir"

@@ -50,7 +50,7 @@ def test_partitions_are_read_replaced_and_compacted_by_label(spark, store):
     with store.change() as change:
         change.replace("facts", transactions(spark, first), by_month("transaction_date"))
         change.append("facts", transactions(spark, later), replacing=["2024-02"])
-    assert store.unused_folders() == []
+    assert [path.rsplit("/", 1)[1] for path in store.unused_folders()] == ["part=2024-02"]
     store.compact("facts")
     snapshot = store.snapshot()
     assert sorted(snapshot.tables["facts"].folders.values()) == ["2024-01", "2024-02", "undated"]

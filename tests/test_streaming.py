@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.streaming import alerts, bursts, ingest, matching, totals, velocity
-from tallyhouse.streaming.batches import watch_folder
+from tallyhouse.streaming.batches import StreamJob, watch_folder
 from tests.ledger import TRANSACTIONS_HEADER, write_drop
 from tests.support import frame, july, rows_of, staged_txn, transactions, txn, write_parquet
 
@@ -63,6 +63,15 @@ def test_a_batch_counts_once_wherever_its_run_dies(facts, store, monkeypatch, di
     assert store.read(totals.HEADLINE_KPIS).collect() == [(2, 5, 1)]
 
 
+def test_a_lost_checkpoint_stops_the_job_instead_of_skipping_rows(facts, store):
+    with store.change() as change:
+        change.marks["copy_batch"] = 5
+    facts.deliver([txn(1)])
+    job = StreamJob("copy", facts.stream, store, lambda change, rows: change.append("copy", rows))
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        job.catch_up()
+
+
 def test_a_running_job_corrects_past_days(facts, store):
     facts.deliver([txn(1, at="2024-01-01"), txn(2, at="2024-01-02"), txn(3, at=None)])
     facts.deliver([txn(4, at="2999-01-01")])
