@@ -23,8 +23,8 @@ from tallyhouse.llm.words import chunks
 # How often these tags lie in an article when no labelled page says so; and how often others do.
 _PROSE_TAGS = frozenset("b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre strong sub sup u".split())
 _PROSE_PRIOR, _OTHER_PRIOR = 0.9, 0.05
-# The chance of being content inside a page's landmark, beside it, and in a page without one.
-_INSIDE, _BESIDE, _UNMARKED = 0.999, 0.001, 0.5
+# The chance of being content inside and beside the article, if a page labels it and if not.
+_LABELLED, _GUESSED = (0.999, 0.001), (0.95, 0.05)
 # How many labelled tags or words weigh as much as those expectations.
 _TAG_EVIDENCE, _WORD_EVIDENCE = 10, 50
 _LINK_WORD = 0.2
@@ -42,15 +42,16 @@ class PageWeights:
         A word earns the chance that its container is content. A tag costs its surprisal inside
         articles, times the chance that its container is not content.
         """
-        article = _article(page)
-        chances = {None: _BESIDE if article else _UNMARKED}
+        labelled = _article(page)
+        top = labelled or _likely_article(page)
+        inside, beside = _LABELLED if labelled else _GUESSED
+        chances = {None: beside}
         for element in page.elements:
-            if element in article and element.parent not in article:
-                chances[element] = _INSIDE
-            else:
-                inherited = chances[element.parent]
-                learned = self._share(element.signature, inherited, _WORD_EVIDENCE)
-                chances[element] = min(learned, inherited) if article else learned
+            inherited = inside if element is top else chances[element.parent]
+            learned = self._share(element.signature, inherited, _WORD_EVIDENCE)
+            if labelled:
+                learned = inherited if element is top else min(learned, inherited)
+            chances[element] = learned
         for token in page.tokens:
             element, chance = token.element, chances[token.element]
             if token.text is None:
@@ -117,15 +118,39 @@ def _words_below(page: Page, counted: set[Element] | None = None) -> Counter:
     return words
 
 
-def _article(page: Page) -> set[Element]:
-    """The elements in the innermost landmark that holds most of the wordiest landmark's words."""
+def _article(page: Page) -> Element | None:
+    """The innermost landmark with most words of the one around the title, or of the wordiest."""
     landmarks = [element for element in page.elements if element.is_landmark]
     if len(landmarks) > 1:
-        words = _words_below(page)
-        wordiest = max(landmarks, key=words.__getitem__)
+        words, titled = _words_below(page), set(_around_title(page))
+        wordiest = max(landmarks, key=lambda element: (element in titled, words[element]))
         within = _subtree(page, wordiest)
         landmarks = [e for e in landmarks if e in within and 2 * words[e] > words[wordiest]]
-    return _subtree(page, landmarks[-1]) if landmarks else set()
+    return landmarks[-1] if landmarks else None
+
+
+def _likely_article(page: Page) -> Element:
+    """Where a page without labels seems to keep its article.
+
+    That is the nearest element around the title with a third of the words outside links, or else
+    the innermost element of several paragraphs with most of them.
+    """
+    root = page.elements[0]
+    words = _words_below(page, {e for e in page.elements if not e.in_link and e.name != "h1"})
+    if titled := [element for element in _around_title(page) if 3 * words[element] >= words[root]]:
+        return titled[0]
+    parts = Counter(e.parent for e in page.elements if words[e] and e.is_block)
+    wordy = [e for e in page.elements if 5 * words[e] > 3 * words[root] and parts[e] > 1]
+    return wordy[-1] if wordy else root
+
+
+def _around_title(page: Page) -> list[Element]:
+    """The elements around the page's last main heading, from the nearest outwards."""
+    titles = [element for element in page.elements if element.name == "h1"]
+    around = titles[-1:]
+    while around and around[-1].parent:
+        around.append(around[-1].parent)
+    return around[1:]
 
 
 def _subtree(page: Page, top: Element) -> set[Element]:
@@ -140,9 +165,9 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for chunk in chunks(batches, "html"):
         inside, total = Counter(), Counter()
         for page in map(read_page, chunk["html"].to_pylist()):
-            article = _article(page)
-            if not article:
+            if not (top := _article(page)):
                 continue
+            article = _subtree(page, top)
             named = [element for element in page.elements if element.signature]
             for counts, counted in ((total, None), (inside, article)):
                 words = _words_below(page, counted) if named else {}

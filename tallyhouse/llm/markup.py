@@ -54,6 +54,10 @@ class Element:
     is_furniture: bool = False
     in_link: bool = False
 
+    @property
+    def is_block(self) -> bool:
+        return self.name not in _INLINE
+
 
 @dataclass(frozen=True)
 class Token:
@@ -66,7 +70,7 @@ class Token:
     def rendered(self) -> str:
         if self.text is not None:
             return self.text
-        return "" if self.element.name in _INLINE else " "
+        return " " if self.element.is_block else ""
 
 
 @dataclass(frozen=True)
