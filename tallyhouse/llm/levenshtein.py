@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-_MAX_STATES = 100_000
+_MAX_STATES = 50_000
 
 # Trie nodes, each with the fewest edits that lead to it.
 _Positions = frozenset[tuple[int, int]]
@@ -23,12 +23,12 @@ class LexiconAutomaton:
 
     Terms share the work for their common beginnings, and branches that are out of edits are
     dropped. The automaton is made deterministic as it is used, so a word soon costs one lookup per
-    letter, however large the lexicon. A misspelling keeps its term's first letter.
+    letter, however large the lexicon.
     """
 
     def __init__(self, allowed_edits: Mapping[str, int]) -> None:
         self._children: list[dict[str, int]] = [{}]
-        self._budgets = [0]
+        self._budgets = [max(allowed_edits.values(), default=0)]
         self._terms: dict[int, tuple[str, int]] = {}
         for term, edits in allowed_edits.items():
             node = 0
@@ -57,7 +57,7 @@ class LexiconAutomaton:
 
     def _forget(self) -> None:
         self._states: dict[_Positions, _State] = {}
-        self._start = self._state(frozenset({(0, 0)}))
+        self._start = self._state(self._within_budget([(0, 0)]))
 
     def _state(self, positions: _Positions) -> _State:
         if positions not in self._states:
@@ -67,11 +67,15 @@ class LexiconAutomaton:
         return self._states[positions]
 
     def _advance(self, positions: _Positions, letter: str) -> _Positions:
-        """Read a letter as inserted, matched or substituted; then skip letters of the terms."""
+        """Read a letter as inserted, matched or substituted."""
         pending = [(node, edits + 1) for node, edits in positions]
         for node, edits in positions:
             children = self._children[node].items()
             pending += [(child, edits + (label != letter)) for label, child in children]
+        return self._within_budget(pending)
+
+    def _within_budget(self, pending: list[tuple[int, int]]) -> _Positions:
+        """The positions that some term still allows, with those reached by skipping letters."""
         reached: dict[int, int] = {}
         while pending:
             node, edits = pending.pop()
