@@ -13,9 +13,6 @@ from tallyhouse.operators.customers import customer_months
 from tallyhouse.sources.scratch import materialize
 
 _QUARTER = 3
-# The model studies customers as they stood this many months before the cutoff. The quarter that
-# followed each of these points had ended by the cutoff, so its outcome is known.
-_TRAINING_LAGS = (3, 4, 5, 6)
 _FEATURES = (
     "log1p(quarter_txn_count)",
     "log1p(last_month)",
@@ -30,8 +27,9 @@ def churn_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date) ->
     """Score the customers active in the three months before ``cutoff``, the first of a month.
 
     ``churn_score`` is the probability of no transaction in the three months from the cutoff on.
-    It is learned from account ownership and earlier transactions alone. ``churned`` says what
-    really happened, as far as the data goes, and only serves to evaluate the scores.
+    It is learned from account ownership and earlier transactions alone: from how customers stood at
+    the start of every earlier month whose following quarter had ended by the cutoff. ``churned``
+    says what really happened, as far as the data goes, and only serves to evaluate the scores.
     """
     if cutoff.day != 1:
         raise ValueError(f"the cutoff must be the first day of a month, not {cutoff}")
@@ -44,9 +42,10 @@ def churn_scores(accounts: DataFrame, transactions: DataFrame, cutoff: date) ->
 
 
 def _standings(accounts: DataFrame, transactions: DataFrame, cutoff: date) -> DataFrame:
-    """Each active customer's past and outcome, seen from the cutoff and from earlier points."""
+    """Each active customer's past and outcome, seen from the cutoff and ``lag`` months before."""
     viewpoint = F.add_months(F.lit(cutoff), -F.col("lag"))
     months_ago = F.months_between(viewpoint, "txn_month")
+    age = F.months_between(F.lit(cutoff), "txn_month").cast("int")
 
     def count_between(nearest: int, farthest: int) -> Column:
         return or_zero(F.sum(F.when(months_ago.between(nearest, farthest), F.col("txn_count"))))
@@ -54,8 +53,8 @@ def _standings(accounts: DataFrame, transactions: DataFrame, cutoff: date) -> Da
     return (
         customer_months(accounts, transactions)
         .where(F.col("customer_id").isNotNull())
-        .withColumn("lag", F.explode(F.lit([0, *_TRAINING_LAGS])))
-        .where(months_ago.between(1 - _QUARTER, _QUARTER))
+        .withColumn("lag", F.explode(F.sequence(age - _QUARTER, age + _QUARTER - 1)))
+        .where((F.col("lag") == 0) | (F.col("lag") >= _QUARTER))
         .groupBy("customer_id", "lag")
         .agg(
             count_between(1, _QUARTER).alias("quarter_txn_count"),

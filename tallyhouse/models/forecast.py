@@ -16,16 +16,20 @@ from tallyhouse.schema import TRANSACTION_TYPES
 # payment does not shape the forecast.
 _CAP_QUANTILE = 0.97
 _RECENT_DAYS = 28
+# Percentiles take whole weights. The newest day weighs this much, and even the oldest weighs 1.
+_FULL_WEIGHT = 1000
 
 
 def daily_volume_forecast(
-    transactions: DataFrame, start: date, days: int = 30, history_days: int = 364
+    transactions: DataFrame, start: date, days: int = 30, half_life_days: int = 364
 ) -> DataFrame:
-    """Forecast ``days`` days from ``start`` on, using only the days before it.
+    """Forecast ``days`` days from ``start`` on, from all days before it.
 
     A forecast is a weekday factor times the type's level. The factors are shared by all types,
     which steadies them, and the level is a median, which minimises absolute error. The type's own
     weekly rhythm and its last four weeks then correct it, as far as they stand out from its noise.
+    A day counts half as much for every ``half_life_days`` that it lies before the newest one.
+
     Beside it stand the ``actual_volume`` and, as the ``baseline_volume``, that of the same weekday
     in the last week before ``start``.
 
@@ -40,20 +44,23 @@ def daily_volume_forecast(
         return F.datediff(F.lit(start), day).between(1, count)
 
     # A day on which no type has a row is a gap in the data, not a day without business.
-    is_history = in_last(history_days) & F.max("has_rows").over(Window.partitionBy(day))
+    is_history = (day < F.lit(start)) & F.col("has_rows")
+    age = F.datediff(F.max(F.when(is_history, day)).over(same_type), day)
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)), F.lit(1))
     residual = F.col("residual")
     step = residual - F.lag(residual).over(same_type.orderBy(day))
     rhythm = _beyond_noise(residual, same_type_and_weekday)
     drift = _beyond_noise(F.when(in_last(_RECENT_DAYS), residual), same_type)
     return (
-        _daily_volumes(transactions, start - timedelta(days=history_days), history_days + days)
+        _daily_volumes(transactions, start - timedelta(days=7), 7 + days)
         .withColumn("weekday", F.dayofweek(day))
         .withColumn("past", F.when(is_history, volume.cast("double")))
-        .withColumn("cap", F.percentile(past, _CAP_QUANTILE).over(same_type))
+        .withColumn("weight", F.when(is_history, weight).otherwise(0))
+        .withColumn("cap", _percentile(past, _CAP_QUANTILE, same_type))
         .withColumn("capped", F.when(past.isNotNull(), F.least(past, "cap")))
-        .withColumn("relative", F.try_divide("capped", F.avg("capped").over(same_type)))
-        .withColumn("factor", F.coalesce(F.avg("relative").over(same_weekday), F.lit(1.0)))
-        .withColumn("level", F.percentile(F.try_divide(past, "factor"), 0.5).over(same_type))
+        .withColumn("relative", F.try_divide("capped", _mean("capped", same_type)))
+        .withColumn("factor", F.coalesce(_mean("relative", same_weekday), F.lit(1.0)))
+        .withColumn("level", _percentile(F.try_divide(past, "factor"), 0.5, same_type))
         .withColumn("usual", F.col("level") * F.col("factor"))
         .withColumn("residual", F.try_divide("capped", "usual") - 1)
         .withColumn("step", step)
@@ -69,6 +76,15 @@ def daily_volume_forecast(
     )
 
 
+def _percentile(value: Column, share: float, window: WindowSpec) -> Column:
+    return F.percentile(value, share, F.col("weight")).over(window)
+
+
+def _mean(name: str, window: WindowSpec) -> Column:
+    weight = F.when(F.isnotnull(name), F.col("weight"))
+    return F.try_divide(F.sum(weight * F.col(name)).over(window), F.sum(weight).over(window))
+
+
 def _beyond_noise(residual: Column, window: WindowSpec) -> Column:
     """The median residual in a window, shrunk to 0 unless it exceeds about two standard errors."""
     middle = F.percentile(residual, 0.5).over(window)
@@ -78,25 +94,22 @@ def _beyond_noise(residual: Column, window: WindowSpec) -> Column:
 
 
 def _daily_volumes(transactions: DataFrame, first: date, days: int) -> DataFrame:
-    """One row for every known type on each of ``days`` days, with or without transactions."""
-    time = F.col("transaction_date")
+    """A row for every known type on each of ``days`` days, and on all earlier days with data."""
+    kind = F.col("transaction_type")
     observed = transactions.where(
-        (time >= midnight(first))
-        & (time < midnight(first + timedelta(days=days)))
-        & F.col("transaction_type").isin(*TRANSACTION_TYPES)
-    ).select(
-        "transaction_type",
-        day_of("transaction_date").alias("day"),
-        "amount",
-        F.lit(True).alias("is_row"),
-    )
+        (F.col("transaction_date") < midnight(first + timedelta(days=days)))
+        & kind.isin(*TRANSACTION_TYPES)
+    ).select(kind, day_of("transaction_date").alias("day"), "amount")
     every_day = transactions.sparkSession.range(days, numPartitions=1).select(
-        F.explode(F.lit(list(TRANSACTION_TYPES))).alias("transaction_type"),
-        F.date_add(F.lit(first), F.col("id").cast("int")).alias("day"),
-        F.lit(False).alias("is_row"),
+        F.date_add(F.lit(first), F.col("id").cast("int")).alias("day")
     )
+    volumes = [
+        total_or_zero(F.when(kind == name, F.col("amount"))).alias(name)
+        for name in TRANSACTION_TYPES
+    ]
     return (
         union_all([observed, every_day])
-        .groupBy("transaction_type", "day")
-        .agg(total_or_zero("amount").alias("volume"), F.max("is_row").alias("has_rows"))
+        .groupBy("day")
+        .agg((F.count(kind) > 0).alias("has_rows"), *volumes)
+        .unpivot(["day", "has_rows"], list(TRANSACTION_TYPES), "transaction_type", "volume")
     )

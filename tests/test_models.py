@@ -90,6 +90,16 @@ def test_churn_counts_whole_quarters(spark):
     assert rows_of(result.drop("churn_score")) == [("leaves", 1, True), ("stays", 2, False)]
 
 
+def test_churn_is_learned_from_history_of_any_age(spark):
+    def score(months):
+        accounts = frame(spark, ACCOUNTS.schema, [(str(key), str(key)) for key in range(41)])
+        old = [txn(1, str(key), at=f"2019-{month:02}-15") for key in range(40) for month in months]
+        facts = transactions(spark, [*old, txn(1, "40", at="2024-03-15")])
+        return churn_scores(accounts, facts, APRIL).first().churn_score
+
+    assert score(months=[3]) > 0.5 > score(months=range(1, 13))
+
+
 def test_clusters_are_compact_and_stable(sample):
     rows = np.array(rows_of(customer_clusters(sample.accounts, sample.transactions)))
     points, cluster = np.log1p(np.maximum(rows[:, 1:4].astype(float), 0)), rows[:, 4].astype(int)
@@ -130,6 +140,13 @@ def test_forecast_repeats_a_steady_week_and_is_zero_without_history(spark):
         assert forecast == pytest.approx(float(actual))
 
 
+def test_forecast_learns_from_history_of_any_age(spark):
+    days = [JUNE - timedelta(age) for age in range(400, 765)]
+    facts = transactions(spark, [txn(1, amount=100, at=day.isoformat()) for day in days])
+    result = daily_volume_forecast(facts, JUNE).where("transaction_type = 'Payment'")
+    assert rows_of(result, "forecast_volume") == [(pytest.approx(100),)] * 30
+
+
 def test_forecast_follows_a_lasting_change_of_level(spark):
     days = {JUNE - timedelta(age): 150 if age <= 35 else 100 for age in range(1, 200)}
     facts = [txn(1, amount=amount, at=day.isoformat()) for day, amount in days.items()]
