@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.draws import Draws
 from tallyhouse.functions.times import from_epoch_micros, micros
-from tallyhouse.operators.skew import spread_join
 from tallyhouse.schema import ACCOUNT_TYPES, TRANSACTION_TYPES, TRANSACTIONS
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import literal_table
@@ -108,7 +107,7 @@ def generate_transactions(
         " ", _name(draws, "merchant", _FAMILY_ENDINGS), draws.choice("trade", _TRADES)
     )
     picks = spark.range(n).withColumn("number", draws.below("account", choices))
-    return spread_join(picks, numbered, ["number"]).select(
+    return picks.join(numbered, "number", "left").select(
         draws.uuid("transaction_id").alias("transaction_id"),
         "account_id",
         draws.choice("transaction_type", TRANSACTION_TYPES).alias("transaction_type"),

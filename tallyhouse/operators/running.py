@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tallyhouse.functions.measures import or_zero
-from tallyhouse.operators.skew import HotKeys, find_hot_keys
+from tallyhouse.operators.skew import HotKeys, find_hot_keys, spread_join
+from tallyhouse.sources.scratch import materialize
 
-# Hot keys times cuts. Each cut adds two pieces, so about a million totals are broadcast at most.
+# Hot keys times cuts. Each cut adds two pieces, so about a million totals are carried at most.
 _MAX_KEY_CUTS = 500_000
 
 
@@ -143,9 +144,9 @@ def _scan(
         piece = [*hot.keys, "_piece"]
         pieces = rows.withColumn("_piece", _piece_number(rows, position, hot))
         # Rows on a cut share one position and cannot see each other, so they may go anywhere.
-        salt = F.when(F.col("_piece") % 2 == 1, hot.scatter(rows.columns)).otherwise(0)
-        carry = F.broadcast(_carried_totals(pieces.where(hot.matches()), hot.keys, measures))
-        source = pieces.withColumn("_salt", salt).join(carry, piece, "left")
+        salt = F.when(F.col("_piece") % 2 == 1, hot.scatter(rows)).otherwise(0)
+        carry = _carried_totals(pieces.where(hot.matches()), hot.keys, measures)
+        source = spread_join(pieces, materialize(carry, "carried"), piece).withColumn("_salt", salt)
         window = Window.partitionBy(*piece, "_salt")
         carried = {name: F.col(f"_carried_{name}") for name in (*measures, "group_size")}
     else:

@@ -16,7 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tallyhouse.functions.sql_text import quoted_name
 from tallyhouse.sources.scratch import cached
 
 MIN_INPUT_BYTES = "spark.tallyhouse.skew.minInputBytes"
@@ -36,23 +38,30 @@ class HotKeys:
     """The values of ``keys`` that would overload a task, identified by their hashes.
 
     ``ways`` is the number of shares into which each of them should be divided. ``cuts`` are random
-    positions of their rows, at which ordered groups can be divided.
+    positions of their rows, at which ordered groups can be divided. ``varied`` is a column
+    whose values were seen to divide each of them well.
     """
 
     keys: Sequence[str]
     hashes: Sequence[int] = ()
     ways: int = 1
     cuts: Sequence = ()
+    varied: str | None = None
 
     def matches(self) -> Column:
         """Whether a row has a hot key."""
         return F.xxhash64(*self.keys).isin(list(self.hashes))
 
-    def scatter(self, columns: Sequence[str]) -> Column:
-        """A share number for a row, which a retried task will draw again.
+    def scatter(self, rows: DataFrame) -> Column:
+        """A share number for each row, which a retried task will draw again.
 
-        The input partition is hashed along with the content, so that identical rows spread too.
+        It depends on one column, so all others can still be pruned. Unless that column is known
+        to vary, the input partition is hashed too. That spreads identical rows as well, but Spark
+        will then not push later filters down to the scan.
         """
+        if self.varied in rows.columns:
+            return F.pmod(F.hash(quoted_name(self.varied)), F.lit(self.ways))
+        columns = map(quoted_name, _salt_column(rows, self.keys))
         return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(self.ways))
 
 
@@ -81,7 +90,7 @@ def spread_join(
     hot = hot or find_hot_keys(left if skewed_like is None else skewed_like, keys)
     if not hot.hashes:
         return left.join(right, list(keys), how)
-    salt = F.when(hot.matches(), hot.scatter(left.columns)).otherwise(0)
+    salt = F.when(hot.matches(), hot.scatter(left)).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(hot.matches(), hot.ways - 1).otherwise(0))
     return (
         left.withColumn(_SALT, salt)
@@ -111,29 +120,44 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = N
     )
     fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, partitions * _SAMPLE_BYTES_PER_PARTITION / size))
     ordering = [position] if position else []
-    sample = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_hash"), *ordering)
+    salt = _salt_column(rows, keys)
+    share = F.pmod(F.hash(F.lit(0), *map(quoted_name, salt)), F.lit(4 * partitions)).alias("_share")
+    key = F.xxhash64(*keys).alias("_hash")
+    sample = rows.sample(fraction, seed=0).select(key, share, *ordering)
     with cached(sample) if position else nullcontext():
-        counts = _dominant_counts(sample, partitions)
+        counts, divides_well = _dominant_counts(sample, partitions)
         cuts = _draw_cuts(sample, counts, min(8 * partitions, _MAX_CUTS)) if position else []
-    return HotKeys(keys, sorted(counts), 4 * partitions, cuts)
+    varied = salt[0] if salt and divides_well else None
+    return HotKeys(keys, sorted(counts), 4 * partitions, cuts, varied)
+
+
+def _salt_column(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The first plain column that is not a key, if there is one. Usually it is the row's id."""
+    plain = [column.name for column in rows.schema if isinstance(column.dataType, AtomicType)]
+    return [name for name in plain if name not in keys][:1]
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _dominant_counts(sample: DataFrame, partitions: int) -> dict[int, int]:
-    """The number of sampled rows of each hot key, by hash."""
-    counts = dict(
-        sample.rollup("_hash")
+def _dominant_counts(sample: DataFrame, partitions: int) -> tuple[dict[int, int], bool]:
+    """The number of sampled rows of each hot key, by hash, and whether none has a hot share."""
+    found = (
+        sample.rollup("_hash", "_share")
         .count()
         .where(F.col("count") >= _MIN_SAMPLED_ROWS)
         .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS + 1)
+        .limit(2 * _MAX_HOT_KEYS + 1)
         .collect()
     )
-    sampled = counts.pop(None, 0)
-    return {key: count for key, count in counts.items() if 2 * count * partitions > sampled}
+    hot = [
+        (key, share, count)
+        for key, share, count in found
+        if key is not None and 2 * count * partitions > found[0]["count"]
+    ]
+    counts = {key: count for key, share, count in hot if share is None}
+    return counts, len(counts) == len(hot)
 
 
 def _draw_cuts(sample: DataFrame, counts: Mapping[int, int], wanted: int) -> list:
@@ -146,4 +170,4 @@ def _draw_cuts(sample: DataFrame, counts: Mapping[int, int], wanted: int) -> lis
         .orderBy(F.rand(seed=2))
         .limit(wanted)
     )
-    return [position for _, position in drawn.collect()]
+    return [position for *_, position in drawn.collect()]

@@ -9,7 +9,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.running import previous_row, rank_in_group, trailing_totals
 from tallyhouse.operators.skew import find_hot_keys, spread_join
 from tallyhouse.sources.tables import literal_table
-from tests.support import configured, in_order, rows_of
+from tests.support import configured, in_order, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -54,6 +54,15 @@ def test_spread_join_equals_a_plain_join(table, key, how):
     assert rows_of(spread_join(table, right, [key], how)) == rows_of(table.join(right, key, how))
 
 
+def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark, cluster_plans, tmp_path):
+    columns = ["id", "IF(id % 2 = 0, 0, id) AS key", "id % 7 AS day", "string(id) AS unread"]
+    spark.range(20_000).selectExpr(*columns).write.parquet(str(tmp_path / "facts"))
+    lookup = spark.range(20_000).selectExpr("id AS key", "-id AS found")
+    joined = spread_join(spark.read.parquet(str(tmp_path / "facts")), lookup, ["key"])
+    plan = physical_plan(joined.where("day = 3").select("found"))
+    assert "_salt" in plan and "EqualTo(day,3)" in plan and "unread" not in plan
+
+
 def test_spread_join_refuses_joins_that_keep_the_right_side(table):
     with pytest.raises(ValueError):
         spread_join(table, table, ["key"], "full")
