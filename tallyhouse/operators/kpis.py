@@ -11,6 +11,8 @@ from tallyhouse.operators.activity import activity, summed_activity
 from tallyhouse.operators.versions import unique_accounts, unique_customers
 from tallyhouse.schema import MONEY_TOTAL, TIME
 
+TREND_DAYS = 30
+
 
 def total_volume(transactions: DataFrame) -> DataFrame:
     """The value of all transactions, whatever their type or sign; null without amounts."""
@@ -43,7 +45,7 @@ def headline_figures(transactions: DataFrame) -> DataFrame:
     )
 
 
-def daily_volume(transactions: DataFrame, days: int = 30) -> DataFrame:
+def daily_volume(transactions: DataFrame, days: int = TREND_DAYS) -> DataFrame:
     """Volume on the latest dates that have data, newest first.
 
     Days without transactions are not filled in, and undated rows rank as the latest date.

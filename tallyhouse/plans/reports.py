@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
-from tallyhouse.functions.measures import or_zero, total
+from tallyhouse.functions.measures import flagged_count, or_zero, total
+from tallyhouse.functions.times import day_of
 from tallyhouse.operators import kpis, merchants, segments, velocity
 from tallyhouse.operators.stack import stack, union_all
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.tables import ParquetFolder, Tables
+from tallyhouse.sources.tables import ParquetFolder, Tables, literal_table
 from tallyhouse.sources.warehouse import read_warehouse
 
 DASHBOARD_SNAPSHOT = "dashboard_snapshot"
+_PANEL_SCHEMA = (
+    "panel string, label string, item_count bigint, amount decimal(25,2), "
+    "fraud_rate_percentage double"
+)
 
 # The count and the money column that each report's control totals add up.
 _CONTROL_COLUMNS = {
@@ -29,19 +34,12 @@ _CONTROL_COLUMNS = {
 def dashboard_panels(tables: Tables) -> DataFrame:
     """Everything the dashboard shows, as rows by ``panel``; only ``data_exists`` if it is empty."""
     customers, accounts, transactions = tables.customers, tables.accounts, tables.transactions
+    if transactions.isEmpty():
+        nothing = [{"panel": "data_exists", "item_count": 0}]
+        return literal_table(transactions.sparkSession, nothing, _PANEL_SCHEMA)
     distribution = segments.segment_distribution(customers, accounts, transactions)
-    headlines = kpis.headline_figures(transactions).selectExpr(
-        """stack(3,
-            'data_exists', row_count, NULL,
-            'total_volume', NULL, total_volume,
-            'fraud_count', fraud_count, NULL
-        ) AS (panel, item_count, amount)"""
-    )
     panels = {
         "active_accounts": kpis.active_accounts(accounts).toDF("item_count"),
-        "daily_volume": kpis.daily_volume(transactions).select(
-            F.col("date").cast("string").alias("label"), F.col("daily_volume").alias("amount")
-        ),
         "segment_distribution": distribution.toDF("label", "item_count"),
         "top_fraud_merchants": merchants.top_fraud_merchants(transactions).select(
             F.col("merchant_name").alias("label"),
@@ -49,33 +47,65 @@ def dashboard_panels(tables: Tables) -> DataFrame:
             "fraud_rate_percentage",
         ),
     }
-    rows = union_all([headlines, stack("panel", panels)]).select(
-        "panel", "label", "item_count", "amount", "fraud_rate_percentage"
+    return union_all([_volume_panels(transactions), stack("panel", panels)])
+
+
+def _volume_panels(transactions: DataFrame) -> DataFrame:
+    """The daily trend and the three headline figures, from one aggregation by day."""
+    days = transactions.groupBy(day_of("transaction_date").alias("day")).agg(
+        F.count("*").alias("rows"), total("amount").alias("volume"), flagged_count().alias("fraud")
     )
-    return rows.where(F.col("panel") == "data_exists") if transactions.isEmpty() else rows
+    latest = (
+        days.rollup("day")
+        .agg(
+            (F.grouping("day") == 1).alias("is_total"),
+            F.sum("rows").alias("rows"),
+            total("volume").alias("volume"),
+            F.sum("fraud").alias("fraud"),
+        )
+        .orderBy(F.desc("is_total"), F.desc_nulls_first("day"))
+        .limit(1 + kpis.TREND_DAYS)
+    )
+    panels = """stack(4,
+        'daily_volume', CAST(day AS STRING), NULL, volume,
+        'data_exists', NULL, rows, NULL,
+        'total_volume', NULL, NULL, volume,
+        'fraud_count', NULL, fraud, NULL
+    ) AS (panel, label, item_count, amount)"""
+    rows = latest.selectExpr("is_total", panels)
+    return rows.where("is_total != (panel = 'daily_volume')").drop("is_total")
 
 
-def publish_dashboard(spark: SparkSession, warehouse_name: str, output: str) -> DataFrame:
+def publish_dashboard(
+    spark: SparkSession, warehouse_name: str, output: str, location: str | None = None
+) -> DataFrame:
     """Store the dashboard's panels as ``dashboard_snapshot`` in the table store at ``output``.
 
     The page can keep reading the previous snapshot until the new one is complete.
     """
+    panels = dashboard_panels(read_warehouse(spark, warehouse_name, location))
     with TableStore(spark, output).change() as change:
-        change.replace(DASHBOARD_SNAPSHOT, dashboard_panels(read_warehouse(spark, warehouse_name)))
+        change.replace(DASHBOARD_SNAPSHOT, panels)
     return change.read(DASHBOARD_SNAPSHOT)
 
 
+def account_velocity(tables: Tables, as_of: date) -> DataFrame:
+    """The velocity report, from only the stored months that its look-back reaches."""
+    recent = tables.transactions_since(as_of - timedelta(days=velocity.LOOK_BACK_DAYS))
+    return velocity.account_velocity(tables.customers, tables.accounts, recent, as_of)
+
+
 def write_kpi_report(
-    spark: SparkSession, warehouse_name: str, as_of: date, output: str
+    spark: SparkSession, warehouse_name: str, as_of: date, output: str, location: str | None = None
 ) -> DataFrame:
     """Write the four management reports to a Parquet folder, and return their control totals."""
-    tables = read_warehouse(spark, warehouse_name)
+    tables = read_warehouse(spark, warehouse_name, location)
     customers, accounts, transactions = tables.customers, tables.accounts, tables.transactions
     reports = {
         "monthly_growth": kpis.monthly_growth(transactions),
         "customer_segments": segments.customer_segments(customers, accounts, transactions),
         "merchant_fraud": merchants.merchant_fraud(transactions),
-        "account_velocity": velocity.account_velocity(customers, accounts, transactions, as_of),
+        "account_velocity": account_velocity(tables, as_of),
     }
 
     def write(report: str) -> DataFrame:

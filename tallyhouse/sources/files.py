@@ -47,20 +47,17 @@ def children(spark: SparkSession, location: str, pattern: str = "*") -> list[Ent
     if not system.exists(path):
         return []
     matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    entries = [
-        Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
-        for status in system.listStatus(path, matching)
-    ]
-    return sorted(entries, key=lambda entry: entry.path)
+    return sorted(map(_entry, system.listStatus(path, matching)), key=lambda entry: entry.path)
 
 
-def walk(spark: SparkSession, location: str) -> Iterator[Entry]:
-    """Every file below a folder."""
-    for entry in children(spark, location):
-        if entry.is_folder:
-            yield from walk(spark, entry.path)
-        else:
-            yield entry
+def glob(spark: SparkSession, pattern: str) -> Iterator[Entry]:
+    """What matches a glob. Entries are fetched from the JVM only as far as they are consumed."""
+    system, path = resolve(spark, pattern)
+    return map(_entry, system.globStatus(path) or ())
+
+
+def _entry(status: JavaObject) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.isDirectory())
 
 
 def read_text(spark: SparkSession, location: str) -> str:
@@ -73,15 +70,10 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
-def first_line(spark: SparkSession, location: str) -> str:
-    """The first line of a UTF-8 file, without its ending."""
+def total_size(spark: SparkSession, location: str) -> int:
+    """The bytes of all files below a folder."""
     system, path = resolve(spark, location)
-    io = spark._jvm.java.io
-    reader = io.BufferedReader(io.InputStreamReader(system.open(path), "UTF-8"))
-    try:
-        return reader.readLine() or ""
-    finally:
-        reader.close()
+    return system.getContentSummary(path).getLength()
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import ParquetFolder
 
-# For each open ``temporary_scratch`` block, the folders that were handed out inside it.
-_open_blocks: list[list[str]] = []
+# For each open ``temporary_scratch`` block, what it has to undo when it ends.
+_open_blocks: list[ExitStack] = []
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -32,23 +32,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     application = spark.sparkContext.applicationId
     folder = f"{_shared_root(spark)}/tallyhouse-{application}/{purpose}-{uuid4().hex}"
     if _open_blocks:
-        _open_blocks[-1].append(folder)
+        system, path = files.resolve(spark, folder)
+        on_release(lambda: system.delete(path, True))
     return folder
 
 
+def on_release(undo: Callable[[], object]) -> None:
+    """Call ``undo`` when the enclosing ``temporary_scratch`` block ends, if there is one."""
+    if _open_blocks:
+        _open_blocks[-1].callback(undo)
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
-    """On leaving the block, remove the scratch folders that this process created inside it.
+    """On leaving the block, remove the scratch folders and databases made inside it.
 
     Results may be read from such folders, so they must be stored or consumed within the block.
     """
-    _open_blocks.append([])
+    _open_blocks.append(ExitStack())
     try:
         yield
     finally:
-        for folder in _open_blocks.pop():
-            system, path = files.resolve(spark, folder)
-            system.delete(path, True)
+        _open_blocks.pop().close()
 
 
 def scratch_tables(spark: SparkSession, purpose: str) -> ParquetFolder:
@@ -68,20 +73,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """``materialize`` in hash buckets, so that later joins on ``key`` shuffle only the other side.
-
-    Spark keeps bucketing in the catalog, so the table has a name there while it is being opened.
-    """
-    spark, name = rows.sparkSession, f"tallyhouse_buckets_{uuid4().hex}"
-    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
-    writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
-    try:
-        return spark.table(name)
-    finally:
-        spark.sql(f"DROP TABLE {name}")
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""

@@ -5,15 +5,17 @@ together. A store therefore follows write-audit-publish: Spark writes new rows t
 one small commit file then lists the folders that make up each table. Until that file exists,
 readers see the old state, so a job that dies midway needs no cleanup before it is run again.
 
-A store expects one writer at a time and never deletes committed data; see ``unused_folders``.
+A store expects one writer at a time. It never deletes what an earlier run wrote, but lists it in
+``unused_folders`` once it is replaced.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,21 +23,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.sql_text import quoted_name
+from tallyhouse.functions.times import midnight
+from tallyhouse.schema import TRANSACTIONS
 from tallyhouse.sources import files
 from tallyhouse.sources.tables import Tables, literal_table
 
+_UNDATED = "undated"
+# The folders that this process has written, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 @dataclass(frozen=True)
 class StoredTable:
     """A table's column types, and its folders with the label of the partition that each belongs to.
 
     ``partition_by`` is an SQL expression that gives each row a non-null label of letters, digits
-    and hyphens. Without it the table is a single partition with an empty label.
+    and hyphens. Without it the table is a single partition with an empty label. ``totals`` are
+    figures that a job noted while it wrote the rows; any later write forgets them.
     """
 
     columns: dict[str, str]
     partition_by: str | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    totals: dict | None = None
+
+    def holding(self, folders: dict[str, str]) -> StoredTable:
+        """The same table with other content."""
+        return StoredTable(self.columns, self.partition_by, folders)
 
     @property
     def ddl(self) -> str:
@@ -54,13 +68,39 @@ class Snapshot(Tables):
         self.marks = marks
 
     def read(self, table: str, labels: Collection[str] | None = None) -> DataFrame:
-        """The rows of a table, or of its partitions with the given labels."""
+        """The rows of a table, or of its partitions with the given labels.
+
+        Rows of ``<table>_corrections`` take the place of those with the same first column.
+        """
+        rows = self.read_uncorrected(table, labels)
+        if not self.labels(corrections_of(table)):
+            return rows
+        corrections, key = self.read(corrections_of(table)), rows.columns[0]
+        kept = rows.join(corrections.select(key), key, "left_anti")
+        if labels is not None:
+            corrections = corrections.where(self.label(table).isin(list(labels)))
+        return kept.unionByName(corrections)
+
+    def read_uncorrected(self, table: str, labels: Collection[str] | None = None) -> DataFrame:
+        """Like ``read``, but just what the table's own files hold."""
         stored = self.tables[table]
         wanted = [
             path for path, label in stored.folders.items() if labels is None or label in labels
         ]
         return self._read_folders(stored, wanted)
 
+    def transactions_since(self, day: date) -> DataFrame:
+        """The transactions from a day on, without opening the folders of earlier months."""
+        table, labels = TRANSACTIONS.table, None
+        if self.tables[table].partition_by == BY_TRANSACTION_MONTH:
+            held = self.labels(table) | self.labels(corrections_of(table))
+            labels = [month for month in held if day.isoformat()[:7] <= month != _UNDATED]
+        return self.read(table, labels).where(F.col("transaction_date") >= midnight(day))
+
+    def labels(self, table: str) -> set[str]:
+        """The labels of a table's partitions; none if there is no such table."""
+        return set(self.tables[table].folders.values()) if table in self.tables else set()
+
     def _read_folders(self, stored: StoredTable, folders: Collection[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], stored.ddl).limit(0)
@@ -89,32 +129,76 @@ class Change(Snapshot):
         """Add an empty table, unless there is one of that name."""
         self.tables.setdefault(table, StoredTable(_column_types(schema), partition_by))
 
-    def clear(self, table: str) -> None:
-        """Leave a table without rows, if there is one of that name."""
+    @contextmanager
+    def attempt(self) -> Iterator[None]:
+        """A part of the change that is taken back, without the rest, if its block raises."""
+        before = dict(self.tables), dict(self.marks)
+        try:
+            yield
+        except BaseException:
+            self.tables, self.marks = before
+            raise
+
+    def clear(self, table: str, labels: Collection[str] | None = None) -> None:
+        """Empty a table, if there is one of that name, or its partitions with the given labels."""
         if stored := self.tables.get(table):
-            self.tables[table] = StoredTable(stored.columns, stored.partition_by)
+            dropped = self.labels(table) if labels is None else labels
+            kept = {path: label for path, label in stored.folders.items() if label not in dropped}
+            self.tables[table] = stored.holding(kept)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Make these the rows and the schema of a table. By default it stays partitioned as is."""
         if partition_by is None and table in self.tables:
             partition_by = self.tables[table].partition_by
         self.tables[table] = StoredTable(_column_types(rows.schema), partition_by)
+        self.clear(corrections_of(table))
         self.append(table, rows)
 
-    def append(self, table: str, rows: DataFrame, replacing: Collection[str] = ()) -> DataFrame:
+    def append(
+        self, table: str, rows: DataFrame, replacing: Collection[str] = (), **options: int
+    ) -> DataFrame:
         """Add rows to a table, new or not, in place of the partitions labelled ``replacing``.
 
-        Returns the added rows as written.
+        ``options`` go to the Parquet writer. Returns the added rows as written.
         """
         self.create(table, rows.schema)
         stored = self.tables[table]
         if dict(rows.dtypes) != stored.columns:
             raise ValueError(f"{table} has the columns {stored.columns}, not {dict(rows.dtypes)}")
-        kept = {path: label for path, label in stored.folders.items() if label not in replacing}
-        added = self._store.write_folders(table, rows, stored.partition_by)
-        self.tables[table] = StoredTable(stored.columns, stored.partition_by, kept | added)
+        if self.labels(corrections_of(table)):
+            raise ValueError(f"fold the corrections of {table} in first; they could hide new rows")
+        added = self._store.write_folders(table, rows, stored.partition_by, **options)
+        self.clear(table, replacing)
+        self.tables[table] = stored.holding(self.tables[table].folders | added)
         return self._read_folders(stored, added)
 
+    def distribute(self, rows: DataFrame, destination: str, tables: Collection[str]) -> None:
+        """In one write, append each row to the table that its ``destination`` column names.
+
+        ``rows`` have the columns of all the tables, and each table sees only its own.
+        """
+        labels = " ".join(
+            f"WHEN '{table}' THEN {self.tables[table].partition_by or repr('')}" for table in tables
+        )
+        part = f"concat({destination}, '.', CASE {destination} {labels} END)"
+        for path, name in self._store.write_folders("distributed", rows, part).items():
+            table, _, label = name.partition(".")
+            stored = self.tables[table]
+            self.tables[table] = stored.holding(stored.folders | {path: label})
+
+    def merge_folders(
+        self, table: str, folders: Collection[str], arrange: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Rewrite some of a table's folders as one per partition."""
+        stored = self.tables[table]
+        kept = {path: label for path, label in stored.folders.items() if path not in folders}
+        self.tables[table] = stored.holding(kept)
+        self.append(table, arrange(self._read_folders(stored, folders)))
+
+    def note_totals(self, table: str, totals: dict) -> None:
+        """Keep figures about a table's present rows with it, so that they need no scan later."""
+        self.tables[table] = replace(self.tables[table], totals=totals)
+
 
 class TableStore(Tables):
     """The tables kept at one location."""
@@ -127,6 +211,9 @@ class TableStore(Tables):
         """The current rows of a table. Use ``snapshot`` to read several from the same state."""
         return self.snapshot().read(table)
 
+    def transactions_since(self, day: date) -> DataFrame:
+        return self.snapshot().transactions_since(day)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """A committed state, by default the latest. Later commits leave it readable as it is."""
         if version is None:
@@ -156,15 +243,19 @@ class TableStore(Tables):
         files.create_text(self.spark, self._commit_file(change.version), text)
 
     def write_folders(
-        self, table: str, rows: DataFrame, partition_by: str | None
+        self, table: str, rows: DataFrame, partition_by: str | None, **options: int
     ) -> dict[str, str]:
         """Write rows where no reader looks yet, and return the new folders with their labels."""
         folder = f"{self.location}/tables/{table}/{uuid4().hex}"
         if partition_by is None:
-            rows.write.parquet(folder)
-            return {folder: ""}
-        rows.withColumn("part", F.expr(partition_by)).write.partitionBy("part").parquet(folder)
-        return {entry.path: entry.name.removeprefix("part=") for entry in self._partitions(folder)}
+            rows.write.options(**options).parquet(folder)
+            written = {folder: ""}
+        else:
+            labelled = rows.withColumn("part", F.expr(partition_by))
+            labelled.write.options(**options).partitionBy("part").parquet(folder)
+            written = {e.path: e.name.removeprefix("part=") for e in self._partitions(folder)}
+        _own_folders.update([folder, *written])
+        return written
 
     def compact(self, table: str) -> None:
         """Rewrite a table that many small appends have fragmented into files of a good size."""
@@ -186,6 +277,16 @@ class TableStore(Tables):
             if entry.path not in used
         ]
 
+    def release_unused(self) -> list[str]:
+        """Remove the unused folders that this process wrote, and return those of earlier runs."""
+        unused = set(self.unused_folders())
+        removed = {folder for folder in list(_own_folders) if folder in unused}
+        for folder in removed:
+            system, path = files.resolve(self.spark, folder)
+            system.delete(path, True)
+        _own_folders.difference_update(removed)
+        return sorted(unused - removed)
+
     def _partitions(self, folder: str) -> list[files.Entry]:
         return files.children(self.spark, folder, "part=*")
 
@@ -210,14 +311,18 @@ def clustered(snapshot: Snapshot, table: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("part", snapshot.label(table)).hint("rebalance", "part").drop("part")
 
 
+def corrections_of(table: str) -> str:
+    """The table whose rows stand in for those of ``table`` until they are folded into it."""
+    return f"{table}_corrections"
+
+
 def by_month(column: str) -> str:
     """A ``partition_by`` rule with one partition per month of a time or day, and one for nulls."""
-    return f"coalesce(substring(CAST(CAST({column} AS DATE) AS STRING), 1, 7), 'undated')"
+    return f"coalesce(substring(CAST(CAST({column} AS DATE) AS STRING), 1, 7), '{_UNDATED}')"
 
 
-def by_hash(column: str, buckets: int) -> str:
-    """A ``partition_by`` rule that deals the values of a column over a fixed number of buckets."""
-    return f"pmod(xxhash64({column}), {buckets})"
+BY_TRANSACTION_MONTH = by_month("transaction_date")
+BY_DROP = f"coalesce(CAST(drop_date AS STRING), '{_UNDATED}')"
 
 
 def _column_types(schema: StructType) -> dict[str, str]:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tallyhouse.functions.times import midnight
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
 
 _DECLARED_SCHEMAS = {
@@ -37,11 +39,17 @@ class Tables(ABC):
     def transactions(self) -> DataFrame:
         return self.read(TRANSACTIONS.table)
 
+    def transactions_since(self, day: date) -> DataFrame:
+        """The transactions from the start of a day on."""
+        return self.transactions.where(F.col("transaction_date") >= midnight(day))
+
     def staged(self, entity: Entity) -> DataFrame:
         """An entity's staged rows as text, even if they were loaded with inferred types."""
         rows = self.read(entity.staging_table)
         if rows.schema == entity.staging_schema:
             return rows
+        if lacking := [name for name in entity.columns if name not in rows.columns]:
+            raise ValueError(f"{entity.staging_table} was loaded without {', '.join(lacking)}")
         drop_date = F.col("drop_date") if "drop_date" in rows.columns else F.lit(None)
         text = [F.col(name).cast("string") for name in entity.columns]
         return rows.select(*text, drop_date.cast("date").alias("drop_date"))

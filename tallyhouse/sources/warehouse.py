@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import map_concurrently
-from tallyhouse.functions.sql_text import quoted_text
-from tallyhouse.schema import ENTITIES
+from tallyhouse.functions.sql_text import quoted_name, quoted_text
+from tallyhouse.schema import ENTITIES, TRANSACTIONS
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import scratch_folder
-from tallyhouse.sources.store import Change, Snapshot, StoredTable, TableStore
+from tallyhouse.sources.scratch import on_release, scratch_folder
+from tallyhouse.sources.store import (
+    BY_DROP,
+    BY_TRANSACTION_MONTH,
+    Change,
+    Snapshot,
+    StoredTable,
+    TableStore,
+    corrections_of,
+)
 from tallyhouse.sources.tables import CatalogDatabase, ParquetFolder, Tables
 
 
 class Warehouse(TableStore):
     """A named database with the three warehouse tables and the three staging tables.
 
-    Opening it creates whatever is absent and keeps all existing rows. ``location`` defaults to
-    the catalog's own place for the database.
+    Opening it creates whatever is absent and keeps all existing rows, so it is for the one writer;
+    readers use ``read_warehouse``. ``location`` defaults to the catalog's own place for the
+    database. Transactions are stored by month, and staging by drop.
 
     Any SQL client can read ``<name>.<table>``. Each such view shows those folders of the external
     table ``<table>_folders`` that the one view ``published`` lists. Altering that view after a
@@ -37,16 +46,27 @@ class Warehouse(TableStore):
         self._registered = self._tables_in_catalog()
         with self.change() as change:
             for entity in ENTITIES:
-                change.create(entity.table, entity.schema)
-                change.create(entity.staging_table, entity.staging_schema)
-        self._publish(change)
+                layout = BY_TRANSACTION_MONTH if entity is TRANSACTIONS else None
+                change.create(entity.table, entity.schema, layout)
+                change.create(entity.staging_table, entity.staging_schema, BY_DROP)
+        self._publish(self.snapshot())
 
-    def load(self, tables: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
+    def load(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace tables, together, by rows that need no checks, such as a first full extract."""
         with self.change() as change:
-            map_concurrently(
-                self.spark, lambda table: change.replace(table, tables[table], partition_by), tables
-            )
+            map_concurrently(self.spark, lambda table: change.replace(table, tables[table]), tables)
+
+    def release_unused(self) -> list[str]:
+        """Also take all unused folders, whoever wrote them, out of the catalog."""
+        for table, stored in self.snapshot().tables.items():
+            backing = f"{self.name}.{table}_folders"
+            listed = self.spark.sql(f"SHOW PARTITIONS {backing}").collect()
+            known = {unquote(spec.removeprefix("folder=")) for (spec,) in listed}
+            if stale := known - set(map(self._relative, stored.folders)):
+                # The table is external, so dropping partitions removes no files.
+                specs = ", ".join(f"PARTITION (folder = {quoted_text(name)})" for name in stale)
+                self.spark.sql(f"ALTER TABLE {backing} DROP IF EXISTS {specs}")
+        return super().release_unused()
 
     def commit(self, change: Change) -> None:
         """Publish a change to the store's readers and then to the catalog's."""
@@ -58,13 +78,24 @@ class Warehouse(TableStore):
         if not self.spark.catalog.tableExists(self._published):
             self.spark.sql(f"CREATE VIEW {self._published} AS {self._listing([], 0)}")
             return {}
-        return self.snapshot(self.spark.table(self._published).first().version).tables
+        version = self.spark.table(self._published).first().version
+        return self.snapshot(version).tables if version <= self._latest_version() else {}
 
     def _publish(self, snapshot: Snapshot) -> None:
         if snapshot.tables == self._registered:
             return
+        declared = set()
         for table, stored in snapshot.tables.items():
-            self._register(table, stored)
+            known = self._registered.get(table)
+            if known is None or known.ddl != stored.ddl:
+                self._declare(table, stored)
+                declared.add(table)
+                known = stored.holding({})
+            self._add_folders(table, stored.folders.keys() - known.folders.keys())
+        for table in snapshot.tables:
+            if not declared.isdisjoint([table, corrections_of(table)]):
+                view = self._view(table, snapshot.tables)
+                self.spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{table} AS {view}")
         paths = [path for stored in snapshot.tables.values() for path in stored.folders]
         self.spark.sql(f"ALTER VIEW {self._published} AS {self._listing(paths, snapshot.version)}")
         self._registered = dict(snapshot.tables)
@@ -73,21 +104,16 @@ class Warehouse(TableStore):
         names = ", ".join(quoted_text(self._relative(path)) for path in paths)
         return f"SELECT CAST(array({names}) AS ARRAY<STRING>) AS folders, {version} AS version"
 
-    def _register(self, table: str, stored: StoredTable) -> None:
-        known = self._registered.get(table)
-        backing = f"{self.name}.{table}_folders"
-        if known is None or known.ddl != stored.ddl:
-            self._declare(table, backing, stored)
-            known = StoredTable(stored.columns)
+    def _add_folders(self, table: str, paths: set[str]) -> None:
         additions = " ".join(
             f"PARTITION (folder = {quoted_text(self._relative(path))}) LOCATION {quoted_text(path)}"
-            for path in stored.folders.keys() - known.folders.keys()
+            for path in paths
         )
         if additions:
-            self.spark.sql(f"ALTER TABLE {backing} ADD IF NOT EXISTS {additions}")
+            self.spark.sql(f"ALTER TABLE {self.name}.{table}_folders ADD IF NOT EXISTS {additions}")
 
-    def _declare(self, table: str, backing: str, stored: StoredTable) -> None:
-        view = f"{self.name}.{table}"
+    def _declare(self, table: str, stored: StoredTable) -> None:
+        backing = f"{self.name}.{table}_folders"
         schema = StructType.fromDDL(f"{stored.ddl}, folder string")
         if self.spark.catalog.tableExists(backing) and self.spark.table(backing).schema != schema:
             # The table is external, so dropping it removes no files.
@@ -96,10 +122,18 @@ class Warehouse(TableStore):
             f"CREATE TABLE IF NOT EXISTS {backing} ({schema.toDDL()}) USING parquet "
             f"PARTITIONED BY (folder) LOCATION {quoted_text(f'{self.location}/tables/{table}')}"
         )
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS SELECT * EXCEPT (folder) FROM {backing} "
+
+    def _view(self, table: str, tables: Mapping[str, StoredTable]) -> str:
+        names = [quoted_name(name) for name in tables[table].columns]
+        rows = (
+            f"SELECT {', '.join(names)} FROM {self.name}.{table}_folders "
             f"WHERE array_contains((SELECT folders FROM {self._published}), folder)"
         )
+        if corrections_of(table) not in tables:
+            return rows
+        corrections = self._view(corrections_of(table), tables)
+        kept = f"({rows}) stored ANTI JOIN ({corrections}) corrections USING ({names[0]})"
+        return f"SELECT * FROM {kept} UNION ALL {corrections}"
 
     def _relative(self, path: str) -> str:
         return path.removeprefix(f"{self.location}/tables/")
@@ -107,7 +141,14 @@ class Warehouse(TableStore):
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse with a name of its own in the shared working space."""
-    return Warehouse(spark, f"scratch_{uuid4().hex}", scratch_folder(spark, "warehouse"))
+    return Warehouse(spark, _scratch_database(spark))
+
+
+def _scratch_database(spark: SparkSession) -> str:
+    name = f"scratch_{uuid4().hex}"
+    create_database(spark, name, scratch_folder(spark, "database"))
+    on_release(lambda: spark.sql(f"DROP DATABASE {name} CASCADE"))
+    return name
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> str:
@@ -124,8 +165,7 @@ def create_database(spark: SparkSession, name: str, location: str | None = None)
 
 def attach_folder(folder: ParquetFolder) -> str:
     """Offer a Parquet folder's warehouse tables, uncopied, as a new database; return its name."""
-    spark, name = folder.spark, f"attached_{uuid4().hex}"
-    create_database(spark, name, scratch_folder(spark, "database"))
+    spark, name = folder.spark, _scratch_database(folder.spark)
     for entity in ENTITIES:
         path = files.qualify(spark, folder.path(entity.table))
         spark.sql(
@@ -135,10 +175,26 @@ def attach_folder(folder: ParquetFolder) -> str:
     return name
 
 
-def read_warehouse(spark: SparkSession, name: str) -> Tables:
-    """The tables of a named database, for reading. Those of a warehouse are of one commit."""
-    snapshot = TableStore(spark, _database_location(spark, name)).snapshot()
-    return snapshot if snapshot.version else CatalogDatabase(spark, name)
+def read_warehouse(spark: SparkSession, name: str, location: str | None = None) -> Tables:
+    """The tables of a named database. Those of a warehouse are of one commit.
+
+    Neither the store nor the catalog is changed, and an unknown name raises ``ValueError``.
+    """
+    snapshot = TableStore(spark, warehouse_location(spark, name, location)).snapshot()
+    if snapshot.version:
+        return snapshot
+    if location or not spark.catalog.databaseExists(name):
+        raise ValueError(f"there is no warehouse named {name}")
+    return CatalogDatabase(spark, name)
+
+
+def warehouse_location(spark: SparkSession, name: str, location: str | None = None) -> str:
+    """``location`` if it is given, or else where the catalog has or would put the database."""
+    if location:
+        return location
+    if spark.catalog.databaseExists(name):
+        return _database_location(spark, name)
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{name.lower()}.db"
 
 
 def query_warehouse(

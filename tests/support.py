@@ -27,13 +27,42 @@ CLUSTER_PLANS = {MIN_INPUT_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "
 
 @contextmanager
 def configured(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts, once the block has ended, the rows that its stages wrote and shuffled."""
+    context = spark.sparkContext._jsc.sc()
+    moved, first = {"written": 0, "shuffled": 0}, int(str(context.dagScheduler().nextStageId()))
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, int(str(context.dagScheduler().nextStageId()))):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved["written"] += stage.outputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+
+
+@contextmanager
+def written_plans(spark):
+    """Collects the physical plan of every DataFrame that is written inside the block."""
+    kind, plans = type(spark.range(0)), []
+    write = kind.write
+
+    def record(rows):
+        plans.append(physical_plan(rows))
+        return write.fget(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "write", property(record))
+        yield plans
 
 
 def run_selected(request, spark, queries, data_dir, as_on_cluster):

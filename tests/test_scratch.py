@@ -3,13 +3,9 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.sources import files
-from tallyhouse.sources.scratch import (
-    materialize,
-    materialize_bucketed,
-    scratch_folder,
-    temporary_scratch,
-)
-from tests.support import physical_plan, rows_of
+from tallyhouse.sources.scratch import materialize, scratch_folder, temporary_scratch
+from tallyhouse.sources.tables import ParquetFolder
+from tallyhouse.sources.warehouse import attach_folder, scratch_warehouse
 
 
 def cluster_session(settings):
@@ -35,7 +31,9 @@ def test_only_folders_made_inside_the_block_are_removed(spark):
     assert outside.count() == 3
 
 
-def test_a_bucketed_table_is_joined_without_shuffling_it(spark, cluster_plans):
-    joined = materialize_bucketed(spark.range(100), "id", 4).join(spark.range(98, 200), "id")
-    assert physical_plan(joined).count("Exchange") == 1
-    assert rows_of(joined) == [(98,), (99,)]
+def test_scratch_databases_leave_the_catalog_but_attached_files_stay(spark, awkward_dir):
+    tables = ParquetFolder(spark, awkward_dir)
+    with temporary_scratch(spark):
+        names = [scratch_warehouse(spark).name, attach_folder(tables)]
+    assert not any(map(spark.catalog.databaseExists, names))
+    assert tables.customers.count() > 0

@@ -1,10 +1,14 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.plans.reports import account_velocity
+from tallyhouse.schema import ACCOUNTS, CUSTOMERS
 from tallyhouse.sources.store import TableStore, by_month
-from tallyhouse.sources.warehouse import Warehouse
-from tests.support import rows_of, transactions, txn
+from tallyhouse.sources.warehouse import Warehouse, read_warehouse
+from tests.support import frame, rows_of, transactions, txn
 
 
 def test_a_failed_change_leaves_every_table_as_it_was(spark, store):
@@ -80,7 +84,7 @@ def test_opening_brings_a_lagging_or_new_catalog_up_to_date(spark, tmp_path):
     Warehouse(spark, "lagging", location)
     with TableStore(spark, location).change() as change:
         change.replace("fact_transactions", transactions(spark, [txn(1)]))
-    for name in ("lagging", "unseen"):
+    for name in ("lagging", "unseen") * 3:
         Warehouse(spark, name, location)
         assert spark.table(f"{name}.fact_transactions").count() == 1
 
@@ -95,3 +99,44 @@ def test_foreign_tables_and_locations_are_not_taken_over(spark, warehouse, tmp_p
     with pytest.raises(AnalysisException):
         Warehouse(spark, "occupied")
     assert spark.table("occupied.dim_accounts").count() == 3
+
+
+def test_a_catalog_that_points_past_the_last_commit_is_mended(spark, warehouse):
+    warehouse.load({"fact_transactions": transactions(spark, [txn(1)])})
+    pointer = "SELECT array('') AS folders, 99 AS version"
+    spark.sql(f"ALTER VIEW {warehouse.name}.published AS {pointer}")
+    Warehouse(spark, warehouse.name)
+    assert spark.table(f"{warehouse.name}.fact_transactions").count() == 1
+
+
+def test_reading_changes_neither_store_nor_catalog(spark, warehouse):
+    version = warehouse.snapshot().version
+    assert read_warehouse(spark, "elsewhere", warehouse.location).transactions.count() == 0
+    with pytest.raises(ValueError, match="no warehouse named mistyped"):
+        read_warehouse(spark, "mistyped")
+    assert not any(map(spark.catalog.databaseExists, ["elsewhere", "mistyped"]))
+    assert warehouse.snapshot().version == version
+
+
+def test_a_failed_attempt_leaves_the_rest_of_its_change(spark, store):
+    with store.change() as change:
+        change.replace("kept", spark.range(1))
+        with pytest.raises(OSError), change.attempt():
+            change.replace("kept", spark.range(5))
+            change.replace("given_up", spark.range(5))
+            raise OSError
+    assert (list(store.snapshot().tables), store.read("kept").count()) == (["kept"], 1)
+
+
+def test_the_velocity_report_opens_only_the_months_it_needs(spark, warehouse):
+    days = [None, "2024-04-30", "2024-05-30", *["2024-05-31", "2024-06-30", "2031-01-01"] * 40]
+    tables = {
+        "dim_customers": frame(spark, CUSTOMERS.schema, [("c",)]),
+        "dim_accounts": frame(spark, ACCOUNTS.schema, [("a", "c")]),
+        "fact_transactions": transactions(spark, [txn(1, at=day) for day in days]),
+    }
+    warehouse.load(tables)
+    report = account_velocity(read_warehouse(spark, warehouse.name), date(2024, 6, 30))
+    folders = {path.split("/")[-2] for path in report.inputFiles() if "fact_transactions" in path}
+    assert folders == {"part=2024-05", "part=2024-06", "part=2031-01"}
+    assert rows_of(report, "txn_count_last_30_days") == [(120,)]
