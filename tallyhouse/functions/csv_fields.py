@@ -1,4 +1,4 @@
-"""Strict splitting of a CSV line.
+"""Strict splitting of CSV text.
 
 Spark's CSV parser silently accepts a line that was cut off inside its last quoted field. A load
 must tell such a line from a whole one, so lines are split here instead.
@@ -10,7 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted field with inner quotes doubled, or a bare one. Possessive, so it never backtracks.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+
+
+def without_carriage_return(line: str) -> Column:
+    """A line without the first half of a CRLF ending."""
+    return F.expr(rf"IF(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})")
 
 
 def split_fields(line: str) -> Column:
@@ -24,14 +30,26 @@ def split_fields(line: str) -> Column:
     )
 
 
-def field_text(fields: str, place: int) -> Column:
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line leaves a quoted field open; null if text follows a closing quote."""
+    is_open = line.rlike(rf"\A(?:{_FIELD},)*+{_OPENED}\z")
+    return F.when(is_open, True).when(line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\r?\z"), False)
+
+
+def field_text(field: str) -> Column:
     """The text of one field. Nothing is trimmed; an empty field is null, quoted or not."""
-    field = f"{fields}[{place}]"
-    return F.expr(
-        f"""CASE
-            WHEN {field} IN ('', '""') THEN NULL
-            WHEN startswith({field}, '"')
-                THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
-        END"""
-    )
+    return F.expr(_unquoted(field))
+
+
+def field_texts(fields: str) -> Column:
+    """``field_text`` for a whole array of fields."""
+    return F.expr(f"transform({fields}, field -> {_unquoted('field')})")
+
+
+def _unquoted(field: str) -> str:
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"')
+            THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""

@@ -7,13 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import generate
-from tallyhouse.plans import exchange, refresh
 from tallyhouse.queries import AS_OF
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
-from tallyhouse.sources import landing
+from tallyhouse.sources.delivery import write_delivery
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import ParquetFolder
-from tallyhouse.sources.warehouse import scratch_warehouse
 
 SEED = 42
 TRANSACTIONS_PER_ACCOUNT = 5
@@ -45,18 +43,6 @@ def generate_transactions(
     return _delivered(rows, TRANSACTIONS)
 
 
-def refresh_rehearsal(
-    spark: SparkSession, data_dir: str, seed: int = SEED, as_of: date = AS_OF
-) -> DataFrame:
-    """The log entry of the whole daily chain, run on a generated drop as large as the warehouse."""
-    tables, drop = ParquetFolder(spark, data_dir), scratch_folder(spark, "landing")
-    sizes = tables.customers.count(), tables.transactions.count()
-    exchange.generate_drop(spark, drop, *sizes, seed=seed, as_of=as_of)
-    warehouse = scratch_warehouse(spark)
-    refresh.daily_refresh(spark, drop, warehouse.name, as_of)
-    return warehouse.read(refresh.REFRESH_LOG)
-
-
 def _delivered(rows: DataFrame, entity: Entity) -> DataFrame:
-    landing.write_delivery(rows, scratch_folder(rows.sparkSession, "landing"), entity)
+    write_delivery(scratch_folder(rows.sparkSession, "landing"), {entity: rows})
     return rows

@@ -3,48 +3,33 @@
 A drop is one day's folder, and an archive is a folder of drops named ``yyyy-MM-dd``. Within a drop
 an entity's files have names that start with the entity and end in ``.csv``. In place of a file
 there may be a folder of ``.csv`` files, named either that way or just after the entity. Anything
-else, such as an unfinished ``.csv.tmp``, is ignored.
+else, such as an unfinished ``.csv.tmp``, is ignored. A file is known by its path within its drop.
 
-Each line after the header is one record, which lets Spark split a large file over many tasks.
+Here each line after the header is one record, ended by LF or CRLF, and fields are bound by
+position. ``named_csv`` binds them by the header's names and lets a record span lines.
 """
 
 from __future__ import annotations
 
-import csv
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tallyhouse.functions.csv_fields import field_text, split_fields
-from tallyhouse.schema import FLAG, TEXT, Entity, Field
+from tallyhouse.functions.csv_fields import field_text, split_fields, without_carriage_return
+from tallyhouse.schema import ENTITIES, Entity
 from tallyhouse.sources import files
-from tallyhouse.sources.tables import literal_table
-
-# A file lies in its drop's folder, or one level further down in its entity's folder.
-_DROP_DATE_OF_PATH = """CASE
-    WHEN substring(substring_index(path, '/', -2), 5, 1) = '-'
-        THEN try_cast(left(substring_index(path, '/', -2), 10) AS DATE)
-    WHEN substring(substring_index(path, '/', -3), 5, 1) = '-'
-        THEN try_cast(left(substring_index(path, '/', -3), 10) AS DATE)
-END"""
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
-
-# With a separator and a quote that no line contains, the CSV reader only skips each file's header.
-_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\uffff"}
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
-_MAX_RECORDS_PER_FILE = 2_000_000
+from tallyhouse.sources.listing import files_below
+
+FILE = ["drop_date", "file_name"]
+
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
+_ONLY_CSV = {"pathGlobFilter": "*.csv"}
 
 
 @dataclass(frozen=True)
@@ -60,83 +45,71 @@ class Drop:
         location = location.rstrip("/")
         return cls(location, day or _named_day(location.rsplit("/", 1)[-1]) or date.today())
 
-    def files(self, spark: SparkSession, entity: Entity) -> list[files.Entry]:
-        """The entity's CSV files in this drop."""
-        found = []
-        for entry in files.children(spark, self.location, f"{entity.name}*"):
-            is_named = entry.name.endswith(".csv")
-            if entry.is_folder and (is_named or entry.name == entity.name):
-                found += filter(_is_part_file, files.children(spark, entry.path))
-            elif is_named:
-                found.append(entry)
-        return found
+    def pattern(self, entity: Entity) -> str:
+        """A glob for the entity's files and folders of files."""
+        return f"{_escaped(self.location)}/{_names(entity)}"
+
+    def has_files(self, spark: SparkSession, entity: Entity) -> bool:
+        """Whether the entity has a CSV file in this drop, even an empty one."""
+        return any(
+            not entry.is_folder and entry.name.endswith(".csv") and entry.name[0] not in "._"
+            for pattern in (self.pattern(entity), f"{self.pattern(entity)}/*.csv")
+            for entry in files.glob(spark, pattern)
+        )
 
 
 def list_drops(spark: SparkSession, archive: str) -> list[Drop]:
     """The drops of an archive, oldest first."""
     return [
         Drop(entry.path, day)
-        for entry in files.children(spark, archive)
+        for entry in files.children(spark, archive, "????-??-??")
         if entry.is_folder and (day := _named_day(entry.name))
     ]
 
 
 def landing_manifest(spark: SparkSession, location: str) -> DataFrame:
-    """Every ``.csv`` file below a location, with its drop and size; no rows if there are none.
+    """Every ``.csv`` file below a location, with its drop and size; no rows if there are none."""
+    found = files_below(spark, location).where(F.col("path").endswith(".csv"))
+    return found.select(_drop_date("path"), _file_name("path"), "size_bytes")
 
-    The file system is asked directly, since Spark's file sources hide empty files and names that
-    start with a dot or an underscore.
-    """
-    listing = [
-        {"path": entry.path, "file_name": entry.name, "size_bytes": entry.size}
-        for entry in files.walk(spark, location)
-        if entry.name.endswith(".csv")
-    ]
-    listed = literal_table(spark, listing, "path string, file_name string, size_bytes bigint")
-    return listed.selectExpr(f"{_DROP_DATE_OF_PATH} AS drop_date", "file_name", "size_bytes")
+
+def entity_files(spark: SparkSession, drops: list[Drop]) -> DataFrame:
+    """The ``drop_date`` and ``file_name`` of the entities' non-empty files. None is opened."""
+    reader = spark.read.format("binaryFile").options(**_ONLY_CSV)
+    return reader.load(_patterns(spark, drops, ENTITIES)).select(*_origin(drops))
 
 
-def header(spark: SparkSession, sources: Sequence[files.Entry]) -> list[str]:
-    """The column names in the first line of the first file that is not empty."""
-    for source in sources:
-        if source.size:
-            return next(csv.reader([files.first_line(spark, source.path).removeprefix("\ufeff")]))
-    return []
+def read_lines(spark: SparkSession, drops: list[Drop], entities: Iterable[Entity]) -> DataFrame:
+    """Every ``line`` of the entities' files, with its file and the offset of its ``block``.
+
+    A large file is read in several blocks, and the lines of a block follow each other in order.
+    """
+    lines = spark.read.options(**_ONLY_CSV).text(_patterns(spark, drops, entities), lineSep="\n")
+    return _located(lines, drops)
 
 
 def read_records(
-    spark: SparkSession, sources: Sequence[files.Entry], columns: Sequence[str]
+    spark: SparkSession, drops: list[Drop], entity: Entity, *, with_headers: bool = False
 ) -> DataFrame:
-    """The records of CSV files as text, with fields bound to ``columns`` by position.
+    """An entity's records in some drops, as text, from one scan of its files.
 
     ``drop_date``, ``file_name`` and ``broken_line`` follow. A line with the wrong number of fields
-    or an unclosed quote is kept whole in ``broken_line``, and its fields are null.
+    or an unclosed quote is kept whole in ``broken_line``, and its fields are null. ``with_headers``
+    adds each file's first line, marked as ``is_header``.
     """
-    if not sources:
-        return _parse(literal_table(spark, [], "line string, path string, name string"), columns)
-    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", source.path) for source in sources]
-    return _parse(_lines(lambda: spark.read, paths), columns)
-
-
-def read_drop(
-    spark: SparkSession, drop: Drop, entity: Entity, only: Sequence[files.Entry] | None = None
-) -> DataFrame:
-    """An entity's records in one drop, or in ``only`` some of its files; see ``read_records``."""
-    sources = drop.files(spark, entity) if only is None else only
-    return read_records(spark, sources, entity.columns).withColumn("drop_date", F.lit(drop.date))
+    return _parse(read_lines(spark, drops, [entity]), entity, with_headers)
 
 
 def read_archive(spark: SparkSession, archive: str, entity: Entity) -> DataFrame:
     """An entity's records in all drops of an archive; see ``read_records``."""
-    sources = [file for drop in list_drops(spark, archive) for file in drop.files(spark, entity)]
-    return read_records(spark, sources, entity.columns)
+    return read_records(spark, list_drops(spark, archive), entity)
 
 
 def stream_archive(spark: SparkSession, archive: str, entity: Entity, **options: str) -> DataFrame:
     """An entity's records as its files land in an archive. ``options`` go to the file source."""
-    pattern = f"{archive.rstrip('/')}/????-??-??/{{{entity.name},{entity.name}*.csv}}"
-    lines = _lines(lambda: spark.readStream.options(pathGlobFilter="*.csv", **options), pattern)
-    return _parse(lines, entity.columns)
+    pattern = f"{archive.rstrip('/')}/????-??-??/{_names(entity)}"
+    lines = spark.readStream.options(**_ONLY_CSV, **options).text(pattern, lineSep="\n")
+    return _parse(_located(lines, []), entity, with_headers=False)
 
 
 def each_file_once(batch: DataFrame, archive: str, entity: Entity) -> DataFrame:
@@ -145,17 +118,14 @@ def each_file_once(batch: DataFrame, archive: str, entity: Entity) -> DataFrame:
     Spark's file stream repeats all files of a batch if one of them has a glob character in its
     name, such as ``transactions [1].csv``. Only such a batch is read anew.
     """
-    spark = batch.sparkSession
-    names = set(batch.select("drop_date", "file_name").distinct().collect())
-    if not any(_GLOB_CHARACTER.search(name) for _, name in names):
+    spark, delivered = batch.sparkSession, batch.select(*FILE).distinct()
+    is_odd = F.bool_or(F.col("file_name").rlike(_GLOB_CHARACTER))
+    days = dict(delivered.groupBy("drop_date").agg(is_odd).collect())
+    if not any(days.values()):
         return batch
-    sources = [
-        file
-        for drop in list_drops(spark, archive)
-        for file in drop.files(spark, entity)
-        if (drop.date, file.name) in names
-    ]
-    return read_records(spark, sources, entity.columns)
+    drops = [drop for drop in list_drops(spark, archive) if drop.date in days]
+    records = read_records(spark, drops, entity)
+    return records.join(delivered, FILE, "left_semi").select(batch.columns)
 
 
 def sound(records: DataFrame) -> DataFrame:
@@ -163,82 +133,87 @@ def sound(records: DataFrame) -> DataFrame:
     return records.where(F.col("broken_line").isNull()).drop("file_name", "broken_line")
 
 
-def broken(records: DataFrame) -> DataFrame:
-    """The broken lines, with the drop and file they came from."""
-    return records.where(F.col("broken_line").isNotNull()).select(
-        "drop_date", "file_name", "broken_line"
-    )
-
+def _patterns(spark: SparkSession, drops: list[Drop], entities: Iterable[Entity]) -> list[str]:
+    return [
+        drop.pattern(entity)
+        for entity in entities
+        for drop in drops
+        if drop.has_files(spark, entity)
+    ]
 
-def write_delivery(rows: DataFrame, location: str, entity: Entity) -> None:
-    """Write typed rows as ``<location>/<entity>.csv``, in place of the last such delivery.
 
-    Line feeds in an address become commas, flags are ``True`` or ``False``, and both null and the
-    empty string become an empty field. A line feed in any other column is kept inside quotes, where
-    ``read_delivery`` accepts it but the line-based loads do not. Other files of the entity would be
-    mistaken for part of the delivery, so they are an error.
-    """
-    spark = rows.sparkSession
-    target = files.qualify(spark, _delivery(location, entity))
-    for file in Drop.at(location).files(spark, entity):
-        if not f"{file.path}/".startswith(f"{target}/"):
-            raise FileExistsError(f"{file.path} would be read along with the new delivery")
-    (
-        rows.select(*[_as_delivered(field).alias(field.name) for field in entity.fields])
-        .write.options(maxRecordsPerFile=_MAX_RECORDS_PER_FILE, **_DIALECT)
-        .csv(target, mode="overwrite")
-    )
+def _located(lines: DataFrame, drops: list[Drop]) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    return lines.select(F.col("value").alias("line"), *_origin(drops), block)
 
 
-def read_delivery(spark: SparkSession, location: str, entity: Entity) -> DataFrame:
-    """What ``write_delivery`` wrote, as text, including any line breaks inside quoted fields."""
-    schema = ", ".join(f"{name} string" for name in entity.columns)
-    reader = spark.read.schema(schema).options(multiLine=True, mode="FAILFAST", **_DIALECT)
-    return reader.csv(_delivery(location, entity))
+def _origin(drops: list[Drop]) -> list[Column]:
+    """The drop and name of the file that a row is read from. A lone drop may have any folder."""
+    path = "_metadata.file_path"
+    encoded = _file_name(path)
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return [
+        F.lit(drops[0].date).alias("drop_date") if len(drops) == 1 else _drop_date(path),
+        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
+    ]
 
 
-def _delivery(location: str, entity: Entity) -> str:
-    return f"{location.rstrip('/')}/{entity.name}.csv"
+def _drop_date(path: str) -> Column:
+    """A file lies in its drop's folder, or one level further down in its entity's folder."""
+    tails = [F.substring_index(path, "/", -depth) for depth in (2, 3)]
+    days = [F.when(tail.substr(5, 1) == "-", tail.substr(1, 10).try_cast("date")) for tail in tails]
+    return F.coalesce(*days).alias("drop_date")
 
 
-def _as_delivered(field: Field) -> Column:
-    value = F.col(field.name)
-    if field.type == FLAG:
-        return F.when(value, "True").when(~value, "False")
-    if field.name == "address":
-        value = F.replace(value, F.lit("\n"), F.lit(", "))
-    return F.nullif(value, F.lit("")) if field.type == TEXT else value
+def _file_name(path: str) -> Column:
+    name, with_folder = (F.substring_index(path, "/", -depth) for depth in (1, 2))
+    folder = F.substring_index(with_folder, "/", 1)
+    is_part = folder.endswith(".csv") | folder.isin([entity.name for entity in ENTITIES])
+    return F.when(is_part, with_folder).otherwise(name).alias("file_name")
 
 
-def _lines(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: list[str] | str
-) -> DataFrame:
-    """All non-empty lines but the first of each file, with the file's URL-encoded path and name.
+def _mark_headers(lines: DataFrame) -> DataFrame:
+    """Replace ``block`` by ``is_header``.
 
-    Only the CSV reader can skip headers in split files, but it also skips lines of nothing but
-    white space. Those are broken records, so a plain text scan brings them back.
+    Spark's CSV reader can skip headers, but it also skips lines of nothing but white space, which
+    are broken records. No SQL function sees where a task passes from one file to the next.
     """
-    origin = ["_metadata.file_path AS path", "_metadata.file_name AS name"]
-    filled = new_reader().schema("line string").options(**_WHOLE_LINES).csv(paths)
-    blank = new_reader().text(paths, lineSep="\n").where(F.col("value").rlike(r"\A[\x00- ]+\z"))
-    return filled.selectExpr("line", *origin).union(blank.selectExpr("value", *origin))
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            opening = batch["opening"].to_numpy()
+            is_header = (opening != 0) & (opening != np.insert(opening[:-1], 0, previous))
+            previous = opening[-1]
+            yield batch.drop_columns("opening").append_column("is_header", pa.array(is_header))
+
+    opening = F.when(F.col("block") == 0, F.xxhash64(*FILE).bitwiseOR(1)).otherwise(0)
+    return lines.select("line", *FILE, opening.alias("opening")).mapInArrow(
+        mark, "line string, drop_date date, file_name string, is_header boolean"
+    )
 
 
-def _parse(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _parse(lines: DataFrame, entity: Entity, with_headers: bool) -> DataFrame:
+    lines = _mark_headers(lines).withColumn("line", without_carriage_return("line"))
+    lines = lines.where(f"IF(is_header, {with_headers}, line != '')")
     # Generating the split keeps Spark from repeating it in every later filter.
     split = lines.withColumn("split", F.explode(F.array(split_fields("line"))))
-    whole = split.withColumn("fields", F.expr(f"IF(size(split) = {len(columns)}, split, NULL)"))
-    return whole.select(
-        *[field_text("fields", place).alias(name) for place, name in enumerate(columns)],
-        F.expr(f"{_DROP_DATE_OF_PATH} AS drop_date"),
-        F.expr("IF(contains(name, '%'), url_decode(replace(name, '+', '%2B')), name) AS file_name"),
-        F.expr("IF(fields IS NULL, line, NULL) AS broken_line"),
+    width = len(entity.columns)
+    return split.withColumn("fields", F.expr(f"IF(size(split) = {width}, split, NULL)")).select(
+        *[field_text(f"fields[{place}]").alias(name) for place, name in enumerate(entity.columns)],
+        *FILE,
+        F.expr("IF(fields IS NULL AND NOT is_header, line, NULL) AS broken_line"),
+        *["is_header"] * with_headers,
     )
 
 
-def _named_day(name: str) -> date | None:
-    return date.fromisoformat(name) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name) else None
+def _names(entity: Entity) -> str:
+    return f"{{{entity.name},{entity.name}*.csv}}"
+
 
+def _escaped(location: str) -> str:
+    return re.sub(_GLOB_CHARACTER, r"\\\g<0>", location)
 
-def _is_part_file(entry: files.Entry) -> bool:
-    return not entry.is_folder and entry.name.endswith(".csv") and entry.name[0] not in "._"
+
+def _named_day(name: str) -> date | None:
+    return date.fromisoformat(name) if re.fullmatch(r"\d{4}-\d{2}-\d{2}", name) else None

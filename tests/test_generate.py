@@ -6,6 +6,7 @@ from uuid import UUID
 import pytest
 
 from tallyhouse.operators import generate
+from tallyhouse.plans import exchange, refresh
 from tallyhouse.queries import stand_ins
 from tallyhouse.schema import ACCOUNT_TYPES, ACCOUNTS, TRANSACTION_TYPES, TRANSACTIONS
 from tallyhouse.sources.tables import ParquetFolder
@@ -98,11 +99,7 @@ def test_stand_ins_take_their_size_from_the_tables(spark, awkward_dir):
     assert set(owners) == set(rows_of(tables.customers, "customer_id"))
 
 
-def test_a_generated_drop_passes_the_daily_job(spark, awkward_dir):
-    tables = ParquetFolder(spark, awkward_dir)
-    run = stand_ins.refresh_rehearsal(spark, awkward_dir).first()
-    assert (run.outcome, run.customer_rows, run.transaction_rows) == (
-        "loaded",
-        tables.customers.count(),
-        tables.transactions.count(),
-    )
+def test_a_generated_drop_passes_the_daily_job(spark, warehouse, tmp_path):
+    exchange.generate_drop(spark, str(tmp_path), 40, 700, **SETTINGS)
+    assert refresh.daily_refresh(spark, str(tmp_path), warehouse.name).loaded
+    assert (warehouse.customers.count(), warehouse.transactions.count()) == (40, 700)

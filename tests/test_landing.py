@@ -1,21 +1,25 @@
 from datetime import datetime
-from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import to_typed
 from tallyhouse.plans.exchange import publish_landing_files
-from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS
+from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity, Field
 from tallyhouse.sources import files, landing
+from tallyhouse.sources.delivery import read_delivery, write_delivery
 from tallyhouse.sources.landing import Drop
 from tallyhouse.sources.tables import ParquetFolder
-from tests.ledger import ACCOUNTS_CSV, TRANSACTIONS_HEADER
-from tests.support import frame, in_order, july, rows_of, transactions, txn
+from tests.ledger import ACCOUNTS_CSV, TRANSACTIONS_CSV, TRANSACTIONS_HEADER, write_drop
+from tests.support import frame, in_order, july, physical_plan, rows_of, transactions, txn
 
+XYZ = Entity("file", "files", (Field("x"), Field("y"), Field("z")))
 
-def read_lines(spark, folder, lines):
-    (folder / "file.csv").write_bytes("".join(f"{line}\n" for line in ["x,y,z", *lines]).encode())
-    return landing.read_records(spark, files.children(spark, str(folder)), ["x", "y", "z"])
+
+def read_lines(spark, folder, lines, ending="\n"):
+    (folder / "file.csv").write_bytes("".join(line + ending for line in ["x,y,z", *lines]).encode())
+    return landing.read_records(spark, [Drop.at(str(folder))], XYZ)
 
 
 def test_fields_are_kept_exactly(spark, tmp_path):
@@ -29,7 +33,8 @@ def test_fields_are_kept_exactly(spark, tmp_path):
     }
     records = read_lines(spark, tmp_path, [*expected, ""])
     assert rows_of(records, "x", "y", "z") == in_order(expected.values())
-    assert landing.broken(records).count() == 0
+    assert records.dropna(subset="broken_line").count() == 0
+    assert physical_plan(records).count("FileScan") == 1
 
 
 def test_broken_lines_are_kept_whole(spark, tmp_path):
@@ -39,6 +44,19 @@ def test_broken_lines_are_kept_whole(spark, tmp_path):
     assert rows_of(records, "broken_line", "x") == in_order((line, None) for line in lines)
 
 
+def test_crlf_ends_a_line(spark, tmp_path):
+    records = read_lines(spark, tmp_path, ["a,b,True", "", 'a,b,"c"', "a,b,"], ending="\r\n")
+    assert rows_of(records, "z", "broken_line") == [(None, None), ("True", None), ("c", None)]
+
+
+def test_files_that_share_a_task_each_lose_their_header(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"file{number}.csv").write_text(f"any first line\n{number},b,c\n")
+    records = landing.read_records(spark, [Drop.at(str(tmp_path))], XYZ)
+    assert records.rdd.getNumPartitions() < 40
+    assert sorted(int(row.x) for row in records.collect()) == list(range(40))
+
+
 def test_a_split_file_loses_only_its_header(spark, tmp_path):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "200")
     try:
@@ -58,25 +76,27 @@ def test_an_entity_may_have_files_and_folders(spark, tmp_path):
         path.write_text(ACCOUNTS_CSV)
     records = landing.read_archive(spark, str(tmp_path), ACCOUNTS)
     assert rows_of(records.groupBy("drop_date", "file_name").count()) == [
-        (july(8), Path(name).name, 5) for name in read
+        (july(8), name, 5) for name in read
     ]
 
 
 def test_manifest_lists_every_csv_file_by_bytes(spark, tmp_path):
+    tmp_path /= "landing 100% é"
     drop = tmp_path / "2024-07-08"
-    drop.mkdir()
+    drop.mkdir(parents=True)
     for name, text in {"_a.csv": "é\n", "b.csv": "", "c.csv.tmp": "x", "d.log": "x"}.items():
         (drop / name).write_bytes(text.encode())
     assert rows_of(landing.landing_manifest(spark, str(tmp_path))) == [
         (july(8), "_a.csv", 3),
         (july(8), "b.csv", 0),
     ]
+    assert "b.csv" not in physical_plan(landing.landing_manifest(spark, str(tmp_path)))
     assert landing.landing_manifest(spark, str(tmp_path / "missing")).count() == 0
 
 
 def test_delivery_has_the_agreed_text(spark, tmp_path):
     rows = [txn("t1", "", 5, datetime(2024, 3, 10, 2, 30, 0, 7), merchant='A "B", C', fraud=True)]
-    landing.write_delivery(transactions(spark, rows), str(tmp_path), TRANSACTIONS)
+    write_delivery(str(tmp_path), {TRANSACTIONS: transactions(spark, rows)})
     (part,) = tmp_path.glob("transactions.csv/part-*")
     assert part.read_text() == (
         TRANSACTIONS_HEADER + 't1,,Payment,5.00,2024-03-10T02:30:00.000007,"A ""B"", C",True\n'
@@ -87,22 +107,60 @@ def test_every_value_survives_a_delivery(spark, tmp_path):
     names = [" padded ", " ", '"', '""', "a\\", '\\"', "a\nb", "a\rb", "a\r\nb", "\n", "NA", "#"]
     rows = [txn(name, merchant=name, at="0001-01-01T00:00:00.000001") for name in names]
     for delivered in (rows[:1], rows):
-        landing.write_delivery(transactions(spark, delivered), str(tmp_path), TRANSACTIONS)
-    text = landing.read_delivery(spark, str(tmp_path), TRANSACTIONS)
+        write_delivery(str(tmp_path), {TRANSACTIONS: transactions(spark, delivered)})
+    text = read_delivery(spark, str(tmp_path), TRANSACTIONS)
     assert rows_of(to_typed(text, TRANSACTIONS)) == in_order(rows)
 
 
 def test_addresses_are_put_on_one_line(spark, tmp_path):
     rows = frame(spark, CUSTOMERS.schema, [("c1", None, None, None, "1 Elm St\nOslo")])
-    landing.write_delivery(rows, str(tmp_path), CUSTOMERS)
-    records = landing.read_drop(spark, Drop.at(str(tmp_path)), CUSTOMERS)
+    write_delivery(str(tmp_path), {CUSTOMERS: rows})
+    records = landing.read_records(spark, [Drop.at(str(tmp_path))], CUSTOMERS)
     assert rows_of(records, "address", "broken_line") == [("1 Elm St, Oslo", None)]
 
 
-def test_delivery_refuses_to_mix_with_other_files(spark, tmp_path):
-    (tmp_path / "transactions_0001.csv").write_text(TRANSACTIONS_HEADER)
-    with pytest.raises(FileExistsError):
-        landing.write_delivery(transactions(spark, []), str(tmp_path), TRANSACTIONS)
+def delivered_rows(spark, folder):
+    drops = [Drop.at(str(folder))]
+    return [landing.read_records(spark, drops, entity).count() for entity in ENTITIES]
+
+
+@pytest.fixture
+def earlier_delivery(tmp_path):
+    write_drop(tmp_path / "2024-07-01")
+    (tmp_path / "2024-07-01" / "transactions_0001.csv").write_text(TRANSACTIONS_CSV)
+    return str(tmp_path / "2024-07-01")
+
+
+@pytest.fixture
+def one_row_each(spark):
+    return {entity: frame(spark, entity.schema, [("id",)]) for entity in ENTITIES}
+
+
+def test_a_delivery_replaces_numbered_files_too(spark, tmp_path, earlier_delivery, one_row_each):
+    write_delivery(earlier_delivery, one_row_each)
+    assert delivered_rows(spark, earlier_delivery) == [1, 1, 1]
+    assert landing.landing_manifest(spark, str(tmp_path)).count() == 3
+
+
+def test_a_failed_write_leaves_the_earlier_delivery(spark, earlier_delivery, one_row_each):
+    failing = one_row_each[TRANSACTIONS].withColumn("account_id", F.raise_error("x").cast("string"))
+    with pytest.raises(PySparkException):
+        write_delivery(earlier_delivery, one_row_each | {TRANSACTIONS: failing})
+    assert delivered_rows(spark, earlier_delivery) == [5, 5, 12]
+
+
+def test_a_failed_switch_is_undone(spark, earlier_delivery, one_row_each, monkeypatch):
+    rename = files.rename
+
+    def rename_or_fail(spark, source, target):
+        if "/_transactions-" in source:
+            raise OSError("denied")
+        rename(spark, source, target)
+
+    monkeypatch.setattr(files, "rename", rename_or_fail)
+    with pytest.raises(OSError):
+        write_delivery(earlier_delivery, one_row_each)
+    assert delivered_rows(spark, earlier_delivery) == [5, 5, 12]
 
 
 @pytest.mark.parametrize("data", ["awkward_dir", "sample_dir", "empty_dir"])
