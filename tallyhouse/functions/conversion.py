@@ -36,6 +36,17 @@ def row_fits(entity: Entity) -> Column:
     return F.expr(" AND ".join(map(_fits, entity.fields)))
 
 
+def kept_every_value(entity: Entity, text: str) -> Column:
+    """``row_fits`` for a converted row, beside which the struct ``text`` holds the staged one."""
+    conditions = [
+        f"({text}.{field.name} IS NULL OR {field.name} IS NOT NULL)"
+        if field.type in _PATTERNS
+        else _fits(field)
+        for field in entity.fields
+    ]
+    return F.expr(" AND ".join(conditions))
+
+
 def rejection(entity: Entity) -> Column:
     """Why a staged row cannot be loaded, ``null_key`` or ``bad_value``; null if it can."""
     return F.when(F.isnull(entity.key), "null_key").when(~row_fits(entity), "bad_value")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.conversion import rejection, row_fits, typed
+from tallyhouse.functions.conversion import kept_every_value, rejection, row_fits, typed
 from tallyhouse.operators.quality import type_violations
 from tallyhouse.operators.versions import newest_per_key
 from tallyhouse.schema import Entity
@@ -17,6 +17,12 @@ def to_typed(staged: DataFrame, entity: Entity) -> DataFrame:
     return staged.select(*typed(entity), *extra)
 
 
+def typed_with_verdict(staged: DataFrame, entity: Entity) -> DataFrame:
+    """All staged rows typed, with whether each ``fits``, from one conversion of every value."""
+    both = staged.select(*typed(entity), F.struct(*entity.columns).alias("text"))
+    return both.select(*entity.columns, kept_every_value(entity, "text").alias("fits"))
+
+
 def conform(staged: DataFrame, entity: Entity, strict: bool = False) -> DataFrame:
     """The staged rows whose values all fit, typed. Null and repeated ids stay.
 

@@ -6,7 +6,7 @@ into null.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,6 +28,15 @@ class InferredColumn:
     value_kind: str
     stored_type: str
 
+    @property
+    def is_exact(self) -> bool:
+        """Whether the stored type keeps every digit."""
+        return self.stored_type != "double"
+
+    def as_text(self) -> InferredColumn:
+        """The same column, stored unconverted."""
+        return replace(self, stored_type="string")
+
 
 def infer_columns(text: DataFrame) -> list[InferredColumn]:
     """Examine every value of every column in one pass."""

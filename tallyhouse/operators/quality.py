@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.conversion import misfit_values, row_fits
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.stack import union_all
 from tallyhouse.schema import ACCOUNT_STATUSES, ACCOUNT_TYPES, TRANSACTION_TYPES, Entity
 
 
@@ -35,6 +36,32 @@ def foreign_key_violations(children: DataFrame, parents: DataFrame, child: Entit
     )
 
 
+def key_problems(tables: Mapping[Entity, DataFrame]) -> DataFrame:
+    """How many findings the two checks above would have on a set of tables, by ``problem``.
+
+    Ids and references are counted in one aggregation, so a busy parent needs no join.
+    """
+
+    def uses(rows: DataFrame, key: str, held: int) -> DataFrame:
+        return rows.selectExpr(f"'{key}' AS key", f"{key} AS id", f"{held} AS held")
+
+    ids = [uses(rows, entity.key, 1) for entity, rows in tables.items()]
+    references = [
+        uses(rows, entity.parent.key, 0).where("id IS NOT NULL")
+        for entity, rows in tables.items()
+        if entity.parent
+    ]
+    problem = "IF(held = 0, 'rows with an unknown ' || key, 'null or repeated ' || key || 's')"
+    return (
+        union_all([*ids, *references])
+        .groupBy("key", "id")
+        .agg(F.sum("held").alias("held"), F.count("*").alias("uses"))
+        .where("held != 1 OR id IS NULL")
+        .groupBy(F.expr(problem).alias("problem"))
+        .agg(F.expr("sum(IF(held = 0, uses, 1)) AS count"))
+    )
+
+
 def type_violations(staged: DataFrame, entity: Entity) -> DataFrame:
     """Every staged value that is too long for its column or cannot be converted."""
     return staged.where(~row_fits(entity)).select(

@@ -1,52 +1,81 @@
 """The daily job: one drop of landing files becomes the whole warehouse, or changes nothing.
 
-Both routes log every run in the table ``refresh_log``, one row per drop, with the reason for a
+Every route logs each run in the table ``refresh_log``, one row per drop, with the reason for a
 refusal and the state of the warehouse afterwards. Running a drop twice equals running it once.
+
+A run is one commit. Its files are scanned once and its values converted once: the typed tables are
+written before they are checked, and are given up if a check fails. The log's figures are gathered
+during those writes.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.operators import conform, quality
-from tallyhouse.operators.stack import stack
+from tallyhouse.operators.stack import union_all
 from tallyhouse.plans import staging
-from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, TRANSACTIONS, Entity
-from tallyhouse.sources import landing
+from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, Entity
 from tallyhouse.sources.landing import Drop
+from tallyhouse.sources.named_csv import read_named
 from tallyhouse.sources.store import Change, Snapshot
-from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.tables import Tables, literal_table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 REFRESH_LOG = "refresh_log"
 LOADED = "loaded"
+LOG_SCHEMA = (
+    "drop_date date, outcome string, detail string, staged_rows bigint, customer_rows bigint, "
+    "account_rows bigint, transaction_rows bigint, total_balance decimal(25,2), "
+    "total_volume decimal(25,2), fraud_count bigint"
+)
+_FILES_IN_DETAIL = 10
 
 
 @dataclass(frozen=True)
 class RefreshResult:
-    """How a run ended. ``detail`` says what was wrong with a refused drop."""
+    """How a run ended.
+
+    ``detail`` says what was wrong with a refused drop. ``blocking`` has, by drop, the staged rows
+    that keep the bulk route from loading. ``figures`` are the rest of the run's log entry.
+    """
 
     drop_date: date
     outcome: str
     detail: str | None = None
+    blocking: Mapping[date, int] = field(default_factory=dict)
+    figures: Mapping[str, object] = field(default_factory=dict)
 
     @property
     def loaded(self) -> bool:
         return self.outcome == LOADED
 
+    @property
+    def log_entry(self) -> dict[str, object]:
+        ending = {"drop_date": self.drop_date, "outcome": self.outcome, "detail": self.detail}
+        return {**ending, **self.figures}
+
+
+@dataclass(frozen=True)
+class Correction:
+    """How the run for a corrected delivery ended, and the staged rows that it took out."""
+
+    result: RefreshResult
+    withdrawn_rows: int
+
 
 class _Refusal(Exception):
-    """Ends a run early, with its outcome and detail as arguments."""
+    """Ends a run early, with the fields of its result from ``outcome`` on as arguments."""
 
 
 def daily_refresh(
@@ -58,7 +87,20 @@ def daily_refresh(
     ``bad_value``, or ``bad_key`` for a null or repeated id or a parent that the drop lacks.
     """
     warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
-    return _run(warehouse, drop, _replace_staging, _check_values_and_keys)
+    return _run(warehouse, drop, _replace_staging, _load_checked)
+
+
+def inferred_refresh(
+    spark: SparkSession, drop_location: str, warehouse_name: str, drop_date: date | None = None
+) -> RefreshResult:
+    """The daily job for CSV in any column order and with line breaks inside quoted fields.
+
+    Files are read by name and staged with inferred types. An entity without a file keeps its
+    earlier staging. One malformed file changes nothing at all (``malformed_file``); otherwise the
+    checks and outcomes are those of ``daily_refresh``, over all that is then staged.
+    """
+    warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
+    return _run(warehouse, drop, _replace_staging_by_name, _load_checked)
 
 
 def bulk_refresh(
@@ -68,119 +110,159 @@ def bulk_refresh(
 
     Repeated ids and unknown parents load as they are. A missing file or broken line stages nothing
     (``load_failed``). A null id or a value that does not fit, in any staged drop, leaves the
-    warehouse as it was (``transform_failed``) until ``staging.withdraw_drop`` takes it out.
+    warehouse as it was (``transform_failed``) until ``correct_drop`` replaces that drop.
     """
     warehouse, drop = Warehouse(spark, warehouse_name), Drop.at(drop_location, drop_date)
-    return _run(warehouse, drop, _append_to_staging, _check_loadable)
+    return _run(warehouse, drop, _append_to_staging, _load_unchecked)
+
+
+def correct_drop(
+    spark: SparkSession, warehouse_name: str, drop_date: date, delivery_location: str
+) -> Correction:
+    """Stage a corrected delivery in place of a drop's rows, and rebuild as ``bulk_refresh`` does.
+
+    If the delivery lacks a file or has a broken line, the drop stays staged as it was.
+    """
+    warehouse = Warehouse(spark, warehouse_name)
+    before, label = warehouse.snapshot(), [drop_date.isoformat()]
+    result = _run(warehouse, Drop.at(delivery_location, drop_date), _restage, _load_unchecked)
+    if result.outcome == "load_failed":
+        return Correction(replace(result, blocking=blocking_drops(before)), 0)
+    withdrawn = union_all(before.read(entity.staging_table, label).select() for entity in ENTITIES)
+    return Correction(result, withdrawn.count())
+
+
+def blocking_drops(tables: Tables) -> dict[date, int]:
+    """By drop, the staged rows that have no id or a value that does not fit."""
+    rejected = union_all(
+        conform.rejected(tables.staged(entity), entity).select("drop_date") for entity in ENTITIES
+    )
+    return dict(rejected.groupBy("drop_date").count().orderBy("drop_date").collect())
 
 
 def read_log(snapshot: Snapshot) -> DataFrame:
     """The table ``refresh_log``; no rows if the job has never run."""
     if REFRESH_LOG in snapshot.tables:
         return snapshot.read(REFRESH_LOG)
-    return _log_entry(snapshot, RefreshResult(date.today(), LOADED)).limit(0)
+    return literal_table(snapshot.spark, [], LOG_SCHEMA)
 
 
 def _run(
     warehouse: Warehouse,
     drop: Drop,
-    stage: Callable[[Warehouse, Drop], None],
-    check: Callable[[Tables], None],
+    stage: Callable[[Change, Drop], str | None],
+    load: Callable[[Change], None],
 ) -> RefreshResult:
-    result = RefreshResult(drop.date, LOADED)
-    try:
-        stage(warehouse, drop)
-        with warehouse.change() as change:
-            check(change)
-            map_concurrently(warehouse.spark, lambda entity: _promote(change, entity), ENTITIES)
-            _record(change, result)
-    except _Refusal as refusal:
-        result = RefreshResult(drop.date, *refusal.args)
-        log.warning("drop %s refused as %s: %s", drop.date, result.outcome, result.detail)
-        with warehouse.change() as change:
-            _record(change, result)
+    with warehouse.change() as change:
+        try:
+            ending = (LOADED, stage(change, drop))
+            with change.attempt():
+                load(change)
+        except _Refusal as refusal:
+            ending = refusal.args
+            log.warning("drop %s refused as %s: %s", drop.date, *ending[:2])
+        result = RefreshResult(drop.date, *ending, figures=_figures(change))
+        _record(change, result)
     return result
 
 
-def _replace_staging(warehouse: Warehouse, drop: Drop) -> None:
-    spark = warehouse.spark
-    _require_files(spark, drop, "missing_file")
-    records = {entity: landing.read_drop(spark, drop, entity) for entity in ENTITIES}
-    with warehouse.change() as change:
-        if broken := staging.stage_records(change, records, replace=True):
-            change.append(staging.BROKEN_LINES, staging.broken_lines(records))
+def _replace_staging(change: Change, drop: Drop) -> None:
+    staging.clear_staging(change)
+    broken = staging.stage_drops(change, [drop])
+    if missing := _missing(change, drop):
+        raise _Refusal("missing_file", missing)
     if broken:
         raise _Refusal("broken_record", f"{broken} broken lines; see {staging.BROKEN_LINES}")
 
 
-def _append_to_staging(warehouse: Warehouse, drop: Drop) -> None:
-    spark = warehouse.spark
-    _require_files(spark, drop, "load_failed")
-    with warehouse.change() as change:
-        records = {
-            entity: landing.read_drop(spark, drop, entity, sources)
-            for entity, sources in staging.claim_new_files(change, [drop]).items()
-        }
-        if broken := staging.stage_records(change, records, replace=False):
+def _replace_staging_by_name(change: Change, drop: Drop) -> str | None:
+    spark = change.spark
+    found = read_named(spark, [drop])
+    delivered = [entity for entity in ENTITIES if drop.has_files(spark, entity)]
+    with_header = {name for (name,) in found.files.select("entity").distinct().collect()}
+    faults = [f"{e.name}: only empty files" for e in delivered if e.name not in with_header]
+    named = found.malformed().orderBy("file_name").take(_FILES_IN_DETAIL)
+    if faults := faults + [f"{row.file_name}: {row.fault}" for row in named]:
+        raise _Refusal("malformed_file", "; ".join(faults))
+    staging.stage_inferred(change, found, delivered)
+    return _missing(change, drop)
+
+
+def _append_to_staging(change: Change, drop: Drop) -> None:
+    if missing := _missing(change, drop):
+        raise _Refusal("load_failed", missing)
+    with change.attempt():
+        if broken := staging.stage_drops(change, [drop]):
             raise _Refusal("load_failed", f"{broken} broken lines")
 
 
-def _check_values_and_keys(tables: Tables) -> None:
-    values, keys = {}, {}
-    for entity in ENTITIES:
-        rows = tables.staged(entity)
-        values[f"misfit values in {entity.name}"] = quality.type_violations(rows, entity)
-        keys[f"null or repeated {entity.key}s"] = quality.primary_key_violations(rows, entity.key)
-        if parent := entity.parent:
-            orphans = quality.foreign_key_violations(rows, tables.staged(parent), entity)
-            keys[f"{entity.name} with an unknown {parent.key}"] = orphans
-    _require_none("bad_value", values)
-    _require_none("bad_key", keys)
+def _restage(change: Change, drop: Drop) -> None:
+    with change.attempt():
+        staging.clear_staging(change, drop.date)
+        _append_to_staging(change, drop)
 
 
-def _check_loadable(tables: Tables) -> None:
-    rejected = {
-        f"staged {entity.name} that cannot load": conform.rejected(tables.staged(entity), entity)
-        for entity in ENTITIES
-    }
-    _require_none("transform_failed", rejected)
+def _missing(change: Change, drop: Drop) -> str | None:
+    names = staging.report_missing(change.spark, drop)
+    return f"no CSV file for {', '.join(names)}" if names else None
 
 
-def _require_files(spark: SparkSession, drop: Drop, outcome: str) -> None:
-    if missing := [entity.name for entity in ENTITIES if not drop.files(spark, entity)]:
-        raise _Refusal(outcome, f"no CSV file for {', '.join(missing)}")
+def _load_checked(change: Change) -> None:
+    misfits = _promote(change, lambda entity: ~F.col("fits"))
+    if found := [f"{rows} {e.name} with a misfit value" for e, rows in misfits.items() if rows]:
+        raise _Refusal("bad_value", "; ".join(found))
+    problems = quality.key_problems({entity: change.read(entity.table) for entity in ENTITIES})
+    if found := [f"{count} {problem}" for problem, count in sorted(problems.collect())]:
+        raise _Refusal("bad_key", "; ".join(found))
 
 
-def _require_none(outcome: str, violations: Mapping[str, DataFrame]) -> None:
-    """Run several checks as one Spark job, and refuse the drop if any of them finds a row."""
-    findings = stack("check", {check: rows.select() for check, rows in violations.items()})
-    if counts := sorted(findings.groupBy("check").count().collect()):
-        raise _Refusal(outcome, "; ".join(f"{count} {check}" for check, count in counts))
+def _load_unchecked(change: Change) -> None:
+    if any(_promote(change, lambda entity: ~F.col("fits") | F.isnull(entity.key)).values()):
+        blocking = blocking_drops(change)
+        found = [f"{rows} rows of drop {day} cannot load" for day, rows in blocking.items()]
+        raise _Refusal("transform_failed", "; ".join(found), blocking)
 
 
-def _promote(change: Change, entity: Entity) -> None:
-    change.replace(entity.table, conform.to_typed(change.staged(entity).drop("drop_date"), entity))
+def _promote(change: Change, is_faulty: Callable[[Entity], Column]) -> dict[Entity, int]:
+    """Replace the warehouse tables by all staged rows, typed, and count the faulty among them."""
+
+    def write(entity: Entity) -> int:
+        seen, faulty = Observation(), F.count_if(is_faulty(entity)).alias("faulty")
+        rows = conform.typed_with_verdict(change.staged(entity), entity)
+        change.replace(entity.table, rows.observe(seen, faulty, *_totals(entity)).drop("fits"))
+        totals = seen.get
+        count = totals.pop("faulty")
+        change.note_totals(entity.table, totals)
+        return count
+
+    return dict(zip(ENTITIES, map_concurrently(change.spark, write, ENTITIES), strict=True))
+
+
+def _totals(entity: Entity) -> list[Column]:
+    """A table's figures in the log. Money is given as text, which a commit can hold exactly."""
+    if entity is CUSTOMERS:
+        return [F.count("*").alias("customer_rows")]
+    if entity is ACCOUNTS:
+        balance = total("balance").cast("string").alias("total_balance")
+        return [F.count("*").alias("account_rows"), balance]
+    volume = total("amount").cast("string").alias("total_volume")
+    return [F.count("*").alias("transaction_rows"), volume, flagged_count().alias("fraud_count")]
+
+
+def _figures(change: Change) -> dict[str, object]:
+    """The state after a run. Only a table that another job wrote last has to be scanned."""
+    figures = {"staged_rows": sum(staging.staged_row_counts(change).values())}
+    for entity in ENTITIES:
+        if not change.tables[entity.table].totals:
+            totals = change.read(entity.table).agg(*_totals(entity)).first()
+            change.note_totals(entity.table, totals.asDict())
+        figures |= change.tables[entity.table].totals
+    return figures
 
 
 def _record(change: Change, result: RefreshResult) -> None:
-    entry = _log_entry(change, result)
-    change.create(REFRESH_LOG, entry.schema, partition_by="drop_date")
-    change.append(REFRESH_LOG, entry, replacing=[result.drop_date.isoformat()])
-
-
-def _log_entry(tables: Tables, result: RefreshResult) -> DataFrame:
-    """The result of a run, with the size of staging and the totals of the warehouse after it."""
-    frames = {entity.table: tables.read(entity.table) for entity in ENTITIES}
-    frames |= {entity.staging_table: tables.staged(entity).select() for entity in ENTITIES}
-    table = F.col("table_name")
-    return stack("table_name", frames).agg(
-        F.lit(result.drop_date).alias("drop_date"),
-        F.lit(result.outcome).alias("outcome"),
-        F.lit(result.detail).cast("string").alias("detail"),
-        F.count_if(table.isin([entity.staging_table for entity in ENTITIES])).alias("staged_rows"),
-        F.count_if(table == CUSTOMERS.table).alias("customer_rows"),
-        F.count_if(table == ACCOUNTS.table).alias("account_rows"),
-        F.count_if(table == TRANSACTIONS.table).alias("transaction_rows"),
-        total("amount").alias("total_volume"),
-        flagged_count().alias("fraud_count"),
-    )
+    rows = literal_table(change.spark, [result.log_entry], LOG_SCHEMA)
+    change.create(REFRESH_LOG, rows.schema, partition_by="drop_date")
+    if change.tables[REFRESH_LOG].columns.keys() != set(rows.columns):
+        change.replace(REFRESH_LOG, union_all([rows.limit(0), change.read(REFRESH_LOG)]))
+    change.append(REFRESH_LOG, rows, replacing=[result.drop_date.isoformat()])

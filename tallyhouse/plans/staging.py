@@ -1,96 +1,79 @@
-"""Loading landing files into the staging tables."""
+"""Loading landing files into the staging tables.
+
+Next to the staged rows, ``staged_files`` records the files that they came from, ``broken_lines``
+the lines that were set aside and ``malformed_files`` the files. All are stored by drop and commit
+together, so no restart can stage a file twice or skip it.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.concurrency import map_concurrently
 from tallyhouse.operators.inference import InferredColumn, apply_types, infer_columns
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.stack import stack, union_all
-from tallyhouse.schema import ENTITIES, Entity
-from tallyhouse.sources import files, landing
-from tallyhouse.sources.landing import Drop
-from tallyhouse.sources.store import Change, Snapshot
+from tallyhouse.schema import DAY, ENTITIES, TEXT, Entity
+from tallyhouse.sources import landing
+from tallyhouse.sources.landing import FILE, Drop
+from tallyhouse.sources.named_csv import NamedFiles, read_named
+from tallyhouse.sources.store import BY_DROP, Change, Snapshot
 from tallyhouse.sources.tables import literal_table
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 BROKEN_LINES = "broken_lines"
+MALFORMED_FILES = "malformed_files"
 STAGED_FILES = "staged_files"
 
-_STAGED_FILES_SCHEMA = "drop_date date, entity string, file_name string"
+# The columns that each of those tables has after the entity, the drop and the file.
+_NOTES = {STAGED_FILES: [], BROKEN_LINES: ["broken_line"], MALFORMED_FILES: ["fault"]}
+_TABLES = [*[entity.staging_table for entity in ENTITIES], *_NOTES]
 INFERRED_COLUMNS_SCHEMA = (
     "drop_date date, entity string, column_name string, row_count bigint, null_count bigint, "
     "value_kind string, stored_type string"
 )
+_MAX_COLUMNS = 10_000
 
 
 def inspect_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The records of all entities and drops in one table, with fields named by position."""
-    records = {
-        entity.name: landing.read_archive(spark, archive, entity).withColumnsRenamed(
-            {name: f"field_{place}" for place, name in enumerate(entity.columns, 1)}
-        )
-        for entity in ENTITIES
-    }
-    widest = max(len(entity.fields) for entity in ENTITIES)
-    fields = [f"field_{place}" for place in range(1, widest + 1)]
-    return stack("entity", records).select(
-        "drop_date", "file_name", "entity", *fields, "broken_line"
-    )
-
-
-def stage_records(change: Change, records: Mapping[Entity, DataFrame], replace: bool) -> int:
-    """Write sound records to their staging tables, and return the number of broken lines.
-
-    The lines are counted while the others are written, so a clean delivery is parsed only once.
-    """
-    write = change.replace if replace else change.append
-
-    def stage(entity: Entity) -> int:
-        seen = Observation()
-        counted = records[entity].observe(seen, F.count("broken_line").alias("broken"))
-        write(entity.staging_table, landing.sound(counted))
-        return seen.get["broken"]
-
-    if replace:
-        _forget_staged_files(change)
-    return sum(map_concurrently(change.spark, stage, records))
-
-
-def broken_lines(records: Mapping[Entity, DataFrame]) -> DataFrame:
-    """The broken lines of several entities, in the shape of the ``broken_lines`` table."""
-    return stack("entity", {entity.name: landing.broken(rows) for entity, rows in records.items()})
+    records = {entity: landing.read_archive(spark, archive, entity) for entity in ENTITIES}
+    return _by_position(records, after=["broken_line"])
 
 
-def claim_new_files(change: Change, drops: Sequence[Drop]) -> dict[Entity, list[files.Entry]]:
-    """Find the drops' files that are not staged yet, and record them as staged.
+def stage_drops(change: Change, drops: list[Drop]) -> int:
+    """Add the drops' files that are not staged yet, and return the number of their broken lines.
 
-    The record commits together with their rows, so no restart can stage a file twice or skip it.
+    One scan and one write serve all tables: a file's header becomes its entry in ``staged_files``.
     """
-    spark = change.spark
-    waiting = {
-        (drop.date, entity.name, file.name): (entity, file)
-        for drop in drops
+    _prepare(change, as_text=True)
+    spark, seen = change.spark, Observation()
+    lines = union_all(
+        landing.read_records(spark, drops, entity, with_headers=True).selectExpr(
+            "*",
+            f"'{entity.name}' AS entity",
+            f"""CASE WHEN is_header THEN '{STAGED_FILES}'
+                WHEN broken_line IS NOT NULL THEN '{BROKEN_LINES}'
+                ELSE '{entity.staging_table}' END AS destination""",
+        )
         for entity in ENTITIES
-        for file in drop.files(spark, entity)
-    }
-    if STAGED_FILES in change.tables:
-        unseen = _file_table(spark, waiting).subtract(change.read(STAGED_FILES)).collect()
-        waiting = {tuple(name): waiting[tuple(name)] for name in unseen}
-    if waiting:
-        change.append(STAGED_FILES, _file_table(spark, waiting))
-    claimed: dict[Entity, list[files.Entry]] = {}
-    for entity, file in waiting.values():
-        claimed.setdefault(entity, []).append(file)
-    return claimed
+    )
+    counts = [F.expr(f"count_if(destination = '{table}') AS {table}") for table in _TABLES]
+    before, lines = staged_row_counts(change), _unstaged(change, drops, lines)
+    change.distribute(lines.observe(seen, *counts), "destination", _TABLES)
+    added = seen.get
+    for table, rows in before.items():
+        change.note_totals(table, {"rows": rows + added[table]})
+    return added[BROKEN_LINES]
 
 
 def append_new_files(warehouse: Warehouse, archive: str) -> None:
@@ -98,23 +81,63 @@ def append_new_files(warehouse: Warehouse, archive: str) -> None:
 
     Earlier rows stay, values are not checked, and broken lines go to ``broken_lines``.
     """
+    with warehouse.change() as change:
+        if drops := _drops_with_new_files(change, archive):
+            stage_drops(change, drops)
+
+
+def append_exports(warehouse: Warehouse, archive: str) -> DataFrame:
+    """Like ``append_new_files`` for CSV that other tools wrote, which is read by name.
+
+    A malformed file stages nothing, is listed in ``malformed_files`` and is tried again by the
+    next run. Returns the staged records, with fields named by position, and a row for each
+    ``malformed`` file.
+    """
     spark = warehouse.spark
     with warehouse.change() as change:
-        claimed = claim_new_files(change, landing.list_drops(spark, archive))
-        records = {
-            entity: landing.read_records(spark, sources, entity.columns)
-            for entity, sources in claimed.items()
-        }
-        if stage_records(change, records, replace=False):
-            change.append(BROKEN_LINES, broken_lines(records))
+        _prepare(change, as_text=True)
+        drops = _drops_with_new_files(change, archive)
+        found = read_named(spark, drops)
+        found = NamedFiles(_unstaged(change, drops, found.files), found.rows)
+        sound = found.well_formed()
+        records = {entity: sound.records(entity) for entity in ENTITIES}
+
+        def stage(entity: Entity) -> None:
+            change.append(entity.staging_table, records[entity].drop("file_name"))
+
+        map_concurrently(spark, stage, ENTITIES)
+        change.append(STAGED_FILES, sound.files.select("entity", *FILE))
+        change.append(MALFORMED_FILES, found.malformed(), replacing=_labels(drops))
+    staged = _by_position(records).withColumn("malformed", F.lit(False))
+    refused = found.malformed().drop("fault").withColumn("malformed", F.lit(True))
+    fields = [name for name in staged.columns if name.startswith("field_")]
+    return union_all([staged, refused]).select(*FILE, "entity", "malformed", *fields)
+
+
+def clear_staging(change: Change, drop_date: date | None = None) -> None:
+    """Take one drop out of staging, or else all. No row is read or written."""
+    if drop_date:
+        _prepare(change, as_text=False)
+    for table in _TABLES:
+        change.clear(table, drop_date and [drop_date.isoformat()])
 
 
 def withdraw_drop(warehouse: Warehouse, drop_date: date) -> None:
     """Take a drop out of staging, so that a corrected delivery can be staged in its place."""
-    tables = [*[entity.staging_table for entity in ENTITIES], STAGED_FILES, BROKEN_LINES]
     with warehouse.change() as change:
-        for table in change.tables.keys() & tables:
-            change.replace(table, change.read(table).where(F.col("drop_date") != drop_date))
+        clear_staging(change, drop_date)
+
+
+def staged_row_counts(snapshot: Snapshot) -> dict[str, int]:
+    """The rows of each staging table; counted only if the job that wrote it did not note them."""
+
+    def rows(table: str) -> int:
+        stored = snapshot.tables[table]
+        if stored.totals:
+            return stored.totals["rows"]
+        return snapshot.read(table).count() if stored.folders else 0
+
+    return {entity.staging_table: rows(entity.staging_table) for entity in ENTITIES}
 
 
 def staging_summary(snapshot: Snapshot) -> DataFrame:
@@ -145,46 +168,150 @@ class InferredLoad:
     missing: list[str]
 
 
-def load_inferred(warehouse: Warehouse, drop: Drop) -> InferredLoad:
+def load_inferred(warehouse: Warehouse, drop: Drop, *, line_breaks: bool = False) -> InferredLoad:
     """Replace staging's rows and schema by a drop, without relying on a declared schema.
 
-    Names come from the header and types from all unbroken records. An entity that has no such
-    records keeps its staging table.
+    Each file's fields are bound by its own header, and types come from all unbroken records. An
+    entity that has no such records keeps its staging table. ``line_breaks`` lets quoted fields
+    span lines.
     """
     spark = warehouse.spark
-    sources = {entity: drop.files(spark, entity) for entity in ENTITIES}
-    missing = [entity.name for entity in ENTITIES if not sources[entity]]
-    for name in missing:
-        log.warning("drop %s has no %s file", drop.date, name)
+    missing = report_missing(spark, drop)
+    found = read_named(spark, [drop], line_breaks=line_breaks)
+    headers = _column_names(found)
 
     def load(entity: Entity) -> list[InferredColumn]:
-        names = landing.header(spark, sources[entity])
-        if not names:
+        if entity.name not in headers:
             return []
-        text = landing.sound(landing.read_records(spark, sources[entity], names)).drop("drop_date")
-        columns = infer_columns(text)
+        text = found.records(entity, headers[entity.name]).drop("file_name")
+        columns = infer_columns(text.drop("drop_date"))
         if not columns[0].row_count:
             return []
-        change.replace(entity.staging_table, apply_types(text, columns))
+        _replace_typed(change, entity, text, columns)
         return columns
 
     with warehouse.change() as change:
-        _forget_staged_files(change)
-        loaded = map_concurrently(spark, load, ENTITIES)
+        loaded = dict(zip(ENTITIES, map_concurrently(spark, load, ENTITIES), strict=True))
+        _replace_notes(change, found, [entity for entity in ENTITIES if loaded[entity]])
     report = [
         {"drop_date": drop.date, "entity": entity.name, **asdict(column)}
-        for entity, columns in zip(ENTITIES, loaded, strict=True)
+        for entity, columns in loaded.items()
         for column in columns
     ]
     return InferredLoad(literal_table(spark, report, INFERRED_COLUMNS_SCHEMA), missing)
 
 
-def _file_table(spark: SparkSession, names: Mapping[tuple[date, str, str], object]) -> DataFrame:
-    rows = [{"drop_date": day, "entity": entity, "file_name": name} for day, entity, name in names]
-    return literal_table(spark, rows, _STAGED_FILES_SCHEMA)
+def stage_inferred(change: Change, found: NamedFiles, entities: Collection[Entity]) -> None:
+    """Replace the entities' staging by their declared columns, typed wherever that loses nothing.
+
+    Columns that the warehouse holds as text stay text: an id such as ``007`` is not a number.
+    """
+
+    def stage(entity: Entity) -> None:
+        text = found.records(entity).drop("file_name")
+        columns = [
+            column if field.type != TEXT and column.is_exact else column.as_text()
+            for field, column in zip(entity.fields, infer_columns(text.drop("drop_date")))
+        ]
+        _replace_typed(change, entity, text, columns)
+
+    map_concurrently(change.spark, stage, entities)
+    _replace_notes(change, found, entities)
+
+
+def report_missing(spark: SparkSession, drop: Drop) -> list[str]:
+    """Log and return the names of the entities that have no CSV file in a drop."""
+    missing = [entity.name for entity in ENTITIES if not drop.has_files(spark, entity)]
+    for name in missing:
+        log.warning("drop %s has no %s file", drop.date, name)
+    return missing
+
+
+def _prepare(change: Change, as_text: bool) -> None:
+    """See that all tables exist and are stored by drop, and if asked that staging is text."""
+    for table, columns in _NOTES.items():
+        schema = StructType().add("entity", TEXT).add("drop_date", DAY)
+        for name in ("file_name", *columns):
+            schema.add(name, TEXT)
+        change.create(table, schema, BY_DROP)
+        if change.tables[table].partition_by != BY_DROP:
+            change.replace(table, change.read(table), BY_DROP)
+    for entity in ENTITIES:
+        table, text = entity.staging_table, entity.staging_schema
+        if not change.labels(table):
+            del change.tables[table]
+            change.create(table, text, BY_DROP)
+        stored = change.tables[table]
+        is_text = stored.columns == {field.name: field.dataType.simpleString() for field in text}
+        if stored.partition_by != BY_DROP or as_text and not is_text:
+            change.replace(table, change.staged(entity), BY_DROP)
 
 
-def _forget_staged_files(change: Change) -> None:
-    """The file record and the broken lines describe staged rows, so they go when those do."""
-    for table in (STAGED_FILES, BROKEN_LINES):
-        change.clear(table)
+def _labels(drops: list[Drop]) -> set[str]:
+    return {drop.date.isoformat() for drop in drops}
+
+
+def _unstaged(change: Change, drops: list[Drop], rows: DataFrame) -> DataFrame:
+    """The rows, all from these drops, whose file is not staged yet."""
+    begun = change.labels(STAGED_FILES) & _labels(drops)
+    if not begun:
+        return rows
+    return spread_join(rows, change.read(STAGED_FILES, begun).select(*FILE), FILE, "left_anti")
+
+
+def _drops_with_new_files(change: Change, archive: str) -> list[Drop]:
+    drops = landing.list_drops(change.spark, archive)
+    new = _unstaged(change, drops, landing.entity_files(change.spark, drops))
+    days = {day for (day,) in new.select("drop_date").distinct().collect()}
+    return [drop for drop in drops if drop.date in days]
+
+
+def _by_position(records: Mapping[Entity, DataFrame], after: Collection[str] = ()) -> DataFrame:
+    widest = max(len(entity.fields) for entity in ENTITIES)
+    fields = [f"field_{place}" for place in range(1, widest + 1)]
+    renamed = {
+        entity.name: rows.withColumnsRenamed(dict(zip(entity.columns, fields)))
+        for entity, rows in records.items()
+    }
+    return stack("entity", renamed).select(*FILE, "entity", *fields, *after)
+
+
+def _column_names(found: NamedFiles) -> dict[str, list[str]]:
+    """By entity, the names in all its headers, in the order in which they first appear."""
+    names = (
+        found.files.select("entity", "file_name", F.posexplode("header").alias("place", "name"))
+        .groupBy("entity", "name")
+        .agg(
+            F.min(F.struct("file_name", "place")).alias("first"),
+            (F.count("*") > F.count_distinct("file_name")).alias("repeats"),
+        )
+        .orderBy("first")
+        .take(_MAX_COLUMNS + 1)
+    )
+    if len(names) > _MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {_MAX_COLUMNS} columns")
+    headers: dict[str, list[str]] = {}
+    for entity, name, first, repeats in names:
+        if repeats or name is None or name.lower() in (*FILE, "part", "folder"):
+            raise ValueError(f"{first.file_name} has an empty, repeated or reserved name: {name}")
+        headers.setdefault(entity, []).append(name)
+    return headers
+
+
+def _replace_typed(
+    change: Change, entity: Entity, text: DataFrame, columns: list[InferredColumn]
+) -> None:
+    change.replace(entity.staging_table, apply_types(text, columns), BY_DROP)
+    change.note_totals(entity.staging_table, {"rows": columns[0].row_count})
+
+
+def _replace_notes(change: Change, found: NamedFiles, entities: Collection[Entity]) -> None:
+    """What is noted about an entity's staged rows goes when those do."""
+    _prepare(change, as_text=False)
+    is_replaced = F.col("entity").isin([entity.name for entity in entities])
+    for table in _NOTES:
+        if len(entities) < len(ENTITIES) and change.labels(table):
+            change.replace(table, change.read(table).where(~is_replaced))
+        else:
+            change.clear(table)
+    change.append(STAGED_FILES, found.files.where(is_replaced).select("entity", *FILE))

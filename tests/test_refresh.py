@@ -7,6 +7,7 @@ import pytest
 from tallyhouse.plans import rebuild, refresh, staging
 from tallyhouse.schema import ACCOUNTS, TRANSACTIONS
 from tallyhouse.sources.landing import Drop
+from tallyhouse.sources.store import Snapshot
 from tallyhouse.sources.warehouse import scratch_warehouse
 from tests.ledger import ACCOUNTS_CSV, TRANSACTIONS_CSV, TRANSACTIONS_HEADER, write_drop
 from tests.support import july, rows_of
@@ -116,14 +117,14 @@ def test_inferred_load_replaces_rows_and_schema(spark, warehouse, tmp_path):
         accounts='number,"open now"\n12,TRUE\nbroken\n',
         transactions=TRANSACTIONS_HEADER,
     )
-    load = staging.load_inferred(warehouse, Drop.at(second))
+    load = staging.load_inferred(warehouse, Drop.at(second, july(2)))
     assert load.missing == ["customers"]
     assert rows_of(load.columns, "entity", "column_name", "row_count", "stored_type") == [
         ("accounts", "number", 1, "bigint"),
         ("accounts", "open now", 1, "boolean"),
     ]
-    assert spark.table(f"{warehouse.name}.stg_accounts").collect() == [(12, True)]
-    assert warehouse.read(ACCOUNTS.staging_table).columns == ["number", "open now"]
+    assert spark.table(f"{warehouse.name}.stg_accounts").collect() == [(12, True, july(2))]
+    assert warehouse.read(ACCOUNTS.staging_table).columns == ["number", "open now", "drop_date"]
     assert warehouse.staged(TRANSACTIONS).count() == 6
 
 
@@ -147,3 +148,100 @@ def test_backfill_loads_the_newest_record_and_keeps_the_rejected(warehouse, tmp_
     assert rows_of(warehouse.read("rejected_transactions"), "file_name", "reason") == [
         ("transactions.csv", reason) for reason in ("bad_value", "broken_record", "null_key")
     ]
+
+
+def test_a_drop_that_lacks_a_file_still_replaces_staging(spark, warehouse, tmp_path, monkeypatch):
+    refresh.daily_refresh(spark, write_drop(tmp_path / "2024-07-01"), warehouse.name)
+    partial = write_drop(tmp_path / "2024-07-02", accounts=None)
+    with monkeypatch.context() as patch:
+        patch.setattr(Snapshot, "read", lambda *_: pytest.fail("logging must not scan a table"))
+        result = refresh.daily_refresh(spark, partial, warehouse.name)
+    assert (result.figures["staged_rows"], result.figures["account_rows"]) == (11, 5)
+    assert rows_of(staging.staging_summary(warehouse.snapshot()), "entity", "drop_date") == [
+        ("customers", july(2)),
+        ("transactions", july(2)),
+    ]
+
+
+def test_an_empty_folder_is_refused(spark, warehouse, tmp_path):
+    assert refresh.daily_refresh(spark, str(tmp_path), warehouse.name).outcome == "missing_file"
+
+
+def test_crlf_keeps_the_fraud_flags(spark, warehouse, filled, tmp_path):
+    drop = write_drop(tmp_path, transactions=TRANSACTIONS_CSV.replace("\n", "\r\n"))
+    assert refresh.daily_refresh(spark, drop, warehouse.name).figures["fraud_count"] == 2
+    assert rows_of(warehouse.transactions) == rows_of(filled.transactions)
+
+
+def test_parts_with_the_same_name_are_each_staged_once(warehouse, tmp_path):
+    for numbers in ([1, 2], [3], []):
+        for number in numbers:
+            folder = tmp_path / "2024-07-01" / f"transactions_{number}.csv"
+            folder.mkdir(parents=True)
+            (folder / "part-0.csv").write_text(f"{TRANSACTIONS_HEADER}t{number},a,Fee,1,,,\n")
+        staging.append_new_files(warehouse, str(tmp_path))
+    assert rows_of(warehouse.staged(TRANSACTIONS), "transaction_id") == [("t1",), ("t2",), ("t3",)]
+
+
+def test_inferred_load_binds_each_file_by_its_own_header(warehouse, tmp_path):
+    (tmp_path / "accounts_1.csv").write_text("account_id,balance\na1,5\n")
+    (tmp_path / "accounts_2.csv").write_text('balance,note,account_id\n7,"two\nlines",a2\n')
+    staging.load_inferred(warehouse, Drop.at(str(tmp_path), july(1)), line_breaks=True)
+    assert rows_of(warehouse.read(ACCOUNTS.staging_table)) == [
+        ("a1", 5, None, july(1)),
+        ("a2", 7, "two\nlines", july(1)),
+    ]
+    (tmp_path / "accounts_3.csv").write_text("balance,balance\n1,2\n")
+    with pytest.raises(ValueError, match="repeated or reserved name: balance"):
+        staging.load_inferred(warehouse, Drop.at(str(tmp_path)))
+
+
+def test_the_bulk_route_carries_on_after_an_inferred_load(spark, warehouse, tmp_path):
+    first, second = (write_drop(tmp_path / day) for day in ("2024-07-01", "2024-07-02"))
+    staging.load_inferred(warehouse, Drop.at(first))
+    assert all(refresh.bulk_refresh(spark, drop, warehouse.name).loaded for drop in (first, second))
+    assert warehouse.transactions.count() == 12
+    staging.withdraw_drop(warehouse, july(1))
+    assert rows_of(warehouse.staged(TRANSACTIONS), "drop_date") == [(july(2),)] * 6
+
+
+def test_the_inferred_route_gives_the_same_warehouse(spark, warehouse, filled, tmp_path):
+    assert refresh.inferred_refresh(spark, write_drop(tmp_path), warehouse.name).loaded
+    assert dict(warehouse.read(TRANSACTIONS.staging_table).dtypes)["amount"] == "decimal(5,2)"
+    for table in ("dim_customers", "dim_accounts", "fact_transactions"):
+        assert rows_of(warehouse.read(table)) == rows_of(filled.read(table))
+
+
+def test_the_inferred_route_keeps_ids_and_earlier_staging(spark, warehouse, tmp_path):
+    def run(name, records):
+        only = {"customers": None, "accounts": None, "transactions": TRANSACTIONS_HEADER + records}
+        return refresh.inferred_refresh(spark, write_drop(tmp_path / name, **only), warehouse.name)
+
+    refresh.inferred_refresh(spark, write_drop(tmp_path / "whole"), warehouse.name)
+    result = run("numbers", "007,a1,Fee,0.00000001,,1.50,1\n7,a1,Fee,2.005,,TRUE,0\n")
+    assert (result.outcome, result.detail) == ("loaded", "no CSV file for customers, accounts")
+    assert run("cut", 't1,a1,Fee,1,,"cut').detail == "transactions.csv: bad_quote"
+    assert warehouse.staged(TRANSACTIONS).count() == 2
+    assert run("dated", "t1,a1,Fee,1,20240101,,\n").outcome == "bad_value"
+    assert run("orphan", "t1,a9,Fee,1,,,\n").outcome == "bad_key"
+    assert rows_of(warehouse.transactions, "transaction_id", "amount", "merchant_name") == [
+        ("007", 0, "1.50"),
+        ("7", Decimal("2.01"), "TRUE"),
+    ]
+
+
+def test_corrections_unblock_the_bulk_route_one_drop_at_a_time(spark, warehouse, tmp_path):
+    def correct(day, name, **files):
+        delivery = write_drop(tmp_path / name, **files)
+        done = refresh.correct_drop(spark, warehouse.name, july(day), delivery)
+        return done.result.outcome, done.withdrawn_rows, done.result.blocking
+
+    for day in ("2024-07-01", "2024-07-02"):
+        drop = write_drop(tmp_path / day, **FAULTS["null id"][1])
+        refresh.bulk_refresh(spark, drop, warehouse.name)
+    both = {july(1): 1, july(2): 1}
+    assert correct(1, "broken", **FAULTS["short line"][1]) == ("load_failed", 0, both)
+    assert correct(1, "first") == ("transform_failed", 17, {july(2): 1})
+    assert correct(2, "second") == ("loaded", 17, {})
+    assert correct(2, "second") == ("loaded", 16, {})
+    assert warehouse.transactions.count() == 12
