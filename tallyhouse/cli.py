@@ -11,14 +11,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import exchange, merge, rebuild, refresh, reports, staging
+from tallyhouse.plans import compaction, exchange, merge, rebuild, refresh, reports, staging
 from tallyhouse.queries import customers, fraud, loading, quality, reporting, stand_ins
 from tallyhouse.schema import ENTITIES
 from tallyhouse.sources import landing
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.scratch import temporary_scratch
 from tallyhouse.sources.store import TableStore
-from tallyhouse.sources.warehouse import Warehouse, query_warehouse
+from tallyhouse.sources.tables import Tables
+from tallyhouse.sources.warehouse import (
+    Warehouse,
+    query_warehouse,
+    read_warehouse,
+    warehouse_location,
+)
 from tallyhouse.streaming.ingest import landing_ingest
 
 _ENTITIES = {entity.name: entity for entity in ENTITIES}
@@ -49,10 +55,28 @@ def _manifest(spark: SparkSession, args: Namespace) -> DataFrame:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Run the daily job on a drop; a refused drop ends with exit status 1."""
     route = refresh.bulk_refresh if args.bulk else refresh.daily_refresh
-    result = route(spark, args.drop, _warehouse(spark, args).name, args.drop_date)
+    _announce(route(spark, args.drop, _warehouse(spark, args).name, args.drop_date))
+
+
+def _refresh_inferred(spark: SparkSession, args: Namespace) -> None:
+    """Run the daily job on CSV in any column order and with quoted line breaks."""
+    name = _warehouse(spark, args).name
+    _announce(refresh.inferred_refresh(spark, args.drop, name, args.drop_date))
+
+
+def _correct(spark: SparkSession, args: Namespace) -> None:
+    """Replace a staged drop by its corrected delivery, and rebuild the warehouse."""
+    name = _warehouse(spark, args).name
+    _announce(refresh.correct_drop(spark, name, args.drop_date, args.drop).result)
+
+
+def _announce(result: refresh.RefreshResult) -> None:
+    message = f"drop {result.drop_date}: {result.outcome}"
+    if result.detail:
+        message += f" ({result.detail})"
     if not result.loaded:
-        raise SystemExit(f"drop {result.drop_date}: {result.outcome} ({result.detail})")
-    print(f"drop {result.drop_date}: {result.outcome}")
+        raise SystemExit(message)
+    print(message)
 
 
 def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -62,10 +86,17 @@ def _stage(spark: SparkSession, args: Namespace) -> DataFrame:
     return staging.staging_summary(warehouse.snapshot())
 
 
+def _stage_exports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Append new files that other tools wrote to staging, and list the malformed ones."""
+    warehouse = _warehouse(spark, args)
+    staging.append_exports(warehouse, args.archive)
+    return warehouse.read(staging.MALFORMED_FILES)
+
+
 def _stage_inferred(spark: SparkSession, args: Namespace) -> DataFrame:
     """Replace staging by a drop, inferring names and types."""
-    drop = landing.Drop.at(args.drop, args.drop_date)
-    return staging.load_inferred(_warehouse(spark, args), drop).columns
+    warehouse, drop = _warehouse(spark, args), landing.Drop.at(args.drop, args.drop_date)
+    return staging.load_inferred(warehouse, drop, line_breaks=args.line_breaks).columns
 
 
 def _withdraw(spark: SparkSession, args: Namespace) -> None:
@@ -90,6 +121,11 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     merge.upsert(_warehouse(spark, args), _ENTITIES[args.entity])
 
 
+def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fold corrections in and rewrite fragmented months of transactions."""
+    return compaction.compact_transactions(spark, _warehouse(spark, args).name, args.rows_per_file)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load an entity's files into a table store as they land."""
     job = landing_ingest(args.archive, TableStore(spark, args.output), _ENTITIES[args.entity])
@@ -98,17 +134,17 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute and store the dashboard's panels."""
-    return reports.publish_dashboard(spark, _warehouse(spark, args).name, args.output)
+    return reports.publish_dashboard(spark, args.warehouse, args.output, args.location)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write the four management reports."""
-    return reports.write_kpi_report(spark, _warehouse(spark, args).name, args.as_of, args.output)
+    return reports.write_kpi_report(spark, args.warehouse, args.as_of, args.output, args.location)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer an SQL query over the warehouse."""
-    return query_warehouse(_warehouse(spark, args).snapshot(), args.statement)
+    return query_warehouse(_tables(spark, args), args.statement)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,12 +160,12 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """Deliver the warehouse tables as CSV."""
-    return exchange.publish_landing_files(spark, _warehouse(spark, args).snapshot(), args.drop)
+    return exchange.publish_landing_files(spark, _tables(spark, args), args.drop)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Copy staging to an SQL database."""
-    exchange.export_staging(spark, _warehouse(spark, args).snapshot(), args.connection)
+    exchange.export_staging(spark, _tables(spark, args), args.connection)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +175,8 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _unused_folders(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced tables and failed runs."""
-    for folder in _warehouse(spark, args).unused_folders():
+    store = TableStore(spark, warehouse_location(spark, args.warehouse, args.location))
+    for folder in store.unused_folders():
         print(folder)
 
 
@@ -147,6 +184,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.location)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> Tables:
+    return read_warehouse(spark, args.warehouse, args.location)
+
+
 def _connection(path: str) -> Database:
     return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
 
@@ -170,6 +211,8 @@ def _parser() -> ArgumentParser:
         "--day": {**day, "help": "the query's reporting day or cutoff, if it has one"},
         "--bulk": {"action": "store_true", "help": "append to staging and do not check keys"},
         "--valid-keys": {"action": "store_true", "help": "also reject repeated ids and orphans"},
+        "--line-breaks": {"action": "store_true", "help": "let quoted fields span lines"},
+        "--rows-per-file": {"type": int, "default": compaction.ROWS_PER_FILE},
         "--customers": {"type": int, "default": 500},
         "--transactions": {"type": int, "default": 5_000},
         "--seed": {"type": int, "default": stand_ins.SEED},
@@ -180,12 +223,16 @@ def _parser() -> ArgumentParser:
         _generate: "drop --customers --transactions --seed --as-of",
         _manifest: "archive --save",
         _refresh: "warehouse drop --location --drop-date --bulk",
+        _refresh_inferred: "warehouse drop --location --drop-date",
+        _correct: "warehouse drop_date drop --location",
         _stage: "warehouse archive --location",
-        _stage_inferred: "warehouse drop --location --drop-date",
+        _stage_exports: "warehouse archive --location",
+        _stage_inferred: "warehouse drop --location --drop-date --line-breaks",
         _withdraw: "warehouse drop_date --location",
         _rebuild: "warehouse --location --valid-keys",
         _backfill: "warehouse archive --location",
         _upsert: "warehouse entity --location",
+        _compact: "warehouse --location --rows-per-file",
         _ingest: "archive entity output --every",
         _dashboard: "warehouse output --location",
         _report: "warehouse output --location --as-of",

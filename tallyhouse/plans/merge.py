@@ -1,6 +1,8 @@
 """Merging new and corrected rows into a stored table instead of rebuilding it.
 
-Only partitions that lose a row are written again; all others keep their files.
+A merge writes only what it was given. New ids are appended, and new versions of stored ids go to
+the small table ``<table>_corrections``, which every reader lays over the stored rows. The
+compaction job folds them in, rewriting only the partitions that lose a row.
 """
 
 from __future__ import annotations
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conform
-from tallyhouse.operators.skew import is_broadcastable, spread_join
+from tallyhouse.operators.skew import spread_join
+from tallyhouse.operators.stack import stack
 from tallyhouse.schema import Entity
 from tallyhouse.sources.scratch import cached, materialize
-from tallyhouse.sources.store import Change, clustered
+from tallyhouse.sources.store import Change, clustered, corrections_of
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -32,31 +35,37 @@ def upsert(warehouse: Warehouse, entity: Entity, staged: DataFrame | None = None
         if staged is None:
             staged = change.staged(entity)
         winners = materialize(conform.newest_versions(staged, entity).drop("drop_date"), "winners")
-        stored = change.read(table).select(*key, change.label(table).alias("label"))
-        replaced = materialize(
-            spread_join(stored, winners.select(*key), key, "left_semi").distinct(), "replaced"
+        before = change.read(table)
+        held = spread_join(before.select(*key), winners.select(*key), key, "left_semi")
+        held = materialize(held.distinct(), "held")
+
+        pending = corrections_of(table)
+        change.create(pending, entity.schema, change.tables[table].partition_by)
+        earlier = change.read(pending).join(held, key, "left_anti")
+        change.clear(pending)
+        inserted = change.append(
+            table, clustered(change, table, winners.join(held, key, "left_anti"))
         )
-        _remove_keys(change, table, replaced)
-        kept = change.read(table)
-        change.append(table, clustered(change, table, winners))
+        updated = winners.join(held, key, "left_semi")
+        change.append(pending, clustered(change, pending, earlier.unionByName(updated)))
         change.replace(entity.quarantine_table, conform.rejected(staged, entity))
 
-    updated = replaced.select(*key, F.lit("updated").alias("merge_action")).distinct()
-    merged = winners.join(updated, key, "left").fillna({"merge_action": "inserted"})
-    return merged.unionByName(kept.withColumn("merge_action", F.lit("kept")))
+    kept = spread_join(before, held, key, "left_anti")
+    merged = stack("merge_action", {"inserted": inserted, "updated": updated, "kept": kept})
+    return merged.select(*entity.columns, "merge_action")
 
 
-def _remove_keys(change: Change, table: str, found: DataFrame) -> None:
-    """Rewrite the partitions in the ``label`` column of ``found`` without the keys beside it."""
-    labels = [row.label for row in found.select("label").distinct().collect()]
-    if not labels:
+def fold_corrections(change: Change, entity: Entity) -> None:
+    """Move a table's corrections into it, in place of the rows for which they stand."""
+    table, key, pending = entity.table, [entity.key], corrections_of(entity.table)
+    if not change.labels(pending):
         return
-    keys = found.drop("label")
-    kept = spread_join(change.read(table, labels), keys, keys.columns, "left_anti")
-    if not is_broadcastable(keys):
-        # A shuffled join has mixed the partitions up.
-        kept = clustered(change, table, kept)
-    change.append(table, kept, replacing=labels)
+    corrections = change.read(pending)
+    change.clear(pending)
+    ids = corrections.select(*key)
+    labels = change.labels_of(table, spread_join(change.read(table), ids, key, "left_semi"))
+    kept = spread_join(change.read(table, labels), ids, key, "left_anti")
+    change.append(table, clustered(change, table, kept.unionByName(corrections)), replacing=labels)
 
 
 def overwrite_keys(change: Change, table: str, rows: DataFrame, keys: Sequence[str]) -> None:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans import derived, exchange, merge, rebuild
+from tallyhouse.operators import conform
+from tallyhouse.plans import compaction, derived, exchange, merge, rebuild
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS, Entity
 from tallyhouse.sources.scratch import scratch_folder, scratch_tables
-from tallyhouse.sources.store import by_month
 from tallyhouse.sources.tables import ParquetFolder
 from tallyhouse.sources.warehouse import scratch_warehouse
 
@@ -36,12 +36,26 @@ def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer table after merging staged customers into a copy of it."""
-    return _upsert(spark, data_dir, CUSTOMERS, partition_by=None)
+    return _upsert(spark, data_dir, CUSTOMERS)
 
 
 def upsert_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction table after merging staged transactions into a copy of it."""
-    return _upsert(spark, data_dir, TRANSACTIONS, by_month("transaction_date"))
+    return _upsert(spark, data_dir, TRANSACTIONS)
+
+
+def compact_transactions(
+    spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE
+) -> DataFrame:
+    """Each month's totals and files after appending every drop and compacting the table."""
+    tables, warehouse = ParquetFolder(spark, data_dir), scratch_warehouse(spark)
+    staged = conform.loadable(tables.staged(TRANSACTIONS), TRANSACTIONS)
+    with warehouse.change() as change:
+        change.replace(TRANSACTIONS.table, tables.transactions)
+        for (day,) in sorted(tables.staged(TRANSACTIONS).select("drop_date").distinct().collect()):
+            arrived = staged.where(staged.drop_date == day).drop("drop_date")
+            change.append(TRANSACTIONS.table, conform.to_typed(arrived, TRANSACTIONS))
+    return compaction.compact_transactions(spark, warehouse.name, rows_per_file)
 
 
 def deduplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +75,7 @@ def _conform(spark: SparkSession, data_dir: str, entity: Entity, strict: bool) -
     return derived.write_conformed(ParquetFolder(spark, data_dir), entity, output, strict)
 
 
-def _upsert(
-    spark: SparkSession, data_dir: str, entity: Entity, partition_by: str | None
-) -> DataFrame:
+def _upsert(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     tables, warehouse = ParquetFolder(spark, data_dir), scratch_warehouse(spark)
-    warehouse.load({entity.table: tables.read(entity.table)}, partition_by)
+    warehouse.load({entity.table: tables.read(entity.table)})
     return merge.upsert(warehouse, entity, tables.staged(entity))

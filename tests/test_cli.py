@@ -1,8 +1,13 @@
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
 
+import tallyhouse
 from tallyhouse.cli import main
 from tests.ledger import write_drop
 
@@ -47,3 +52,30 @@ def test_stage_merge_and_pass_on(run, warehouse, tmp_path):
 
 def test_named_query(run, empty_dir):
     assert "false" in run("query", "data_exists", empty_dir)
+
+
+def test_each_day_may_be_a_process_of_its_own(tmp_path):
+    settings = "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=2"
+    environment = os.environ | {
+        "PYSPARK_SUBMIT_ARGS": f"--master local[2] {settings} pyspark-shell",
+        "PYTHONPATH": str(Path(tallyhouse.__file__).parents[1]),
+    }
+
+    def command(*arguments):
+        line = [sys.executable, "-m", "tallyhouse", *arguments]
+        return subprocess.check_output(line, cwd=tmp_path, env=environment, text=True, timeout=600)
+
+    for day in ("2024-07-01", "2024-07-02"):
+        assert command("refresh", "bank", write_drop(tmp_path / day)) == f"drop {day}: loaded\n"
+    commits = sorted(tmp_path.glob("spark-warehouse/bank.db/commits/*.json"))
+    assert "725.75" in command("report", "bank", str(tmp_path / "reports"))
+    assert sorted(commits[0].parent.glob("*.json")) == commits
+
+
+def test_exports_corrections_and_upkeep(run, warehouse, tmp_path):
+    drop = write_drop(tmp_path / "archive" / "2024-07-01")
+    assert "fault" in run("stage-exports", warehouse.name, tmp_path / "archive")
+    assert "loaded" in run("refresh-inferred", warehouse.name, drop)
+    assert "loaded" in run("correct", warehouse.name, "2024-07-01", write_drop(tmp_path / "again"))
+    assert "files_after" in run("compact", warehouse.name, "--rows-per-file", 1)
+    assert warehouse.transactions.count() == 6

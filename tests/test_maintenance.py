@@ -5,10 +5,13 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans import derived, merge, monthly_summary, rebuild
+from tallyhouse.operators.conform import conform
+from tallyhouse.plans import compaction, derived, merge, monthly_summary, rebuild
+from tallyhouse.queries import loading
 from tallyhouse.schema import ENTITIES, TRANSACTIONS
-from tallyhouse.sources.store import by_month
+from tallyhouse.sources import files
 from tallyhouse.sources.tables import CatalogDatabase, ParquetFolder
+from tallyhouse.sources.warehouse import Warehouse
 from tests.support import frame, july, rows_of, staged_txn, transactions, txn, write_tables
 
 
@@ -64,27 +67,100 @@ def test_every_staged_row_is_either_loaded_or_quarantined_unchanged(spark, wareh
         assert sorted(row[0] for row in (before - rejected).elements()) == sorted(ids[entity])
 
 
-def test_a_merge_rewrites_only_months_that_lose_a_row(spark, warehouse):
-    times = {"moved": "2024-01-05", "jan": "2024-01-06", "feb": "2024-02-01"}
+def test_a_merge_rewrites_nothing_and_folding_only_months_that_lose_a_row(spark, warehouse):
+    times = {"moved": "2024-01-05", "jan": "2024-01-06", "apr": "2024-04-01"}
     stored = [txn(key, at=time) for key, time in times.items()]
-    warehouse.load({TRANSACTIONS.table: transactions(spark, stored)}, by_month("transaction_date"))
+    warehouse.load({TRANSACTIONS.table: transactions(spark, stored)})
     before = warehouse.snapshot().tables[TRANSACTIONS.table].folders
     times = {"moved": "2024-03-01", "new": "2024-02-02", None: "2024-02-03"}
     news = staged(spark, [staged_txn(key, at=time) for key, time in times.items()])
     merged = merge.upsert(warehouse, TRANSACTIONS, news)
     assert rows_of(merged, "transaction_id", "merge_action") == [
-        ("feb", "kept"),
+        ("apr", "kept"),
         ("jan", "kept"),
         ("moved", "updated"),
         ("new", "inserted"),
     ]
-    after = warehouse.snapshot().tables[TRANSACTIONS.table].folders
-    assert [before[folder] for folder in before.keys() & after.keys()] == ["2024-02"]
+    assert before.keys() <= warehouse.snapshot().tables[TRANSACTIONS.table].folders.keys()
+    expected = rows_of(merged.drop("merge_action"))
+    assert rows_of(spark.table(f"{warehouse.name}.{TRANSACTIONS.table}")) == expected
+    since_march = warehouse.transactions_since(date(2024, 3, 1))
+    assert rows_of(since_march, "transaction_id") == [("apr",), ("moved",)]
 
     merge.upsert(warehouse, TRANSACTIONS, news)
-    assert rows_of(warehouse.transactions) == rows_of(merged.drop("merge_action"))
+    assert rows_of(warehouse.transactions) == expected
     assert rows_of(warehouse.read(TRANSACTIONS.quarantine_table), "reason") == [("null_key",)]
 
+    with warehouse.change() as change:
+        merge.fold_corrections(change, TRANSACTIONS)
+    after = warehouse.snapshot()
+    assert rows_of(after.read_uncorrected(TRANSACTIONS.table)) == expected
+    kept = before.keys() & after.tables[TRANSACTIONS.table].folders.keys()
+    assert [before[folder] for folder in kept] == ["2024-04"]
+
+
+def test_a_full_load_ends_pending_corrections(spark, warehouse):
+    warehouse.load({TRANSACTIONS.table: transactions(spark, [txn("t1", amount=5)])})
+    merge.upsert(warehouse, TRANSACTIONS, staged(spark, [staged_txn("t1", amount="6")]))
+    with pytest.raises(ValueError, match="corrections"), warehouse.change() as change:
+        change.append(TRANSACTIONS.table, transactions(spark, [txn("t1")]))
+    warehouse.load({TRANSACTIONS.table: transactions(spark, [txn("t1", amount=7)])})
+    assert rows_of(spark.table(f"{warehouse.name}.{TRANSACTIONS.table}"), "amount") == [(7,)]
+
+
+@pytest.fixture
+def fragmented(spark, warehouse):
+    """Five small files in January, one large undated file and one good file in March."""
+    with warehouse.change() as change:
+        for rows in [[txn("copy")]] * 5 + [[txn("copy", at=None)] * 25 + [txn(1, at="2024-03-01")]]:
+            change.append(TRANSACTIONS.table, transactions(spark, rows))
+    return warehouse
+
+
+def test_compaction_rewrites_only_months_beyond_the_limits(spark, fragmented):
+    def folders():
+        return fragmented.snapshot().tables[TRANSACTIONS.table].folders
+
+    rows, before = rows_of(fragmented.transactions), folders()
+    result = compaction.compact_transactions(spark, fragmented.name, rows_per_file=10)
+    undated, *dated = rows_of(result, "txn_month", "row_count", "files_before", "files_after")
+    assert undated[:3] == (None, 25, 1) and 3 <= undated[3] <= 6
+    assert dated == [(date(2024, 1, 1), 5, 5, 1), (date(2024, 3, 1), 1, 1, 1)]
+    assert rows_of(spark.table(f"{fragmented.name}.{TRANSACTIONS.table}")) == rows
+    assert [label for path, label in before.items() if files.exists(spark, path)] == ["2024-03"]
+    assert spark.sql(f"SHOW PARTITIONS {fragmented.name}.fact_transactions_folders").count() == 3
+
+    compacted = folders()
+    compaction.compact_transactions(spark, fragmented.name, rows_per_file=10)
+    assert folders() == compacted
+
+
+def test_compacting_after_every_drop_keeps_each_months_rows(spark, awkward_dir):
+    tables = ParquetFolder(spark, awkward_dir)
+    appended = conform(tables.staged(TRANSACTIONS), TRANSACTIONS).dropna(subset="transaction_id")
+    times = [row.transaction_date for row in tables.transactions.collect() + appended.collect()]
+    expected = Counter(time and time.date().replace(day=1) for time in times)
+    months = loading.compact_transactions(spark, awkward_dir).collect()
+    assert {month.txn_month: month.row_count for month in months} == expected
+    assert all(month.files_after <= min(month.files_before, 2) for month in months)
+
+
+def test_a_stopped_compaction_loses_and_repeats_nothing(spark, fragmented, monkeypatch):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    rows = rows_of(fragmented.transactions)
+    monkeypatch.setattr(Warehouse, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        compaction.compact_transactions(spark, fragmented.name, rows_per_file=10)
+    assert rows_of(fragmented.transactions) == rows
+
+
+def test_compaction_deletes_nothing_that_an_earlier_run_wrote(spark, fragmented, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.store._own_folders", set())
+    compaction.compact_transactions(spark, fragmented.name)
+    assert len(fragmented.unused_folders()) == 5
+
 
 def test_a_failed_merge_changes_nothing(spark, warehouse, monkeypatch):
     warehouse.load({TRANSACTIONS.table: transactions(spark, [txn("t1", amount=5)])})
