@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.sources import files
 from tallyhouse.sources.store import Change, TableStore
 
+MAX_FOLDERS = 16
+_MAX_LISTED_KEYS = 1000
+
 
 def watch_folder(
     spark: SparkSession, location: str, schema: StructType, **options: str
@@ -20,6 +27,19 @@ def watch_folder(
     return reader.parquet(location)
 
 
+def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key occurs in a batch.
+
+    The keys of a small batch become a filter on the scan, which skips nearly all of a table that
+    is sorted by the key. A larger batch is joined, as the side that is broadcast if it fits.
+    """
+    keys = batch.select(key).dropna().distinct()
+    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin(listed))
+    return stored.join(keys, key, "left_semi")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what each of its batches does to the tables of a store.
@@ -28,6 +48,9 @@ class StreamJob:
     with its writes, so a batch that had already taken effect is recognised and skipped. The
     checkpoint lives in the store, next to the tables it belongs with. Since a store has one writer
     at a time, jobs that run at the same time need a store each.
+
+    Batches append, so the job keeps every partition within ``MAX_FOLDERS`` by merging its smaller
+    folders. ``arrange`` says, by table, how their rows are to be sorted or thinned out meanwhile.
     """
 
     name: str
@@ -35,13 +58,14 @@ class StreamJob:
     store: TableStore
     apply: Callable[[Change, DataFrame], None]
     output_mode: str = "append"
+    arrange: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch at every interval, such as ``"1 minute"``, or else until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._commit)
+            .foreachBatch(self.process)
             .option("checkpointLocation", f"{self.store.location}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()
@@ -51,15 +75,32 @@ class StreamJob:
         """Process everything that has arrived since the last run, and stop."""
         self.start().awaitTermination()
 
-    def _commit(self, batch: DataFrame, number: int) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Apply and commit one batch, unless that has been done."""
         mark = f"{self.name}_batch"
         with self.store.change() as change:
             last = change.marks.get(mark, -1)
             if number > last:
+                before = dict(change.tables)
                 self.apply(change, batch)
+                for table in [name for name in before if change.tables[name] != before[name]]:
+                    self._merge_small_folders(change, table)
                 change.marks[mark] = number
             elif number == last:
                 # Spark saves a stream's state only as its batch is read.
                 batch.write.format("noop").mode("append").save()
             else:
                 raise RuntimeError(f"the checkpoint of {self.name} is older than its tables")
+
+    def _merge_small_folders(self, change: Change, table: str) -> None:
+        """A folder is merged only with at least its own size in smaller ones, so seldom."""
+        partitions = defaultdict(list)
+        for path, label in change.tables[table].folders.items():
+            partitions[label].append(path)
+        arrange = self.arrange.get(table, lambda rows: rows.hint("rebalance"))
+        for paths in partitions.values():
+            if len(paths) > MAX_FOLDERS:
+                sizes, paths = zip(*sorted((files.total_size(change.spark, p), p) for p in paths))
+                totals = list(accumulate(sizes))
+                last = max(n for n, size in enumerate(sizes) if n < 2 or 2 * size <= totals[n])
+                change.merge_folders(table, paths[: last + 1], arrange)

@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.functions.times import epoch_micros, micros
 from tallyhouse.operators.activity import traceable
-from tallyhouse.sources.store import Change, TableStore
-from tallyhouse.sources.tables import Tables, literal_table
+from tallyhouse.operators.stack import union_all
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.store import Change, Snapshot, TableStore, by_month, clustered
+from tallyhouse.sources.tables import Tables
 from tallyhouse.streaming.batches import StreamJob
 
 TRANSACTION_RUNS = "transaction_runs"
-OUT_OF_ORDER = "out_of_order_transactions"
-
-# The earliest time, in microseconds, at which a transaction can still be placed.
-_HORIZON = "burst_horizon"
 
 
 def transaction_bursts(
@@ -30,53 +28,55 @@ def transaction_bursts(
     store: TableStore,
     gap: timedelta = timedelta(minutes=10),
     min_count: int = 5,
-    lateness: timedelta = timedelta(0),
 ) -> StreamJob:
     """Find runs of transactions on one account, each at most ``gap`` after the one before.
 
-    ``transaction_runs`` keeps runs open until no later transaction can extend them, and after that
-    only those long enough to be bursts. Batches must come in time order, give or take
-    ``lateness``. Rows that are later still cannot be placed, and are kept in
-    ``out_of_order_transactions``.
+    Rows may arrive in any order and with any date. A batch joins its rows to the stored runs that
+    they touch and appends the runs that this makes to ``transaction_runs``. Runs only ever grow,
+    so an outdated row is recognised by lying within a newer one, and nothing is rewritten.
 
-    Spark's session windows would hold a burst back until a watermark passed it, so the last bursts
-    of a stream would never appear.
+    Spark's session windows would drop rows behind a watermark, and hold a burst back until the
+    watermark passed it.
     """
     reach = micros(gap)
-    time = epoch_micros("transaction_date")
-
-    def runs(pieces: DataFrame, horizon: int) -> DataFrame:
-        return _join_runs(pieces, reach).withColumns(
-            {
-                "is_burst": F.col("txn_count") >= min_count,
-                "is_open": epoch_micros("ended_at") + reach >= horizon,
-            }
-        )
+    is_burst = F.col("txn_count") >= min_count
 
     def apply(change: Change, batch: DataFrame) -> None:
-        earliest, latest = batch.agg(F.min(time), F.max(time)).first()
-        if latest is None:
-            return
-        horizon = change.marks.get(_HORIZON, min(earliest, latest - micros(lateness)))
-        if earliest < horizon:
-            change.append(OUT_OF_ORDER, batch.where(time < horizon))
-        slots = _slot_runs(batch.where(time >= horizon), reach)
-        still_open = change.read(TRANSACTION_RUNS, ["open"]).select(*slots.columns)
-        change.marks[_HORIZON] = horizon = max(horizon, latest - micros(lateness))
-        worth_keeping = runs(still_open.union(slots), horizon).where("is_open OR is_burst")
-        change.append(TRANSACTION_RUNS, worth_keeping, replacing=["open"])
+        with cached(_slot_runs(batch, reach)) as arrived:
+            pieces = [arrived.withColumn("is_new", F.lit(True)), _runs_near(change, arrived, gap)]
+            grown = _join_runs(union_all(pieces), reach).withColumn("is_burst", is_burst)
+            change.append(TRANSACTION_RUNS, clustered(change, TRANSACTION_RUNS, grown))
 
     with store.change() as change:
-        no_rows = literal_table(store.spark, [], transactions.schema)
-        schema = runs(_slot_runs(no_rows, reach), 0).schema
-        change.create(TRANSACTION_RUNS, schema, "IF(is_open, 'open', 'closed')")
-        change.create(OUT_OF_ORDER, transactions.schema)
-    return StreamJob(TRANSACTION_RUNS, traceable(transactions), store, apply)
+        schema = _slot_runs(transactions, reach).withColumn("is_burst", is_burst).schema
+        change.create(TRANSACTION_RUNS, schema, by_month("ended_at"))
+    arrange = {TRANSACTION_RUNS: _current}
+    return StreamJob(TRANSACTION_RUNS, traceable(transactions), store, apply, arrange=arrange)
 
 
 def found_bursts(tables: Tables) -> DataFrame:
     """The bursts that ``transaction_bursts`` has found, including those that may still grow."""
-    return tables.read(TRANSACTION_RUNS).where("is_burst").drop("is_burst", "is_open")
+    return _current(tables.read(TRANSACTION_RUNS).where("is_burst")).drop("is_burst")
+
+
+def _current(runs: DataFrame) -> DataFrame:
+    """The runs that have not become part of another."""
+    widest_first = Window.partitionBy("account_id").orderBy("started_at", F.desc("txn_count"))
+    reached = F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    is_current = F.coalesce(F.col("ended_at") > reached, F.lit(True))
+    return runs.withColumn("is_current", is_current).where("is_current").drop("is_current")
+
+
+def _runs_near(tables: Snapshot, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The stored runs within a gap of the span of time that an account's new rows cover."""
+    spans = arrived.groupBy("account_id").agg(
+        (F.min("started_at") - F.lit(gap)).alias("since"),
+        (F.max("ended_at") + F.lit(gap)).alias("until"),
+    )
+    first = spans.agg(F.min(F.expr(by_month("since")))).first()[0]
+    months = [month for month in tables.labels(TRANSACTION_RUNS) if first and month >= first]
+    near = tables.read(TRANSACTION_RUNS, months).join(spans, "account_id")
+    return _current(near.where("ended_at >= since AND started_at <= until").select(arrived.columns))
 
 
 def _slot_runs(transactions: DataFrame, gap: int) -> DataFrame:
@@ -96,7 +96,10 @@ def _slot_runs(transactions: DataFrame, gap: int) -> DataFrame:
 
 
 def _join_runs(pieces: DataFrame, gap: int) -> DataFrame:
-    """Join runs that are at most a gap apart. The number of slots bounds an account's rows."""
+    """The runs with a new piece, after joining pieces that are at most a gap apart.
+
+    The number of slots bounds an account's rows.
+    """
     in_order = Window.partitionBy("account_id").orderBy("started_at")
     reached = F.max(epoch_micros("ended_at")).over(
         in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -111,6 +114,8 @@ def _join_runs(pieces: DataFrame, gap: int) -> DataFrame:
             F.sum("txn_count").alias("txn_count"),
             F.sum("fraud_count").alias("fraud_count"),
             total("total_amount").alias("total_amount"),
+            F.bool_or("is_new").alias("is_new"),
         )
-        .drop("run")
+        .where("is_new")
+        .drop("run", "is_new")
     )

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conform
-from tallyhouse.operators.skew import find_hot_keys, spread_join
+from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.stack import union_all
 from tallyhouse.operators.versions import greatest_per_key, newest_per_key
 from tallyhouse.schema import ACCOUNTS, DAY, TRANSACTIONS, Entity
 from tallyhouse.sources import landing
-from tallyhouse.sources.scratch import cached, materialize_bucketed
-from tallyhouse.sources.store import Change, TableStore, by_hash, clustered
-from tallyhouse.sources.tables import Tables
-from tallyhouse.streaming.batches import StreamJob
+from tallyhouse.sources.scratch import cached
+from tallyhouse.sources.store import Change, TableStore
+from tallyhouse.streaming.batches import StreamJob, rows_for
 
 FIRST_ARRIVALS = "first_arrivals"
-CURRENT_ACCOUNTS = "current_accounts"
+SEEN_IDS = "seen_ids"
+ACCOUNT_VERSIONS = "account_versions"
+
+_INITIAL, _UPDATED = "initial", "updated"
 
 
 def landed_table(entity: Entity) -> str:
@@ -56,67 +58,63 @@ def landing_ingest(
 def first_arrivals(staged: DataFrame, stored: DataFrame, store: TableStore) -> StreamJob:
     """Append each transaction id to ``first_arrivals`` once, unless ``stored`` already has it.
 
-    Drops must arrive whole and oldest first; within a drop the greatest text wins. The table itself
-    is the memory of seen ids, so they are never forgotten and never fill a state store. The stored
-    ids are bucketed once, when the job is created, so that no batch shuffles them.
+    Drops must arrive whole and oldest first; within a drop the greatest text wins. The table
+    ``seen_ids`` starts with the ids that are stored when the job first runs and gains those that
+    pass, so ids are never forgotten and never fill a state store. It is kept sorted.
     """
     key = TRANSACTIONS.key
-    buckets = store.spark.sparkContext.defaultParallelism
-    stored_ids = materialize_bucketed(stored.select(key).distinct(), key, buckets)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.select(key).orderBy(key)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        ids = batch.select(key).distinct()
-        # Narrowing history to the batch's ids first lets a small batch filter it in place.
-        seen = union_all(
-            history.select(key).join(ids, key, "left_semi")
-            for history in (stored_ids, change.read(FIRST_ARRIVALS))
-        )
+        seen = rows_for(change.read(SEEN_IDS), batch, key)
         earliest = greatest_per_key(batch, key, [-F.unix_date("drop_date")])
-        new = earliest.join(seen, key, "left_anti")
-        change.append(FIRST_ARRIVALS, conform.to_typed(new, TRANSACTIONS))
+        new = conform.to_typed(earliest.join(seen, key, "left_anti"), TRANSACTIONS)
+        change.append(SEEN_IDS, in_order(change.append(FIRST_ARRIVALS, new)))
 
     with store.change() as change:
         change.create(FIRST_ARRIVALS, TRANSACTIONS.schema.add("drop_date", DAY))
-    return StreamJob(FIRST_ARRIVALS, conform.loadable(staged, TRANSACTIONS), store, apply)
+        if SEEN_IDS not in change.tables:
+            ids = union_all(rows.select(key) for rows in (stored, change.read(FIRST_ARRIVALS)))
+            change.append(SEEN_IDS, in_order(ids.distinct()))
+    loadable = conform.loadable(staged, TRANSACTIONS)
+    return StreamJob(FIRST_ARRIVALS, loadable, store, apply, arrange={SEEN_IDS: in_order})
 
 
 def account_upsert(staged: DataFrame, initial: DataFrame, store: TableStore) -> StreamJob:
-    """Keep ``current_accounts`` up to date, starting from the ``initial`` dimension.
+    """Keep the account dimension up to date, starting from ``initial``; see ``current_accounts``.
 
-    Each updated row remembers the drop and text it came from, so an older record that arrives
-    late loses to it, and the outcome is the same in any order. The table is split into hash
-    buckets of the id, and a batch rewrites only those that it touches.
+    A batch adds its newest record of each account to ``account_versions`` and reads nothing. A
+    version remembers the drop and text it came from, so an older record that arrives late loses to
+    it, and the outcome is the same in any order. Versions that have lost go when folders merge.
     """
-    key = ACCOUNTS.key
-    hot = find_hot_keys(initial, [key])
-
-    def versions(records: DataFrame) -> DataFrame:
-        with_text = records.withColumn("source_text", F.struct(*ACCOUNTS.columns))
-        return conform.to_typed(with_text, ACCOUNTS).withColumnRenamed("drop_date", "updated_on")
 
     def apply(change: Change, batch: DataFrame) -> None:
-        labels = change.labels_of(CURRENT_ACCOUNTS, batch)
-        held = change.read(CURRENT_ACCOUNTS, labels)
-        was_updated = F.col("updated_on").isNotNull()
-        rivals = held.where(was_updated).select(
-            "source_text.*", F.col("updated_on").alias("drop_date")
-        )
-        winners = versions(newest_per_key(rivals.unionByName(batch), key))
-        untouched = spread_join(
-            held.where(~was_updated), batch.select(key).distinct(), [key], "left_anti", hot=hot
-        )
-        merged = clustered(change, CURRENT_ACCOUNTS, untouched.unionByName(winners))
-        change.append(CURRENT_ACCOUNTS, merged, replacing=labels)
+        change.append(ACCOUNT_VERSIONS, _newest_versions(batch))
 
     with store.change() as change:
-        if CURRENT_ACCOUNTS not in change.tables:
-            buckets = by_hash(key, store.spark.sparkContext.defaultParallelism)
-            change.create(CURRENT_ACCOUNTS, versions(staged).schema, buckets)
-            rows = change.read(CURRENT_ACCOUNTS).unionByName(initial, allowMissingColumns=True)
-            change.append(CURRENT_ACCOUNTS, clustered(change, CURRENT_ACCOUNTS, rows))
-    return StreamJob(CURRENT_ACCOUNTS, conform.loadable(staged, ACCOUNTS), store, apply)
+        if ACCOUNT_VERSIONS not in change.tables:
+            origin = f"IF(updated_on IS NULL, '{_INITIAL}', '{_UPDATED}')"
+            change.create(ACCOUNT_VERSIONS, _newest_versions(staged).schema, origin)
+            change.append(ACCOUNT_VERSIONS, union_all([change.read(ACCOUNT_VERSIONS), initial]))
+    loadable = conform.loadable(staged, ACCOUNTS)
+    return StreamJob(ACCOUNT_VERSIONS, loadable, store, apply, arrange={ACCOUNT_VERSIONS: _winners})
 
 
-def current_accounts(tables: Tables) -> DataFrame:
+def current_accounts(store: TableStore) -> DataFrame:
     """The account dimension as ``account_upsert`` keeps it; ``updated_on`` is the winning drop."""
-    return tables.read(CURRENT_ACCOUNTS).drop("source_text")
+    snapshot, key = store.snapshot(), [ACCOUNTS.key]
+    initial, updates = (snapshot.read(ACCOUNT_VERSIONS, [part]) for part in (_INITIAL, _UPDATED))
+    untouched = spread_join(initial, updates.select(*key).distinct(), key, "left_anti")
+    return untouched.unionByName(_winners(updates)).drop("source_text")
+
+
+def _newest_versions(records: DataFrame) -> DataFrame:
+    newest = newest_per_key(records, ACCOUNTS.key)
+    with_text = newest.withColumn("source_text", F.struct(*ACCOUNTS.columns))
+    return conform.to_typed(with_text, ACCOUNTS).withColumnRenamed("drop_date", "updated_on")
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    return _newest_versions(versions.selectExpr("source_text.*", "updated_on AS drop_date"))

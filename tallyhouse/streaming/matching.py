@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.stack import stack, union_all
 from tallyhouse.schema import DAY
+from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Change, TableStore
-from tallyhouse.streaming.batches import StreamJob
+from tallyhouse.streaming.batches import StreamJob, rows_for
 
 ACCOUNT_MATCHES = "account_matches"
 KNOWN_ACCOUNTS = "known_accounts"
@@ -40,6 +41,7 @@ def account_matching(
     A stream-to-stream join would repeat a transaction for every version of its account and keep
     the busiest account in one task. Here only undecided transactions are held back, in the
     ``waiting`` partition of ``account_matches``, and each is written once when it is decided.
+    ``known_accounts`` is kept sorted, and a batch takes from it only the ids that it needs.
     """
     both = stack(
         "kind",
@@ -53,7 +55,7 @@ def account_matching(
         _note_accounts(change, batch.where(F.col("kind") == "account"))
         arrived = batch.where(F.col("kind") == "transaction")
         pending = union_all([change.read(ACCOUNT_MATCHES, [_WAITING]), arrived])
-        first_seen = change.read(KNOWN_ACCOUNTS)
+        pending = pending.select(*_TRANSACTION)
         wait = F.datediff("first_seen", "drop_date")
         clock = F.lit(change.marks.get(_LATEST_ACCOUNT_DROP)).cast(DAY)
         state = (
@@ -62,12 +64,15 @@ def account_matching(
             .when(wait <= patience_days, "waited")
             .when(F.datediff(clock, "drop_date") > patience_days, "orphan")
         )
-        verdicts = spread_join(pending.select(*_TRANSACTION), first_seen, ["account_id"]).select(
-            *_TRANSACTION,
-            state.alias("match_state"),
-            F.when(wait <= patience_days, F.greatest(wait, F.lit(0))).alias("waited_days"),
-        )
-        change.append(ACCOUNT_MATCHES, verdicts, replacing=[_WAITING])
+        with cached(rows_for(change.read(KNOWN_ACCOUNTS), pending, "account_id")) as first_seen:
+            # Counting fills the cache, so that the join is chosen by the true size.
+            first_seen.count()
+            verdicts = spread_join(pending, first_seen, ["account_id"]).select(
+                *_TRANSACTION,
+                state.alias("match_state"),
+                F.when(wait <= patience_days, F.greatest(wait, F.lit(0))).alias("waited_days"),
+            )
+            change.append(ACCOUNT_MATCHES, verdicts, replacing=[_WAITING])
 
     with store.change() as change:
         by_state = f"IF(match_state IS NULL, '{_WAITING}', '{_DECIDED}')"
@@ -75,16 +80,21 @@ def account_matching(
         if KNOWN_ACCOUNTS not in change.tables:
             from_the_start = F.expr("DATE '0001-01-01'").alias("first_seen")
             known = stored_accounts.select("account_id", from_the_start).distinct()
-            change.replace(KNOWN_ACCOUNTS, known)
-    return StreamJob(ACCOUNT_MATCHES, both, store, apply)
+            change.replace(KNOWN_ACCOUNTS, _in_order(known))
+    return StreamJob(ACCOUNT_MATCHES, both, store, apply, arrange={KNOWN_ACCOUNTS: _in_order})
+
+
+def _in_order(accounts: DataFrame) -> DataFrame:
+    return accounts.orderBy("account_id")
 
 
 def _note_accounts(change: Change, staged: DataFrame) -> None:
     """Record the first drop of ids that are new, and how far the account stream has come."""
     if newest := staged.agg(F.max("drop_date")).first()[0]:
         ids = staged.groupBy("account_id").agg(F.min("drop_date").alias("first_seen")).dropna()
-        new = ids.join(change.read(KNOWN_ACCOUNTS), "account_id", "left_anti")
-        change.append(KNOWN_ACCOUNTS, new)
+        known = rows_for(change.read(KNOWN_ACCOUNTS), staged, "account_id")
+        new = ids.join(known, "account_id", "left_anti")
+        change.append(KNOWN_ACCOUNTS, new.sortWithinPartitions("account_id"))
         change.marks[_LATEST_ACCOUNT_DROP] = newest.isoformat()
 
 

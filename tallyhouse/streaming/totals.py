@@ -13,8 +13,9 @@ from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.functions.times import day_of
 from tallyhouse.operators.kpis import headline_figures
 from tallyhouse.operators.merchants import RATE_COLUMNS, merchant_rates
+from tallyhouse.operators.versions import greatest_per_key
 from tallyhouse.plans.merge import overwrite_keys
-from tallyhouse.sources.store import TableStore, by_hash, by_month
+from tallyhouse.sources.store import Change, TableStore, by_month
 from tallyhouse.sources.tables import Tables, literal_table
 from tallyhouse.streaming.batches import StreamJob
 
@@ -46,30 +47,36 @@ def daily_volume(transactions: DataFrame, store: TableStore) -> StreamJob:
         flagged_count().alias("fraud_count"),
         total("amount").alias("daily_volume"),
     )
-    return _keep_current(DAILY_VOLUME, days, store, "txn_day", by_month("txn_day"))
+
+    def apply(change: Change, changed: DataFrame) -> None:
+        overwrite_keys(change, DAILY_VOLUME, changed, ["txn_day"])
+
+    with store.change() as change:
+        change.create(DAILY_VOLUME, days.schema, by_month("txn_day"))
+    return StreamJob(DAILY_VOLUME, days, store, apply, "update")
 
 
 def merchant_fraud(transactions: DataFrame, store: TableStore) -> StreamJob:
-    """Keep every merchant's counts and fraud rate current in ``merchant_rates``."""
+    """Keep every merchant's counts and fraud rate current; see ``rated_merchants``.
+
+    A batch adds the new figures of just the merchants that it changed to ``merchant_rates``.
+    Their earlier figures go when folders merge.
+    """
     rates = merchant_rates(transactions).select(*RATE_COLUMNS)
-    buckets = by_hash("merchant_name", store.spark.sparkContext.defaultParallelism)
-    return _keep_current(MERCHANT_RATES, rates, store, "merchant_name", buckets)
+
+    def apply(change: Change, changed: DataFrame) -> None:
+        change.append(MERCHANT_RATES, changed.hint("rebalance"))
+
+    with store.change() as change:
+        change.create(MERCHANT_RATES, rates.schema)
+    return StreamJob(MERCHANT_RATES, rates, store, apply, "update", {MERCHANT_RATES: _latest_rates})
 
 
 def rated_merchants(tables: Tables, txns_over: int = 10) -> DataFrame:
-    """The merchants in ``merchant_rates`` that have enough transactions to be ranked."""
-    return tables.read(MERCHANT_RATES).where(F.col("total_transactions") > txns_over)
+    """The current figures of the merchants that have enough transactions to be ranked."""
+    return _latest_rates(tables.read(MERCHANT_RATES).where(F.col("total_transactions") > txns_over))
 
 
-def _keep_current(
-    table: str, totals: DataFrame, store: TableStore, key: str, partition_by: str
-) -> StreamJob:
-    with store.change() as change:
-        change.create(table, totals.schema, partition_by)
-    return StreamJob(
-        table,
-        totals,
-        store,
-        lambda change, changed: overwrite_keys(change, table, changed, [key]),
-        "update",
-    )
+def _latest_rates(rates: DataFrame) -> DataFrame:
+    """A merchant's count only grows, so it also tells its latest row."""
+    return greatest_per_key(rates, "merchant_name", [F.col("total_transactions")])

@@ -1,5 +1,6 @@
 """Every delivery is handled by a newly created job, so each test also stops and resumes."""
 
+import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from uuid import uuid4
@@ -9,9 +10,18 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.streaming import alerts, bursts, ingest, matching, totals, velocity
-from tallyhouse.streaming.batches import StreamJob, watch_folder
+from tallyhouse.streaming.batches import MAX_FOLDERS, StreamJob, watch_folder
 from tests.ledger import TRANSACTIONS_HEADER, write_drop
-from tests.support import frame, july, rows_of, staged_txn, transactions, txn, write_parquet
+from tests.support import (
+    frame,
+    july,
+    rows_moved,
+    rows_of,
+    staged_txn,
+    transactions,
+    txn,
+    write_parquet,
+)
 
 
 class Inbox:
@@ -116,20 +126,42 @@ def test_bursts_span_batches_and_end_at_the_exact_gap(facts, store):
         facts.deliver([txn(1, at=time) for time in batch])
         bursts.transaction_bursts(facts.stream, store, min_count=3).catch_up()
     assert rows_of(bursts.found_bursts(store)) == [
-        ("a", times[0], times[2], 3, 0, 3),
+        ("a", times[0], times[2], 4, 0, 4),
         ("a", times[3], times[3], 3, 0, 3),
     ]
-    assert rows_of(store.read(bursts.OUT_OF_ORDER), "transaction_date") == [(start,)]
 
 
-def test_a_row_within_the_allowed_lateness_joins_two_runs(facts, store):
-    for batch in (["2024-01-01T00:00", "2024-01-01T00:20"], ["2024-01-01T00:10"]):
+def test_a_late_row_joins_two_runs_across_months(facts, store):
+    for batch in (["2024-01-31T23:50", "2024-02-01T00:10"], ["2024-06-01"], ["2024-02-01T00:00"]):
         facts.deliver([txn(1, at=time) for time in batch])
-        hour = timedelta(hours=1)
-        bursts.transaction_bursts(facts.stream, store, min_count=3, lateness=hour).catch_up()
+        bursts.transaction_bursts(facts.stream, store, min_count=3).catch_up()
     assert rows_of(bursts.found_bursts(store), "txn_count") == [(3,)]
 
 
+def test_a_future_row_suppresses_no_burst(facts, store):
+    for batch in (["2031-01-01"], [f"2024-01-01T00:0{minute}" for minute in range(6)]):
+        facts.deliver([txn(1, at=time) for time in batch])
+        bursts.transaction_bursts(facts.stream, store).catch_up()
+    assert rows_of(bursts.found_bursts(store), "txn_count") == [(6,)]
+
+
+def test_bursts_are_the_same_in_any_order_of_arrival(spark, facts, store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.batches.MAX_FOLDERS", 2)
+    draw, start = random.Random(5), datetime(2024, 1, 31, 20)
+    times = [start + timedelta(minutes=draw.randrange(500)) for _ in range(90)]
+    job = bursts.transaction_bursts(facts.stream, store)
+    for number in range(6):
+        job.process(transactions(spark, [txn(1, at=time) for time in times[number::6]]), number)
+    runs = []
+    for time in sorted(times):
+        if not runs or time - runs[-1][-1] > timedelta(minutes=10):
+            runs.append([])
+        runs[-1].append(time)
+    assert rows_of(bursts.found_bursts(store), "started_at", "ended_at", "txn_count") == [
+        (run[0], run[-1], len(run)) for run in runs if len(run) >= 5
+    ]
+
+
 def test_blocked_accounts_alert_once_even_with_bad_values(spark, staged, store, monkeypatch):
     # The address is made up.
     customers = frame(spark, CUSTOMERS.schema, [("c", None, None, "c@example.com")])
@@ -167,8 +199,8 @@ def test_landing_files_are_ingested_once_they_are_finished(store, tmp_path):
     landed = store.read("landed_transactions").groupBy("drop_date").count()
     assert rows_of(landed) == [(july(1), 6), (july(2), 1)]
     assert rows_of(store.read("rejected_transactions"), "file_name", "reason") == [
-        ("part [1].csv", "bad_value"),
-        ("part [1].csv", "broken_record"),
+        ("transactions/part [1].csv", "bad_value"),
+        ("transactions/part [1].csv", "broken_record"),
     ]
 
 
@@ -214,3 +246,49 @@ def test_transactions_wait_for_a_lagging_account_stream(spark, staged, staged_ac
     matching.close_matching(store)
     assert decided()[1] == ("never", "orphan", None)
     assert store.read(matching.ACCOUNT_MATCHES).count() == len(drops)
+
+
+def large(spark, entity):
+    """A table of 50,000 rows with the ids 0, 1, 2 and so on."""
+    ids = spark.range(50_000).selectExpr(f"string(id) AS {entity.key}")
+    return frame(spark, entity.schema, []).unionByName(ids, allowMissingColumns=True)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+@pytest.mark.parametrize("kind", ["upsert", "deduplicate", "match"])
+def test_a_small_batch_costs_little_on_a_large_table(spark, staged, staged_accounts, store, kind):
+    def job():
+        accounts = large(spark, ACCOUNTS)
+        if kind == "upsert":
+            return ingest.account_upsert(staged_accounts.stream, accounts, store)
+        if kind == "deduplicate":
+            return ingest.first_arrivals(staged.stream, large(spark, TRANSACTIONS), store)
+        return matching.account_matching(staged.stream, staged_accounts.stream, accounts, store)
+
+    job()
+    keys = list(map(str, range(49_990, 50_010)))
+    staged.deliver([staged_txn(key, account=key) for key in keys])
+    staged_accounts.deliver([account(key, 1) for key in keys])
+    with rows_moved(spark) as moved:
+        job().catch_up()
+    assert 20 <= moved["written"] <= 30 and moved["shuffled"] <= 200
+
+
+def test_only_changed_merchants_are_written(spark, facts, store):
+    for merchants in (5000, 20):
+        facts.deliver([txn(1, merchant=str(name)) for name in range(merchants)])
+        with rows_moved(spark) as moved:
+            totals.merchant_fraud(facts.stream, store).catch_up()
+        assert moved["written"] == merchants
+    assert totals.rated_merchants(store, txns_over=0).count() == 5000
+
+
+def test_folders_stay_few_over_a_hundred_batches(spark, facts, store):
+    job = StreamJob("copy", facts.stream, store, lambda change, rows: change.append("copy", rows))
+    job.process(spark.range(-500_000, 0), 0)
+    (large_folder,) = store.snapshot().tables["copy"].folders
+    for number in range(1, 101):
+        job.process(spark.range(number, number + 1, numPartitions=1), number)
+        assert len(store.snapshot().tables["copy"].folders) <= MAX_FOLDERS
+    assert large_folder in store.snapshot().tables["copy"].folders
+    assert rows_of(store.read("copy").where("id >= 0")) == [(number,) for number in range(1, 101)]
