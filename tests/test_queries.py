@@ -1,11 +1,13 @@
 """Every exact query against its plain SQL statement, run by DuckDB."""
 
+from contextlib import nullcontext
+
 import pytest
 
 from tallyhouse.cli import named_queries
 from tallyhouse.queries.plain_sql import plain_statements
 from tallyhouse.queries.reporting import ACTIVITY_BY_COUNTRY_AND_ACCOUNT_TYPE
-from tests.support import assert_matches_sql, physical_plan, run_selected
+from tests.support import assert_matches_sql, physical_plan, run_selected, written_plans
 
 STATEMENTS = plain_statements() | {"query_warehouse": ACTIVITY_BY_COUNTRY_AND_ACCOUNT_TYPE}
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -15,13 +17,19 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 def runs(request, spark):
     data_dir = request.getfixturevalue(request.param)
     as_on_cluster = request.param == "awkward_dir"
-    return data_dir, run_selected(request, spark, named_queries(), data_dir, as_on_cluster)
+    with written_plans(spark) if as_on_cluster else nullcontext([]) as plans:
+        results = run_selected(request, spark, named_queries(), data_dir, as_on_cluster)
+    return data_dir, results, plans
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_plain_sql(runs, name):
-    data_dir, results = runs
+    data_dir, results, _ = runs
     result, rows = results[name].result()
     assert_matches_sql(result.columns, rows, data_dir, STATEMENTS[name])
     plan = physical_plan(result)
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
+
+
+def test_what_the_queries_write_is_planned_as_well_as_their_results(runs):
+    assert not [operator for operator in SLOW_OPERATORS for plan in runs[2] if operator in plan]
