@@ -62,7 +62,7 @@ class JaccardJoin:
         groups = connected_components(
             stars.select(F.col("doc_id").alias("member"), F.col("root").alias("tie"))
         )
-        groups = stored(groups.select(F.col("member").alias("representative"), "component"), "groups")
+        groups = stored(groups.selectExpr("member AS representative", "component"), "groups")
         return spread_join(self.membership, groups, ["representative"]).select(
             "doc_id", "n_shingles", F.coalesce("component", "representative").alias("component_id")
         )
@@ -111,28 +111,32 @@ def jaccard_join(docs: DataFrame, rule: Similarity = Similarity()) -> JaccardJoi
     """Prepare the join of all documents with each other.
 
     Words lie between ASCII white space, with A-Z in lower case. A text shorter than a shingle is
-    one shingle. A text without words, and a row without an id, is linked with nothing. Rows that
-    share an id are taken to be copies, and each is returned. Shingles are compared by 64-bit
-    hashes.
+    one shingle. A text without words, and a row without an id, is linked with nothing. Repeated
+    rows are each returned. An id that is used for several different texts has the links of them
+    all. Shingles are compared by 64-bit hashes.
     """
-    texts = docs.select(doc_id(), text_of())
+    row = ["doc_id", "text_hash"]
+    texts = docs.select(doc_id(), F.xxhash64(text_of()).alias("text_hash"), text_of())
     frequencies = shingle_frequencies(texts, rule)
     prefixes = stored(ordered_sets(texts, rule, frequencies, prefix_only=True), "prefixes")
 
     linkable = (F.col("size") > 0) & F.isnotnull("doc_id")
-    firsts = prefixes.where(linkable).groupBy("digest").agg(F.min("doc_id").alias("first"))
-    firsts = stored(firsts, "representatives")
-    membership = spread_join(prefixes.select("doc_id", "size", "digest"), firsts, ["digest"]).select(
+    first = F.min_by(F.struct(*row, "size", "slack", "shingles"), F.struct(*row)).alias("first")
+    distinct = prefixes.where(linkable).groupBy("digest").agg(first).select("digest", "first.*")
+    distinct = stored(distinct, "representatives")
+    firsts = distinct.select("digest", F.col("doc_id").alias("first"))
+    copies = spread_join(prefixes.select("doc_id", "size", "digest"), firsts, ["digest"])
+    membership = copies.select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.when(linkable, F.col("first")).otherwise(F.col("doc_id")).alias("representative"),
     )
-    distinct = prefixes.join(firsts.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    postings = stored(_adaptive_prefixes(distinct.dropDuplicates(["doc_id"]), rule), "postings")
+    postings = stored(_adaptive_prefixes(distinct, rule), "postings")
     cells = stored(_cell_members(postings, rule), "cells")
 
-    wanted = stored(cells.select("doc_id", "matches").distinct(), "wanted")
-    fetched = texts.join(as_lookup(wanted), "doc_id").dropDuplicates(["doc_id"])
+    wanted = cells.groupBy("doc_id").agg(F.min("matches").alias("matches"))
+    wanted = stored(wanted.join(distinct.select(*row), "doc_id"), "wanted")
+    fetched = texts.join(as_lookup(wanted), row).dropDuplicates(row)
     sets = ordered_sets(fetched, rule, frequencies, prefix_only=False)
     sets = stored(sets.select("doc_id", "matches", "shingles"), "sets")
     return JaccardJoin(rule, stored(membership, "membership"), cells.drop("matches"), sets)
@@ -164,8 +168,8 @@ def _adaptive_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
     become a candidate, which costs the set's size to verify.
     """
     size, slack, place = F.col("size"), F.col("slack"), F.col("place")
-    sets = stored(sets.drop("digest"), "distinct-prefixes")
-    postings = sets.select("doc_id", size, slack, F.posexplode("shingles").alias("place", "shingle"))
+    placed = F.posexplode("shingles").alias("place", "shingle")
+    postings = sets.select("doc_id", size, slack, placed)
     shared = (
         postings.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("cell"))

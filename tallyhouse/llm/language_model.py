@@ -222,7 +222,8 @@ def _score(
     previous = np.arange(len(block.ids)) - 1
     previous[block.starts] += block.lengths
     for ends, keys, which in ngrams:
-        own = pa.array(block.owners[ends] * len(keys) + which).dictionary_encode().indices.to_numpy()
+        in_text = pa.array(block.owners[ends] * len(keys) + which)
+        own = in_text.dictionary_encode().indices.to_numpy()
         seen = np.zeros(context.shape)
         seen[:, ends] = counts[:, first + which] - is_member[:, ends] * np.bincount(own)[own]
         smoothed = (seen * scale + prior * chance) / (context * scale + prior)

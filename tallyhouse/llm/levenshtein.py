@@ -61,7 +61,7 @@ class LexiconAutomaton:
 
     def _state(self, positions: _Positions) -> _State:
         if positions not in self._states:
-            ended = [(edits, *self._terms[node]) for node, edits in positions if node in self._terms]
+            ended = [(edits, *self._terms[at]) for at, edits in positions if at in self._terms]
             matches = [(edits, term) for edits, term, allowed in ended if edits <= allowed]
             self._states[positions] = _State(positions, min(matches, default=None))
         return self._states[positions]

@@ -21,7 +21,7 @@ from tallyhouse.llm.markup import Element, Page, read_page
 from tallyhouse.llm.words import chunks
 
 # How often these tags lie in an article when no labelled page says so; and how often others do.
-_PROSE_TAGS = frozenset("b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre strong sub sup u".split())
+_PROSE_TAGS = set("b blockquote br code em h1 h2 h3 h4 h5 h6 i p pre strong sub sup u".split())
 _PROSE_PRIOR, _OTHER_PRIOR = 0.9, 0.05
 # The chance of being content inside and beside the article, if a page labels it and if not.
 _LABELLED, _GUESSED = (0.999, 0.001), (0.95, 0.05)

@@ -105,7 +105,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty one, gets the lowest score.
     """
     intercept, *slopes = model.coefficients
-    log_odds = sum((slope * F.col(name) for slope, name in zip(slopes, _FEATURES)), F.lit(intercept))
+    log_odds = intercept + sum(slope * F.col(name) for slope, name in zip(slopes, _FEATURES))
     return _hits(docs.select(doc_id(), text_of()), model.lexicon).select(
         "doc_id", (1 / (1 + F.exp(-log_odds))).alias("score"), "n_hits", "n_misspelled", "n_quoted"
     )
@@ -163,7 +163,8 @@ def _fit_curve(rows: np.ndarray) -> tuple[float, ...]:
             chances = (1 + np.tanh(features @ coefficients / 2)) / 2
             pull = _PRIOR_STRENGTH * (coefficients[axis] - _PRIOR[axis])
             curvature = values**2 @ (chances * (1 - chances)) + _PRIOR_STRENGTH
-            coefficients[axis] -= np.clip((values @ (chances - labels) + pull) / curvature, -0.5, 0.5)
+            step = (values @ (chances - labels) + pull) / curvature
+            coefficients[axis] -= np.clip(step, -0.5, 0.5)
             coefficients[1:] = np.maximum(coefficients[1:], 0)
     return tuple(coefficients.round(6).tolist())
 
@@ -207,7 +208,8 @@ def _lookalikes(
         if any(matches):
             edits, terms = zip(*filter(None, matches))
             found = batch.filter(pa.array(map(bool, matches)))
-            yield found.append_column("edits", pa.array(edits)).append_column("term", pa.array(terms))
+            found = found.append_column("edits", pa.array(edits))
+            yield found.append_column("term", pa.array(terms))
 
 
 def _hits(texts: DataFrame, lexicon: Lexicon) -> DataFrame:

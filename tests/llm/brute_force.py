@@ -126,7 +126,7 @@ def model_losses(rows, model):
 
     def ngrams(key):
         return [
-            [tuple(tokens[key][end - n + 1 : end + 1]) for n in range(1, model.order + 1)][: end + 1]
+            [tuple(tokens[key][end - back : end + 1]) for back in range(min(model.order, end + 1))]
             for end in range(1, len(tokens[key]))
         ]
 

@@ -43,7 +43,7 @@ def test_furniture_is_left_out_wherever_it_stands(table):
         '<title>T</title><script>"</p>"</script><STYLE>p{}</STYLE><p hidden>x<p>Kept<a hr': "Kept",
         "</div></b><p><b>Open<p>tags</span> stay": "Open tags stay",
         f"<div>We would like to store a few things on your device.</div><div><h1>T</h1><p>{STORY}"
-        "</div><div><p>Ada</p><p>Thanks for writing this, it was a good read.</p></div>": f"T {STORY}",
+        "</div><div><p>Ada</p><p>Thanks for this, it was a good read.</p></div>": f"T {STORY}",
         "Just text": "Just text",
         "<nav>Only a menu</nav>": "",
         "": "",
@@ -60,7 +60,8 @@ def test_very_deep_and_very_long_pages_are_read_whole(table):
 def test_labelled_pages_teach_the_layout_of_unlabelled_ones(table):
     def page(seed, tag):
         story, chatter = (" ".join(prose(f"{seed}{part}", 80)) for part in "ab")
-        return f"<{tag}><div class=k1><p>{story}</div></{tag}><div class=zz><p>{chatter}</div>", story
+        article = f"<{tag}><div class=k1><p>{story}</div></{tag}>"
+        return f"{article}<div class=zz><p>{chatter}</div>", story
 
     labelled = table([(seed, page(seed, "article")[0]) for seed in range(40)], PAGES)
     sources, stories = zip(*[page(seed, "div") for seed in range(100, 105)])
