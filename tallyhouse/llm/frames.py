@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# Rows of up to four numbers each; their hash table stays below about 100 MB.
-MAX_LOOKUP_ROWS = 1_000_000
+MAX_LOOKUP_ROWS = "spark.tallyhouse.llm.maxLookupRows"
 
 
 def text_of(column: str = "text") -> Column:
@@ -53,11 +52,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Prepare a stored table of a few numeric columns for a join with texts.
 
-    Within ``MAX_LOOKUP_ROWS`` it is broadcast, so that the texts stay where they are. A larger
-    one, or any in a session that has turned broadcasts off, is joined by a shuffle.
+    Within the session setting ``spark.tallyhouse.llm.maxLookupRows`` it is broadcast, so that the
+    texts stay where they are; the default of a million rows takes under 100 MB. A larger table,
+    or any in a session that has turned broadcasts off, is joined by a shuffle.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if settings.autoBroadcastJoinThreshold() >= 0 and rows.count() <= MAX_LOOKUP_ROWS:
+    spark = rows.sparkSession
+    allowed = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() >= 0
+    if allowed and rows.count() <= int(spark.conf.get(MAX_LOOKUP_ROWS, "1000000")):
         return F.broadcast(rows)
     return rows
 

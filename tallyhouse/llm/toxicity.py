@@ -37,14 +37,27 @@ _EDGE_MARKS = "!#$%&*+-@^_`~‘’…"
 # ones for the unseen misspellings of a term.
 _DOUBT, _STARTER_CREDIT, _MISSPELLING_CREDIT = 3, 20, 12
 _MIN_PRECISION = 0.4
-_FUZZY_TERMS = 300
-_MAX_LOOKALIKES = 100_000
 _FEATURES = ("evidence", "density", "strongest")
 # The intercept and the features' coefficients without labels, and how firmly they are held.
 _PRIOR = (-5.0, 1.0, 4.0, 1.0)
 _PRIOR_STRENGTH = 0.2
 
 
+@dataclass(frozen=True)
+class ModelSize:
+    """The bounds of a model, which has to fit into every task.
+
+    It has the ``terms`` words that best mark toxic texts, of which the strongest ``fuzzy_terms``
+    are matched despite misspellings, and it knows their commonest harmless ``lookalikes``. Its
+    curve is fitted on at most ``calibration_rows`` labelled rows.
+    """
+
+    terms: int = 2000
+    fuzzy_terms: int = 300
+    lookalikes: int = 100_000
+    calibration_rows: int = 50_000
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Weights from 0 to 1 for words, and by (edits, term) for misspellings not seen before."""
@@ -69,15 +82,14 @@ def fit_toxicity(
     labelled: DataFrame,
     *,
     starter_terms: Collection[str] = STARTER_TERMS,
-    max_terms: int = 2000,
-    max_calibration_rows: int = 50_000,
+    size: ModelSize = ModelSize(),
 ) -> ToxicityModel:
     """Learn from ``text`` and ``toxic`` (0 or 1). Copies count once and null labels not at all.
 
-    Words are counted over all rows, and the ``max_terms`` that best mark toxic texts join the
-    starter terms. A word that resembles a term but is seen in clean texts is no misspelling of it.
-    The curve is fitted on a quarter of the rows, at most ``max_calibration_rows``, as read by a
-    lexicon that has not seen them. Without labels, the starter terms and a default curve apply.
+    Words are counted over all rows, and those that best mark toxic texts join the starter terms.
+    A word that resembles a term but is seen in clean texts is no misspelling of it. The curve is
+    fitted on a quarter of the rows, as read by a lexicon that has not seen them. Without labels,
+    the starter terms and a default curve apply.
     """
     examples = labelled.select(text_of(), F.col("toxic").cast("boolean")).dropna().distinct()
     lot = F.xxhash64("text")
@@ -89,11 +101,11 @@ def fit_toxicity(
     )
     counts = stored(counts, "word-counts")
 
-    trial = _learn_lexicon(counts.where(~F.col("set_aside")), starter_terms, max_terms)
+    trial = _learn_lexicon(counts.where(~F.col("set_aside")), starter_terms, size)
     unseen = examples.where("set_aside").select(lot.alias("lot"), "toxic", "text")
-    sample = _hits(unseen, trial).orderBy("lot", "toxic").limit(max_calibration_rows)
+    sample = _hits(unseen, trial).orderBy("lot", "toxic").limit(size.calibration_rows)
     rows = stored(sample.select("toxic", *_FEATURES), "calibration").collect()
-    lexicon = _learn_lexicon(counts.groupBy("word").agg(*_totals()), starter_terms, max_terms)
+    lexicon = _learn_lexicon(counts.groupBy("word").agg(*_totals()), starter_terms, size)
     return ToxicityModel(lexicon, _fit_curve(np.array(rows, float).reshape(-1, len(_PRIOR))))
 
 
@@ -120,23 +132,23 @@ def _precision(toxic, clean):
     return toxic / (toxic + clean + _DOUBT)
 
 
-def _learn_lexicon(counts: DataFrame, starter_terms: Collection[str], max_terms: int) -> Lexicon:
+def _learn_lexicon(counts: DataFrame, starter_terms: Collection[str], size: ModelSize) -> Lexicon:
     counts = counts.select("word", "toxic", "clean")
     is_starter = F.col("word").isin(list(starter_terms))
     precision = _precision(F.col("toxic"), F.col("clean"))
     best = counts.where(is_starter | (precision >= _MIN_PRECISION))
-    best = best.orderBy(~is_starter, -precision, "word").limit(max_terms + len(starter_terms))
+    best = best.orderBy(~is_starter, -precision, "word").limit(size.terms + len(starter_terms))
     seen = dict.fromkeys(starter_terms, (0, 0)) | {row[0]: row[1:] for row in best.collect()}
     terms = {
         word: _precision(toxic + _STARTER_CREDIT * (word in starter_terms), clean) ** 2
         for word, (toxic, clean) in seen.items()
     }
 
-    strongest = sorted(terms, key=lambda term: (-terms[term], term))[:_FUZZY_TERMS]
+    strongest = sorted(terms, key=lambda term: (-terms[term], term))[: size.fuzzy_terms]
     allowed = {term: min(len(term) // 4, 2) for term in (*strongest, *starter_terms)}
     schema = f"{counts.schema.toDDL()}, edits long, term string"
     lookalikes = stored(counts.mapInArrow(partial(_lookalikes, allowed), schema), "lookalikes")
-    ordinary = lookalikes.where("clean > 0").orderBy(F.desc("clean"), "word").limit(_MAX_LOOKALIKES)
+    ordinary = lookalikes.where("clean > 0").orderBy(F.desc("clean"), "word").limit(size.lookalikes)
     words = {row.word: _precision(row.toxic, row.clean) ** 2 for row in ordinary.collect()}
 
     # Lookalikes seen only once show what to expect of those not seen yet (Good and Turing).
