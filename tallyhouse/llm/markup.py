@@ -39,6 +39,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME = re.compile(r"[a-z]+")
 _LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|tag|category)-\S+")
 
@@ -87,7 +88,7 @@ def read_page(html: str) -> Page:
     tokens, elements, open_names, position = [], [current], Counter(), 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
-            tokens.append(Token(current, unescape(html[position : match.start()])))
+            tokens.append(Token(current, _decoded(html[position : match.start()])))
         position = match.end()
         name = (match[3] or "").lower()
         if match[2] and open_names[name]:
@@ -105,10 +106,15 @@ def read_page(html: str) -> Page:
             if not (match[2] or name in _VOID or name == "svg" and match[4].endswith("/")):
                 current = elements[-1]
                 open_names[name] += 1
-    tokens.append(Token(current, unescape(html[position:])))
+    tokens.append(Token(current, _decoded(html[position:])))
     return _without_furniture(Page(tokens, elements))
 
 
+def _decoded(text: str) -> str:
+    # Python refuses to convert numbers of thousands of digits.
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _element(name: str, attribute_text: str, parent: Element) -> Element:
     element = Element(name, parent, in_link=parent.in_link or name == "a")
     element.is_landmark = name in ("article", "main")

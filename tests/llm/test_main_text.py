@@ -44,6 +44,7 @@ def test_furniture_is_left_out_wherever_it_stands(table):
         "</div></b><p><b>Open<p>tags</span> stay": "Open tags stay",
         f"<div>We would like to store a few things on your device.</div><div><h1>T</h1><p>{STORY}"
         "</div><div><p>Ada</p><p>Thanks for this, it was a good read.</p></div>": f"T {STORY}",
+        f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
         "Just text": "Just text",
         "<nav>Only a menu</nav>": "",
         "": "",
