@@ -44,24 +44,47 @@ def assign_shards(
     Slots number a shard's rows from 0 in a seeded order. Repeated rows each get a slot, and rows
     without an id or a text are placed like any other.
     """
-    if shards < 1 or row_overhead < 1:
-        raise ValueError("shards and row_overhead must be positive")
+    rows = _sizes(docs, row_overhead, seed)
+    placed = _place(rows, _first_keys(rows, shards))
+    return with_total_before(placed, "shard", "lot", F.lit(1)).select(
+        *rows.columns, "shard", F.col("total_before").alias("slot")
+    )
+
+
+def write_shards(
+    docs: DataFrame, location: str, shards: int, *, row_overhead: int = 16, seed: int = 0
+) -> None:
+    """Write the shards of ``assign_shards`` as Parquet folders ``shard=<n>`` in a new location.
+
+    Many tasks may write to a shard. Its files, in the order of their names, hold its rows in the
+    order of their slots. A ``shard`` column of the input is replaced.
+    """
+    first_keys = _first_keys(_sizes(docs, row_overhead, seed), shards)
+    rows = docs.drop("shard").select(doc_id(), _group_key(seed), F.struct("*").alias("row"))
+    ordered = _place(rows, first_keys).orderBy("shard", "lot")
+    ordered.select("row.*", "shard").write.partitionBy("shard").parquet(location)
+
+
+def _group_key(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), text_of()).alias("group_key")
+
+
+def _sizes(docs: DataFrame, row_overhead: int, seed: int) -> DataFrame:
+    if row_overhead < 1:
+        raise ValueError("row_overhead must be positive")
     rows = docs.select(
         doc_id(),
         (F.octet_length(text_of()).cast("long") + row_overhead).alias("size"),
         F.crc32(text_of().cast("binary")).alias("text_crc32"),
-        F.xxhash64(F.lit(seed), text_of()).alias("group_key"),
-    )
-    rows = stored(rows, "sizes")
-    placed = rows.withColumns(
-        {
-            "shard": _shard_number(_first_keys(rows, shards)),
-            "lot": F.xxhash64("group_key", "doc_id"),
-        }
-    )
-    return with_total_before(placed, "shard", "lot", F.lit(1)).select(
-        *rows.columns, "shard", F.col("total_before").alias("slot")
+        _group_key(seed),
     )
+    return stored(rows, "sizes")
+
+
+def _place(rows: DataFrame, first_keys: Sequence[int]) -> DataFrame:
+    """Add each row's ``shard``, and the ``lot`` that orders it there."""
+    lot = F.xxhash64("group_key", "doc_id")
+    return rows.withColumns({"shard": _shard_number(first_keys), "lot": lot})
 
 
 def _first_keys(rows: DataFrame, shards: int) -> list[int]:
@@ -71,6 +94,8 @@ def _first_keys(rows: DataFrame, shards: int) -> list[int]:
     assumes that a span of several groups can be cut anywhere, and then has Spark divide the spans
     around such cuts. Once every cut lies between spans, the best case is a real one.
     """
+    if shards < 1:
+        raise ValueError("shards must be positive")
     spans = _span_totals(rows, F.lit(64 - _FIRST_BITS))
     while spans:
         bounds = [0, *accumulate(span.size for span in spans)]

@@ -2,10 +2,11 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.llm import queries, sharding
-from tallyhouse.llm.sharding import assign_shards
+from tallyhouse.llm.sharding import assign_shards, write_shards
 from tests.llm.brute_force import smallest_capacity
 from tests.support import configured, rows_of
 
@@ -45,6 +46,20 @@ def test_a_dominant_group_leaves_the_other_shards_balanced(spark, table):
         assert rows_of(assign_shards(docs.repartition(5), 20)) == placed
 
 
+def test_written_shards_hold_their_rows_in_slot_order(spark, table, tmp_path):
+    docs = table([(key, f"text {key % 150}") for key in range(200)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(docs, str(tmp_path / "shards"), 3)
+    written = [
+        (shard, key)
+        for shard in range(3)
+        for file in sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        for key in pq.read_table(file)["doc_id"].to_pylist()
+    ]
+    placed = rows_of(assign_shards(docs, 3), "shard", "slot", "doc_id")
+    assert written == [(shard, key) for shard, _, key in placed]
+
+
 def test_the_query_places_the_whole_sample(spark, sample_dir, sample_texts):
     found = queries.document_shards(spark, sample_dir)
     assert rows_of(found.drop("shard", "slot")) == sorted(
