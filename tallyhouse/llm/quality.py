@@ -68,7 +68,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     The other documents are compared with those of their language and source, null being a value
     like any other, by the Mahalanobis ``distance`` of their transformed statistics. A small source
     is judged with its whole language, and a small language with the whole corpus. If even that is
-    too small, the distance is null and the document is kept. Repeated rows count each time.
+    too small, the distance is null and the document is kept. Copies each get a verdict but count
+    once in an estimate, so a flood of them cannot become normal.
     """
     return _verdicts(docs, rules).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
@@ -98,8 +99,10 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         {"base_failed": failed, "vector": _vector()}
     )
 
-    passed = measured.where(~F.col("base_failed"))
-    members = passed.select("doc_id", "vector", F.explode(_peer_groups()).alias("group"))
+    passed = measured.where(~F.col("base_failed")).select("content", "origin", *STATISTICS)
+    members = stored(passed.distinct(), "peers").select(
+        "content", _vector().alias("vector"), F.explode(_peer_groups()).alias("group")
+    )
     estimates = robust_estimates(
         members, _DIMENSIONS, support=rules.support, min_rows=rules.min_group
     )

@@ -51,7 +51,7 @@ def test_a_document_is_judged_among_its_own_language_and_source(table):
     rows += [(300, text(300), "en", None), (301, text(301), None, None)]
     junk = [
         (-1, text(1, " | "), "en", "prose"),
-        (-2, text(2).upper(), "en", "prose"),
+        *[(-2, text(2).upper(), "en", "prose")] * 600,
         (-3, text(3, "$$$ "), "en", "tiny source"),
         (-4, text(4, "### "), "tiny language", None),
         (-5, "Too short.", "en", "prose"),
