@@ -36,7 +36,9 @@ _EDGE_MARKS = "!#$%&*+-@^_`~‘’…"
 # Counts of imagined documents: clean ones for every word, toxic ones for starter terms, and toxic
 # ones for the unseen misspellings of a term.
 _DOUBT, _STARTER_CREDIT, _MISSPELLING_CREDIT = 3, 20, 12
-_MIN_PRECISION = 0.4
+_MIN_PRECISION, _MIN_STEM_PRECISION = 0.4, 0.55
+_STEM_LENGTHS = (4, 5, 6)
+_MIN_STEM_FORMS = 3
 _FEATURES = ("evidence", "density", "strongest")
 # The intercept and the features' coefficients without labels, and how firmly they are held.
 _PRIOR = (-5.0, 1.0, 4.0, 1.0)
@@ -47,9 +49,9 @@ _PRIOR_STRENGTH = 0.2
 class ModelSize:
     """The bounds of a model, which has to fit into every task.
 
-    It has the ``terms`` words that best mark toxic texts, of which the strongest ``fuzzy_terms``
-    are matched despite misspellings, and it knows their commonest harmless ``lookalikes``. Its
-    curve is fitted on at most ``calibration_rows`` labelled rows.
+    It has the ``terms`` words, and as many stems, that best mark toxic texts. The strongest
+    ``fuzzy_terms`` words are matched despite misspellings, and it knows their commonest harmless
+    ``lookalikes``. Its curve is fitted on at most ``calibration_rows`` labelled rows.
     """
 
     terms: int = 2000
@@ -60,11 +62,19 @@ class ModelSize:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights from 0 to 1 for words, and by (edits, term) for misspellings not seen before."""
+    """Weights from 0 to 1 for words. Others weigh as their stem, or by their (edits, term)."""
 
     words: Mapping[str, float]
+    stems: Mapping[str, float]
     misspellings: Mapping[tuple[int, str], float]
 
+    def stem_weights(self, vocabulary: pa.Array) -> np.ndarray:
+        """For each word, the weight of the strongest stem with which it begins."""
+        stems, weights = pa.array([*self.stems], pa.string()), np.array([*self.stems.values(), 0])
+        starts = [pc.utf8_slice_codeunits(vocabulary, 0, length) for length in _STEM_LENGTHS]
+        found = [pc.index_in(start, stems).fill_null(-1).to_numpy() for start in starts]
+        return weights[np.array(found)].max(axis=0)
+
     def automaton(self) -> LexiconAutomaton:
         """A matcher for the terms that may be misspelled."""
         return LexiconAutomaton({term: edits for edits, term in sorted(self.misspellings)})
@@ -160,7 +170,21 @@ def _learn_lexicon(counts: DataFrame, starter_terms: Collection[str], size: Mode
             toxic, clean = record.get((edits, term), (0, 0))
             credit = _MISSPELLING_CREDIT * terms[term] / edits
             misspellings[edits, term] = _precision(toxic + credit, _DOUBT * clean) ** 2
-    return Lexicon(words | terms, misspellings)
+    return Lexicon(words | terms, _learn_stems(counts, size), misspellings)
+
+
+def _learn_stems(counts: DataFrame, size: ModelSize) -> dict[str, float]:
+    """Beginnings whose forms mark toxic texts together, though each may be too rare to tell."""
+    stems = F.array_distinct(F.array(*[F.left("word", F.lit(n)) for n in _STEM_LENGTHS]))
+    precision = _precision(F.sum("toxic"), F.sum("clean")).alias("precision")
+    best = (
+        counts.withColumn("stem", F.explode(stems))
+        .groupBy("stem")
+        .agg(precision, F.count_if(F.col("toxic") > 0).alias("forms"))
+        .where((F.col("precision") >= _MIN_STEM_PRECISION) & (F.col("forms") >= _MIN_STEM_FORMS))
+        .orderBy(F.desc("precision"), "stem")
+    )
+    return {row.stem: row.precision**2 for row in best.take(size.terms)}
 
 
 def _fit_curve(rows: np.ndarray) -> tuple[float, ...]:
@@ -239,7 +263,8 @@ def _find_hits(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[
         spellings = words.vocabulary.to_pylist()
         listed = np.array([lexicon.words.get(word, np.nan) for word in spellings])
         fuzzy = np.array([lexicon.misspellings.get(automaton.match(word), 0) for word in spellings])
-        weights = np.where(np.isnan(listed), fuzzy, listed)[words.codes]
+        unlisted = np.maximum(fuzzy, lexicon.stem_weights(words.vocabulary))
+        weights = np.where(np.isnan(listed), unlisted, listed)[words.codes]
 
         places = np.flatnonzero(weights)
         owners = np.searchsorted(words.offsets, places, "right") - 1
@@ -247,7 +272,7 @@ def _find_hits(lexicon: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[
         scores = weights[places] * factors
         total, strongest = np.bincount(owners, scores, len(chunk)), np.zeros(len(chunk))
         np.maximum.at(strongest, owners, scores)
-        is_misspelled = np.isnan(listed[words.codes[places]])
+        is_misspelled = (np.isnan(listed) & (fuzzy > 0))[words.codes[places]]
         kept = chunk.drop_columns("text")
         yield pa.record_batch(
             {

@@ -63,6 +63,14 @@ def test_labels_teach_new_terms_and_their_harmless_lookalikes(table):
     assert [score >= 0.3 for _, score in scores] == [True, True, False]
 
 
+def test_forms_that_are_each_seen_once_teach_their_stem(table):
+    labelled = [(" ".join(prose(seed, 40)), 0) for seed in range(100)]
+    labelled += [(f"snarg{ending} {' '.join(prose(ending, 40))}", 1) for ending in prose("end", 20)]
+    model = fit_toxicity(table(labelled, LABELLED))
+    scores = score_toxicity(table([(1, "snargling"), (2, "starling")]), model)
+    assert [score >= 0.3 for _, score in rows_of(scores, "doc_id", "score")] == [True, False]
+
+
 @pytest.fixture(scope="module")
 def sample_scores(spark, sample_dir):
     return rows_of(queries.toxicity_scores(spark, sample_dir), "doc_id", "held_out", "score")
