@@ -26,7 +26,7 @@ from tallyhouse.plans import staging
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, ENTITIES, Entity
 from tallyhouse.sources.landing import Drop
 from tallyhouse.sources.named_csv import read_named
-from tallyhouse.sources.store import Change, Snapshot
+from tallyhouse.sources.store import Change, Snapshot, clustered
 from tallyhouse.sources.tables import Tables, literal_table
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -229,6 +229,8 @@ def _promote(change: Change, is_faulty: Callable[[Entity], Column]) -> dict[Enti
     def write(entity: Entity) -> int:
         seen, faulty = Observation(), F.count_if(is_faulty(entity)).alias("faulty")
         rows = conform.typed_with_verdict(change.staged(entity), entity)
+        if change.tables[entity.table].partition_by:
+            rows = clustered(change, entity.table, rows)
         change.replace(entity.table, rows.observe(seen, faulty, *_totals(entity)).drop("fits"))
         totals = seen.get
         count = totals.pop("faulty")

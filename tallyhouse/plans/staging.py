@@ -8,7 +8,7 @@ together, so no restart can stage a file twice or skip it.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
 from datetime import date
 
@@ -20,9 +20,9 @@ from tallyhouse.concurrency import map_concurrently
 from tallyhouse.operators.inference import InferredColumn, apply_types, infer_columns
 from tallyhouse.operators.skew import spread_join
 from tallyhouse.operators.stack import stack, union_all
-from tallyhouse.schema import DAY, ENTITIES, TEXT, Entity
+from tallyhouse.schema import ENTITIES, TEXT, Entity
 from tallyhouse.sources import landing
-from tallyhouse.sources.landing import FILE, Drop
+from tallyhouse.sources.landing import FIELDS, FILE, Drop
 from tallyhouse.sources.named_csv import NamedFiles, read_named
 from tallyhouse.sources.store import BY_DROP, Change, Snapshot
 from tallyhouse.sources.tables import literal_table
@@ -34,8 +34,12 @@ BROKEN_LINES = "broken_lines"
 MALFORMED_FILES = "malformed_files"
 STAGED_FILES = "staged_files"
 
-# The columns that each of those tables has after the entity, the drop and the file.
-_NOTES = {STAGED_FILES: [], BROKEN_LINES: ["broken_line"], MALFORMED_FILES: ["fault"]}
+_FILE_COLUMNS = "entity string, drop_date date, file_name string"
+_NOTES = {
+    STAGED_FILES: _FILE_COLUMNS,
+    BROKEN_LINES: f"{_FILE_COLUMNS}, broken_line string",
+    MALFORMED_FILES: f"{_FILE_COLUMNS}, fault string",
+}
 _TABLES = [*[entity.staging_table for entity in ENTITIES], *_NOTES]
 INFERRED_COLUMNS_SCHEMA = (
     "drop_date date, entity string, column_name string, row_count bigint, null_count bigint, "
@@ -46,8 +50,8 @@ _MAX_COLUMNS = 10_000
 
 def inspect_archive(spark: SparkSession, archive: str) -> DataFrame:
     """The records of all entities and drops in one table, with fields named by position."""
-    records = {entity: landing.read_archive(spark, archive, entity) for entity in ENTITIES}
-    return _by_position(records, after=["broken_line"])
+    lines = landing.read_fields(spark, landing.list_drops(spark, archive))
+    return lines.where("NOT is_header").drop("is_header")
 
 
 def stage_drops(change: Change, drops: list[Drop]) -> int:
@@ -56,17 +60,19 @@ def stage_drops(change: Change, drops: list[Drop]) -> int:
     One scan and one write serve all tables: a file's header becomes its entry in ``staged_files``.
     """
     _prepare(change, as_text=True)
-    spark, seen = change.spark, Observation()
-    lines = union_all(
-        landing.read_records(spark, drops, entity, with_headers=True).selectExpr(
-            "*",
-            f"'{entity.name}' AS entity",
-            f"""CASE WHEN is_header THEN '{STAGED_FILES}'
-                WHEN broken_line IS NOT NULL THEN '{BROKEN_LINES}'
-                ELSE '{entity.staging_table}' END AS destination""",
-        )
-        for entity in ENTITIES
+    sources: dict[str, list[str]] = {}
+    for entity in ENTITIES:
+        for name, field in zip(entity.columns, FIELDS):
+            sources.setdefault(name, []).append(f"WHEN '{entity.name}' THEN {field}")
+    tables = [f"WHEN entity = '{e.name}' THEN '{e.staging_table}'" for e in ENTITIES]
+    lines = landing.read_fields(change.spark, drops).selectExpr(
+        *[f"CASE entity {' '.join(cases)} END AS {name}" for name, cases in sources.items()],
+        *("entity", *FILE, "broken_line"),
+        f"""CASE WHEN is_header THEN '{STAGED_FILES}'
+            WHEN broken_line IS NOT NULL THEN '{BROKEN_LINES}'
+            {" ".join(tables)} END AS destination""",
     )
+    seen = Observation()
     counts = [F.expr(f"count_if(destination = '{table}') AS {table}") for table in _TABLES]
     before, lines = staged_row_counts(change), _unstaged(change, drops, lines)
     change.distribute(lines.observe(seen, *counts), "destination", _TABLES)
@@ -108,10 +114,13 @@ def append_exports(warehouse: Warehouse, archive: str) -> DataFrame:
         map_concurrently(spark, stage, ENTITIES)
         change.append(STAGED_FILES, sound.files.select("entity", *FILE))
         change.append(MALFORMED_FILES, found.malformed(), replacing=_labels(drops))
-    staged = _by_position(records).withColumn("malformed", F.lit(False))
-    refused = found.malformed().drop("fault").withColumn("malformed", F.lit(True))
-    fields = [name for name in staged.columns if name.startswith("field_")]
-    return union_all([staged, refused]).select(*FILE, "entity", "malformed", *fields)
+    numbered = {
+        entity.name: rows.withColumnsRenamed(dict(zip(entity.columns, FIELDS)))
+        for entity, rows in records.items()
+    }
+    return union_all([stack("entity", numbered), found.malformed()]).select(
+        *FILE, "entity", F.isnotnull("fault").alias("malformed"), *FIELDS
+    )
 
 
 def clear_staging(change: Change, drop_date: date | None = None) -> None:
@@ -230,10 +239,7 @@ def report_missing(spark: SparkSession, drop: Drop) -> list[str]:
 def _prepare(change: Change, as_text: bool) -> None:
     """See that all tables exist and are stored by drop, and if asked that staging is text."""
     for table, columns in _NOTES.items():
-        schema = StructType().add("entity", TEXT).add("drop_date", DAY)
-        for name in ("file_name", *columns):
-            schema.add(name, TEXT)
-        change.create(table, schema, BY_DROP)
+        change.create(table, StructType.fromDDL(columns), BY_DROP)
         if change.tables[table].partition_by != BY_DROP:
             change.replace(table, change.read(table), BY_DROP)
     for entity in ENTITIES:
@@ -266,16 +272,6 @@ def _drops_with_new_files(change: Change, archive: str) -> list[Drop]:
     return [drop for drop in drops if drop.date in days]
 
 
-def _by_position(records: Mapping[Entity, DataFrame], after: Collection[str] = ()) -> DataFrame:
-    widest = max(len(entity.fields) for entity in ENTITIES)
-    fields = [f"field_{place}" for place in range(1, widest + 1)]
-    renamed = {
-        entity.name: rows.withColumnsRenamed(dict(zip(entity.columns, fields)))
-        for entity, rows in records.items()
-    }
-    return stack("entity", renamed).select(*FILE, "entity", *fields, *after)
-
-
 def _column_names(found: NamedFiles) -> dict[str, list[str]]:
     """By entity, the names in all its headers, in the order in which they first appear."""
     names = (

@@ -12,13 +12,13 @@ position. ``named_csv`` binds them by the header's names and lets a record span
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_fields import field_text, split_fields, without_carriage_return
@@ -27,6 +27,7 @@ from tallyhouse.sources import files
 from tallyhouse.sources.listing import files_below
 
 FILE = ["drop_date", "file_name"]
+FIELDS = [f"field_{place + 1}" for place in range(max(len(entity.fields) for entity in ENTITIES))]
 
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _ONLY_CSV = {"pathGlobFilter": "*.csv"}
@@ -70,13 +71,15 @@ def list_drops(spark: SparkSession, archive: str) -> list[Drop]:
 def landing_manifest(spark: SparkSession, location: str) -> DataFrame:
     """Every ``.csv`` file below a location, with its drop and size; no rows if there are none."""
     found = files_below(spark, location).where(F.col("path").endswith(".csv"))
-    return found.select(_drop_date("path"), _file_name("path"), "size_bytes")
+    return found.selectExpr(
+        f"{_drop_date('path')} AS drop_date", f"{_file_name('path')} AS file_name", "size_bytes"
+    )
 
 
 def entity_files(spark: SparkSession, drops: list[Drop]) -> DataFrame:
     """The ``drop_date`` and ``file_name`` of the entities' non-empty files. None is opened."""
     reader = spark.read.format("binaryFile").options(**_ONLY_CSV)
-    return reader.load(_patterns(spark, drops, ENTITIES)).select(*_origin(drops))
+    return reader.load(_patterns(spark, drops, ENTITIES)).selectExpr(*_origin(drops))
 
 
 def read_lines(spark: SparkSession, drops: list[Drop], entities: Iterable[Entity]) -> DataFrame:
@@ -88,16 +91,21 @@ def read_lines(spark: SparkSession, drops: list[Drop], entities: Iterable[Entity
     return _located(lines, drops)
 
 
-def read_records(
-    spark: SparkSession, drops: list[Drop], entity: Entity, *, with_headers: bool = False
-) -> DataFrame:
+def read_records(spark: SparkSession, drops: list[Drop], entity: Entity) -> DataFrame:
     """An entity's records in some drops, as text, from one scan of its files.
 
     ``drop_date``, ``file_name`` and ``broken_line`` follow. A line with the wrong number of fields
-    or an unclosed quote is kept whole in ``broken_line``, and its fields are null. ``with_headers``
-    adds each file's first line, marked as ``is_header``.
+    or an unclosed quote is kept whole in ``broken_line``, and its fields are null.
+    """
+    return _records(read_lines(spark, drops, [entity]), entity)
+
+
+def read_fields(spark: SparkSession, drops: list[Drop]) -> DataFrame:
+    """``read_records`` for all entities at once, with their ``entity`` and numbered ``FIELDS``.
+
+    Each file's first line is there too, marked as ``is_header``.
     """
-    return _parse(read_lines(spark, drops, [entity]), entity, with_headers)
+    return _parse(read_lines(spark, drops, ENTITIES), ENTITIES)
 
 
 def read_archive(spark: SparkSession, archive: str, entity: Entity) -> DataFrame:
@@ -109,7 +117,7 @@ def stream_archive(spark: SparkSession, archive: str, entity: Entity, **options:
     """An entity's records as its files land in an archive. ``options`` go to the file source."""
     pattern = f"{archive.rstrip('/')}/????-??-??/{_names(entity)}"
     lines = spark.readStream.options(**_ONLY_CSV, **options).text(pattern, lineSep="\n")
-    return _parse(_located(lines, []), entity, with_headers=False)
+    return _records(_located(lines, []), entity)
 
 
 def each_file_once(batch: DataFrame, archive: str, entity: Entity) -> DataFrame:
@@ -143,33 +151,29 @@ def _patterns(spark: SparkSession, drops: list[Drop], entities: Iterable[Entity]
 
 
 def _located(lines: DataFrame, drops: list[Drop]) -> DataFrame:
-    block = F.col("_metadata.file_block_start").alias("block")
-    return lines.select(F.col("value").alias("line"), *_origin(drops), block)
+    return lines.selectExpr("value AS line", *_origin(drops), "_metadata.file_block_start AS block")
 
 
-def _origin(drops: list[Drop]) -> list[Column]:
+def _origin(drops: list[Drop]) -> list[str]:
     """The drop and name of the file that a row is read from. A lone drop may have any folder."""
-    path = "_metadata.file_path"
-    encoded = _file_name(path)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return [
-        F.lit(drops[0].date).alias("drop_date") if len(drops) == 1 else _drop_date(path),
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_name"),
-    ]
+    day = f"DATE '{drops[0].date}'" if len(drops) == 1 else _drop_date("_metadata.file_path")
+    name = _file_name("_metadata.file_path")
+    decoded = f"IF(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    return [f"{day} AS drop_date", f"{decoded} AS file_name"]
 
 
-def _drop_date(path: str) -> Column:
+def _drop_date(path: str) -> str:
     """A file lies in its drop's folder, or one level further down in its entity's folder."""
-    tails = [F.substring_index(path, "/", -depth) for depth in (2, 3)]
-    days = [F.when(tail.substr(5, 1) == "-", tail.substr(1, 10).try_cast("date")) for tail in tails]
-    return F.coalesce(*days).alias("drop_date")
+    tails = [f"substring_index({path}, '/', -{depth})" for depth in (2, 3)]
+    days = [f"WHEN substring({t}, 5, 1) = '-' THEN try_cast(left({t}, 10) AS DATE)" for t in tails]
+    return f"CASE {' '.join(days)} END"
 
 
-def _file_name(path: str) -> Column:
-    name, with_folder = (F.substring_index(path, "/", -depth) for depth in (1, 2))
-    folder = F.substring_index(with_folder, "/", 1)
-    is_part = folder.endswith(".csv") | folder.isin([entity.name for entity in ENTITIES])
-    return F.when(is_part, with_folder).otherwise(name).alias("file_name")
+def _file_name(path: str) -> str:
+    tail = f"substring_index({path}, '/', -2)"
+    folder = f"substring_index({tail}, '/', 1)"
+    is_part = f"endswith({folder}, '.csv') OR {folder} IN {tuple(e.name for e in ENTITIES)}"
+    return f"IF({is_part}, {tail}, substring_index({tail}, '/', -1))"
 
 
 def _mark_headers(lines: DataFrame) -> DataFrame:
@@ -193,20 +197,34 @@ def _mark_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse(lines: DataFrame, entity: Entity, with_headers: bool) -> DataFrame:
-    lines = _mark_headers(lines).withColumn("line", without_carriage_return("line"))
-    lines = lines.where(f"IF(is_header, {with_headers}, line != '')")
-    # Generating the split keeps Spark from repeating it in every later filter.
-    split = lines.withColumn("split", F.explode(F.array(split_fields("line"))))
-    width = len(entity.columns)
-    return split.withColumn("fields", F.expr(f"IF(size(split) = {width}, split, NULL)")).select(
-        *[field_text(f"fields[{place}]").alias(name) for place, name in enumerate(entity.columns)],
-        *FILE,
-        F.expr("IF(fields IS NULL AND NOT is_header, line, NULL) AS broken_line"),
-        *["is_header"] * with_headers,
+def _parse(lines: DataFrame, entities: Collection[Entity]) -> DataFrame:
+    def by_entity(values: Iterable[object]) -> str:
+        names = [f"startswith(file_name, '{entity.name}')" for entity in entities]
+        return f"CASE {' '.join(map('WHEN {} THEN {!r}'.format, names, values))} END"
+
+    widths = [len(entity.fields) for entity in entities]
+    return (
+        _mark_headers(lines)
+        .withColumn("line", without_carriage_return("line"))
+        .where("is_header OR line != ''")
+        # Generating the split keeps Spark from repeating it in every later filter.
+        .withColumn("split", F.explode(F.array(split_fields("line"))))
+        .withColumn("fields", F.expr(f"IF(size(split) = {by_entity(widths)}, split, NULL)"))
+        .select(
+            *FILE,
+            F.expr(f"{by_entity(entity.name for entity in entities)} AS entity"),
+            *[field_text(f"get(fields, {n})").alias(FIELDS[n]) for n in range(max(widths))],
+            F.expr("IF(fields IS NULL AND NOT is_header, line, NULL) AS broken_line"),
+            "is_header",
+        )
     )
 
 
+def _records(lines: DataFrame, entity: Entity) -> DataFrame:
+    named = map("{} AS {}".format, FIELDS, entity.columns)
+    return _parse(lines, [entity]).where("NOT is_header").selectExpr(*named, *FILE, "broken_line")
+
+
 def _names(entity: Entity) -> str:
     return f"{{{entity.name},{entity.name}*.csv}}"
 

@@ -102,7 +102,7 @@ class Warehouse(TableStore):
 
     def _listing(self, paths: list[str], version: int) -> str:
         names = ", ".join(quoted_text(self._relative(path)) for path in paths)
-        return f"SELECT CAST(array({names}) AS ARRAY<STRING>) AS folders, {version} AS version"
+        return f"VALUES (CAST(array({names}) AS ARRAY<STRING>), {version}) AS t(folders, version)"
 
     def _add_folders(self, table: str, paths: set[str]) -> None:
         additions = " ".join(
