@@ -56,14 +56,9 @@ def robust_estimates(
     """
     if not 0.5 <= support <= 1:
         raise ValueError("support must lie between 0.5 and 1")
-    medians = [F.percentile_approx(F.col("vector")[axis], 0.5, 1000) for axis in range(dimensions)]
     unit = F.from_json(F.lit(str(np.eye(dimensions).ravel().tolist())), "array<double>")
-    start = (
-        rows.groupBy("group")
-        .agg(F.array(*medians).alias("center"), F.count("*").alias("rows"))
-        .where(F.col("rows") >= min_rows)
-        .select("group", "center", unit.alias("whitening"), F.lit(np.inf).alias("log_det"))
-    )
+    start = _medians(rows).where(F.col("rows") >= min_rows).drop("rows")
+    start = start.withColumns({"whitening": unit, "log_det": F.lit(np.inf)})
     estimates = stored(start, "estimates")
 
     sums = [f"sum(vector[{axis}])" for axis in range(dimensions)]
@@ -86,6 +81,23 @@ def robust_estimates(
     return estimates.select("group", "center", "whitening")
 
 
+def _medians(rows: DataFrame) -> DataFrame:
+    """Each group's ``rows``, and as ``center`` its medians, from histograms in tenths of a unit."""
+    in_order = F.sort_array(F.collect_list(F.struct("axis", "median")))
+    return (
+        rows.select("group", F.posexplode("vector").alias("axis", "value"))
+        .groupBy("group", "axis", (F.rint(F.col("value") * 10) / 10).alias("value"))
+        .count()
+        .groupBy("group", "axis")
+        .agg(
+            F.percentile("value", 0.5, F.col("count")).alias("median"),
+            F.sum("count").alias("rows"),
+        )
+        .groupBy("group")
+        .agg(in_order["median"].alias("center"), F.max("rows").alias("rows"))
+    )
+
+
 def _concentrate(dimensions: int, support: float, shells: pa.Table) -> pa.Table:
     """A group's next estimate. The shell on the border of the support counts in part."""
     moments = np.array(shells.sort_by("shell")["moments"].to_pylist())
