@@ -165,7 +165,8 @@ def _adaptive_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
     """The shared shingles of each set's chosen prefix, with their ``holders`` and ``cell``.
 
     A prefix costs a probe for each other holder of its shingles. At most one in ``m`` probes can
-    become a candidate, which costs the set's size to verify.
+    become a candidate, which costs the set's size to verify. Holders are counted in the longest
+    prefixes of all sets, so a set that shares too few of its own longest prefix has no link at all.
     """
     size, slack, place = F.col("size"), F.col("slack"), F.col("place")
     placed = F.posexplode("shingles").alias("place", "shingle")
@@ -186,11 +187,16 @@ def _adaptive_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
         priced = F.struct((probes + candidates * size).alias("cost"), F.lit(matches).alias("m"))
         return F.when(slack + matches <= size, priced)
 
-    cheapest = F.array_min(F.array(*map(option, range(1, rule.max_matches + 1))))
+    lengths = {min(1 << bit, rule.max_matches) for bit in range(rule.max_matches.bit_length() + 1)}
+    cheapest = F.array_min(F.array(*map(option, sorted(lengths))))
     typicality = F.sum(F.log("holders").cast("decimal(9,6)")).over(of_set) / (slack + 1)
-    return postings.withColumns(
-        {"matches": cheapest["m"], "typicality": typicality.cast("double")}
-    ).where(place < slack + F.col("matches"))
+    may_link = F.count("*").over(of_set) >= F.least(size - slack, F.lit(rule.max_matches))
+    choice = {"matches": cheapest["m"], "typicality": typicality.cast("double")}
+    return (
+        postings.withColumns({**choice, "may_link": may_link})
+        .where(F.col("may_link") & (place < slack + F.col("matches")))
+        .drop("may_link")
+    )
 
 
 def _cell_members(postings: DataFrame, rule: Similarity) -> DataFrame:

@@ -28,7 +28,7 @@ class Similarity:
 
     shingle_words: int = 5
     percent: int = 80
-    max_matches: int = 4
+    max_matches: int = 16
     counter_bits: int = 22
 
     def __post_init__(self) -> None:
