@@ -132,17 +132,10 @@ def _element(name: str, attribute_text: str, parent: Element) -> Element:
 
 
 def _without_furniture(page: Page) -> Page:
-    """Drop furniture, unless all landmarks lie in some: a form may wrap a whole page."""
-    covered = set()
+    wrappers, covered = _wrappers(page), set()
     for element in page.elements:
-        if element.is_furniture or element.parent in covered:
+        if element.parent in covered or element.is_furniture and element not in wrappers:
             covered.add(element)
-    landmarks = [e for e in page.elements if e.is_landmark and not e.is_furniture]
-    if landmarks and covered.issuperset(landmarks) and _is_mostly(page, covered):
-        wrapper = landmarks[0]
-        while wrapper := wrapper.parent:
-            wrapper.is_furniture = False
-        return _without_furniture(page)
     tokens = []
     for token in page.tokens:
         if token.element not in covered:
@@ -152,6 +145,18 @@ def _without_furniture(page: Page) -> Page:
     return Page(tokens, [element for element in page.elements if element not in covered])
 
 
-def _is_mostly(page: Page, elements: set[Element]) -> bool:
-    sizes = [(len(token.text), token.element) for token in page.tokens if token.text]
-    return 4 * sum(size for size, at in sizes if at not in elements) < sum(s for s, _ in sizes)
+def _wrappers(page: Page) -> set[Element]:
+    """Elements that hold the title or main part and nearly all text, whatever they are called.
+
+    A form may enclose a whole page, and a layout may be named after its sidebar.
+    """
+    sizes, around_main = Counter(), set()
+    for token in page.tokens:
+        if token.text:
+            sizes[token.element] += len(token.text)
+    for element in reversed(page.elements[1:]):
+        sizes[element.parent] += sizes[element]
+        if element.name in ("h1", "main") or element in around_main:
+            around_main |= {element, element.parent}
+    total = sizes[page.elements[0]]
+    return {e for e in around_main if e.name != "header" and 4 * sizes[e] > 3 * total}

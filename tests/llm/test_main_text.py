@@ -45,6 +45,8 @@ def test_furniture_is_left_out_wherever_it_stands(table):
         f"<div>We would like to store a few things on your device.</div><div><h1>T</h1><p>{STORY}"
         "</div><div><p>Ada</p><p>Thanks for this, it was a good read.</p></div>": f"T {STORY}",
         f"&#{'0' * 5000}65;&#{'9' * 5000};": "A\ufffd",
+        f"<div class=sidebar-left><h1>T</h1><p>{STORY}<aside>x</aside></div>": f"T {STORY}",
+        "<section class=comments><article>Nothing but a comment</article></section>": "",
         "Just text": "Just text",
         "<nav>Only a menu</nav>": "",
         "": "",
