@@ -104,9 +104,9 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, cache: str) -> DataFrame
         "digest", "n_tokens", F.lit(True).alias("cached")
     )
     if not misses.isEmpty():
-        texts = docs.select(identity(), text_of()).join(misses, "identity")
-        fresh = texts.dropDuplicates(["identity"]).select("digest", "text")
-        fresh = stored(fresh.mapInArrow(partial(_encode, tokenizer), _CACHE_SCHEMA), "counts")
+        texts = docs.select(identity(), text_of()).join(misses, "identity").drop("identity")
+        encoded = texts.mapInArrow(partial(_encode, tokenizer), _CACHE_SCHEMA)
+        fresh = stored(encoded.distinct(), "counts")
         fresh.hint("rebalance").write.mode("append").parquet(folder)
         counts = counts.unionByName(fresh.withColumn("cached", F.lit(False)))
     return spread_join(digests, counts, ["digest"]).select(
@@ -124,7 +124,7 @@ def _encode(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     count, remembered = tokenizer.counter(), {}
-    for chunk in chunks(batches):
+    for chunk in chunks(map(_without_repeats, batches)):
         if tokenizer.wordwise:
             words = split_words(chunk["text"])
             totals = words.sum_per_text(_word_counts(words.vocabulary, count, remembered))
@@ -133,6 +133,12 @@ def _encode(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch({"digest": chunk["digest"], "n_tokens": pa.array(totals, pa.int64())})
 
 
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows that are equal in id and text are all fetched; dropping them here saves a shuffle."""
+    _, firsts = np.unique(batch["digest"].dictionary_encode().indices, return_index=True)
+    return batch if len(firsts) == len(batch) else batch.take(firsts)
+
+
 def _word_counts(vocabulary: pa.Array, count: Counter, remembered: dict[str, int]) -> np.ndarray:
     """The tokens of each word. Frequent words come early, so the first ones are remembered."""
     words = vocabulary.to_pylist()
