@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.scratch import materialize
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A step frees its shuffle files when it ends, and hands texts to Python a few megabytes at a time.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 MAX_LOOKUP_ROWS = "spark.tallyhouse.llm.maxLookupRows"
 
 
@@ -39,14 +44,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to the shared working space, free the shuffles behind them and read them back."""
+    """Compute rows into the shared working space, and read them from there."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with ExitStack() as undo:
+        for name, value in _STEP_SETTINGS.items():
+            if (before := settings.get(name)) != value:
+                undo.callback(settings.set, name, before)
+                settings.set(name, value)
         return materialize(rows, purpose)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:

@@ -19,11 +19,14 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into a few megabytes of text, which bounds a task's memory."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).to_numpy()
-        numbers = np.cumsum(sizes, dtype=np.int64) // _CHUNK_BYTES
-        for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(sizes)]):
+        starts = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        parts = round(starts[-1] / _CHUNK_BYTES)
+        numbers = starts[:-1] * parts // (starts[-1] + 1)
+        for start, end in pairwise([0, *np.flatnonzero(np.diff(numbers)) + 1, len(batch)]):
             if end > start:
                 yield batch.slice(start, end - start)
+    # The worker outlives the task, and would sit on these buffers while the JVM needs the memory.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
