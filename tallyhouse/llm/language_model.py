@@ -1,8 +1,8 @@
 """Scoring documents by how much better a target n-gram model predicts them than the corpus's own.
 
-The count tables grow with the corpus and are never in one place. Texts are stored as *blocks* of
-word ids. Each block sends its distinct n-grams, already counted, to the *shards* that own them; a
-shard adds them up and answers each block with the totals of the n-grams that it sent.
+The vocabulary and the count tables grow with the corpus and are never in one place. Texts are read
+once and stored as *blocks* of a few megabytes. A join gives each block the ids of its words. The
+block then sends out its distinct n-grams, already counted, and gets their totals back.
 """
 
 from __future__ import annotations
@@ -10,25 +10,24 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.frames import doc_id, shuffle_partitions, stored, text_of
+from tallyhouse.llm.block_counts import MESSAGES, Tally, pack, unpack
+from tallyhouse.llm.frames import as_lookup, doc_id, stored, text_of, with_total_before
 from tallyhouse.llm.words import chunks, offsets_of, split_words
 
-# Ids fit 16 bits and are never 0, so n-grams of up to four words have distinct 64-bit keys.
-_ID_BITS = 16
+# No id is 0, so n-grams of different lengths have different keys.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
-_MAX_VOCABULARY = (1 << _ID_BITS) - _FIRST_WORD
-_NGRAMS_PER_SHARD = 2_000_000
-_SCATTER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCKS = "doc_ids array<long>, in_target array<boolean>, ids binary, tokens array<long>"
+_BLOCKS = (
+    "doc_ids array<long>, in_target array<boolean>, codes binary, words binary, "
+    "target_tokens long, tokens long"
+)
+_WORDS = "block long, code long, word long, in_target long"
 _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss double, score double"
 
 
@@ -36,21 +35,18 @@ _SCORES = "doc_id long, n_tokens long, target_loss double, background_loss doubl
 class NgramModel:
     """What the target and the background model have in common.
 
-    The vocabulary is the ``vocabulary_size`` commonest words that the target holds at least
-    ``min_count`` times; every other word is counted and scored as one unknown word. Each order is
-    smoothed by ``prior`` observations drawn from the order below, and single words by adding one.
+    The vocabulary is every word that the target holds at least ``min_count`` times; all other
+    words are counted and scored as one unknown word. Each order is smoothed by ``prior``
+    observations drawn from the order below, and single words by adding one.
     """
 
     order: int = 2
-    vocabulary_size: int = 65_000
     min_count: int = 2
     prior: float = 1000.0
 
     def __post_init__(self) -> None:
-        if not 1 <= self.order <= 64 // _ID_BITS or self.prior <= 0:
-            raise ValueError("order must lie between 1 and 4, and prior must be positive")
-        if not 0 <= self.vocabulary_size <= _MAX_VOCABULARY:
-            raise ValueError(f"vocabulary_size must lie between 0 and {_MAX_VOCABULARY}")
+        if min(self.order, self.min_count, self.prior) <= 0:
+            raise ValueError("order, min_count and prior must be positive")
 
 
 def cross_entropy_difference(
@@ -64,155 +60,135 @@ def cross_entropy_difference(
     Lewis, ACL 2010). A document's own counts are left out while it is scored, so belonging to the
     target is no advantage; its copies do count.
 
-    Tokens are the lower-cased words between ASCII white space and one end mark, so an empty text
-    has one token. Without a target all words are unknown and the target model is uniform.
+    Tokens are the lower-cased words between ASCII white space and one end mark, so a null or empty
+    text has one token. Words and n-grams are compared by 64-bit keys. Without a target all words
+    are unknown and the target model is uniform. An empty table gives an empty result.
     """
     flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
-    texts = docs.select(doc_id(), flag, text_of())
-    vocabulary = _vocabulary(texts.where("in_target"), model)
-    blocks = texts.mapInArrow(partial(_encode, vocabulary), _BLOCKS)
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "blocks")
-    sums = blocks.agg(*[F.sum(F.col("tokens")[side]) for side in range(2)]).first()
-    totals = np.array([total or 0 for total in sums])
-
-    ngrams = int(totals[1]) * max(model.order - 1, 1)
-    shards = max(shuffle_partitions(docs.sparkSession), ngrams // _NGRAMS_PER_SHARD)
-    message = "block long, shard long, numbers binary"
-    answers = (
-        blocks.mapInArrow(partial(_ask, model, shards), message)
-        .groupBy("shard")
-        .applyInArrow(_answer, message)
-    )
-    score = partial(_score, model, shards, totals, len(vocabulary) + 2)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, _SCORES)
-
-
-def _vocabulary(target: DataFrame, model: NgramModel) -> list[str]:
-    counts = target.select("text").mapInArrow(_count_words, "word string, count long")
-    commonest = (
-        counts.groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= model.min_count)
-        .orderBy(F.desc("count"), "word")
-        .limit(model.vocabulary_size)
-    )
-    return sorted(word for (word,) in stored(commonest.select("word"), "vocabulary").collect())
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = docs.select(doc_id(), flag, text_of()).mapInArrow(_encode, _BLOCKS)
+    # The hash of a single long is one-to-one, so names are both distinct and evenly spread.
+    name = F.xxhash64(F.monotonically_increasing_id())
+    blocks = stored(blocks.withColumn("block", name), "blocks")
+    n_blocks, *sums = blocks.agg(F.count("*"), F.sum("target_tokens"), F.sum("tokens")).first()
+    tally, totals = Tally.for_blocks(n_blocks), np.array([total or 0 for total in sums])
+
+    words = blocks.select("block", "words").mapInArrow(_list_words, _WORDS)
+    vocabulary = _vocabulary(words, model)
+    symbols = vocabulary.count() + 2
+    known = words.join(as_lookup(vocabulary), "word").select("block", "code", "id")
+    known = stored(known.groupBy("block").applyInArrow(_pack_ids, "block long, ids binary"), "ids")
+    blocks = blocks.select("block", "doc_ids", "in_target", "codes").join(known, "block", "left")
+
+    answers = tally.answers(blocks.mapInArrow(partial(_ask, model, tally, symbols), MESSAGES))
+    score = partial(_score, model, tally, totals, symbols)
+    return blocks.groupBy("block").cogroup(answers).applyInArrow(score, _SCORES)
+
+
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block. Codes from 1 stand for its distinct words, and 0 ends each text."""
     for chunk in chunks(batches):
         words = split_words(pc.utf8_lower(chunk["text"]))
-        yield pa.record_batch({"word": words.vocabulary, "count": np.bincount(words.codes)})
-
-
-def _encode(vocabulary: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block, in which a boundary mark follows the word ids of each text."""
-    known = pa.array(vocabulary, pa.string())
-    for chunk in chunks(batches):
-        words = split_words(pc.utf8_lower(chunk["text"]))
-        ranks = pc.index_in(words.vocabulary, known).fill_null(_UNKNOWN - _FIRST_WORD).to_numpy()
-        ids = np.insert(ranks[words.codes] + _FIRST_WORD, words.offsets[1:], _BOUNDARY)
+        codes = np.insert(words.codes + 1, words.offsets[1:], 0)
         in_target = chunk["in_target"].to_numpy(zero_copy_only=False)
+        hashes = words.vocabulary_hashes().view(np.int64)
+        counts = np.bincount(words.codes[in_target[words.owners()]], minlength=len(hashes))
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(chunk)], chunk["doc_id"]),
                 "in_target": [in_target],
-                "ids": [_pack(ids)],
-                "tokens": [[int((words.counts + 1)[in_target].sum()), len(ids)]],
+                "codes": [pack(codes)],
+                "words": [pack(np.concatenate((hashes, counts)))],
+                "target_tokens": [int((words.counts + 1)[in_target].sum())],
+                "tokens": [len(codes)],
             }
         )
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, byte plane by byte plane, so that their empty high bytes compress away."""
-    planes = numbers.astype("<u8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's distinct words, with how often its target texts hold them."""
+    for batch in batches:
+        for name, packed in zip(batch["block"].to_pylist(), batch["words"]):
+            hashes, counts = unpack(packed.as_py()).view(np.int64).reshape(2, -1)
+            columns = [np.full(len(hashes), name), np.arange(len(hashes)) + 1, hashes, counts]
+            yield pa.record_batch(columns, ["block", "code", "word", "in_target"])
+
+
+def _vocabulary(words: DataFrame, model: NgramModel) -> DataFrame:
+    """Each known ``word`` with its ``id``. Ids have no gaps, which keeps n-gram keys short."""
+    frequent = (
+        words.where(F.col("in_target") > 0)
+        .groupBy("word")
+        .agg(F.sum("in_target").alias("count"))
+        .where(F.col("count") >= model.min_count)
+    )
+    frequent = stored(frequent.select("word", F.lit(0).alias("group")), "frequent")
+    numbered = with_total_before(frequent, "group", "word", F.lit(1))
+    word_id = (F.col("total_before") + _FIRST_WORD).alias("id")
+    return stored(numbered.select("word", word_id), "vocabulary")
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+def _pack_ids(known: pa.Table) -> pa.Table:
+    known = known.sort_by("code")
+    steps = np.diff(known["code"].to_numpy(), prepend=0)
+    ids = pack(np.concatenate((steps, known["id"].to_numpy())))
+    return pa.table({"block": known["block"].slice(0, 1), "ids": [ids]})
 
 
 class _Block:
     """The tokens of a stored block."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, number: int) -> None:
-        self.ids = _unpack(rows["ids"][number].as_py())
-        self.lengths = np.diff(np.flatnonzero(self.ids == _BOUNDARY), prepend=-1)
+        codes = unpack(rows["codes"][number].as_py()).view(np.int64)
+        ids = np.full(codes.max() + 1, _UNKNOWN, np.uint64)
+        ids[0] = _BOUNDARY
+        if known := rows["ids"][number].as_py():
+            steps, word_ids = unpack(known).reshape(2, -1)
+            ids[np.cumsum(steps)] = word_ids
+        self.ids = ids[codes]
+        self.lengths = np.diff(np.flatnonzero(codes == 0), prepend=-1)
         self.starts = offsets_of(self.lengths)[:-1]
         self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
         self.in_target = np.array(rows["in_target"][number].as_py())[self.owners]
 
-    def ngrams(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    def ngrams(self, order: int, symbols: int) -> Iterator[tuple[np.ndarray, ...]]:
         """For each order: the tokens that end an n-gram, the distinct keys, and each one's key.
 
+        A key has the ids as its digits, in an odd base so that none is lost if it wraps around.
         A text's first word follows a boundary mark, and no n-gram reaches further back.
         """
         places = np.arange(len(self.ids)) - self.starts[self.owners]
-        keys = np.zeros_like(self.ids)
+        keys, base = np.zeros_like(self.ids), np.uint64((symbols + 1) | 1)
         for history in range(order):
-            keys = (np.roll(keys, 1) << np.uint64(_ID_BITS)) | self.ids
+            keys = np.roll(keys, 1) * base + self.ids
             ends = np.flatnonzero(places >= history - 1)
             yield ends, *np.unique(keys[ends], return_inverse=True)
 
 
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order in which keys are sent, and the shard of each in that order."""
-    owners = ((keys * _SCATTER) >> np.uint64(32)) % np.uint64(shards)
-    order = np.argsort(owners.astype(np.min_scalar_type(shards)), kind="stable")
-    return order, owners[order].astype(np.int64)
-
-
 def _ask(
-    model: NgramModel, shards: int, batches: Iterator[pa.RecordBatch]
+    model: NgramModel, tally: Tally, symbols: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Per block and shard: the steps between its keys, their target counts and their counts."""
+    """Each block's n-grams, with their counts in its target texts and in all its texts."""
     for batch in batches:
         for number, name in enumerate(batch["block"].to_pylist()):
             block, tables = _Block(batch, number), []
-            for ends, keys, which in block.ngrams(model.order):
+            for ends, keys, which in block.ngrams(model.order, symbols):
                 in_target = np.bincount(which[block.in_target[ends]], minlength=len(keys))
                 tables.append([keys.view(np.int64), in_target, np.bincount(which)])
             table = np.hstack(tables).view(np.uint64)
-            order, owners = _by_shard(table[0], shards)
-            addressees, firsts = np.unique(owners, return_index=True)
-            parts = np.split(table[:, order], firsts[1:], axis=1)
-            for part in parts:
-                part[0, 1:] = np.diff(part[0])
-            numbers = [_pack(part.ravel()) for part in parts]
-            yield pa.record_batch(
-                {"block": [name] * len(parts), "shard": addressees, "numbers": numbers}
-            )
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    """Replace the counts of a shard's requests by their totals."""
-    parts = [_unpack(numbers.as_py()).reshape(3, -1) for numbers in requests["numbers"]]
-    keys = pa.array(np.concatenate([np.cumsum(part[0]) for part in parts]))
-    which = keys.dictionary_encode().indices.to_numpy()
-    totals = np.array(
-        [np.bincount(which, np.concatenate([part[side] for part in parts])) for side in (1, 2)]
-    )
-    bounds = pairwise(offsets_of([part.shape[1] for part in parts]))
-    numbers = [_pack(totals[:, which[start:end]].ravel()) for start, end in bounds]
-    return requests.drop_columns("numbers").append_column("numbers", pa.array(numbers))
+            yield from tally.requests(name, table[0], table[1:]).to_batches()
 
 
 def _score(
     model: NgramModel,
-    shards: int,
+    tally: Tally,
     totals: np.ndarray,
     symbols: int,
     rows: pa.Table,
     answers: pa.Table,
 ) -> pa.Table:
     block = _Block(rows, 0)
-    ngrams = list(block.ngrams(model.order))
-    order, _ = _by_shard(np.concatenate([keys for _, keys, _ in ngrams]), shards)
-    answered = answers.sort_by("shard")["numbers"].to_pylist()
-    counts = np.empty((2, len(order)))
-    counts[:, order] = np.hstack([_unpack(numbers).reshape(2, -1) for numbers in answered])
+    ngrams = list(block.ngrams(model.order, symbols))
+    counts = tally.totals(np.concatenate([keys for _, keys, _ in ngrams]), answers)
 
     # Arrays have a row for the target and one for the background, and a column per token.
     is_member = np.array([block.in_target, np.ones_like(block.in_target)])

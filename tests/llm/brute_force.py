@@ -120,8 +120,7 @@ def model_losses(rows, model):
     """Target and background loss by id, for rows of id, text and membership of the target."""
     words = {key: WORD.findall((text or "").lower()) for key, text, _ in rows}
     in_target = Counter(word for key, _, member in rows if member for word in words[key])
-    ranked = sorted(in_target, key=lambda word: (-in_target[word], word))
-    known = {word for word in ranked[: model.vocabulary_size] if in_target[word] >= model.min_count}
+    known = {word for word, count in in_target.items() if count >= model.min_count}
     tokens = {key: [0, *(w if w in known else 1 for w in own), 0] for key, own in words.items()}
 
     def ngrams(key):

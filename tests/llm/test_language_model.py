@@ -3,30 +3,51 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import block_counts, queries
 from tallyhouse.llm.language_model import NgramModel, cross_entropy_difference
 from tests.llm.brute_force import model_losses
 from tests.support import rows_of
 from tests.test_models import area_under_roc
 
 
-@pytest.mark.parametrize("order, has_target", [(1, True), (2, True), (4, True), (3, False)])
-def test_losses_equal_brute_force(table, order, has_target):
-    draw = random.Random(order)
-    words = ["the", "The", "a", "É", "é", "cat", "sat", "on", "mat", "rare", "odd"]
-    texts = [" ".join(draw.choices(words, k=draw.randrange(30))) for _ in range(24)]
-    texts += [None, "", " ", texts[0], "once"]
-    rows = [(key, text, [has_target, False, None][key % 3]) for key, text in enumerate(texts)]
-    model = NgramModel(order, vocabulary_size=7, prior=5.0)
-    docs = table(rows, "doc_id long, text string, good boolean").repartition(4)
+def assert_equal_to_brute_force(table, rows, model, partitions=4):
+    docs = table(rows, "doc_id long, text string, good boolean").repartition(partitions)
     expected = model_losses(rows, model)
     assert rows_of(cross_entropy_difference(docs, F.col("good"), model)) == [
         pytest.approx((key, len((text or "").split()) + 1, target, background, target - background))
-        for key, text in enumerate(texts)
+        for key, text, _ in rows
         for target, background in [expected[key]]
     ]
 
 
+def small_corpus(seed, has_target=True):
+    draw = random.Random(seed)
+    words = ["the", "The", "a", "É", "é", "cat", "sat", "on", "mat", "rare", "odd"]
+    texts = [" ".join(draw.choices(words, k=draw.randrange(30))) for _ in range(24)]
+    texts += [None, "", " ", texts[0], "once"]
+    return [(key, text, [has_target, False, None][key % 3]) for key, text in enumerate(texts)]
+
+
+@pytest.mark.parametrize("order, has_target", [(1, True), (2, True), (4, True), (3, False)])
+def test_losses_equal_brute_force(table, order, has_target):
+    model = NgramModel(order, min_count=10, prior=5.0)
+    assert_equal_to_brute_force(table, small_corpus(order, has_target), model)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_counts_that_are_summed_in_several_levels_give_the_same_losses(table, monkeypatch):
+    monkeypatch.setattr(block_counts, "_MAX_FAN", 3)
+    rows = small_corpus(7)
+    assert_equal_to_brute_force(table, rows, NgramModel(3, min_count=10), partitions=len(rows))
+
+
+def test_a_large_vocabulary_is_used_whole(table):
+    words = [f"w{number}" for number in range(70_000)]
+    texts = map(" ".join, [words, words, words[::-40]])
+    rows = [(key, text, key < 2) for key, text in enumerate(texts)]
+    assert_equal_to_brute_force(table, rows, NgramModel(order=4))
+
+
 def test_junk_scores_higher_than_good_documents(spark, sample_dir, sample_labels, sample_texts):
     scores = dict(rows_of(queries.language_model_scores(spark, sample_dir), "doc_id", "score"))
     assert scores.keys() == sample_texts.keys()
