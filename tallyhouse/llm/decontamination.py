@@ -42,8 +42,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     for one item, the earliest of equals: ``item_id``, ``first_word``, ``distance`` in bits and
     ``similarity``. Words are runs of letters and digits, in lower case. A shingle weighs less the
     more items hold it, so shared instructions count for little. Items and texts shorter than a
-    shingle match nothing, and a text shorter than an item is one window. Rows that share an id
-    share their leaks.
+    shingle match nothing, and a text shorter than an item is one window. Each row is judged by its
+    own text, also where rows share an id or have none.
     """
     leak = F.struct("item_id", "first_word", "distance", "similarity")
     per_document = (
@@ -119,8 +119,8 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int) -> DataFram
 
 
 def _document() -> Column:
-    """What a row is known by: its id, or failing that its text."""
-    return F.coalesce(doc_id(), F.xxhash64(text_of())).alias("document")
+    """What a row is known by, even where ids are null or used twice."""
+    return F.xxhash64(doc_id(), text_of()).alias("document")
 
 
 def _best_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
@@ -129,15 +129,14 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> Data
     places = stored(_possible_windows(texts, items, rule), "places")
     suspects = stored(places.select("document").distinct(), "suspects")
     texts = texts.join(as_lookup(suspects), "document", "left_semi")
-    texts = texts.withColumn("text_hash", F.xxhash64("text"))
-    terms = _term_sequences(texts, ["document", "text_hash"], weights, rule)
+    terms = _term_sequences(texts, ["document"], weights, rule)
 
     first_word, size = F.col("first_word"), F.col("size")
     wanted = places.groupBy("document").agg(F.collect_list(F.struct(first_word, size)).alias("at"))
-    window = ["document", "text_hash", "first_word", "size"]
+    window = ["document", "first_word", "size"]
     windows = (
         terms.join(wanted, "document")
-        .select("document", "text_hash", "terms", F.inline("at"))
+        .select("document", "terms", F.inline("at"))
         .where(first_word <= F.greatest(F.size("terms") - size, F.lit(0)))
         .select(*window, F.array_distinct(F.slice("terms", first_word + 1, size)).alias("terms"))
     )

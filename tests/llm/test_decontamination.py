@@ -88,6 +88,13 @@ def test_case_and_punctuation_hide_nothing_and_clean_rows_stay(table):
     assert rows_of(kept, "doc_id", "text") == [(None, clean), (2, None)]
 
 
+def test_a_clean_text_stays_though_it_shares_its_id_with_a_leak(table):
+    item, clean = " ".join(prose("item", 20)), " ".join(prose("clean", 50))
+    docs, benchmark = table([(1, item), (1, clean)]), table([(7, item)], ITEMS)
+    assert rows_of(drop_contaminated(docs, benchmark), "doc_id", "text") == [(1, clean)]
+    assert rows_of(find_leaks(docs, benchmark), "doc_id", "contaminated") == [(1, False), (1, True)]
+
+
 def test_the_query_finds_the_items_in_the_sample(spark, sample_dir, sample_texts):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()
     assert dict(rows_of(queries.benchmark_leaks(spark, sample_dir), "doc_id", "contaminated")) == {

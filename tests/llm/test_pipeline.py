@@ -96,7 +96,7 @@ def test_every_row_gets_one_result(odd_runs, query):
     [
         (corpus_pipeline.quality_rules, [1, 4, 5, 6, 7, 8, 9]),
         (corpus_pipeline.near_duplicates, [0, 1, 2, 3, 4, 8, 9, 10]),
-        (corpus_pipeline.decontamination, [0, 1, 2, 3, 4, 5, 6, 9, 10]),
+        (corpus_pipeline.decontamination, [0, 1, 2, 3, 4, 5, 6, 7, 9, 10]),
     ],
 )
 def test_filters_keep_the_right_rows_with_all_their_columns(odd_runs, stage, kept):
