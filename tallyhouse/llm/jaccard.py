@@ -56,6 +56,26 @@ class JaccardJoin:
         tiles = self._with_sets(_block_pairs(self._cells.withColumn("settled", F.lit(False))))
         return tiles.applyInArrow(lambda tile: _tile_pairs(rule, tile), _PAIRS).distinct()
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id`` and ``n_links``, the number of other rows that it links to, for every row.
+
+        Equal sets are counted and not paired, but all ``pairs`` of different sets are visited.
+        """
+        linkable = (F.col("n_shingles") > 0) & F.isnotnull("doc_id")
+        copies = stored(self.membership.where(linkable).groupBy("representative").count(), "copies")
+        ends = "stack(2, left_id, right_id, right_id, left_id) AS (own, representative)"
+        links = stored(self.pairs(), "pairs").selectExpr(ends)
+        counts = (
+            spread_join(links, copies, ["representative"], "inner")
+            .select(F.col("own").alias("representative"), "count")
+            .unionByName(copies)
+            .groupBy("representative")
+            .agg((F.sum("count") - 1).alias("n_links"))
+        )
+        n_links = F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links")
+        rows = spread_join(self.membership, stored(counts, "link-counts"), ["representative"])
+        return rows.select("doc_id", n_links)
+
     def components(self) -> DataFrame:
         """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
         stars = self._spanning_stars()

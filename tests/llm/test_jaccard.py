@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -35,6 +36,14 @@ def test_links_and_groups_equal_brute_force(table, monkeypatch, width, percent):
     assert rows_of(join.pairs()) == [(*pair, expected[pair]) for pair in sorted(expected)]
 
 
+def test_link_counts_equal_brute_force(table):
+    texts = tangled_texts()
+    pairs = links({key: shingle_set(text, 5) for key, text in texts.items()}, 80)
+    expected = Counter(key for pair in pairs for key in pair)
+    found = jaccard_join(table([(None, texts[0]), *texts.items()])).link_counts()
+    assert rows_of(found) == [(None, 0), *[(key, expected[key]) for key in texts]]
+
+
 def test_the_threshold_itself_links(table):
     first, second = prose(1, 103), prose(2, 103)
     texts = map(" ".join, [first, first[:88], second, second[:87]])
