@@ -18,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
-from tallyhouse.llm.words import offsets_of
+from tallyhouse.llm.words import offsets_of, sorted_with_order
 
 MESSAGES = "sender long, node long, n_keys long, numbers binary"
 # With more receivers than this, a block's messages would be too short to pack well.
@@ -27,15 +27,20 @@ _SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers, byte plane by byte plane, so that their empty high bytes compress away."""
-    planes = numbers.astype("<u8").reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Whole numbers, compressed byte plane by byte plane, without the planes that none uses."""
+    numbers = numbers.astype("<u8")
+    width = max((int(numbers.max(initial=0)).bit_length() + 7) // 8, 1)
+    planes = numbers.reshape(-1, 1).view(np.uint8).T[:width]
+    return bytes([width]) + zstandard.compress(planes.ravel(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers that were packed, flat and unsigned."""
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
-    return planes.T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    for place, plane in enumerate(planes):
+        numbers[:, place] = plane
+    return numbers.view("<u8").ravel()
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,7 @@ class Tally:
         order, digits = self._by_digit(keys, level)
         digits, firsts = np.unique(digits, return_index=True)
         table = np.vstack([keys, counts.astype(np.uint64)])
-        parts = np.split(table[:, order], firsts[1:], axis=1)
+        parts = np.split(table.take(order, axis=1), firsts[1:], axis=1)
         for part in parts:
             part[0, 1:] = np.diff(part[0])
         own, unit = sender % self.fan**self.levels, self.fan**level
@@ -106,7 +111,8 @@ class Tally:
         order, _ = self._by_digit(keys, level)
         answered = np.hstack(_tables(answers.sort_by("node")))
         totals = np.empty(answered.shape, np.int64)
-        totals[:, order] = answered
+        for total, row in zip(totals, answered.view(np.int64)):
+            total[order] = row
         return totals
 
     def _by_digit(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,14 +129,18 @@ class _Inbox:
     def __init__(self, requests: pa.Table) -> None:
         self._requests, self._tables = requests, _tables(requests)
         asked = np.concatenate([np.cumsum(table[0]) for table in self._tables])
-        self.keys, self._which = np.unique(asked, return_inverse=True)
+        asked, order = sorted_with_order(asked)
+        is_first = np.concatenate(([True], asked[1:] != asked[:-1]))
+        self.keys, self._which = asked[is_first], np.empty_like(order)
+        self._which[order] = np.cumsum(is_first) - 1
 
     def sums(self) -> np.ndarray:
         return np.array([np.bincount(self._which, row) for row in np.hstack(self._tables)[1:]])
 
     def replies(self, totals: np.ndarray) -> pa.Table:
         bounds = pairwise(offsets_of(self._requests["n_keys"].to_numpy()))
-        numbers = [pack(totals[:, self._which[start:end]].ravel()) for start, end in bounds]
+        asked = totals.take(self._which, axis=1)
+        numbers = [pack(asked[:, start:end].ravel()) for start, end in bounds]
         return self._requests.drop_columns("numbers").append_column("numbers", pa.array(numbers))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.block_counts import MESSAGES, Tally, pack, unpack
 from tallyhouse.llm.frames import as_lookup, doc_id, stored, text_of, with_total_before
-from tallyhouse.llm.words import chunks, offsets_of, split_words
+from tallyhouse.llm.words import chunks, offsets_of, sorted_with_order, split_words
 
 # No id is 0, so n-grams of different lengths have different keys.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 1, 2, 3
@@ -134,8 +135,16 @@ def _pack_ids(known: pa.Table) -> pa.Table:
     return pa.table({"block": known["block"].slice(0, 1), "ids": [ids]})
 
 
+class _Ngrams(NamedTuple):
+    """A block's distinct n-grams of one length, and the tokens that end them, key after key."""
+
+    keys: np.ndarray
+    counts: np.ndarray
+    ends: np.ndarray
+
+
 class _Block:
-    """The tokens of a stored block."""
+    """The tokens of a stored block, as ranks among the ids that it uses."""
 
     def __init__(self, rows: pa.RecordBatch | pa.Table, number: int) -> None:
         codes = unpack(rows["codes"][number].as_py()).view(np.int64)
@@ -144,24 +153,48 @@ class _Block:
         if known := rows["ids"][number].as_py():
             steps, word_ids = unpack(known).reshape(2, -1)
             ids[np.cumsum(steps)] = word_ids
-        self.ids = ids[codes]
+        self.ids, ranks = np.unique(ids, return_inverse=True)
+        self.tokens = ranks[codes]
         self.lengths = np.diff(np.flatnonzero(codes == 0), prepend=-1)
         self.starts = offsets_of(self.lengths)[:-1]
-        self.owners = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        self.in_target = np.array(rows["in_target"][number].as_py())[self.owners]
+        self.in_target = np.array(rows["in_target"][number].as_py())
+
+    def per_token(self, per_text: np.ndarray) -> np.ndarray:
+        return np.repeat(per_text, self.lengths)
 
-    def ngrams(self, order: int, symbols: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """For each order: the tokens that end an n-gram, the distinct keys, and each one's key.
+    def ngrams(self, order: int, symbols: int) -> Iterator[_Ngrams]:
+        """The n-grams of each length up to ``order``.
 
         A key has the ids as its digits, in an odd base so that none is lost if it wraps around.
         A text's first word follows a boundary mark, and no n-gram reaches further back.
         """
-        places = np.arange(len(self.ids)) - self.starts[self.owners]
-        keys, base = np.zeros_like(self.ids), np.uint64((symbols + 1) | 1)
+        base, width = np.uint64((symbols + 1) | 1), len(self.ids)
+        keys, numbers = np.zeros(1, np.uint64), np.zeros_like(self.tokens)
         for history in range(order):
-            keys = np.roll(keys, 1) * base + self.ids
-            ends = np.flatnonzero(places >= history - 1)
-            yield ends, *np.unique(keys[ends], return_inverse=True)
+            extended = np.roll(numbers, 1) * width + self.tokens
+            if history > 1:
+                places = np.arange(len(extended)) - self.per_token(self.starts)
+                extended[places < history - 1] = len(keys) * width
+            extended, ends = sorted_with_order(extended)
+            ends = ends[: np.searchsorted(extended, len(keys) * width)]
+            firsts = np.flatnonzero(np.diff(extended[: len(ends)], prepend=-1))
+            shorter, last = np.divmod(extended[firsts], width)
+            keys, counts = keys[shorter] * base + self.ids[last], np.diff(firsts, append=len(ends))
+            yield _Ngrams(keys, counts, ends)
+            if history + 1 < order:
+                numbers[ends] = np.repeat(np.arange(len(keys)), counts)
+
+    def counts_elsewhere(self, ngrams: _Ngrams, totals: np.ndarray) -> Iterator[np.ndarray]:
+        """How often other target texts, then all other texts, hold each token's n-gram."""
+        owners = self.per_token(np.arange(len(self.lengths), dtype=np.int32))[ngrams.ends]
+        is_first = np.zeros(len(owners), bool)
+        is_first[offsets_of(ngrams.counts)[:-1]] = True
+        runs = np.flatnonzero(is_first | (owners != np.roll(owners, 1)))
+        own, which = np.diff(runs, append=len(owners)), np.cumsum(is_first[runs]) - 1
+        for total, counted in zip(totals, (own * self.in_target[owners[runs]], own)):
+            seen = np.zeros(len(self.tokens), np.int64)
+            seen[ngrams.ends] = np.repeat(total[which] - counted, own)
+            yield seen
 
 
 def _ask(
@@ -170,12 +203,11 @@ def _ask(
     """Each block's n-grams, with their counts in its target texts and in all its texts."""
     for batch in batches:
         for number, name in enumerate(batch["block"].to_pylist()):
-            block, tables = _Block(batch, number), []
-            for ends, keys, which in block.ngrams(model.order, symbols):
-                in_target = np.bincount(which[block.in_target[ends]], minlength=len(keys))
-                tables.append([keys.view(np.int64), in_target, np.bincount(which)])
-            table = np.hstack(tables).view(np.uint64)
-            yield from tally.requests(name, table[0], table[1:]).to_batches()
+            block = _Block(batch, number)
+            keys, counts, ends = map(np.concatenate, zip(*block.ngrams(model.order, symbols)))
+            in_target = block.per_token(block.in_target)[ends]
+            target_counts = np.diff(offsets_of(in_target)[offsets_of(counts)])
+            yield from tally.requests(name, keys, np.array([target_counts, counts])).to_batches()
 
 
 def _score(
@@ -188,25 +220,22 @@ def _score(
 ) -> pa.Table:
     block = _Block(rows, 0)
     ngrams = list(block.ngrams(model.order, symbols))
-    counts = tally.totals(np.concatenate([keys for _, keys, _ in ngrams]), answers)
-
-    # Arrays have a row for the target and one for the background, and a column per token.
-    is_member = np.array([block.in_target, np.ones_like(block.in_target)])
-    scale = np.array([[1], [totals[0] / totals[1] or 1]])
-    context = totals[:, None] - is_member * block.lengths[block.owners]
-    chance, prior, first = np.full(context.shape, 1 / symbols), symbols, 0
-    previous = np.arange(len(block.ids)) - 1
-    previous[block.starts] += block.lengths
-    for ends, keys, which in ngrams:
-        in_text = pa.array(block.owners[ends] * len(keys) + which)
-        own = in_text.dictionary_encode().indices.to_numpy()
-        seen = np.zeros(context.shape)
-        seen[:, ends] = counts[:, first + which] - is_member[:, ends] * np.bincount(own)[own]
-        smoothed = (seen * scale + prior * chance) / (context * scale + prior)
-        chance[:, ends] = smoothed[:, ends]
-        context, prior, first = seen[:, previous], model.prior, first + len(keys)
-
-    target, background = np.add.reduceat(-np.log2(chance), block.starts, axis=1) / block.lengths
+    keys = [own.keys for own in ngrams]
+    counts = tally.totals(np.concatenate(keys), answers)
+    by_order = np.split(counts, offsets_of(list(map(len, keys)))[1:-1], axis=1)
+    in_target, in_all = zip(*map(block.counts_elsewhere, ngrams, by_order))
+
+    def loss(by_order: tuple[np.ndarray, ...], others: np.ndarray, scale: float) -> np.ndarray:
+        context, chance, prior = block.per_token(others), 1 / symbols, symbols / scale
+        for history, seen in enumerate(by_order):
+            chance = (seen + prior * chance) / (context + prior)
+            context, prior = np.roll(seen, 1), model.prior / scale
+            # A first word's only context is the boundary mark; an empty one changes no chance.
+            context[block.starts] = 0 if history else seen[block.starts + block.lengths - 1]
+        return -np.add.reduceat(np.log2(chance), block.starts) / block.lengths
+
+    target = loss(in_target, totals[0] - block.in_target * block.lengths, 1)
+    background = loss(in_all, totals[1] - block.lengths, totals[0] / totals[1] or 1)
     return pa.table(
         {
             "doc_id": rows["doc_ids"][0].values,

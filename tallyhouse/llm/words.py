@@ -34,6 +34,21 @@ def offsets_of(sizes: Iterable[int] | np.ndarray) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit values that are not negative in stable order, and where each of them came from.
+
+    Values that leave room carry their place in their low bits, since a plain sort is much faster.
+    """
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        order = np.argsort(values, kind="stable")
+        return values[order], order
+    placed = values.view(np.int64) << bits
+    placed |= np.arange(len(values))
+    placed.sort()
+    return (placed >> bits).view(values.dtype), placed & ((1 << bits) - 1)
+
+
 @dataclass(frozen=True)
 class Words:
     """Text ``i`` consists of the words ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
