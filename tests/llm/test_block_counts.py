@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.block_counts import Tally, pack, unpack
+from tallyhouse.llm.words import sorted_with_order
 
 
 @pytest.mark.parametrize("numbers", [[], [0], [1, 2**64 - 1, 2**32, 255]])
@@ -11,6 +12,12 @@ def test_packing_loses_nothing(numbers):
     assert unpack(pack(np.array(numbers, np.uint64))).tolist() == numbers
 
 
+@pytest.mark.parametrize("largest", [9, 2**60 - 1, 2**60, 2**64 - 1])
+def test_sorting_is_stable_whether_or_not_the_values_leave_room(largest):
+    values, order = sorted_with_order(np.array([largest, 3, largest, 0, 3], np.uint64))
+    assert values.tolist() == [0, 3, 3, largest, largest] and order.tolist() == [3, 1, 4, 0, 2]
+
+
 @pytest.mark.parametrize("blocks, levels", [(0, 1), (1024, 1), (1025, 2), (25_000_000, 3)])
 def test_more_blocks_add_levels_and_not_senders(blocks, levels):
     tally = Tally.for_blocks(blocks)
