@@ -101,8 +101,12 @@ def spread_join(
 
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return _estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str], position: str | None = None) -> HotKeys:

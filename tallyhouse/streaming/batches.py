@@ -12,11 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.skew import broadcast_limit
 from tallyhouse.sources import files
 from tallyhouse.sources.store import Change, TableStore
 
 MAX_FOLDERS = 16
 _MAX_LISTED_KEYS = 1000
+_ROW_OVERHEAD_BYTES = 24
+# A batch's Bloom filter has at most 32 MiB of bits, in blocks of 64-bit words.
+_FILTER_BLOCKS = 2**19
+_WORDS_PER_BLOCK = 8
 
 
 def watch_folder(
@@ -31,13 +36,37 @@ def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose key occurs in a batch.
 
     The keys of a small batch become a filter on the scan, which skips nearly all of a table that
-    is sorted by the key. A larger batch is joined, as the side that is broadcast if it fits.
+    is sorted by the key. Those of a larger one are broadcast if they fit; they are measured, since
+    Spark's estimate can be far too low. Otherwise the table is thinned out before it is shuffled.
     """
     keys = batch.select(key).dropna().distinct()
-    listed = [value for (value,) in keys.take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return stored.where(F.col(key).isin(listed))
-    return stored.join(keys, key, "left_semi")
+    count, size = keys.agg(F.count(key), F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()
+    if count <= _MAX_LISTED_KEYS:
+        return stored.where(F.col(key).isin([value for (value,) in keys.collect()]))
+    if size <= broadcast_limit(stored.sparkSession):
+        return stored.join(F.broadcast(keys), key, "left_semi")
+    return _candidates(stored, batch, key).join(keys, key, "left_semi")
+
+
+def _candidates(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows that pass a Bloom filter of a batch's keys: all that match, and a few more.
+
+    A key sets one bit in each word of its block, and the blocks in use are broadcast. Of the other
+    rows, under 1% are expected to pass while a batch has up to 25 million keys.
+    """
+    text = F.col(key).cast("string")
+    block = F.pmod(F.hash(text), F.lit(_FILTER_BLOCKS))
+    places = {
+        f"_word_{number}": F.shiftright(F.xxhash64(text), 6 * number).bitwiseAND(63).cast("int")
+        for number in range(_WORDS_PER_BLOCK)
+    }
+    words = [
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias(word)
+        for word, place in places.items()
+    ]
+    blocks = batch.groupBy(block.alias("_block")).agg(*words)
+    bits_are_set = [F.getbit(word, place) == 1 for word, place in places.items()]
+    return stored.join(F.broadcast(blocks), [block == F.col("_block"), *bits_are_set], "left_semi")
 
 
 @dataclass(frozen=True)

@@ -10,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tallyhouse.streaming import alerts, bursts, ingest, matching, totals, velocity
-from tallyhouse.streaming.batches import MAX_FOLDERS, StreamJob, watch_folder
+from tallyhouse.streaming.batches import MAX_FOLDERS, StreamJob, rows_for, watch_folder
 from tests.ledger import TRANSACTIONS_HEADER, write_drop
 from tests.support import (
+    configured,
     frame,
     july,
     rows_moved,
@@ -274,6 +275,45 @@ def test_a_small_batch_costs_little_on_a_large_table(spark, staged, staged_accou
     assert 20 <= moved["written"] <= 30 and moved["shuffled"] <= 200
 
 
+@pytest.mark.parametrize("limit", ["-1", "16k"])
+def test_a_large_batch_does_not_shuffle_the_seen_ids(spark, staged, store, limit):
+    """At 16k Spark plans to broadcast the batch's keys, and then finds them too large."""
+    job = ingest.first_arrivals(staged.stream, large(spark, TRANSACTIONS), store)
+    keys = list(map(str, range(49_000, 51_000)))
+    staged.deliver([staged_txn(key) for key in keys])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": limit}
+    with configured(spark, settings), rows_moved(spark) as moved:
+        job.catch_up()
+    passed = rows_of(store.read(ingest.FIRST_ARRIVALS), "transaction_id")
+    assert passed == [(key,) for key in keys[1000:]]
+    assert moved["shuffled"] <= 10 * len(keys)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_large_batch_does_not_shuffle_the_known_accounts(spark, staged, staged_accounts, store):
+    accounts = large(spark, ACCOUNTS)
+    job = matching.account_matching(staged.stream, staged_accounts.stream, accounts, store)
+    keys = list(map(str, range(49_000, 51_000)))
+    staged.deliver([staged_txn(key, account=key) for key in keys])
+    with rows_moved(spark) as moved:
+        job.catch_up()
+    decided = rows_of(matching.decided_matches(store), "account_id", "match_state")
+    assert decided == [(key, "known") for key in keys[:1000]]
+    assert moved["shuffled"] <= 10 * len(keys)
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_stored_rows_are_found_exactly_through_an_overfull_filter(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.batches._FILTER_BLOCKS", 1)
+    keys = [None, "", "a", "a", *map(str, range(2000))]
+    batch = frame(spark, ACCOUNTS.schema, [(key,) for key in keys])
+    held = [None, "", "A", "a ", "a", "7", "7", "2000"]
+    stored = frame(spark, ACCOUNTS.schema, [(key, "c") for key in held])
+    found = rows_for(stored, batch, "account_id")
+    assert found.columns == stored.columns
+    assert rows_of(found, "account_id") == [("",), ("7",), ("7",), ("a",)]
+
+
 def test_only_changed_merchants_are_written(spark, facts, store):
     for merchants in (5000, 20):
         facts.deliver([txn(1, merchant=str(name)) for name in range(merchants)])
