@@ -29,6 +29,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.sql.warehouse.dir", str(home / "catalog"))
         .config("spark.ui.enabled", "false")
+        # ``rows_moved`` needs every stage; past this limit Spark forgets even recent skipped ones.
+        .config("spark.ui.retainedStages", "100000")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
