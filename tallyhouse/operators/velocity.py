stream_velocity_alerts: read and regroup daily counts once a batch

Symptom: Every batch read its own daily counts back four times and shuffled all stored counts of the months nearby twice.
Evidence: On 2.0 million transactions the job read 12,259,017 rows in 48 stages, shuffled 459 MB and took 53 CPU seconds; the largest task held 117 MB.
Fix: Take the months from the folders just written, and let earlier and new counts meet in one shuffle. Accounts that are unchanged or too quiet for an alert drop out before the sliding windows, which now share one sort. Small batches still thin the stored counts by broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 795 -> 719 s, shuffle 4.71 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 3.02 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3015 -> 2323 s, shuffle 29.54 -> 19.86 GB, spill 0.00 -> 0.00 GB, read 25.42 -> 18.18 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 726 -> 622 s, shuffle 3.98 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.67 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -48,13 +48,19 @@ def account_velocity(
     )
 
 
-def with_look_back(days: DataFrame, look_back: int = LOOK_BACK_DAYS) -> DataFrame:
-    """Add to ``account_days`` the count and amount of each day together with the days before."""
+def with_look_back(
+    days: DataFrame, look_back: int = LOOK_BACK_DAYS, **further: Column
+) -> DataFrame:
+    """Add to ``account_days`` the count and amount of each day together with the days before.
+
+    ``further`` aggregates are taken over the same days, without another sort.
+    """
     window = trailing_days("txn_day", look_back, "account_id")
     return days.withColumns(
         {
             "window_count": F.sum("txn_count").over(window),
             "window_amount": F.sum("total_amount").over(window).cast(MONEY_TOTAL),
+            **{name: aggregate.over(window) for name, aggregate in further.items()},
         }
     )
 

@@ -6,16 +6,18 @@ partitioned by month rather than in Spark's state store, which they would outgro
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import total
-from tallyhouse.functions.times import trailing_days
 from tallyhouse.operators.activity import account_days
+from tallyhouse.operators.skew import is_broadcastable
 from tallyhouse.operators.stack import union_all
 from tallyhouse.operators.velocity import LOOK_BACK_DAYS, TXNS_OVER, with_look_back
 from tallyhouse.plans.merge import overwrite_keys
+from tallyhouse.schema import DAY
 from tallyhouse.sources.store import Change, Snapshot, TableStore, by_month, clustered
+from tallyhouse.sources.tables import literal_table
 from tallyhouse.streaming.batches import StreamJob
 
 ACCOUNT_DAYS = "account_days"
@@ -35,8 +37,11 @@ def velocity_alerts(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
+        before = store.snapshot()
         arrived = change.append(ACCOUNT_DAYS, clustered(change, ACCOUNT_DAYS, account_days(batch)))
-        alerts = _changed_windows(change, arrived, days).where(F.col("txn_count") > txns_over)
+        earlier = before.read(ACCOUNT_DAYS, _months_in_reach(before, change, days))
+        counts = _of_busy_accounts(earlier, arrived, txns_over)
+        alerts = _changed_windows(counts, days).where(F.col("txn_count") > txns_over)
         overwrite_keys(change, VELOCITY_ALERTS, alerts, ["account_id", "alert_day"])
 
     counted = transactions.select("account_id", "transaction_date", "amount")
@@ -48,32 +53,47 @@ def velocity_alerts(
     return StreamJob(VELOCITY_ALERTS, counted, store, apply)
 
 
-def _changed_windows(tables: Snapshot, arrived: DataFrame, days: int) -> DataFrame:
-    """The windows that hold newly stored counts, from those accounts' rows in the months nearby."""
-    day = F.col("txn_day")
-    reach = F.explode(F.sequence(day - days, day + days)).alias("txn_day")
-    nearby = tables.labels_of(ACCOUNT_DAYS, arrived.select(day).distinct().select(reach))
-    stored = tables.read(ACCOUNT_DAYS, nearby).join(
-        arrived.select("account_id").distinct(), "account_id", "left_semi"
-    )
-    markers = arrived.select("account_id", day, F.lit(True).alias("changed"))
-    counts = (
-        union_all([stored, markers])
-        .repartition("account_id")
-        .groupBy("account_id", day)
-        .agg(
-            F.sum("txn_count").alias("txn_count"),
-            total("total_amount").alias("total_amount"),
-            F.max("changed").alias("changed"),
-        )
+def _months_in_reach(before: Snapshot, after: Snapshot, days: int) -> set[str]:
+    """The months within ``days`` of one that has gained counts, going by the new folders."""
+    old, new = (state.tables[ACCOUNT_DAYS].folders for state in (before, after))
+    months = {label for path, label in new.items() if path not in old}
+    if not all(month[0].isdigit() for month in months):
+        # The label of a signed year, such as +10000, is cut off before its month.
+        return before.labels(ACCOUNT_DAYS)
+    first = F.col("month").cast(DAY)
+    reach = F.explode(F.sequence(first - days, F.last_day(first) + days)).alias("txn_day")
+    gained = literal_table(after.spark, [{"month": month} for month in months], "month string")
+    return after.labels_of(ACCOUNT_DAYS, gained.select(reach))
+
+
+def _of_busy_accounts(earlier: DataFrame, arrived: DataFrame, txns_over: int) -> DataFrame:
+    """The counts of the accounts that have new ones, marked ``changed``, and enough for an alert.
+
+    Accounts that can be broadcast thin the earlier counts out before the shuffle. A join with more
+    of them would shuffle those counts a second time.
+    """
+    accounts = arrived.select("account_id").distinct()
+    if is_broadcastable(accounts):
+        earlier = earlier.join(accounts, "account_id", "left_semi")
+    account = Window.partitionBy("account_id")
+    is_busy = F.max("changed").over(account) & (F.sum("txn_count").over(account) > txns_over)
+    counts = union_all([earlier, arrived.withColumn("changed", F.lit(True))])
+    return counts.withColumn("is_busy", is_busy).where("is_busy").drop("is_busy")
+
+
+def _changed_windows(counts: DataFrame, days: int) -> DataFrame:
+    """The windows that hold a ``changed`` count."""
+    daily = counts.groupBy("account_id", "txn_day").agg(
+        F.sum("txn_count").alias("txn_count"),
+        total("total_amount").alias("total_amount"),
+        F.max("changed").alias("changed"),
     )
     return (
-        with_look_back(counts, days)
-        .withColumn("changed", F.max("changed").over(trailing_days("txn_day", days, "account_id")))
-        .where("changed")
+        with_look_back(daily, days, window_changed=F.max("changed"))
+        .where("window_changed")
         .select(
             "account_id",
-            day.alias("alert_day"),
+            F.col("txn_day").alias("alert_day"),
             F.col("window_count").alias("txn_count"),
             F.col("window_amount").alias("total_amount"),
         )

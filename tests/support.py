@@ -39,13 +39,15 @@ def configured(spark, settings):
 
 @contextmanager
 def rows_moved(spark):
-    """Counts, once the block has ended, the rows that its stages wrote and shuffled."""
+    """Counts, once the block has ended, the rows that its stages read, wrote and shuffled."""
     context = spark.sparkContext._jsc.sc()
-    moved, first = {"written": 0, "shuffled": 0}, int(str(context.dagScheduler().nextStageId()))
+    moved = {"read": 0, "written": 0, "shuffled": 0}
+    first = int(str(context.dagScheduler().nextStageId()))
     yield moved
     context.listenerBus().waitUntilEmpty()
     for number in range(first, int(str(context.dagScheduler().nextStageId()))):
         stage = context.statusStore().lastStageAttempt(number)
+        moved["read"] += stage.inputRecords()
         moved["written"] += stage.outputRecords()
         moved["shuffled"] += stage.shuffleWriteRecords()
 

@@ -119,6 +119,54 @@ def test_a_late_row_raises_and_updates_later_velocity_alerts(facts, store):
     assert seen == [[(2, 3, 3)], [(1, 3, 12), (2, 3, 3)], [(1, 4, 13), (2, 4, 4)]]
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_velocity_counts_are_read_and_regrouped_once_a_batch(spark, facts, store):
+    size = 2000
+    for day in ("2023-06-01", "2024-01-01", "2024-01-02"):
+        facts.deliver([txn(1, account=str(key), at=day) for key in range(size)])
+        with rows_moved(spark) as moved:
+            velocity.velocity_alerts(facts.stream, store, txns_over=1).catch_up()
+    assert rows_of(store.read(velocity.VELOCITY_ALERTS), "txn_count") == [(2,)] * size
+    # The batch, its counts and those of the day before.
+    assert moved["read"] < 3.1 * size
+    # Counting, storing the counts, regrouping both days and storing the alerts.
+    assert moved["shuffled"] < 5.1 * size
+
+
+def test_a_small_batch_shuffles_only_its_own_accounts_counts(spark, facts, store):
+    for accounts in (2000, 5):
+        facts.deliver([txn(1, account=str(key)) for key in range(accounts)])
+        with rows_moved(spark) as moved:
+            velocity.velocity_alerts(facts.stream, store, txns_over=1).catch_up()
+    assert store.read(velocity.VELOCITY_ALERTS).count() == 5
+    assert moved["shuffled"] <= 50
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_velocity_alerts_on_null_repeated_and_far_off_rows(spark, facts, store, limit):
+    def far(time):
+        return ("1", "far", None, None, time)
+
+    batches = [
+        [*[txn(1, at="2023-01-30")] * 2, txn(2, "", None, "0001-01-01"), txn(3, "A")],
+        [],
+        [*[txn(4, account=None)] * 2, *[txn(5, at=None)] * 2],
+        [txn(6, at="2023-03-01"), txn(2, "", None, "0001-01-01"), far("9999-12-31T00:00:00")],
+        [far("+10000-01-01T00:00:00")],
+    ]
+    job = velocity.velocity_alerts(facts.stream, store, txns_over=1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for number, rows in enumerate(batches):
+            job.process(transactions(spark, rows), number)
+    found = store.read(velocity.VELOCITY_ALERTS)
+    assert rows_of(found.withColumn("alert_day", found.alert_day.cast("string"))) == [
+        ("", "0001-01-01", 2, None),
+        ("a", "2023-01-30", 2, 2),
+        ("a", "2023-03-01", 3, 3),
+        ("far", "+10000-01-01", 2, None),
+    ]
+
+
 def test_bursts_span_batches_and_end_at_the_exact_gap(facts, store):
     start, gap = datetime(2024, 3, 10, 1, 45), timedelta(minutes=10)
     times = [start + step * gap for step in range(4)]
