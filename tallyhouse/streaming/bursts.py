@@ -6,13 +6,14 @@ task row by row.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import flagged_count, total
-from tallyhouse.functions.times import epoch_micros, micros
+from tallyhouse.functions.times import epoch_micros, from_epoch_micros, micros
 from tallyhouse.operators.activity import traceable
 from tallyhouse.operators.stack import union_all
 from tallyhouse.sources.scratch import cached
@@ -22,6 +23,10 @@ from tallyhouse.streaming.batches import StreamJob
 
 TRANSACTION_RUNS = "transaction_runs"
 
+# Most runs are too short to be bursts. Each month keeps them apart, so that readers can skip them.
+_SHORT = "-short"
+_BY_MONTH_AND_LENGTH = f"concat({by_month('ended_at')}, IF(is_burst, '', '{_SHORT}'))"
+
 
 def transaction_bursts(
     transactions: DataFrame,
@@ -42,21 +47,28 @@ def transaction_bursts(
     is_burst = F.col("txn_count") >= min_count
 
     def apply(change: Change, batch: DataFrame) -> None:
-        with cached(_slot_runs(batch, reach)) as arrived:
+        arrived = _slot_runs(batch, reach)
+        with cached(arrived) if change.labels(TRANSACTION_RUNS) else nullcontext():
             pieces = [arrived.withColumn("is_new", F.lit(True)), _runs_near(change, arrived, gap)]
             grown = _join_runs(union_all(pieces), reach).withColumn("is_burst", is_burst)
             change.append(TRANSACTION_RUNS, clustered(change, TRANSACTION_RUNS, grown))
 
     with store.change() as change:
         schema = _slot_runs(transactions, reach).withColumn("is_burst", is_burst).schema
-        change.create(TRANSACTION_RUNS, schema, by_month("ended_at"))
+        change.create(TRANSACTION_RUNS, schema, _BY_MONTH_AND_LENGTH)
     arrange = {TRANSACTION_RUNS: _current}
     return StreamJob(TRANSACTION_RUNS, traceable(transactions), store, apply, arrange=arrange)
 
 
 def found_bursts(tables: Tables) -> DataFrame:
     """The bursts that ``transaction_bursts`` has found, including those that may still grow."""
-    return _current(tables.read(TRANSACTION_RUNS).where("is_burst")).drop("is_burst")
+    if isinstance(tables, TableStore):
+        snapshot = tables.snapshot()
+        parts = [part for part in snapshot.labels(TRANSACTION_RUNS) if not part.endswith(_SHORT)]
+        runs = snapshot.read(TRANSACTION_RUNS, parts)
+    else:
+        runs = tables.read(TRANSACTION_RUNS)
+    return _current(runs.where("is_burst")).drop("is_burst")
 
 
 def _current(runs: DataFrame) -> DataFrame:
@@ -69,13 +81,23 @@ def _current(runs: DataFrame) -> DataFrame:
 
 def _runs_near(tables: Snapshot, arrived: DataFrame, gap: timedelta) -> DataFrame:
     """The stored runs within a gap of the span of time that an account's new rows cover."""
-    spans = arrived.groupBy("account_id").agg(
-        (F.min("started_at") - F.lit(gap)).alias("since"),
-        (F.max("ended_at") + F.lit(gap)).alias("until"),
+    if not tables.labels(TRANSACTION_RUNS):
+        return arrived.limit(0)
+    since = (F.min("started_at") - F.lit(gap)).alias("since")
+    until = (F.max("ended_at") + F.lit(gap)).alias("until")
+    first, earliest = (
+        arrived.agg(since).select(F.expr(by_month("since")), epoch_micros("since")).first()
+    )
+    # Labels of signed years, such as +10000, do not sort by time.
+    months = [
+        month
+        for month in tables.labels(TRANSACTION_RUNS)
+        if first and (month >= first or not month[0].isdigit())
+    ]
+    recent = tables.read(TRANSACTION_RUNS, months).where(
+        F.col("ended_at") >= from_epoch_micros(F.lit(earliest))
     )
-    first = spans.agg(F.min(F.expr(by_month("since")))).first()[0]
-    months = [month for month in tables.labels(TRANSACTION_RUNS) if first and month >= first]
-    near = tables.read(TRANSACTION_RUNS, months).join(spans, "account_id")
+    near = recent.join(arrived.groupBy("account_id").agg(since, until), "account_id")
     return _current(near.where("ended_at >= since AND started_at <= until").select(arrived.columns))
 
 

@@ -8,7 +8,10 @@ from uuid import uuid4
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.operators.activity import traceable
 from tallyhouse.schema import ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from tallyhouse.sources.store import by_month
+from tallyhouse.sources.tables import ParquetFolder
 from tallyhouse.streaming import alerts, bursts, ingest, matching, totals, velocity
 from tallyhouse.streaming.batches import MAX_FOLDERS, StreamJob, rows_for, watch_folder
 from tests.ledger import TRANSACTIONS_HEADER, write_drop
@@ -211,6 +214,53 @@ def test_bursts_are_the_same_in_any_order_of_arrival(spark, facts, store, monkey
     ]
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_batch_shuffles_its_spans_once_and_no_runs_that_ended_earlier(spark, facts, store):
+    size = 2000
+    for times in (["2024-01-01", "2024-01-02"], ["2024-01-02T00:10"]):
+        facts.deliver([txn(1, account=str(key), at=time) for key in range(size) for time in times])
+        with rows_moved(spark) as moved:
+            bursts.transaction_bursts(facts.stream, store, min_count=2).catch_up()
+    assert rows_of(bursts.found_bursts(store), "txn_count") == [(2,)] * size
+    # Slots, spans, the second day's runs, both kinds of pieces, and the grown runs.
+    assert moved["shuffled"] < 6.1 * size
+
+
+def test_bursts_are_read_without_the_short_runs(spark, facts, store, tmp_path):
+    facts.deliver([*(txn(1, account=str(key)) for key in range(2000)), *[txn(1)] * 5])
+    bursts.transaction_bursts(facts.stream, store).catch_up()
+    with rows_moved(spark) as moved:
+        assert rows_of(bursts.found_bursts(store), "account_id", "txn_count") == [("a", 5)]
+    assert moved["read"] == 1
+    copy = ParquetFolder(spark, str(tmp_path / "copy"))
+    copy.write(bursts.TRANSACTION_RUNS, store.read(bursts.TRANSACTION_RUNS))
+    assert rows_of(bursts.found_bursts(copy)) == rows_of(bursts.found_bursts(store.snapshot()))
+
+
+def test_bursts_carry_on_in_a_store_partitioned_by_month_alone(facts, store, monkeypatch):
+    facts.deliver([*[txn(1)] * 5, *[txn(2, account="b")] * 4, txn(3, account="c")])
+    with monkeypatch.context() as patch:
+        patch.setattr(bursts, "_BY_MONTH_AND_LENGTH", by_month("ended_at"))
+        bursts.transaction_bursts(facts.stream, store).catch_up()
+    facts.deliver([txn(2, account="b")])
+    bursts.transaction_bursts(facts.stream, store).catch_up()
+    assert rows_of(bursts.found_bursts(store), "account_id", "txn_count") == [("a", 5), ("b", 5)]
+
+
+def test_bursts_on_null_repeated_and_far_off_rows(spark, facts, store):
+    first, far = txn(1, "", None, "0001-01-01", fraud=None), ("2", "far", None, 1, "+10000-01-01")
+    untraceable = [txn(3, account=None), txn(4, at=None)] * 2
+    batches = [[first, far, txn(5, "A")], [], untraceable, [first, far, txn(5)]]
+    job = bursts.transaction_bursts(facts.stream, store, min_count=2)
+    for number, rows in enumerate(batches):
+        job.process(traceable(transactions(spark, rows)), number)
+    found = bursts.found_bursts(store)
+    assert rows_of(found, "account_id", "txn_count", "fraud_count", "total_amount") == [
+        ("", 2, 0, None),
+        ("far", 2, 0, 2),
+    ]
+
+
 def test_blocked_accounts_alert_once_even_with_bad_values(spark, staged, store, monkeypatch):
     # The address is made up.
     customers = frame(spark, CUSTOMERS.schema, [("c", None, None, "c@example.com")])
