stream_deduplicate: drop the repeated passes over drops and ids

Symptom: Each drop was scanned four times and its first arrivals twice, and the stored ids were grouped twice and shuffled twice.
Evidence: With 2.0 million stored transactions and seven drops the job read 18,145,205 rows in 96 stages, 52 of them scans, shuffled 206 MB and took 31 CPU seconds; the largest task held 68 MB.
Fix: Sort seen ids within files, which needs no sampling pass or range shuffle. A large drop no longer counts its keys or joins them to the seen ids ahead of the anti join, which is exact by itself.
Effect: at 1 GB of input CPU 702 -> 575 s, shuffle 2.06 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.01 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 2493 -> 1896 s, shuffle 12.22 -> 6.41 GB, spill 0.00 -> 0.00 GB, read 37.08 -> 36.11 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 728 -> 544 s, shuffle 2.05 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 6.00 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -32,13 +32,18 @@ def watch_folder(
     return reader.parquet(location)
 
 
-def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+def rows_for(stored: DataFrame, batch: DataFrame, key: str, exact: bool = True) -> DataFrame:
     """The stored rows whose key occurs in a batch.
 
     The keys of a small batch become a filter on the scan, which skips nearly all of a table that
     is sorted by the key. Those of a larger one are broadcast if they fit; they are measured, since
     Spark's estimate can be far too low. Otherwise the table is thinned out before it is shuffled.
+
+    A caller that joins the result to the batch anyway need not have it ``exact``. A few other rows
+    may then remain, which saves two passes over a large batch and a join.
     """
+    if not exact and _starts_with_many_keys(batch, key):
+        return _candidates(stored, batch, key)
     keys = batch.select(key).dropna().distinct()
     count, size = keys.agg(F.count(key), F.sum(F.octet_length(key) + _ROW_OVERHEAD_BYTES)).first()
     if count <= _MAX_LISTED_KEYS:
@@ -48,6 +53,11 @@ def rows_for(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return _candidates(stored, batch, key).join(keys, key, "left_semi")
 
 
+def _starts_with_many_keys(batch: DataFrame, key: str) -> bool:
+    """Whether a batch's first rows already have too many keys to list, so none need be counted."""
+    return len(set(batch.select(key).take(3 * _MAX_LISTED_KEYS))) > _MAX_LISTED_KEYS
+
+
 def _candidates(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that pass a Bloom filter of a batch's keys: all that match, and a few more.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import conform
@@ -20,6 +20,8 @@ SEEN_IDS = "seen_ids"
 ACCOUNT_VERSIONS = "account_versions"
 
 _INITIAL, _UPDATED = "initial", "updated"
+# Looking up a single id reads one page of each sorted file.
+_SHORT_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 def landed_table(entity: Entity) -> str:
@@ -60,7 +62,7 @@ def first_arrivals(staged: DataFrame, stored: DataFrame, store: TableStore) -> S
 
     Drops must arrive whole and oldest first; within a drop the greatest text wins. The table
     ``seen_ids`` starts with the ids that are stored when the job first runs and gains those that
-    pass, so ids are never forgotten and never fill a state store. It is kept sorted.
+    pass, so ids are never forgotten and never fill a state store. Each of its files is sorted.
     """
     key = TRANSACTIONS.key
 
@@ -68,20 +70,30 @@ def first_arrivals(staged: DataFrame, stored: DataFrame, store: TableStore) -> S
         return rows.select(key).orderBy(key)
 
     def apply(change: Change, batch: DataFrame) -> None:
-        seen = rows_for(change.read(SEEN_IDS), batch, key)
+        seen = rows_for(change.read(SEEN_IDS), batch, key, exact=False)
         earliest = greatest_per_key(batch, key, [-F.unix_date("drop_date")])
         new = conform.to_typed(earliest.join(seen, key, "left_anti"), TRANSACTIONS)
-        change.append(SEEN_IDS, in_order(change.append(FIRST_ARRIVALS, new)))
+        passed = change.append(FIRST_ARRIVALS, new)
+        change.append(SEEN_IDS, passed.select(key).sortWithinPartitions(key))
 
     with store.change() as change:
         change.create(FIRST_ARRIVALS, TRANSACTIONS.schema.add("drop_date", DAY))
         if SEEN_IDS not in change.tables:
             ids = union_all(rows.select(key) for rows in (stored, change.read(FIRST_ARRIVALS)))
-            change.append(SEEN_IDS, in_order(ids.distinct()))
+            change.append(SEEN_IDS, _sorted_without_copies(ids, key), **_SHORT_PAGES)
     loadable = conform.loadable(staged, TRANSACTIONS)
     return StreamJob(FIRST_ARRIVALS, loadable, store, apply, arrange={SEEN_IDS: in_order})
 
 
+def _sorted_without_copies(ids: DataFrame, key: str) -> DataFrame:
+    """Each id once, in order within its partition.
+
+    The sort also finds the copies; ``distinct`` would hold a hash table in the same task.
+    """
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    return ids.withColumn("copy", copy).where("copy = 1").select(key).sortWithinPartitions(key)
+
+
 def account_upsert(staged: DataFrame, initial: DataFrame, store: TableStore) -> StreamJob:
     """Keep the account dimension up to date, starting from ``initial``; see ``current_accounts``.
 

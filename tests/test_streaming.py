@@ -315,6 +315,72 @@ def test_only_first_arrivals_pass(spark, staged, store):
     ]
 
 
+def test_stored_ids_are_read_and_shuffled_once(spark, staged, store):
+    with rows_moved(spark) as moved:
+        ingest.first_arrivals(staged.stream, large(spark, TRANSACTIONS), store)
+    assert moved["read"] < 50_100 and moved["shuffled"] == moved["written"] == 50_000
+
+
+def test_copies_of_a_stored_id_collapse_before_the_shuffle(spark, staged, store):
+    stored = spark.range(50_000, numPartitions=4).selectExpr("string(id % 2) AS transaction_id")
+    with rows_moved(spark) as moved:
+        ingest.first_arrivals(staged.stream, stored, store)
+    assert rows_of(store.read(ingest.SEEN_IDS)) == [("0",), ("1",)]
+    assert moved["shuffled"] <= 10
+
+
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_large_drop_is_read_twice_and_its_first_arrivals_once(spark, staged, store):
+    size = 30_000
+    job = ingest.first_arrivals(staged.stream, transactions(spark, [txn(7)]), store)
+    staged.deliver([staged_txn(str(key)) for key in range(size)])
+    with rows_moved(spark) as moved:
+        job.catch_up()
+    assert moved["read"] < 3.2 * size and moved["shuffled"] < 2.1 * size
+    assert store.read(ingest.SEEN_IDS).count() == size
+
+
+def test_a_single_arrival_skips_most_seen_ids(spark, staged, store):
+    job = ingest.first_arrivals(staged.stream, large(spark, TRANSACTIONS), store)
+    staged.deliver([staged_txn("25000")])
+    with rows_moved(spark) as moved:
+        job.catch_up()
+    assert moved["read"] < 10_000 and moved["written"] == 0
+
+
+@pytest.mark.parametrize("others", [0, 2000])
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_first_arrivals_on_null_repeated_and_odd_ids(
+    spark, staged, store, monkeypatch, limit, others
+):
+    # A filter this small lets every seen id through.
+    monkeypatch.setattr("tallyhouse.streaming.batches._FILTER_BLOCKS", 1)
+    stored = transactions(spark, [(key,) for key in (None, "held", "held", "A", "a ")])
+    padding = [str(key) for key in range(others)]
+    drops = [[None, "", "a", "a", "held", *padding], [], [None], ["", "a", "b", "b", *padding]]
+    job = ingest.first_arrivals(staged.stream, stored, store)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for drop, keys in enumerate(drops, 1):
+            staged.deliver([staged_txn(key, drop, None, None, None, None) for key in keys])
+            job.catch_up()
+    assert rows_of(store.read(ingest.FIRST_ARRIVALS), "transaction_id", "drop_date") == sorted(
+        [("b", july(4)), *((key, july(1)) for key in ["", "a", *padding])]
+    )
+
+
+def test_ids_stay_seen_when_first_arrivals_are_merged_or_cleared(spark, staged, store, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.batches.MAX_FOLDERS", 2)
+    for keys in ("a", "ab", "abc", "abcd", "abcde"):
+        if len(keys) > 3:
+            with store.change() as change:
+                change.clear(ingest.FIRST_ARRIVALS)
+        store.release_unused()
+        staged.deliver([staged_txn(key) for key in keys])
+        ingest.first_arrivals(staged.stream, transactions(spark, []), store).catch_up()
+    assert rows_of(store.read(ingest.FIRST_ARRIVALS), "transaction_id") == [("e",)]
+    assert rows_of(store.read(ingest.SEEN_IDS)) == [(key,) for key in "abcde"]
+
+
 def test_an_older_account_record_never_overwrites_a_newer(spark, staged_accounts, store):
     initial = frame(spark, ACCOUNTS.schema, [("a",), ("a",), ("b",), ("b",)])
     for rows in ([account("a", 5, "9")], [account("a", 5, "10"), account("a", 4, "99")]):
