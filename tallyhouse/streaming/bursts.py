stream_transaction_bursts: join new and stored runs in one shuffle

Symptom: A large batch scanned its slots an extra time to shuffle a time span per account, and shuffled the stored runs twice.
Evidence: On 2.0 million transactions the job read 6,152,633 rows in 28 stages, 14 of them scans, shuffled 312 MB and took 30 CPU seconds; the largest task held 63 MB.
Fix: Send new slots and recent stored runs through the same shuffle and sort, and drop outdated or untouched runs there, ahead of the aggregation. Small batches still thin the stored runs by broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 922 -> 654 s, shuffle 4.22 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 4.11 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3187 -> 2586 s, shuffle 25.02 -> 16.92 GB, spill 0.00 -> 0.00 GB, read 36.72 -> 24.69 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 570 -> 738 MB; with hot keys, at 1 GB of input CPU 853 -> 653 s, shuffle 3.58 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 3.73 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -9,12 +9,13 @@ from __future__ import annotations
 from contextlib import nullcontext
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.measures import flagged_count, total
 from tallyhouse.functions.times import epoch_micros, from_epoch_micros, micros
 from tallyhouse.operators.activity import traceable
+from tallyhouse.operators.skew import is_broadcastable
 from tallyhouse.operators.stack import union_all
 from tallyhouse.sources.scratch import cached
 from tallyhouse.sources.store import Change, Snapshot, TableStore, by_month, clustered
@@ -73,14 +74,29 @@ def found_bursts(tables: Tables) -> DataFrame:
 
 def _current(runs: DataFrame) -> DataFrame:
     """The runs that have not become part of another."""
-    widest_first = Window.partitionBy("account_id").orderBy("started_at", F.desc("txn_count"))
-    reached = F.max("ended_at").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
-    is_current = F.coalesce(F.col("ended_at") > reached, F.lit(True))
+    is_current = _reaches_further(F.col("ended_at"))
     return runs.withColumn("is_current", is_current).where("is_current").drop("is_current")
 
 
+def _widest_first() -> WindowSpec:
+    return Window.partitionBy("account_id").orderBy("started_at", F.desc("txn_count"))
+
+
+def _latest_before(end: Column) -> Column:
+    return F.max(end).over(_widest_first().rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _reaches_further(end: Column) -> Column:
+    """Whether a run ends after all before it. A null ``end`` always does, and hides no other."""
+    return F.coalesce(end > _latest_before(end), F.lit(True))
+
+
 def _runs_near(tables: Snapshot, arrived: DataFrame, gap: timedelta) -> DataFrame:
-    """The stored runs within a gap of the span of time that an account's new rows cover."""
+    """The stored runs, current or not, that end late enough for a batch's rows to touch them.
+
+    Where the time spans of the batch's accounts can be broadcast, they thin the runs out before the
+    shuffle. A join with more of them would shuffle both sides a second time.
+    """
     if not tables.labels(TRANSACTION_RUNS):
         return arrived.limit(0)
     since = (F.min("started_at") - F.lit(gap)).alias("since")
@@ -97,8 +113,10 @@ def _runs_near(tables: Snapshot, arrived: DataFrame, gap: timedelta) -> DataFram
     recent = tables.read(TRANSACTION_RUNS, months).where(
         F.col("ended_at") >= from_epoch_micros(F.lit(earliest))
     )
-    near = recent.join(arrived.groupBy("account_id").agg(since, until), "account_id")
-    return _current(near.where("ended_at >= since AND started_at <= until").select(arrived.columns))
+    spans = arrived.groupBy("account_id").agg(since, until)
+    if is_broadcastable(spans):
+        recent = recent.join(spans, "account_id").where("ended_at >= since AND started_at <= until")
+    return recent.select(arrived.columns)
 
 
 def _slot_runs(transactions: DataFrame, gap: int) -> DataFrame:
@@ -120,15 +138,20 @@ def _slot_runs(transactions: DataFrame, gap: int) -> DataFrame:
 def _join_runs(pieces: DataFrame, gap: int) -> DataFrame:
     """The runs with a new piece, after joining pieces that are at most a gap apart.
 
-    The number of slots bounds an account's rows.
+    Stored runs that are outdated or touch nothing drop out in the same sort. The number of slots
+    bounds an account's new pieces.
     """
-    in_order = Window.partitionBy("account_id").orderBy("started_at")
-    reached = F.max(epoch_micros("ended_at")).over(
-        in_order.rowsBetween(Window.unboundedPreceding, -1)
-    )
+    in_order = _widest_first()
+    stored_end = F.when(F.isnull("is_new"), F.col("ended_at"))
+    reached = _latest_before(F.col("ended_at"))
+    breaks = F.isnull("reached") | (epoch_micros("started_at") - epoch_micros("reached") > gap)
+    is_alone = F.col("breaks") & F.lead("breaks", default=True).over(in_order)
     return (
-        pieces.withColumn("breaks", epoch_micros("started_at") - reached > gap)
-        .withColumn("run", F.count_if("breaks").over(in_order))
+        pieces.withColumns({"reached": reached, "is_current": _reaches_further(stored_end)})
+        .where("is_current")
+        .withColumn("breaks", breaks)
+        .withColumns({"run": F.count_if("breaks").over(in_order), "is_alone": is_alone})
+        .where("is_new OR NOT is_alone")
         .groupBy("account_id", "run")
         .agg(
             F.min("started_at").alias("started_at"),

@@ -226,6 +226,48 @@ def test_a_batch_shuffles_its_spans_once_and_no_runs_that_ended_earlier(spark, f
     assert moved["shuffled"] < 6.1 * size
 
 
+@pytest.mark.usefixtures("cluster_plans")
+def test_a_large_late_batch_meets_the_stored_runs_in_one_shuffle(spark, facts, store):
+    size = 2000
+    for times in (["2024-01-01T00:10", "2024-01-02"], ["2024-01-01"]):
+        facts.deliver([txn(1, account=str(key), at=time) for key in range(size) for time in times])
+        with rows_moved(spark) as moved:
+            bursts.transaction_bursts(facts.stream, store, min_count=2).catch_up()
+    assert rows_of(bursts.found_bursts(store), "txn_count") == [(2,)] * size
+    # Slots, the new pieces with both days' runs, and the grown runs.
+    assert moved["shuffled"] < 5.1 * size and moved["written"] == size
+
+
+def test_a_small_batch_shuffles_only_its_own_accounts_runs(spark, facts, store):
+    for accounts in (2000, 5):
+        facts.deliver([txn(1, account=str(key)) for key in range(accounts)])
+        with rows_moved(spark) as moved:
+            bursts.transaction_bursts(facts.stream, store, min_count=2).catch_up()
+    assert bursts.found_bursts(store).count() == 5
+    assert moved["shuffled"] <= 50
+
+
+@pytest.mark.parametrize("limit", ["-1", "10m"])
+def test_outdated_runs_never_count_among_null_and_repeated_rows(spark, facts, store, limit):
+    draw, start = random.Random(3), datetime(2024, 1, 31, 20)
+    times = [None, *(start + timedelta(minutes=5 * step) for step in range(100))]
+    rows = [(draw.choice([None, "", "a", "A"]), draw.choice(times)) for _ in range(200)] * 2
+    draw.shuffle(rows)
+    job = bursts.transaction_bursts(facts.stream, store, min_count=1)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for number, batch in enumerate([rows[::4], [], rows[1::4], rows[2::4], rows[3::4]]):
+            typed = transactions(spark, [txn(1, key, None, time) for key, time in batch])
+            job.process(traceable(typed), number)
+    runs = []
+    for key, time in sorted(row for row in rows if None not in row):
+        if not runs or key != runs[-1][0] or time - runs[-1][1][-1] > timedelta(minutes=10):
+            runs.append((key, []))
+        runs[-1][1].append(time)
+    assert rows_of(bursts.found_bursts(store)) == [
+        (key, run[0], run[-1], len(run), 0, None) for key, run in runs
+    ]
+
+
 def test_bursts_are_read_without_the_short_runs(spark, facts, store, tmp_path):
     facts.deliver([*(txn(1, account=str(key)) for key in range(2000)), *[txn(1)] * 5])
     bursts.transaction_bursts(facts.stream, store).catch_up()
